@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from holdall.functions.times import utc_date
 from holdall.operators.scans import SCAN_ORDER, usable
-from holdall.sources.folders import scratch_folder
+from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
-from holdall.sources.tables import KeyedTable, Table, save
+from holdall.sources.tables import KeyedTable, Table
 
 
 class DailyMerge:
@@ -42,7 +42,7 @@ class DailyMerge:
             F.max_by(fields, F.struct(*SCAN_ORDER)).alias("scan"), F.count("*").alias("scans")
         )
         newest = newest.select("load_date", "bag_id", "scan.*", "scans")
-        staged = save(newest, scratch_folder(self.spark, "arrivals"), split_by=["load_date"])
+        staged = materialize(newest, "arrivals", split_by=["load_date"])
         for (day,) in sorted(staged.select("load_date").distinct().collect()):
             self._merge_day(day, staged.where(F.col("load_date") == day))
 

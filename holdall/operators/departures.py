@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from holdall.functions.times import DAY, MINUTE, micros, shift, utc_date
 from holdall.functions.values import mapped
 from holdall.operators.keyed import attach
-from holdall.sources.messages import with_json
+from holdall.sources.decoding import with_json
 
 # What a flight gets when the feed and the lookups say nothing.
 UNKNOWN_AIRLINE = "XX"

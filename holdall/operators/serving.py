@@ -31,12 +31,14 @@ class ServingTable:
     stamp: str = "updated_at"
 
     def rows(self, records: DataFrame, loaded_at: ColumnLike, *extra: ColumnLike) -> DataFrame:
+        """Reshape valid records. Their id is left as it is, so that a filter on it is pushed down."""
+        identity, *fields = T.StructType.fromDDL(self.schema)
         sources = {**self.derive(), self.stamp: as_column(loaded_at)}
         columns = [
             _served(sources.get(field.name, F.col(field.name)), field.dataType).alias(field.name)
-            for field in T.StructType.fromDDL(self.schema)
+            for field in fields
         ]
-        return records.select(*columns, *extra)
+        return records.select(identity.name, *columns, *extra)
 
 
 def _served(value: Column, kind: T.DataType) -> Column:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,12 +65,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/holdall-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch and read them back.
 
     This cuts the lineage in a way that outlives any executor. It also shows the planner the true
     size of the rows, so that it broadcasts them if they are small and shuffles them if not.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,6 @@
-"""JSON messages to typed rows and back. No message, however broken, raises an error."""
+"""The topics' messages as typed rows, and rows as messages."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql import types as T
 from holdall.functions.times import MILLISECOND, after_epoch, floor_time, parse_time
 from holdall.functions.values import non_empty, or_blank
 from holdall.operators.keyed import latest_per_key
+from holdall.sources.decoding import decode
 from holdall.sources.schemas import SCAN_FORMAT, MessageFormat
 
 # Times travel in UTC with milliseconds: 2026-03-01T08:21:00.000+00:00.
@@ -19,54 +18,6 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSxxx",
     "ignoreNullFields": "false",
 }
-_READ_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flaw",
-}
-# What a JSON number, boolean, array or object looks like once Spark has turned it into text.
-_MAYBE_NOT_TEXT = r"\A(?:[\[{]|(?:-?\d[\d.eE+-]*+|true|false)\z)"
-
-
-def with_json(rows: DataFrame, name: str, text: str, shape: T.DataType) -> DataFrame:
-    """Add column `name`: the `text` column parsed, or null unless it is one complete JSON value.
-
-    `from_json` ignores whatever follows the first value, so the text is parsed inside an envelope
-    whose end must be reached. It also reports bad syntax and a mistyped member alike; only such
-    rows are parsed a second time to tell the two apart.
-    """
-    envelope = T.StructType().add("body", T.ArrayType(shape)).add("end", "boolean")
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
-    parsed = F.from_json(wrapped, envelope.add("flaw", "string"), _READ_OPTIONS)
-    well_formed = F.col("_json.flaw").isNull() | F.try_parse_json(text).isNotNull()
-    complete = F.col("_json.end") & (F.size("_json.body") == 1) & well_formed
-    return (
-        _computed_once(rows, [parsed.alias("_json")])
-        .withColumn(name, F.when(complete, F.get("_json.body", 0)))
-        .drop("_json")
-    )
-
-
-def decode(messages: DataFrame, fields: str, only: Sequence[str] | None = None) -> DataFrame:
-    """Add the declared `fields` of each `message_value`, or `only` some of them, as columns.
-
-    Absent, unreadable and mistyped fields are null. `is_object` says whether the value was a
-    complete JSON object, and `has_bad_field` whether a time or number in it was unreadable.
-    """
-    declared = T.StructType([f for f in T.StructType.fromDDL(fields) if not only or f.name in only])
-    parsed = with_json(messages, "_wire", "message_value", _wire_type(declared, T.StringType()))
-    wire = F.col("_wire")
-    exact = F.from_json("message_value", _wire_type(declared, T.VariantType()))
-    values = [_typed(wire[f.name], exact[f.name], f.dataType).alias(f.name) for f in declared]
-    unreadable = [
-        wire[f.name].isNotNull() & F.col(f.name).isNull()
-        if isinstance(f.dataType, T.TimestampType)
-        else wire[f.name].isNotNull() & ~F.is_variant_null(wire[f.name]) & ~_is_number(wire[f.name])
-        for f in declared
-        if isinstance(f.dataType, (T.TimestampType, T.NumericType))
-    ]
-    flags = {"is_object": wire.isNotNull(), "has_bad_field": reduce(or_, unreadable, F.lit(False))}
-    return _computed_once(parsed, values).withColumns(flags).drop("_wire")
 
 
 def decode_scans(messages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -157,52 +108,6 @@ def field_names(form: MessageFormat) -> list[str]:
     return T.StructType.fromDDL(form.fields).names
 
 
-def _computed_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """Add costly columns through a generator, which no later filter is pushed through.
-
-    Behind a plain projection, each filter on a parsed field would parse the message again.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
-
-
-def _wire_type(declared: T.DataType, text_as: T.DataType) -> T.DataType:
-    """How to parse a declared type so that a wrong scalar is seen instead of lost."""
-    if isinstance(declared, T.StructType):
-        members = [T.StructField(f.name, _wire_type(f.dataType, text_as)) for f in declared]
-        return T.StructType(members)
-    if isinstance(declared, T.ArrayType):
-        return T.ArrayType(_wire_type(declared.elementType, text_as))
-    if isinstance(declared, T.NumericType):
-        return T.VariantType()
-    return text_as if isinstance(declared, (T.StringType, T.TimestampType)) else declared
-
-
-def _typed(wire: Column, exact: Column, declared: T.DataType) -> Column:
-    """Convert a parsed value to its declared type, or to null if it is of another JSON type.
-
-    `exact` is the same value from a slower parse that keeps JSON types. It is evaluated only for
-    the rare text that could have been something else, such as "123".
-    """
-    if isinstance(declared, T.StructType):
-        members = [_typed(wire[f.name], exact[f.name], f.dataType).alias(f.name) for f in declared]
-        return F.struct(*members)
-    if isinstance(declared, T.ArrayType):
-        return F.transform(wire, lambda item, i: _typed(item, F.get(exact, i), declared.elementType))
-    if isinstance(declared, T.TimestampType):
-        return parse_time(wire)
-    if isinstance(declared, T.StringType):
-        return F.when(~wire.rlike(_MAYBE_NOT_TEXT) | (F.schema_of_variant(exact) == "STRING"), wire)
-    if isinstance(declared, T.IntegralType):
-        return F.when(_is_number(wire) & (wire.try_cast("double") % 1 == 0), wire.try_cast(declared))
-    if isinstance(declared, T.NumericType):
-        return F.when(_is_number(wire), wire.try_cast(declared))
-    return wire
-
-
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
 def _cut_to_millis(rows: DataFrame) -> DataFrame:
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
     return rows.withColumns({name: floor_time(name, MILLISECOND) for name in times})

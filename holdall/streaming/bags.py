@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_type, position, stage_name
-from holdall.functions.times import from_epoch_micros, instant, utc_date, whole_between
+from holdall.functions.times import as_utc, from_epoch_micros, instant, utc_date, whole_between
 from holdall.operators import deliveries, stalls
 from holdall.operators.keyed import latest_per_key
 from holdall.operators.scans import SCAN_ORDER, positioned, usable
@@ -213,7 +213,9 @@ class StalledBagsJob(ClockedJob):
         self.slots.upsert(batch, number)
 
     def evaluate(self, as_of: datetime):
-        last, now = self.evaluations.last(as_of), Evaluation(as_of, self.slots.last_number())
+        last, now = self.evaluations.last(as_of), Evaluation(as_utc(as_of), self.slots.last_number())
+        if last == now:
+            return self
         if last is None:
             slots, recorded = self.slots.read(), self.table.read()
         else:
@@ -221,7 +223,9 @@ class StalledBagsJob(ClockedJob):
             is_due = (F.col("version") > last.scan_batch) | F.col("last_time").between(*ran_out)
             due = materialize(self.slots.versions().where(is_due).select("bag_id"), "due-bags")
             slots, recorded = self.slots.lookup(due), self.table.lookup(due)
-        self.table.upsert(self.table.difference(recorded, stalls.stalls(slots, as_of)))
+        with computed(self.table.difference(recorded, stalls.stalls(slots, as_of))) as changes:
+            if not changes.isEmpty():
+                self.table.upsert(changes)
         self.evaluations.record(now)
         return self
 

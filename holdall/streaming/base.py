@@ -1,5 +1,6 @@
 """What all stream jobs share: set-up, checkpoints, and batches that are safe to repeat."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _ROCKSDB = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Jobs on several threads may share a session, so only one at a time changes its settings.
+_CONFIGURING = threading.Lock()
 
 # Reads a table anew, so that a long-running job sees what was published since it started.
 TableReader = Callable[[], DataFrame]
@@ -81,7 +85,7 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self._run_batch)
-        with overriding(self.spark, settings):
+        with _CONFIGURING, overriding(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def drain(self, state_partitions: int | None = None) -> Self:
@@ -167,7 +171,8 @@ def wait_for(
 @contextmanager
 def computed(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several uses. Their size is then known when joins are planned."""
-    rows.persist()
+    with _CONFIGURING, overriding(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         rows.count()
         yield rows

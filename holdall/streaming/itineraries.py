@@ -116,8 +116,9 @@ class JourneyStatusJob(ClockedJob):
             "evaluation": F.lit(number),
             "status_date": utc_date(instant(as_of)),
         }
-        changes = journeys.journey_changes(states, self.last_states())
-        self.status.append(changes.withColumns(stamp), number)
+        with computed(journeys.journey_changes(states, self.last_states())) as changes:
+            if not changes.isEmpty():
+                self.status.append(changes.withColumns(stamp), number)
         return self
 
     def last_states(self) -> DataFrame:
