@@ -110,7 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
         option("--source", required=True, help="a file, a folder, or kafka://servers/topic")
         option("--format", choices=_FILE_SOURCES, default="messages", help="what the files hold")
         option("--start", type=position, default="earliest", help="earliest, latest or a time")
-        option("--batch-limit", type=int, help="the most files or records in one batch")
+        option("--batch-limit", type=int, help="the most file bytes or Kafka records in a batch")
+        option("--partitions", type=int, help="spread a narrow feed over this many tasks")
         option("--kafka", type=setting, action="append", default=[], metavar="KEY=VALUE")
         option("--state-partitions", type=int, help="fixed by the job's first start")
         option("--every", type=seconds, default=TRIGGER, help="seconds between batches")
@@ -159,7 +160,7 @@ def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    reading = {"start": options.start, "batch_limit": options.batch_limit}
+    reading = {name: getattr(options, name) for name in ("start", "batch_limit", "partitions")}
     if options.source.startswith("kafka://"):
         source = streams.KafkaSource(options.source, dict(options.kafka), **reading)
     else:

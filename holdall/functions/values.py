@@ -35,9 +35,10 @@ def attribute(name: str) -> Column:
 
 def mapped(value: ColumnLike, mapping: Mapping, default: object = None) -> Column:
     """Look a value up in a short, fixed mapping."""
-    result = F
-    for key, replacement in mapping.items():
-        result = result.when(as_column(value) == key, replacement)
+    first, *others = [(as_column(value) == key, found) for key, found in mapping.items()]
+    result = F.when(*first)
+    for case in others:
+        result = result.when(*case)
     return result.otherwise(default)
 
 

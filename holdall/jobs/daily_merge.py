@@ -26,7 +26,8 @@ class DailyMerge:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.table = KeyedTable(spark, f"{output}/bag_latest", f"{SCANS}, is_new boolean", ["bag_id"])
+        schema = f"{SCANS}, is_new boolean"
+        self.table = KeyedTable(spark, f"{output}/bag_latest", schema, ["bag_id"])
         self.log = Table(spark, f"{output}/merge_log", self._LOG)
 
     def merge(self, scans: DataFrame) -> None:

@@ -56,15 +56,15 @@ def quarantine_messages(
     )
 
 
-def _verdicts(messages: DataFrame, source: str, form: MessageFormat, has_deletes: bool) -> DataFrame:
-    """Each message's outcome. Only rejected ones keep their content, so one parse serves all uses."""
+def _verdicts(messages: DataFrame, table: str, form: MessageFormat, has_deletes: bool) -> DataFrame:
+    """Each message's outcome. Only rejected ones keep their content, so the result is small."""
     outcome = (
         F.when(F.lit(has_deletes) & F.isnull("message_value"), "deleted")
         .when(F.isnull("reason"), "accepted")
         .otherwise("rejected")
     )
     content = ["message_id", "topic", "reason", "message_key", "message_value"]
-    rejected = F.when(outcome == "rejected", F.struct(F.lit(source).alias("source_table"), *content))
+    rejected = F.when(outcome == "rejected", F.struct(F.lit(table).alias("source_table"), *content))
     return validate(messages, form).select(
         "topic", outcome.alias("outcome"), rejected.alias("rejected")
     )

@@ -24,6 +24,8 @@ PRIOR_BAGS = 1.0
 # What passengers are told while there is no history at all.
 DEFAULT_WAIT_SEC = 900.0
 
+_REPORTED_ERRORS = {"model_mae_sec": "predicted_sec", "baseline_mae_sec": "baseline_sec"}
+
 
 def carousel_waits(scans: DataFrame) -> DataFrame:
     """Each bag's `wait_sec` from its first offload from a flight to its first carousel scan."""
@@ -66,7 +68,7 @@ def predict_carousel_wait(scans: DataFrame, output: str, test_from: datetime) ->
     scored = score(waits, save(fit(part(waits, TRAIN)), f"{output}/model"))
     errors = [
         F.avg(F.abs(F.col("wait_sec") - F.col(estimate))).alias(name)
-        for estimate, name in (("predicted_sec", "model_mae_sec"), ("baseline_sec", "baseline_mae_sec"))
+        for name, estimate in _REPORTED_ERRORS.items()
     ]
     report = part(scored, TEST).agg(F.count("*").alias("test_rows"), *errors)
     shown = ["bag_id", "flight_id", "offloaded_at", "split_name", "wait_sec", "predicted_sec"]

@@ -17,14 +17,14 @@ def fit_dwell_lognormal(scans: DataFrame, output: str) -> DataFrame:
     Steps after make-up wait for the aircraft, not for handling, and are left out.
     """
     handled = [kind for kind, rank in RANK.items() if rank <= RANK[MAKEUP_ARRIVED]]
-    logarithm = F.log("seconds")
+    logarithm, all_equal = F.log("seconds"), F.min("seconds") == F.max("seconds")
     fitted = (
         dwells(scans.where(F.col("event_type").isin(handled)))
         .groupBy("airport", "from_rank")
         .agg(
             F.count("*").alias("dwells"),
             F.avg(logarithm).alias("mu"),
-            F.stddev_pop(logarithm).alias("sigma"),
+            F.when(all_equal, 0.0).otherwise(F.stddev_pop(logarithm)).alias("sigma"),
         )
         .where(F.col("dwells") >= 2)
         .withColumn("model_p50_sec", F.exp("mu"))

@@ -10,16 +10,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdall.functions.times import seconds_between
+from holdall.functions.times import seconds_between, shift
 from holdall.models.common import TEST, TRAIN, Scored, part, split_name
-from holdall.operators.connections import (
-    CONNECTION,
-    attempted_connections,
-    with_connection_schedules,
-)
+from holdall.operators.connections import CONNECTION, attempted_connections, decided_connections
+from holdall.operators.journeys import TRANSFER_TIME
 from holdall.operators.routing import current_schedules, first_versions
 from holdall.sources.folders import Folder, materialize
 from holdall.sources.tables import save
@@ -28,20 +25,17 @@ from holdall.sources.tables import save
 SLACK_SCALES_MIN = (15, 45, 135)
 FEATURES = (*(f"tight_{scale}" for scale in SLACK_SCALES_MIN), "slack_unknown")
 REGULARISATION = 0.002
-# Where a flight has no cutoff, this many minutes before departure stand in.
-_USUAL_CUTOFF_MIN = 45
 
 
 def with_features(connections: DataFrame) -> DataFrame:
-    """Add the model's inputs to connections that carry `inbound` and `outbound` schedules."""
+    """Add the model's inputs to connections that carry `inbound` and `outbound` schedules.
 
-    def minutes_until(time: str) -> Column:
-        return seconds_between("inbound.arr_time", time) / 60
-
-    slack = F.coalesce(
-        minutes_until("outbound.bag_cutoff_time"),
-        minutes_until("outbound.dep_time") - _USUAL_CUTOFF_MIN,
-    )
+    Slack is the minutes left after a usual transfer. It is unknown without an arrival time, and
+    where the two flights do not meet at one airport, as happens when legs are listed backwards.
+    """
+    apart = F.col("inbound.airport_dest") != F.col("outbound.airport_origin")
+    spare = seconds_between(shift("inbound.arr_time", TRANSFER_TIME), "outbound.dep_time") / 60
+    slack = F.when(apart, None).otherwise(spare)
     tightness = [
         F.when(slack.isNull(), 0.0).otherwise(F.exp(-F.greatest(slack, F.lit(0)) / scale))
         for scale in SLACK_SCALES_MIN
@@ -78,10 +72,10 @@ def predict_missed_connection(
     """
     spark = scans.sparkSession
     attempts = attempted_connections(scans, first_versions(assignment_log, "bag_id"))
-    times = current_schedules(schedule_log).select(
-        "flight_id", "dep_time", "arr_time", "bag_cutoff_time"
+    flights = current_schedules(schedule_log).select(
+        "flight_id", "airport_origin", "airport_dest", "dep_time", "arr_time"
     )
-    examples = with_features(with_connection_schedules(attempts, times, as_of)).select(
+    examples = with_features(decided_connections(attempts, flights, as_of)).select(
         "bag_id",
         *CONNECTION,
         split_name("outbound.dep_time", test_from),

@@ -79,13 +79,14 @@ def score(symptoms: DataFrame, norms: DataFrame) -> DataFrame:
         )
     )
     points = points.withColumns({n: _evidence(F.col(f"{n}_rate"), F.col(n)) for n in SYMPTOMS})
-    strongest = F.greatest(*(F.struct(F.col(n).alias("e"), F.lit(n).alias("name")) for n in SYMPTOMS))
+    named = [F.struct(F.col(n).alias("evidence"), F.lit(n).alias("name")) for n in SYMPTOMS]
+    strongest = F.greatest(*named)
     return points.select(
         "scan_point_id",
         "scans",
         *(f"{name}_rate" for name in SYMPTOMS),
         F.round(sum(map(F.col, SYMPTOMS)), 6).alias("anomaly_score"),
-        F.when(strongest["e"] > 0, strongest["name"]).alias("main_symptom"),
+        F.when(strongest["evidence"] > 0, strongest["name"]).alias("main_symptom"),
     )
 
 

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_type
-from holdall.functions.times import MILLISECOND, after_epoch, micros, micros_between, whole_between
+from holdall.functions.times import MILLISECOND, after_epoch, shift, whole_between
 from holdall.functions.values import entry_count, non_empty, or_blank
+from holdall.operators.connections import CONNECTION, with_connection_schedules
+from holdall.operators.journeys import CONNECTION_TIME
 from holdall.operators.keyed import attach
 from holdall.operators.ordered import as_of_values
 from holdall.operators.progress import stages_seen
-from holdall.operators.routing import with_assigned_bags
+from holdall.operators.routing import booked_connections, with_assigned_bags
 from holdall.operators.scans import staged, usable
 from holdall.sources.folders import materialize
-from holdall.vocabulary import LOADED, RANK
+from holdall.vocabulary import LOADED, RANK, SCREENED_ALARM, SCREENED_CLEARED
 
 SLOW_DELIVERY = timedelta(seconds=120)
 
@@ -111,6 +113,39 @@ def loads_after_known_cutoff(scans: DataFrame, schedule_log: DataFrame) -> DataF
     )
 
 
+def unscreened_loads(scans: DataFrame) -> DataFrame:
+    """Loads with no screening for that flight before them, or whose last one was an alarm."""
+    pair = ["bag_id", "flight_id"]
+    loads = first_loads(scans)
+    screenings = usable(scans, *pair).where(is_type(SCREENED_CLEARED, SCREENED_ALARM))
+    verdict = F.struct("event_time", is_type(SCREENED_ALARM).alias("alarmed")).alias("last")
+    verdicts = screenings.select(*pair, F.col("event_time").alias("loaded_at"), verdict)
+    judged = as_of_values(loads, verdicts, pair, "loaded_at", "last")
+    return judged.where(F.isnull("last") | F.col("last.alarmed")).select(
+        *loads.columns,
+        F.when(F.isnull("last"), "not_screened").otherwise("open_alarm").alias("reason"),
+        F.col("last.event_time").alias("alarm_at"),
+    )
+
+
+def routing_findings(assignments: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Booked connections that cannot work as planned, with the number of bags on each."""
+    booked = booked_connections(assignments).groupBy(*CONNECTION).agg(F.count("*").alias("bags"))
+    timetable = schedules.select(
+        "flight_id", "airport_origin", "airport_dest", "arr_time", "bag_cutoff_time"
+    )
+    lands, closes = F.col("inbound.arr_time"), F.col("outbound.bag_cutoff_time")
+    finding = (
+        F.when(F.isnull("inbound") | F.isnull("outbound"), "unscheduled_flight")
+        .when(F.col("inbound.airport_dest") != F.col("outbound.airport_origin"), "airports_differ")
+        .when(lands > closes, "lands_after_cutoff")
+        .when(shift(lands, CONNECTION_TIME) > closes, "too_tight")
+    )
+    slack = whole_between(lands, closes).alias("seconds_to_cutoff")
+    rated = with_connection_schedules(booked, timetable)
+    return rated.select(*booked.columns, finding.alias("finding"), slack).dropna(subset="finding")
+
+
 def has_good_clock() -> Column:
     """True if the event time is set and does not lie after the scan's arrival."""
     plausible = after_epoch("event_time") & (F.col("event_time") <= F.col("ingest_time"))
@@ -118,7 +153,7 @@ def has_good_clock() -> Column:
 
 
 def is_delayed(slow: timedelta = SLOW_DELIVERY) -> Column:
-    return has_good_clock() & (micros_between("event_time", "ingest_time") > micros(slow))
+    return has_good_clock() & (F.col("ingest_time") > shift("event_time", slow))
 
 
 def valid_confidence() -> Column:

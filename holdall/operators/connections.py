@@ -1,12 +1,13 @@
 """What became of the bags booked on flights that have left."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdall.functions.times import instant, utc_date, whole_between
-from holdall.functions.values import entry_count, mapped, or_blank
+from holdall.functions.times import instant, shift, utc_date, whole_between
+from holdall.functions.values import entry_count, fraction, mapped, or_blank
+from holdall.operators.journeys import CONNECTION_TIME
 from holdall.operators.keyed import attach
 from holdall.operators.routing import (
     assigned_flights,
@@ -14,14 +15,14 @@ from holdall.operators.routing import (
     current_assignments,
     first_versions,
 )
-from holdall.operators.scans import flown_pairs
-from holdall.vocabulary import ALL
+from holdall.operators.scans import flown_pairs, staged, usable
+from holdall.vocabulary import ALL, MAKEUP_ARRIVED, RANK
 
 CONNECTION = ("inbound_flight_id", "outbound_flight_id")
 
 
 def attempted_connections(scans: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The booked connections whose inbound flight the bag flew, and whether it `missed` the next."""
+    """Booked connections whose inbound flight the bag flew, and whether it `missed` the next."""
     pairs = flown_pairs(scans)
 
     def flown_as(name: str) -> DataFrame:
@@ -37,18 +38,19 @@ def attempted_connections(scans: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def with_connection_schedules(
-    connections: DataFrame, schedules: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Keep connections whose outbound flight has left; add `inbound` and `outbound` schedules."""
+def with_connection_schedules(connections: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Add the schedules of both flights as `inbound` and `outbound`, null where there is none."""
+    details = F.struct(*(name for name in schedules.columns if name != "flight_id"))
+    for side, key in zip(("inbound", "outbound"), CONNECTION):
+        flights = schedules.select(F.col("flight_id").alias(key), details.alias(side))
+        connections = attach(connections, flights, key)
+    return connections
 
-    def side(name: str) -> DataFrame:
-        details = F.struct(*(column for column in schedules.columns if column != "flight_id"))
-        return schedules.select(F.col("flight_id").alias(f"{name}_flight_id"), details.alias(name))
 
-    departed = side("outbound").where(F.col("outbound.dep_time") < instant(as_of))
-    decided = attach(connections, departed, "outbound_flight_id", "inner")
-    return attach(decided, side("inbound"), "inbound_flight_id")
+def decided_connections(connections: DataFrame, schedules: DataFrame, as_of: datetime) -> DataFrame:
+    """The connections whose outbound flight has left, with both schedules."""
+    scheduled = with_connection_schedules(connections, schedules)
+    return scheduled.where(F.col("outbound.dep_time") < instant(as_of))
 
 
 def missed_connections(
@@ -69,7 +71,42 @@ def missed_connections(
     )
     times = schedules.select("flight_id", "dep_time", "arr_time")
     gap = whole_between("inbound.arr_time", "outbound.dep_time").alias("gap_sec")
-    return with_connection_schedules(counts, times, as_of).select(*counts.columns, gap)
+    return decided_connections(counts, times, as_of).select(*counts.columns, gap)
+
+
+def backtest_connection_rule(
+    scans: DataFrame,
+    assignment_log: DataFrame,
+    schedules: DataFrame,
+    as_of: datetime,
+    needed: timedelta = CONNECTION_TIME,
+) -> DataFrame:
+    """Per hub, how well the at-risk rule foretold the connections that were really missed.
+
+    A bag was `flagged` if no scan had shown it packed for the outbound flight `needed` before that
+    flight's cutoff. `precision` is the share of flagged bags that missed, `recall` the reverse.
+    """
+    packed = (
+        staged(usable(scans, "bag_id", "flight_id"))
+        .where(F.col("stage_rank") >= RANK[MAKEUP_ARRIVED])
+        .groupBy("bag_id", F.col("flight_id").alias("outbound_flight_id"))
+        .agg(F.min("ingest_time").alias("known_packed_at"))
+    )
+    attempts = attempted_connections(scans, first_versions(assignment_log, "bag_id"))
+    attempts = attempts.join(packed, ["bag_id", "outbound_flight_id"], "left")
+    flights = schedules.select("flight_id", "airport_origin", "dep_time", "bag_cutoff_time")
+    decided = decided_connections(attempts, flights.dropna(subset="bag_cutoff_time"), as_of)
+    in_time = F.col("known_packed_at") <= shift("outbound.bag_cutoff_time", -needed)
+    flagged = ~in_time.eqNullSafe(True)
+    hubs = decided.groupBy(or_blank("outbound.airport_origin").alias("hub")).agg(
+        F.count("*").alias("connections"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if("missed").alias("missed"),
+        F.count_if(flagged & F.col("missed")).alias("caught"),
+    )
+    return hubs.withColumns(
+        {"precision": fraction("caught", "flagged"), "recall": fraction("caught", "missed")}
+    )
 
 
 def route_delivery_rollup(

@@ -38,27 +38,25 @@ def dedupe_within(
     more than the memory enter the loop, which takes one pass per `memory` of that span.
     """
 
-    def still_open(copies: DataFrame, released: DataFrame) -> DataFrame:
+    def still_open(copies: DataFrame, released: DataFrame, how: str) -> DataFrame:
         remembered = shift(F.max("ingest_time"), memory).alias("_until")
-        marked = attach(copies, released.groupBy("event_id").agg(remembered), "event_id")
-        return marked.where(F.isnull("_until") | (F.col("ingest_time") > F.col("_until")))
+        marked = attach(copies, released.groupBy("event_id").agg(remembered), "event_id", how)
+        is_forgotten = F.isnull("_until") | (F.col("ingest_time") > F.col("_until"))
+        return marked.where(is_forgotten).drop("_until")
 
     def first_copies(copies: DataFrame) -> DataFrame:
         return top_per_key(copies, ["event_id"], ["ingest_time"], 1).select(*scans.columns)
 
-    fresh = still_open(scans, passed).drop("_until")
+    fresh = still_open(scans, passed, "left")
     released = first_copies(fresh)
     recurring = (
         fresh.groupBy("event_id")
         .agg(F.min("ingest_time").alias("ingest_time"), F.max("ingest_time").alias("last"))
         .where(F.col("last") > shift("ingest_time", memory))
     )
-    newest = materialize(recurring, "recurring-ids")
-    waiting = fresh.join(newest, "event_id", "left_semi")
+    waiting, newest = fresh, materialize(recurring, "recurring-ids")
     while not newest.isEmpty():
-        waiting = materialize(still_open(waiting, newest).drop("_until"), "recurring-copies")
-        if waiting.isEmpty():
-            break
+        waiting = materialize(still_open(waiting, newest, "inner"), "recurring-copies")
         newest = first_copies(waiting)
         released = released.unionByName(newest)
     return released

@@ -22,6 +22,8 @@ FUNNEL_RANKS = {
 }
 TICK = timedelta(seconds=10)
 UPCOMING = timedelta(hours=6)
+# Up to this many flights, the scans of all others are dropped before they are shuffled.
+_MOST_FLIGHTS_TO_BROADCAST = 200_000
 
 # A rule holds from `lead` before the cutoff (exclusive) while the loaded share is under `share`.
 CUTOFF_RULES = (
@@ -64,7 +66,7 @@ def with_loaded(schedules: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def cutoff_alerts(funnel: DataFrame, as_of: datetime) -> DataFrame:
-    """One row for each flight and cutoff rule that holds at `as_of`. Both rules can hold at once."""
+    """One row for each flight and cutoff rule that holds at `as_of`. Both can hold at once."""
     holds = (instant(as_of) > F.col("armed_after")) & (F.col("loaded_pct") < F.col("share"))
     evaluation = F.lit(as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%SZ"))
     return _with_rules(funnel).where(holds).select(
@@ -85,7 +87,9 @@ def upcoming_flights(
     """The flights about to leave, those with the most missing bags first."""
     leaving = schedules.where(F.col("dep_time").between(instant(as_of), instant(as_of + ahead)))
     leaving = materialize(leaving.select("flight_id", "dep_time", "expected_bags"), "upcoming")
-    flights = with_loaded(leaving, scans.join(leaving, "flight_id", "left_semi"))
+    if leaving.count() <= _MOST_FLIGHTS_TO_BROADCAST:
+        scans = scans.join(F.broadcast(leaving), "flight_id", "left_semi")
+    flights = with_loaded(leaving, scans)
     order = [F.desc_nulls_last("missing"), F.asc_nulls_last("loaded_pct"), F.asc("flight_id")]
     return number_rows(flights, order)
 
@@ -149,7 +153,7 @@ def _with_rules(flights: DataFrame) -> DataFrame:
 
 
 def _load_growth(scans: DataFrame, tick_of_bag: Column) -> DataFrame:
-    """The running count of loaded bags per flight. Its window sees one row per tick, not per bag."""
+    """The running count of loaded bags per flight. Its window sees a row per tick, not per bag."""
     so_far = Window.partitionBy("flight_id").orderBy("tick")
     return (
         flown(scans)

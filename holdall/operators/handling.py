@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdall import vocabulary as V
 from holdall.functions.stages import is_type
-from holdall.functions.times import seconds_between, utc_date
+from holdall.functions.times import seconds_between, utc_date, whole_between
 from holdall.functions.values import attribute, non_empty, or_blank
 from holdall.operators.journeys import TRANSFER_TIME
 from holdall.operators.ordered import time_slice, with_preceding
@@ -89,6 +89,26 @@ def transfer_times(scans: DataFrame) -> DataFrame:
     return report.withColumn("assumption_holds", F.col("p90_sec") <= assumed)
 
 
+def carousel_deliveries(scans: DataFrame, schedules: DataFrame) -> DataFrame:
+    """When each flight's first and last bag reached the carousel, and how long after it was due."""
+    flights = (
+        usable(scans, "bag_id", "flight_id")
+        .where(is_type(V.CAROUSEL_ARRIVED))
+        .groupBy("flight_id", "bag_id")
+        .agg(F.min("event_time").alias("delivered_at"))
+        .groupBy("flight_id")
+        .agg(
+            F.count("*").alias("bags"),
+            F.min("delivered_at").alias("first_bag_at"),
+            F.max("delivered_at").alias("last_bag_at"),
+        )
+    )
+    timed = flights.join(schedules.select("flight_id", "arr_time"), "flight_id", "left")
+    return timed.withColumns(
+        {f"{end}_bag_sec": whole_between("arr_time", f"{end}_bag_at") for end in ("first", "last")}
+    )
+
+
 def container_manifest(scans: DataFrame) -> DataFrame:
     """Each flight's containers, with the bags last packed into them and those never seen aboard."""
     relevant = usable(scans, "bag_id", "flight_id").where(is_type(V.MAKEUP_ARRIVED, *V.FLOWN_TYPES))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdall import vocabulary as V
 from holdall.functions.stages import is_type, position
-from holdall.functions.times import instant
+from holdall.functions.times import instant, shift
 from holdall.functions.values import entry_count, non_empty
 from holdall.operators.keyed import attach
 from holdall.operators.progress import scanned_position
@@ -30,7 +30,9 @@ def bag_facts(scans: DataFrame) -> DataFrame:
     )
 
 
-def enrich_bag_legs(positions: DataFrame, assignments: DataFrame, schedules: DataFrame) -> DataFrame:
+def enrich_bag_legs(
+    positions: DataFrame, assignments: DataFrame, schedules: DataFrame
+) -> DataFrame:
     """Each placed bag with its itinerary, its current and next leg, and the next leg's cutoff."""
     leg = F.col("position.leg_index")
     bags = _placed(positions, assignments).withColumn("next", lowest_leg(lambda i: i > leg))
@@ -76,7 +78,8 @@ def journey_states(
     """One of eleven states for each itinerary.
 
     Trouble with any bag comes first: a screening alarm, which is final, then a missed connection,
-    then one at risk. Otherwise the least advanced bag speaks for the itinerary.
+    then one at risk. Otherwise the least advanced bag speaks for the itinerary. `at_risk_after` and
+    `delayed_after` are the times at which those states set in if no bag moves.
     """
     bags = _placed(facts, assignments.where(non_empty("itinerary_id")))
     bags = _with_risk(_with_connection(bags), schedules, as_of, needed)
@@ -85,12 +88,13 @@ def journey_states(
         F.count("*").alias("bags_total"),
         F.min(slowest).alias("slowest"),
         F.bool_or("had_alarm").alias("had_alarm"),
-        F.bool_or(F.col("risk") == V.DELAYED).alias("is_delayed"),
         F.bool_or(F.col("risk") == V.AT_RISK).alias("risk_flag"),
+        F.min("at_risk_after").alias("at_risk_after"),
+        F.min("bag_cutoff_time").alias("delayed_after"),
     )
     state = (
         F.when(F.col("had_alarm"), V.EXCEPTION)
-        .when(F.col("is_delayed"), V.DELAYED)
+        .when(F.col("delayed_after") < instant(as_of), V.DELAYED)
         .when(F.col("risk_flag"), V.AT_RISK)
         .otherwise(F.col("slowest.state"))
     )
@@ -101,6 +105,8 @@ def journey_states(
         state.alias("journey_state"),
         F.col("slowest.position.leg_index").alias("current_leg_index"),
         "risk_flag",
+        "at_risk_after",
+        "delayed_after",
     )
 
 
@@ -109,15 +115,22 @@ def journey_changes(states: DataFrame, recorded: DataFrame) -> DataFrame:
 
     `version_no` counts an itinerary's journey states from 1. A row whose `journey_state` equals
     its `previous_state` changed only in a detail, keeps its version, and is not worth a message.
+    `by_clock` marks a state that set in only because a time that was already known has passed.
     """
     details = F.struct(*(name for name in states.columns if name != "itinerary_id"))
     before = recorded.select("itinerary_id", "version_no", details.alias("before"))
-    changed = states.join(before, "itinerary_id", "left").where(~details.eqNullSafe(F.col("before")))
+    compared = states.join(before, "itinerary_id", "left")
+    changed = compared.where(~details.eqNullSafe(F.col("before")))
     is_new_state = ~F.col("journey_state").eqNullSafe(F.col("before.journey_state"))
+    by_clock = F.lit(False)
+    for state, time in {V.AT_RISK: "at_risk_after", V.DELAYED: "delayed_after"}.items():
+        was_known = F.col(time).eqNullSafe(F.col(f"before.{time}"))
+        by_clock |= (F.col("journey_state") == state) & was_known
     return changed.select(
         *states.columns,
         F.col("before.journey_state").alias("previous_state"),
         (F.zeroifnull("version_no") + is_new_state.cast("int")).alias("version_no"),
+        (is_new_state & by_clock).alias("by_clock"),
     )
 
 
@@ -145,10 +158,14 @@ def _with_risk(
     risk = (
         F.when(cutoff.isNull(), "UNKNOWN")
         .when(cutoff < instant(as_of), V.DELAYED)
-        .when((cutoff < instant(as_of + needed)) & not_packed, V.AT_RISK)
+        .when(F.col("at_risk_after") < instant(as_of), V.AT_RISK)
         .otherwise("ON_TRACK")
     )
-    return attach(bags, schedules.select("flight_id", cutoff), "flight_id").withColumn("risk", risk)
+    return (
+        attach(bags, schedules.select("flight_id", cutoff), "flight_id")
+        .withColumn("at_risk_after", F.when(not_packed, shift(cutoff, -needed)))
+        .withColumn("risk", risk)
+    )
 
 
 def _progress_state() -> Column:

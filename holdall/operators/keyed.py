@@ -68,7 +68,9 @@ def attach(
     """Join per-key `details` to `rows` whose keys may be badly skewed, or mostly null.
 
     Adaptive execution broadcasts details that prove small, and otherwise splits the partition of
-    a hot key. It can split only when both sides come straight from a shuffle, which an aggregate
-    on the join key does not; the rebalance makes it so.
+    a hot key. It can split only when both sides come straight from a shuffle, and details that were
+    aggregated on the key would skip theirs. Restating the key as an expression keeps that shuffle.
     """
-    return rows.join(details.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    restated = {key: F.greatest(key, key) for key in keys}
+    return rows.join(details.withColumns(restated), keys, how)

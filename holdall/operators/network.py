@@ -19,7 +19,7 @@ from holdall.vocabulary import FLOWN_TYPES
 
 
 def flight_groups(assignments: DataFrame) -> DataFrame:
-    """The groups of flights that chains of transfer bags connect: how far a disruption can reach."""
+    """The groups of flights that chains of transfer bags connect: how far a disruption reaches."""
     routings = materialize(assignments.select("legs").distinct(), "routings")
     both_ways = [
         F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
@@ -51,7 +51,8 @@ def connection_holds(
     times = ["dep_time", "arr_time", "bag_cutoff_time"]
     flights = schedules.select("flight_id", *(F.unix_seconds(name).alias(name) for name in times))
     flights = materialize(flights.dropna(), "flights")
-    shortfall = F.col("feeder.arr_time") + int(needed.total_seconds()) - F.col("fed.bag_cutoff_time")
+    bags_ready = F.col("feeder.arr_time") + int(needed.total_seconds())
+    shortfall = bags_ready - F.col("fed.bag_cutoff_time")
     feeds = (
         booked_connections(assignments)
         .select(F.col(CONNECTION[0]).alias("source"), F.col(CONNECTION[1]).alias("node"))
@@ -82,7 +83,7 @@ def connection_holds(
 def stranded_bags(
     scans: DataFrame, assignments: DataFrame, schedules: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Bags that a booked flight left without: where they are, since when, and where they must go."""
+    """Bags that a booked flight left without: where they are, since when, and where to go."""
     last_leg = lowest_leg(lambda index: index == F.array_max("legs.leg_index"))
     legs = (
         assignments.withColumn("final_dest", last_leg["dest"])

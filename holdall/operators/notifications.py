@@ -15,7 +15,7 @@ def notification_id() -> Column:
 
 
 def itinerary_arrivals(scans: DataFrame) -> DataFrame:
-    """The newest `scan`, with the state it implies, among those that arrived at the same instant."""
+    """The newest `scan`, with the state it implies, among those that arrived at one instant."""
     scan = F.struct(*SCAN_ORDER, state_after_scan().alias("state"))
     arrivals = usable(scans, "itinerary_id").groupBy("itinerary_id", "ingest_time")
     return arrivals.agg(F.max(scan).alias("scan"))

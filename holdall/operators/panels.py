@@ -46,7 +46,7 @@ def passenger_views(rows: DataFrame) -> DataFrame:
 
 
 def with_itinerary_status(bags: DataFrame, itinerary_status: DataFrame) -> DataFrame:
-    """Add the status of each bag's itinerary; it is null for an itinerary that is not in trouble."""
+    """Add the status of each bag's itinerary, which is null unless it is in trouble."""
     return attach(bags, itinerary_status.select("itinerary_id", *STATUS_COLUMNS), "itinerary_id")
 
 
@@ -114,7 +114,11 @@ def scans_per_minute(
     bag_events: DataFrame, start: datetime, end: datetime, by: Sequence[str] = ()
 ) -> DataFrame:
     """Scans per minute from `start` to `end`, both included. Quiet minutes have no row."""
-    shown = bag_events.where(F.col("event_time").between(instant(start), instant(end)))
+    bounds = instant(start), instant(end)
+    shown = bag_events.where(F.col("event_time").between(*bounds))
+    if "date" in shown.columns:
+        # The stored table is split by date; folders outside the range are not even opened.
+        shown = shown.where(F.col("date").between(*map(utc_date, bounds)))
     minute = floor_time("event_time", MINUTE).alias("minute_start")
     return shown.groupBy(*by, minute).agg(F.count("*").alias("events"))
 

@@ -113,7 +113,8 @@ def schedule_periods(schedule_log: DataFrame) -> DataFrame:
     by_version = (["flight_id"], ["version_id"], quotient("version_id", _VERSIONS_PER_SLICE))
     looking_back = {"before": (F.max, F.struct("version_id", "terms")), "place": (F.sum, F.lit(1))}
     openers = with_preceding(log, *by_version, looking_back)
-    openers = materialize(openers.where(~F.col("terms").eqNullSafe(F.col("before.terms"))), "periods")
+    is_change = ~F.col("terms").eqNullSafe(F.col("before.terms"))
+    openers = materialize(openers.where(is_change), "periods")
 
     looking_ahead = {"next": (F.min, F.struct("place", "published_at"))}
     periods = with_preceding(openers, *by_version, looking_ahead, descending=True)

@@ -23,7 +23,7 @@ def usable(scans: DataFrame, *ids: str) -> DataFrame:
 
 
 def around(scans: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The scans that can fall in a range once times are cut to seconds, as a filter Parquet takes."""
+    """Scans that can fall in a range once cut to seconds, by a filter that reaches the files."""
     return scans.where(F.col("event_time").between(instant(start), instant(end + SECOND)))
 
 

@@ -31,7 +31,7 @@ class ServingTable:
     stamp: str = "updated_at"
 
     def rows(self, records: DataFrame, loaded_at: ColumnLike, *extra: ColumnLike) -> DataFrame:
-        """Reshape valid records. Their id is left as it is, so that a filter on it is pushed down."""
+        """Reshape valid records. Their id is left as it is, so filters on it are pushed down."""
         identity, *fields = T.StructType.fromDDL(self.schema)
         sources = {**self.derive(), self.stamp: as_column(loaded_at)}
         columns = [

@@ -78,7 +78,8 @@ def heavy_keys(
         top = F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(counters))
         return F.struct(F.lit(name).alias("key_name"), top.alias("top"))
 
-    summary = rows.agg(F.count("*").alias("total_rows"), F.array(*map(frequent, columns)).alias("all"))
+    tops = F.array(*map(frequent, columns)).alias("all")
+    summary = rows.agg(F.count("*").alias("total_rows"), tops)
     values = summary.select("total_rows", F.inline("all")).select("*", F.inline("top"))
     heavy = values.where(non_empty("item") & (F.col("count") >= threshold * F.col("total_rows")))
     return heavy.select(

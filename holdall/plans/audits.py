@@ -101,6 +101,44 @@ FROM judged GROUP BY 1
 """
 
 
+def unscreened_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bags loaded without a screening for that flight, or with an alarm that was not cleared."""
+    return audits.unscreened_loads(inputs.scans(spark, data_dir))
+
+
+UNSCREENED_LOADS_SQL = f"""{_WITH_LOADS},
+screened AS (
+    SELECT bag_id, flight_id, loaded_at,
+           max(event_time) FILTER (event_type = 'ScreenedCleared') AS cleared_at,
+           max(event_time) FILTER (event_type = 'ScreenedAlarm') AS alarm_at
+    FROM loads JOIN counted USING (bag_id, flight_id) WHERE event_time <= loaded_at GROUP BY ALL)
+SELECT bag_id, flight_id, loaded_at, if(alarm_at IS NULL, 'not_screened', 'open_alarm') AS reason,
+       alarm_at
+FROM screened WHERE cleared_at IS NULL OR alarm_at >= cleared_at
+"""
+
+
+def audit_routings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked connections that the current schedule makes impossible or too tight."""
+    plan = inputs.assignments(spark, data_dir), inputs.schedules(spark, data_dir)
+    return audits.routing_findings(*plan)
+
+
+AUDIT_ROUTINGS_SQL = f"""{WITH_TABLES}
+SELECT inbound_flight_id, outbound_flight_id, count(*) AS bags,
+       CASE WHEN i.flight_id IS NULL OR o.flight_id IS NULL THEN 'unscheduled_flight'
+            WHEN i.airport_dest <> o.airport_origin THEN 'airports_differ'
+            WHEN i.arr_time > o.bag_cutoff_time THEN 'lands_after_cutoff'
+            WHEN i.arr_time + INTERVAL 45 MINUTE > o.bag_cutoff_time THEN 'too_tight'
+       END AS finding,
+       (epoch_us(o.bag_cutoff_time) - epoch_us(i.arr_time)) // 1000000 AS seconds_to_cutoff
+FROM logged_connections SEMI JOIN assignments USING (version_id)
+LEFT JOIN schedules i ON i.flight_id = inbound_flight_id
+LEFT JOIN schedules o ON o.flight_id = outbound_flight_id
+WHERE finding IS NOT NULL GROUP BY ALL
+"""
+
+
 def scan_point_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reader's unread tags, bad clocks, repeats, slow deliveries and read confidence."""
     return audits.scan_point_quality(inputs.scans(spark, data_dir))

@@ -16,7 +16,7 @@ from holdall.streaming.deployment import Deployment
 
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None):
-    feed = inputs.message_feed(data_dir, "scan_messages")
+    feed = inputs.message_feed(spark, data_dir, "scan_messages")
     return inputs.replay(job(spark, feed, inputs.workspace(spark, output)))
 
 
@@ -49,6 +49,19 @@ def flight_kpi_alert_job(
 FLIGHT_KPI_ALERT_JOB_SQL = f"{WITH_TOPICS} {windows_sql('accepted_scans')}"
 
 
+def flight_alert_changelog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Turn raw scans into a changelog of the flight windows that are not OK, and resolve it."""
+    return _replay(FlightKpiAlertJob, spark, data_dir, output).alerts()
+
+
+FLIGHT_ALERT_CHANGELOG_SQL = f"""{WITH_TOPICS}
+SELECT flight_id, window_start, window_end, severity, missing
+FROM ({windows_sql("accepted_scans")}) WHERE severity <> 'OK'
+"""
+
+
 def itinerary_status_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -69,9 +82,8 @@ def serving_tables_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run all three jobs and five loads from raw scans, and summarise the serving tables."""
-    feed = inputs.message_feed(data_dir, "scan_messages")
-    deployment = Deployment(spark, feed, inputs.workspace(spark, output))
-    return deployment.drain(inputs.state_partitions(spark, feed.location)).result()
+    feed = inputs.message_feed(spark, data_dir, "scan_messages")
+    return inputs.replay(Deployment(spark, feed, inputs.workspace(spark, output))).result()
 
 
 SERVING_TABLES_END_TO_END_SQL = f"""{WITH_TOPICS},

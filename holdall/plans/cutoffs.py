@@ -41,7 +41,7 @@ def flight_funnel_job(
     """Stream the scans into funnel counts, take a snapshot, and return each flight's last one."""
     job = FlightFunnelJob(
         spark,
-        inputs.scan_feed(data_dir),
+        inputs.scan_feed(spark, data_dir),
         inputs.workspace(spark, output),
         lambda: inputs.schedule_log(spark, data_dir),
     )

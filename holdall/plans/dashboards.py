@@ -30,7 +30,8 @@ def _recent_events(spark: SparkSession, data_dir: str, as_of: datetime) -> DataF
 _SUMMARY_SQL = f"""
     count(*) AS total_bags,
     {percent_sql("count(*) FILTER (event_type = 'LoadedOnAircraft')", "count(*)")} AS pct_on_plane,
-    {percent_sql("count(*) FILTER (event_type = 'CarouselArrived')", "count(*)")} AS pct_on_carousel,
+    {percent_sql("count(*) FILTER (event_type = 'CarouselArrived')", "count(*)")}
+        AS pct_on_carousel,
     count(*) FILTER (stage = 'checked_in') AS checked_in,
     count(*) FILTER (stage = 'in_transit') AS in_transit,
     count(*) FILTER (stage = 'on_plane') AS on_plane,
@@ -72,7 +73,8 @@ def bag_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     bags = _bag_latest(spark, data_dir).drop("customer_id", "leg_index", "updated_at")
     status = serving.itinerary_status_from(inputs.scans(spark, data_dir))
     shown = inputs.counting_attributes(bags)
-    return panels.with_itinerary_status(shown, status).select(*shown.columns, *panels.STATUS_COLUMNS)
+    detailed = panels.with_itinerary_status(shown, status)
+    return detailed.select(*shown.columns, *panels.STATUS_COLUMNS)
 
 
 BAG_DETAIL_SQL = f"""{WITH_TABLES}

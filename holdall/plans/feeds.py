@@ -34,7 +34,9 @@ def publish_topics(spark: SparkSession, data_dir: str, output: str | None = None
     scans = inputs.scans(spark, data_dir)
     messages, report = publishing.publish_topics(*plan, scans, inputs.workspace(spark, output))
     inputs.log_report(log, report)
-    probe = "dep_time string, event_time string, legs array<struct<>>, attributes map<string, string>"
+    probe = """
+        dep_time string, event_time string, legs array<struct<>>, attributes map<string, string>
+    """
     return messages.withColumn("read", F.from_json("message_value", probe)).select(
         *messages.columns,
         F.coalesce("read.dep_time", "read.event_time").alias("time_text"),

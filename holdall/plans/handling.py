@@ -69,6 +69,23 @@ FROM measured GROUP BY 1
 """
 
 
+def carousel_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's first-bag and last-bag times, measured from its scheduled arrival."""
+    schedules = inputs.schedules(spark, data_dir)
+    return handling.carousel_deliveries(inputs.scans(spark, data_dir), schedules)
+
+
+CAROUSEL_DELIVERY_TIMES_SQL = f"""{WITH_TABLES}
+SELECT flight_id, count(*) AS bags, min(delivered_at) AS first_bag_at,
+       max(delivered_at) AS last_bag_at, arr_time,
+       (epoch_us(first_bag_at) - epoch_us(arr_time)) // 1000000 AS first_bag_sec,
+       (epoch_us(last_bag_at) - epoch_us(arr_time)) // 1000000 AS last_bag_sec
+FROM (SELECT flight_id, min(event_time) AS delivered_at FROM counted
+      WHERE flight_id <> '' AND stage_rank = 7 GROUP BY flight_id, bag_id)
+LEFT JOIN schedules USING (flight_id) GROUP BY flight_id, arr_time
+"""
+
+
 def container_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's containers, and the bags in them that were never seen aboard."""
     return handling.container_manifest(inputs.scans(spark, data_dir))

@@ -5,19 +5,24 @@ import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdall.functions.times import from_epoch_micros
 from holdall.functions.values import entry_count
 from holdall.operators.routing import current_assignments, current_schedules
 from holdall.sources.dataset import read_table, table_path
 from holdall.sources.folders import Folder, scratch_folder
-from holdall.sources.streams import MessageFiles, ScanFiles
+from holdall.sources.streams import MessageFiles, ScanFiles, ScanReplay
 from holdall.streaming.base import StreamJob
+from holdall.streaming.deployment import Deployment
 
 # Plans run over a stored extract, so "now" defaults to the moment it ends, not to the wall clock.
 EXTRACT_START = datetime(2026, 3, 1, tzinfo=UTC)
 EXTRACT_END = datetime(2026, 3, 10, 12, tzinfo=UTC)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
+BATCH_BYTES_PER_CORE = 512 * 2**20
+_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,27 +45,51 @@ def assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_assignments(assignment_log(spark, data_dir))
 
 
-def scan_feed(data_dir: str) -> ScanFiles:
-    return ScanFiles(table_path(data_dir, "bag_scans"))
+def departure_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_table(spark, data_dir, "departure_feed")
+    partitions = _spread(spark, table_path(data_dir, "departure_feed"))
+    return pages.repartition(partitions, "page_id") if partitions else pages
 
 
-def message_feed(data_dir: str, table: str) -> MessageFiles:
-    return MessageFiles(table_path(data_dir, table))
+def scan_feed(spark: SparkSession, data_dir: str) -> ScanFiles:
+    return ScanFiles(table_path(data_dir, "bag_scans"), batch_limit=_batch_bytes(spark))
+
+
+def message_feed(spark: SparkSession, data_dir: str, table: str) -> MessageFiles:
+    path = table_path(data_dir, table)
+    return MessageFiles(path, batch_limit=_batch_bytes(spark), partitions=_spread(spark, path))
 
 
 def workspace(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def replay(job: StreamJob) -> StreamJob:
-    """Run a stream job over a stored table, with state partitions to suit the table's size."""
-    return job.drain(state_partitions(job.spark, job.source.location))
+def replay[Job: StreamJob | Deployment](job: Job) -> Job:
+    """Run a stream job over a stored table, file by file in batches of bounded size."""
+    return job.drain(_state_partitions(job.spark, job.source.location))
 
 
-def state_partitions(spark: SparkSession, location: str) -> int:
-    needed = math.ceil(Folder(spark, location).size_in_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(needed, max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+def replay_in_arrival_order[Job: StreamJob](
+    job: type[Job], spark: SparkSession, data_dir: str, output: str | None
+) -> Job:
+    """Run a job that needs its scans in ingest order, which stored files are not in.
+
+    Jobs order each batch themselves, so a table that fits one batch is read as it is. A larger one
+    is fed in slices of ingest time that hold about equally many scans.
+    """
+    path, output = table_path(data_dir, "bag_scans"), workspace(spark, output)
+    slices = math.ceil(Folder(spark, path).size_in_bytes() / _batch_bytes(spark))
+    if slices <= 1:
+        return replay(job(spark, ScanFiles(path), output))
+    stored, arrival = scans(spark, data_dir), F.unix_micros("ingest_time")
+    shares = [step / slices for step in range(1, slices)]
+    cuts, end = stored.agg(F.percentile_approx(arrival, shares), F.max(arrival)).first()
+    feed = ScanReplay(stored, f"{output}/arrivals")
+    running = job(spark, feed.source, output)
+    for cut in [] if end is None else [*cuts, end]:
+        feed.advance_to(from_epoch_micros(cut))
+        running.drain(_state_partitions(spark, path))
+    return running
 
 
 def counting_attributes(rows: DataFrame) -> DataFrame:
@@ -74,3 +103,20 @@ def log_report(log: logging.Logger, report: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         for row in report.toLocalIterator():
             log.info("%s", row.asDict())
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _spread(spark: SparkSession, path: str) -> int | None:
+    """The cores to share out a table of JSON over, if it is too small for Spark to split."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if Folder(spark, path).size_in_bytes() < cores * _SMALLEST_SPLIT_BYTES else None
+
+
+def _state_partitions(spark: SparkSession, path: str) -> int:
+    """The session's shuffle partitions, or fewer for a small table, but enough for all cores."""
+    needed = math.ceil(Folder(spark, path).size_in_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(needed, configured))

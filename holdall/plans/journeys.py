@@ -15,8 +15,8 @@ from holdall.sources.streams import ScanReplay
 from holdall.streaming.bags import BagStageJob
 from holdall.streaming.itineraries import JourneyNotificationJob, JourneyStatusJob
 
-# Two evaluations while scans arrive, and one after the last scan, when only the clock moves on.
-NOTIFICATION_CLOCKS = tuple(EXTRACT_END + timedelta(minutes=minutes) for minutes in (-60, 0, 30))
+# A first evaluation that catches up on history, then two routine ones.
+NOTIFICATION_CLOCKS = tuple(EXTRACT_END - timedelta(minutes=minutes) for minutes in (60, 30, 0))
 
 
 def bag_stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,29 +54,49 @@ WHERE c.stage_rank > coalesce(reached, 0)
 
 def bag_stage_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the scans through the forward-only stage machine, and resolve each bag's record."""
-    job = BagStageJob(spark, inputs.scan_feed(data_dir), inputs.workspace(spark, output))
-    return inputs.replay(job).result()
+    return inputs.replay_in_arrival_order(BagStageJob, spark, data_dir, output).result()
 
 
-BAG_STAGE_JOB_SQL = f"""{WITH_TABLES}
+_WITH_FIRST_DELIVERIES = f"""{WITH_TABLES},
+first_deliveries AS (
+    SELECT * FROM positioned
+    SEMI JOIN (SELECT event_id, min(ingest_time) AS ingest_time FROM scans GROUP BY 1)
+        USING (event_id, ingest_time))"""
+BAG_STAGE_JOB_SQL = f"""{_WITH_FIRST_DELIVERIES}
 SELECT bag_id, itinerary_id, customer_id, flight_id, leg_index, stage,
        scan_point_id AS last_scan_point, event_time AS last_event_time
-FROM positioned
-SEMI JOIN (SELECT event_id, min(ingest_time) AS ingest_time FROM scans GROUP BY 1)
-    USING (event_id, ingest_time)
-QUALIFY row_number() OVER (
-    PARTITION BY bag_id ORDER BY leg_index DESC, stage_rank DESC, event_time DESC, event_id DESC) = 1
+FROM first_deliveries
+QUALIFY row_number() OVER (PARTITION BY bag_id ORDER BY leg_index DESC, stage_rank DESC,
+                                                        event_time DESC, event_id DESC) = 1
+"""
+
+
+def bag_stage_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every advance of every bag as the stage job recorded it: when it became known, and where."""
+    job = inputs.replay_in_arrival_order(BagStageJob, spark, data_dir, output)
+    shown = ["bag_id", "leg_index", "stage", "flight_id", "last_scan_point", "last_event_time"]
+    return job.history.read().select(*shown, F.col("ingest_time").alias("known_at"))
+
+
+BAG_STAGE_HISTORY_SQL = f"""{_WITH_FIRST_DELIVERIES}
+SELECT bag_id, leg_index, stage, flight_id, scan_point_id AS last_scan_point,
+       event_time AS last_event_time, ingest_time AS known_at
+FROM first_deliveries
+QUALIFY coalesce((leg_index, stage_rank) > max((leg_index, stage_rank)) OVER (
+    PARTITION BY bag_id ORDER BY ingest_time, leg_index, stage_rank, event_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 """
 
 
 def latest_behind_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bags whose newest scan, as dashboards show it, lies behind the furthest stage they reached."""
+    """Bags whose newest scan, which dashboards show, is behind the furthest stage they reached."""
     return progress.latest_behind_stage(inputs.scans(spark, data_dir))
 
 
 LATEST_BEHIND_STAGE_SQL = f"""{WITH_TABLES},
 newest AS (
-    SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY bag_id ORDER BY {NEWEST_FIRST}) = 1),
+    SELECT * FROM counted
+    QUALIFY row_number() OVER (PARTITION BY bag_id ORDER BY {NEWEST_FIRST}) = 1),
 furthest AS (
     SELECT bag_id, leg_index, stage_rank, event_type, min(event_time) AS reached_at
     FROM positioned SEMI JOIN positions USING (bag_id, leg_index, stage_rank) GROUP BY ALL)
@@ -113,7 +133,8 @@ def itinerary_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITINERARY_BAGS_SQL = f"""{WITH_TABLES}
-SELECT itinerary_id, bag_id, leg_index, stage, count(*) OVER (PARTITION BY itinerary_id) AS bags_total,
+SELECT itinerary_id, bag_id, leg_index, stage,
+       count(*) OVER (PARTITION BY itinerary_id) AS bags_total,
        rank() OVER (PARTITION BY itinerary_id
                     ORDER BY leg_index DESC NULLS LAST, stage_rank DESC) > 1 AS is_behind
 FROM assignments LEFT JOIN positions USING (bag_id) WHERE itinerary_id <> ''
@@ -171,7 +192,7 @@ def journey_status_job(
     """Stream the scans, evaluate every itinerary's journey state, and return the last of each."""
     job = JourneyStatusJob(
         spark,
-        inputs.scan_feed(data_dir),
+        inputs.scan_feed(spark, data_dir),
         inputs.workspace(spark, output),
         lambda: inputs.assignment_log(spark, data_dir),
         lambda: inputs.schedule_log(spark, data_dir),

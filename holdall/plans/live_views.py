@@ -1,8 +1,4 @@
-"""Tables that stream jobs keep current, replayed here from the stored scans.
-
-The stored files are in no particular order, so each replay is one batch, which the jobs put in
-order themselves.
-"""
+"""Tables that stream jobs keep current, replayed here from the stored scans."""
 
 from datetime import datetime
 
@@ -19,12 +15,13 @@ from holdall.streaming.itineraries import NotificationChangelogJob
 
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None):
-    return inputs.replay(job(spark, inputs.scan_feed(data_dir), inputs.workspace(spark, output)))
+    feed = inputs.scan_feed(spark, data_dir)
+    return inputs.replay(job(spark, feed, inputs.workspace(spark, output)))
 
 
 def stream_dedupe_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each scan on once, remembering event ids for only 48 hours."""
-    passed = _replay(DedupeJob, spark, data_dir, output).result()
+    passed = inputs.replay_in_arrival_order(DedupeJob, spark, data_dir, output).result()
     return passed.select(
         "event_id", "ingest_time", "bag_id", "flight_id", "event_type", "event_time"
     )
@@ -44,9 +41,10 @@ def stream_event_time_kpis(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count scans per flight in ten-second windows of event time, with ten minutes of disorder."""
-    return _replay(EventTimeKpiJob, spark, data_dir, output).result()
+    return inputs.replay_in_arrival_order(EventTimeKpiJob, spark, data_dir, output).result()
 
 
+# No scan is dropped as late while the table fits one batch.
 STREAM_EVENT_TIME_KPIS_SQL = f"""{WITH_TABLES}
 SELECT * EXCLUDE (freshness_sec, severity) FROM ({windows_sql("scans", "event_time")})
 """
@@ -73,7 +71,8 @@ def stream_notification_changelog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Number every change of an itinerary's scan-based state, withdrawals included."""
-    return _replay(NotificationChangelogJob, spark, data_dir, output).result()
+    job = inputs.replay_in_arrival_order(NotificationChangelogJob, spark, data_dir, output)
+    return job.result()
 
 
 STREAM_NOTIFICATION_CHANGELOG_SQL = f"""{WITH_TABLES},
@@ -110,7 +109,7 @@ SELECT bag_id, flight_id, min(event_time) FILTER (stage_rank = 5) AS loaded_at,
        min(event_time) FILTER (stage_rank = 6) AS offloaded_at,
        CASE WHEN offloaded_at IS NULL THEN 'load_only' WHEN loaded_at IS NULL THEN 'offload_only'
             WHEN offloaded_at < loaded_at THEN 'out_of_order' ELSE 'matched' END AS outcome,
-       CASE outcome WHEN 'matched' THEN (epoch_us(offloaded_at) - epoch_us(loaded_at)) // 1000000 END
+       if(outcome = 'matched', (epoch_us(offloaded_at) - epoch_us(loaded_at)) // 1000000, NULL)
            AS aboard_sec
 FROM counted WHERE flight_id <> '' AND stage_rank IN (5, 6) GROUP BY 1, 2
 """

@@ -10,7 +10,7 @@ from holdall.streaming.base import StreamJob
 
 
 def _load(job: type[StreamJob], table: str, spark: SparkSession, data_dir: str, output: str | None):
-    feed = inputs.message_feed(data_dir, table)
+    feed = inputs.message_feed(spark, data_dir, table)
     return inputs.replay(job(spark, feed, inputs.workspace(spark, output)))
 
 

@@ -46,6 +46,30 @@ FROM judged j LEFT JOIN schedules ON flight_id = inbound_flight_id GROUP BY ALL
 """
 
 
+def connection_rule_backtest(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_END
+) -> DataFrame:
+    """Per hub, how many real misses the 45-minute at-risk rule caught, and its false alarms."""
+    plan = inputs.assignment_log(spark, data_dir), inputs.schedules(spark, data_dir)
+    return connections.backtest_connection_rule(inputs.scans(spark, data_dir), *plan, as_of)
+
+
+CONNECTION_RULE_BACKTEST_SQL = f"""{WITH_ATTEMPTS},
+judged AS (
+    SELECT coalesce(airport_origin, '') AS hub, missed AS was_missed,
+           NOT EXISTS (FROM counted c
+                       WHERE c.bag_id = a.bag_id AND c.flight_id = s.flight_id AND stage_rank >= 4
+                         AND ingest_time <= bag_cutoff_time - INTERVAL 45 MINUTE) AS was_flagged
+    FROM attempts a JOIN schedules s ON s.flight_id = outbound_flight_id
+    WHERE bag_cutoff_time IS NOT NULL)
+SELECT hub, count(*) AS connections, count(*) FILTER (was_flagged) AS flagged,
+       count(*) FILTER (was_missed) AS missed,
+       count(*) FILTER (was_flagged AND was_missed) AS caught,
+       caught / nullif(flagged, 0) AS "precision", caught / nullif(missed, 0) AS recall
+FROM judged GROUP BY 1
+"""
+
+
 def route_delivery_rollup(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_END
 ) -> DataFrame:
@@ -79,7 +103,8 @@ def connected_flight_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONNECTED_FLIGHT_GROUPS_SQL = f"""{_WITH_LINKS},
-both_ways(one, other) AS (SELECT inbound, outbound FROM links UNION SELECT outbound, inbound FROM links),
+both_ways(one, other) AS (
+    SELECT inbound, outbound FROM links UNION SELECT outbound, inbound FROM links),
 reach(flight_id, reached) AS (
     SELECT flight_id, flight_id FROM current_legs WHERE flight_id <> ''
     UNION SELECT flight_id, other FROM reach JOIN both_ways ON one = reached)

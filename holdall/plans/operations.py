@@ -83,7 +83,8 @@ def ops_flights_by_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPS_FLIGHTS_BY_MISSING_SQL = f"""{WITH_TABLES}
 SELECT (row_number() OVER (ORDER BY missing DESC, flight_id, window_start))::INT AS row_no,
-       flight_id, window_start, loaded / events AS loaded_pct, missing AS missing_bags, freshness_sec
+       flight_id, window_start, loaded / events AS loaded_pct, missing AS missing_bags,
+       freshness_sec
 FROM windows QUALIFY row_no <= 50
 """
 
@@ -149,7 +150,7 @@ GROUP BY 1
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's flood of ten-second alerts, folded into episodes that an operator can act on."""
+    """Each flight's flood of ten-second alerts, folded into episodes that operators can act on."""
     return kpis.alert_episodes(kpis.flight_kpis(inputs.scans(spark, data_dir)))
 
 

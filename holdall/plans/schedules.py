@@ -34,7 +34,7 @@ items AS (
 
 def flatten_departure_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the nested departure feed, and why an item or page is unusable."""
-    return departures.flatten_feed(read_table(spark, data_dir, "departure_feed"))
+    return departures.flatten_feed(inputs.departure_pages(spark, data_dir))
 
 
 FLATTEN_DEPARTURE_FEED_SQL = f"""{_WITH_ITEMS}
@@ -56,9 +56,9 @@ def prepare_schedule(
     days: int = departures.SCHEDULE_DAYS,
 ) -> DataFrame:
     """Enrich the departure feed, roll it over the coming days and write it with bag cutoffs."""
-    tables = ["departure_feed", "destinations", "aircraft_types"]
-    feed = [read_table(spark, data_dir, name) for name in tables]
-    written = schedule.prepare_schedule(*feed, inputs.workspace(spark, output), start_date, days)
+    pages, output = inputs.departure_pages(spark, data_dir), inputs.workspace(spark, output)
+    lookups = [read_table(spark, data_dir, name) for name in ("destinations", "aircraft_types")]
+    written = schedule.prepare_schedule(pages, *lookups, output, start_date, days)
     return written.drop("expected_bags")
 
 
@@ -100,7 +100,8 @@ flights AS (
            NOT bool_or(in_window) OVER (PARTITION BY airport_origin) AS is_fallback
     FROM schedules WHERE airport_origin <> '' AND dep_time IS NOT NULL)
 SELECT airport_origin,
-       (row_number() OVER (PARTITION BY airport_origin ORDER BY dep_time, flight_id))::INT AS row_no,
+       (row_number() OVER (PARTITION BY airport_origin
+                           ORDER BY dep_time, flight_id))::INT AS row_no,
        flight_id, dep_time, is_fallback
 FROM flights WHERE in_window OR (is_fallback AND dep_time >= {CLOCK}) QUALIFY row_no <= 60
 """

@@ -98,7 +98,7 @@ logged_legs AS (
     SELECT version_id, bag_id, generate_subscripts(legs, 1) AS place,
            unnest(legs, recursive := true)
     FROM assignment_log),
-current_legs AS (SELECT * FROM logged_legs WHERE version_id IN (SELECT version_id FROM assignments)),
+current_legs AS (SELECT * FROM logged_legs SEMI JOIN assignments USING (version_id)),
 logged_connections AS (
     SELECT DISTINCT a.version_id, a.bag_id,
            a.flight_id AS inbound_flight_id, b.flight_id AS outbound_flight_id
@@ -146,7 +146,9 @@ def _decoded(source: str, text: str, **typed: str) -> str:
 
 
 _BAG_TEXT = "bag_id itinerary_id customer_id flight_id airport event_type"
-_BAG_TYPED = dict(leg_index="INT", event_time="TIMESTAMP", ingest_time="TIMESTAMP", attributes="MAP")
+_BAG_TYPED = dict(
+    leg_index="INT", event_time="TIMESTAMP", ingest_time="TIMESTAMP", attributes="MAP"
+)
 _WINDOW_TYPED = dict(window_start="TIMESTAMP", window_end="TIMESTAMP", missing="BIGINT")
 _TOPICS = {
     "scan_topic": _decoded(

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 class Folder:
     """A location reached through Hadoop, so that HDFS and object stores work like local disks."""
@@ -30,7 +34,8 @@ class Folder:
         """The paths below this folder that match a glob, relative to it."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._child(pattern)) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        paths = [status.getPath().toString() for status in found]
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def new_child(self, prefix: str) -> str:
         """Make a subfolder under a name that nothing else can hold, and return that name."""
@@ -51,7 +56,7 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under `spark.checkpoint.dir`, which every executor can reach.
+    """A fresh, empty folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a single-machine session may leave that setting unset; it then gets a temporary folder.
     """
@@ -62,7 +67,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="holdall-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/holdall-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = Folder(spark, f"{root.rstrip('/')}/holdall-{context.applicationId}")
+    name = parent.new_child(purpose)
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(parent.remove_if_own, name)
+    return f"{parent.path}/{name}"
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made inside it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) -> DataFrame:
@@ -72,5 +89,5 @@ def materialize(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) ->
     size of the rows, so that it broadcasts them if they are small and shuffles them if not.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*split_by).parquet(path)
+    rows.write.mode("append").partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdall.functions.times import MILLISECOND, after_epoch, floor_time, parse_time
+from holdall.functions.times import MILLISECOND, after_epoch, floor_time
 from holdall.functions.values import non_empty, or_blank
 from holdall.operators.keyed import latest_per_key
 from holdall.sources.decoding import decode
@@ -78,7 +78,7 @@ def resolve_changelog(messages: DataFrame, form: MessageFormat) -> DataFrame:
 
 
 def encode(rows: DataFrame, form: MessageFormat) -> DataFrame:
-    """Add `topic`, `message_key` (the bare id) and `message_value`; rows without an id are dropped."""
+    """Add `topic`, `message_key` (the bare id) and `message_value` to the rows that have an id."""
     return rows.where(non_empty(form.id_field)).withColumns(
         {
             "topic": F.lit(form.topic),

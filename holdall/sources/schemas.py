@@ -35,7 +35,7 @@ INPUT_TABLES = {
 
 @dataclass(frozen=True)
 class MessageFormat:
-    """The JSON on one topic: its fields, those that identify a record, and the one that dates it."""
+    """The JSON on one topic: its fields, those that identify a record, and the one dating it."""
 
     topic: str
     fields: str

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from holdall.functions.times import epoch_micros, from_epoch_micros, instant
 from holdall.sources.folders import Folder
@@ -24,13 +25,15 @@ class Source(ABC):
 
     `start` is "earliest", "latest" or an arrival time. Like a consumer group's starting offset it
     matters only once: a job that resumes goes on from its checkpoint. `batch_limit` bounds a
-    micro-batch, in files or in Kafka records, so that a backlog is worked off in steps.
+    micro-batch, in bytes of files or in Kafka records, so that a backlog is worked off in steps.
+    `partitions` spreads the decoding of a feed that comes in too few pieces.
     """
 
     location: str
     _: KW_ONLY
     start: str | datetime = EARLIEST
     batch_limit: int | None = None
+    partitions: int | None = None
 
     def __post_init__(self):
         if not isinstance(self.start, datetime) and self.start not in (EARLIEST, LATEST):
@@ -65,8 +68,10 @@ class FileSource(Source):
             path = f"{parent or '.'}/{{{name}}}"
         reader = spark.readStream
         if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+            reader = reader.option("maxBytesPerTrigger", self.batch_limit)
         rows = self._load(reader, path)
+        if self.partitions:
+            rows = rows.repartition(self.partitions)
         if self.start == EARLIEST:
             return rows
         if self.start == LATEST:
@@ -74,7 +79,7 @@ class FileSource(Source):
             return rows if joined is None else rows.where(F.unix_micros(self.arrival) > joined)
         return rows.where(F.col(self.arrival) >= instant(self.start))
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         reader = reader.format(self.file_format).schema(self.schema)
         return self._rows(reader.option("recursiveFileLookup", "true").load(path))
 
@@ -89,7 +94,7 @@ class FileSource(Source):
 class MessageFiles(FileSource):
     """Parquet files of raw messages, such as an archived topic or another job's changelog."""
 
-    def messages(self, spark, checkpoint, topic=None):
+    def messages(self, spark: SparkSession, checkpoint: str, topic: str | None = None) -> DataFrame:
         rows = self._stream(spark, checkpoint)
         return rows.where(F.col("topic") == topic) if topic else rows
 
@@ -100,10 +105,10 @@ class NdjsonFiles(FileSource):
     file_format = "text"
     schema = "value string"
 
-    def messages(self, spark, checkpoint, topic=None):
+    def messages(self, spark: SparkSession, checkpoint: str, topic: str | None = None) -> DataFrame:
         return self._stream(spark, checkpoint).withColumn("topic", F.lit(topic).cast("string"))
 
-    def _rows(self, files):
+    def _rows(self, files: DataFrame) -> DataFrame:
         written = F.col("_metadata.file_modification_time")
         return files.select(
             F.unix_micros(written).alias("message_id"),
@@ -119,10 +124,12 @@ class ScanFiles(FileSource):
     schema = SCANS
     arrival = "ingest_time"
 
-    def messages(self, spark, checkpoint, topic=None):
+    def messages(self, spark: SparkSession, checkpoint: str, topic: str | None = None) -> DataFrame:
         raise ValueError(f"{self.location} holds decoded scans, but this job reads raw messages")
 
-    def scans(self, spark, checkpoint, only=None):
+    def scans(
+        self, spark: SparkSession, checkpoint: str, only: Sequence[str] | None = None
+    ) -> DataFrame:
         rows = self._stream(spark, checkpoint)
         names = dict.fromkeys([*(only or rows.columns), "ingest_time"])
         return rows.select(*names, F.lit(0).cast("long").alias("message_id"))
@@ -145,9 +152,11 @@ class KafkaSource(Source):
             options["startingOffsets"] = self.start
         if self.batch_limit:
             options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+        if self.partitions:
+            options["minPartitions"] = str(self.partitions)
         return options
 
-    def messages(self, spark, checkpoint, topic=None):
+    def messages(self, spark: SparkSession, checkpoint: str, topic: str | None = None) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
 
 
@@ -170,7 +179,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 class ScanReplay:
-    """Feeds stored scans to a stream as they once arrived, up to a clock that the caller moves on."""
+    """Feeds stored scans to a stream as they once arrived, up to a clock that the caller sets."""
 
     def __init__(self, scans: DataFrame, folder: str):
         self._scans = scans

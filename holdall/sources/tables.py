@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdall.operators.keyed import latest_per_key
+from holdall.operators.keyed import attach, latest_per_key
 from holdall.sources.folders import Folder
 
 
@@ -90,7 +90,7 @@ class Table:
         if number <= last:
             return
         self._write(rows, self._new_commit(number, number))
-        # The new write stays apart, because a repeat of its batch must still see the table before it.
+        # The new write stays apart: a repeat of its batch must still see the table before it.
         if self.merge_above and len(earlier) >= self.merge_above:
             self._merge(self._small_tail(earlier))
 
@@ -195,8 +195,8 @@ class KeyedTable(Table):
         Versions are narrowed down before they are resolved, so a small `wanted` of known size
         is broadcast and the table is not shuffled.
         """
-        versions = super().read(before).join(wanted.distinct(), wanted.columns, "left_semi")
-        return self._visible(latest_per_key(versions, self.keys, ["version"]))
+        versions = attach(super().read(before), wanted.distinct(), wanted.columns, "left_semi")
+        return self.resolve(versions)
 
     def difference(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         """The upserts and deletes that turn the `stored` rows into the `wanted` ones."""
@@ -210,6 +210,10 @@ class KeyedTable(Table):
         """Every stored version, with its `version` and `is_deleted`."""
         return super().read()
 
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """The rows that some of the `versions()` amount to."""
+        return self._visible(latest_per_key(versions, self.keys, ["version"]))
+
     def _combined(self, commits: list[Commit]) -> DataFrame:
         versions = super()._combined(commits)
         return latest_per_key(versions, self.keys, ["version"]) if len(commits) > 1 else versions

@@ -1,6 +1,7 @@
 """Stream jobs that follow single bags and their scans."""
 
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import ClockedJob, Evaluation, EvaluationLog, StreamJob, computed
+from holdall.streaming.base import (
+    ClockedJob,
+    Evaluation,
+    EvaluationLog,
+    Outputs,
+    StreamJob,
+    computed,
+)
 from holdall.vocabulary import LOADED, OFFLOADED
 
 
@@ -40,20 +48,20 @@ class DedupeJob(StreamJob):
         schema = f"{SCANS}, ingest_date date"
         self.table = Table(spark, f"{output}/unique_scans", schema, split_by=["ingest_date"])
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         return self.scans().drop("message_id")
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             return
         with computed(batch) as scans:
             unique = deliveries.dedupe_within(scans, self._remembered(scans), self.memory)
             self.table.append(unique.withColumn("ingest_date", utc_date("ingest_time")), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read().drop("ingest_date")
 
     def _remembered(self, scans: DataFrame) -> DataFrame:
@@ -92,15 +100,15 @@ class BagStageJob(StreamJob):
             sort_by=["bag_id", "ingest_time"],
         )
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.history, self.changelog]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         ids = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index"]
         scans = self.scans(*ids, "event_type", "scan_point_id", *SCAN_ORDER).drop("message_id")
         return deliveries.dedupe_scans(scans.where(F.isnotnull("event_id")))
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         renamed = {"scan_point_id": "last_scan_point", "event_time": "last_event_time"}
         records = positioned(batch).withColumn("stage", stage_name("stage_rank"))
         record = F.struct(*self.history.schema.names[:-1])
@@ -120,12 +128,12 @@ class BagStageJob(StreamJob):
             self.history.append(advances.withColumn("ingest_date", utc_date("ingest_time")), number)
             self.changelog.upsert(self._improved(steps.select("last.*"), stored), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
 
     @staticmethod
     def _advances(steps: DataFrame, stored: DataFrame) -> DataFrame:
-        """The steps that lie beyond all that arrived earlier. A bag has seven steps a leg at most."""
+        """The steps beyond all that arrived earlier. A bag has seven steps a leg at most."""
         arrival = Window.partitionBy("bag_id").orderBy("first.ingest_time", "position")
         earlier = F.max("position").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
         known = steps.join(stored.select("bag_id", position().alias("stored")), "bag_id", "left")
@@ -158,10 +166,10 @@ class LoadOffloadMatchJob(StreamJob):
         """
         self.table = KeyedTable(spark, f"{output}/load_matches", schema, ["bag_id", "flight_id"])
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         pair = ["bag_id", "flight_id"]
         scans = usable(self.scans(*pair, "event_type", "event_time"), *pair)
         ends = scans.where(is_type(LOADED, OFFLOADED)).groupBy(*pair).agg(
@@ -178,10 +186,10 @@ class LoadOffloadMatchJob(StreamJob):
         aboard = F.when(in_order, whole_between("loaded_at", "offloaded_at"))
         return ends.withColumns({"outcome": outcome, "aboard_sec": aboard})
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
@@ -203,17 +211,19 @@ class StalledBagsJob(ClockedJob):
         self.table = KeyedTable(spark, f"{output}/stalls", stall, ["bag_id", "stalled_at"])
         self.evaluations = EvaluationLog(self)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.slots]
 
-    def stream(self):
-        return stalls.activity_slots(self.scans("bag_id", "event_type", "scan_point_id", *SCAN_ORDER))
+    def stream(self) -> DataFrame:
+        scans = self.scans("bag_id", "event_type", "scan_point_id", *SCAN_ORDER)
+        return stalls.activity_slots(scans)
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.slots.upsert(batch, number)
 
-    def evaluate(self, as_of: datetime):
-        last, now = self.evaluations.last(as_of), Evaluation(as_utc(as_of), self.slots.last_number())
+    def evaluate(self, as_of: datetime) -> Self:
+        last = self.evaluations.last(as_of)
+        now = Evaluation(as_utc(as_of), self.slots.last_number())
         if last == now:
             return self
         if last is None:
@@ -229,5 +239,5 @@ class StalledBagsJob(ClockedJob):
         self.evaluations.record(now)
         return self
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdall.functions.times import as_utc, epoch_micros, from_epoch_micros, interval
 from holdall.session import overriding
+from holdall.sources.folders import temporary_scratch
 from holdall.sources.streams import Source
 from holdall.sources.tables import Table
 from holdall.sources.topics import Topic
@@ -24,11 +25,18 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Spark switches adaptive execution off around state, but the batch work after it relies on it.
+_ADAPTIVE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Jobs on several threads may share a session, so only one at a time changes its settings.
 _CONFIGURING = threading.Lock()
 
+Outputs = Sequence[Table | Topic]
 # Reads a table anew, so that a long-running job sees what was published since it started.
 TableReader = Callable[[], DataFrame]
 
@@ -50,7 +58,7 @@ class StreamJob(ABC):
         self.checkpoint = f"{output}/_checkpoints/{self.name}"
 
     @abstractmethod
-    def outputs(self) -> Sequence[Table | Topic]:
+    def outputs(self) -> Outputs:
         """What `write` writes to."""
 
     @abstractmethod
@@ -104,9 +112,7 @@ class StreamJob(ABC):
         if self.keeps_state and any(output.has(number) for output in self.outputs()):
             # State is saved as the batch is computed, which a skipped write would leave undone.
             batch.write.format("noop").mode("append").save()
-        # Spark switches adaptive execution off around state; the batch work after it needs it on.
-        adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
-        with overriding(batch.sparkSession, adaptive):
+        with overriding(batch.sparkSession, _ADAPTIVE), temporary_scratch():
             self.write(batch, number)
 
 
@@ -121,8 +127,11 @@ class ClockedJob(StreamJob):
         """Apply the rules at `as_of` and write what follows. Repeating it adds nothing."""
 
     def run(self, every: timedelta = TRIGGER, state_partitions: int | None = None) -> None:
-        query = self.start(every, state_partitions)
-        wait_for([query], every, lambda: self.evaluate(datetime.now(UTC)))
+        wait_for([self.start(every, state_partitions)], every, self._evaluate_now)
+
+    def _evaluate_now(self) -> None:
+        with temporary_scratch():
+            self.evaluate(datetime.now(UTC))
 
 
 class Evaluation(NamedTuple):
@@ -134,7 +143,8 @@ class EvaluationLog(Table):
     """The clock of a job's last evaluation and the last batch of scans that it had seen."""
 
     def __init__(self, job: ClockedJob):
-        super().__init__(job.spark, f"{job.checkpoint}/evaluated", "as_of bigint, scan_batch bigint")
+        schema = "as_of bigint, scan_batch bigint"
+        super().__init__(job.spark, f"{job.checkpoint}/evaluated", schema)
 
     def last(self, not_after: datetime) -> Evaluation | None:
         row = self.read().first()

@@ -7,7 +7,7 @@ Kafka topic is given.
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_troubled, state_after_scan
@@ -17,7 +17,7 @@ from holdall.sources.messages import encode_changes, field_names, resolve_change
 from holdall.sources.schemas import ALERT_FORMAT, BAG_LATEST_FORMAT, KPI_FORMAT, NOTIFICATION_FORMAT
 from holdall.sources.streams import Source
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import StreamJob, computed
+from holdall.streaming.base import Outputs, StreamJob, computed
 
 
 class BagLatestJob(StreamJob):
@@ -32,16 +32,16 @@ class BagLatestJob(StreamJob):
         super().__init__(spark, source, output)
         self.changelog = open_topic(spark, changelog or f"{output}/topics/bag_latest")
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.changelog]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         return latest.bag_latest(self.scans("event_id", *field_names(BAG_LATEST_FORMAT)))
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.changelog.publish(encode_changes(batch, BAG_LATEST_FORMAT), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return resolve_changelog(self.changelog.read(), BAG_LATEST_FORMAT)
 
 
@@ -71,27 +71,27 @@ class FlightKpiAlertJob(StreamJob):
         self.wall_clock = wall_clock
         self.close_after = kpis.WINDOW if wall_clock and close_after is None else close_after
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.changelog, self.alert_changelog]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         scans = self.scans("flight_id", "event_type", "event_time")
         stamped = kpis.with_processing_time(scans, self.wall_clock)
         windows = kpis.window_counts(stamped, "processing_time", lateness=self.close_after)
         return kpis.score_windows(windows)
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         # `missing` only grows, so a window never returns to OK and no alert needs withdrawing.
         with computed(batch) as windows:
             self.changelog.publish(encode_changes(windows, KPI_FORMAT), number)
             alerts = encode_changes(kpis.flight_alerts(windows), ALERT_FORMAT)
             self.alert_changelog.publish(alerts, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         windows = resolve_changelog(self.changelog.read(), KPI_FORMAT)
         return windows.withColumn("freshness_sec", F.col("freshness_sec").cast("long"))
 
-    def alerts(self):
+    def alerts(self) -> DataFrame:
         return resolve_changelog(self.alert_changelog.read(), ALERT_FORMAT)
 
 
@@ -107,21 +107,22 @@ class ItineraryStatusJob(StreamJob):
         super().__init__(spark, source, output)
         self.changelog = open_topic(spark, changelog or f"{output}/topics/notifications")
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.changelog]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         scans = self.scans("itinerary_id", "event_type", "airport", *SCAN_ORDER)
         newest = F.max(F.struct(*latest.scan_order(scans), "event_type", "airport"))
         return usable(scans, "itinerary_id").groupBy("itinerary_id").agg(
-            newest.alias("newest"), F.bool_or(is_troubled(state_after_scan())).alias("ever_troubled")
+            newest.alias("newest"),
+            F.bool_or(is_troubled(state_after_scan())).alias("ever_troubled"),
         )
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         # An itinerary that never had a troubling scan has no notification to withdraw.
         newest = batch.where("ever_troubled").select("itinerary_id", "newest.*")
         changes = latest.itinerary_state(newest).withColumn("is_deleted", ~is_troubled())
         self.changelog.publish(encode_changes(changes, NOTIFICATION_FORMAT), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return resolve_changelog(self.changelog.read(), NOTIFICATION_FORMAT)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import Self
 
@@ -19,9 +19,9 @@ from holdall.streaming.changelogs import BagLatestJob, FlightKpiAlertJob, Itiner
 
 
 class _WindowLoad(loads.ServingLoad):
-    """The KPI job sends a window again whenever it grows, so its windows are upserted, every one."""
+    """The KPI job sends a window again whenever it grows, so its windows are upserted."""
 
-    def accepted(self):
+    def accepted(self) -> DataFrame:
         changes = decode_changelog(self.source.messages(self.spark, self.checkpoint), self.form)
         return changes.dropna(subset=self.form.keys)
 
@@ -38,6 +38,8 @@ class Deployment:
     """Sets up and runs all jobs and loads under one `output` folder. Each resumes on its own."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str, wall_clock: bool = False):
+        self.spark = spark
+        self.source = source
         bags = BagLatestJob(spark, source, output)
         flights = FlightKpiAlertJob(spark, source, output, wall_clock=wall_clock)
         itineraries = ItineraryStatusJob(spark, source, output)
@@ -70,8 +72,9 @@ class Deployment:
             wait_for(self._start(jobs, None, state_partitions))
         return self
 
-    def dashboards(self) -> Dashboards:
-        return Dashboards(**{load.serves.name: load.result() for load in self.loads})
+    def dashboards(self, loaded_after: datetime | None = None) -> Dashboards:
+        """Dashboards over the tables as they stand, or only over their recently loaded rows."""
+        return Dashboards(**{load.serves.name: load.rows(loaded_after) for load in self.loads})
 
     def result(self) -> DataFrame:
         """A health summary: each table's rows, distinct ids and newest time."""

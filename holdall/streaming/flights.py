@@ -1,8 +1,10 @@
 """Stream jobs that follow flights."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import stage_rank
@@ -16,7 +18,7 @@ from holdall.operators.routing import current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import ClockedJob, StreamJob, TableReader, computed
+from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader, computed
 
 
 class EventTimeKpiJob(StreamJob):
@@ -41,17 +43,17 @@ class EventTimeKpiJob(StreamJob):
         keys = ["flight_id", "window_start"]
         self.table = KeyedTable(spark, f"{output}/event_time_kpis", schema, keys)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         scans = self.scans("flight_id", "event_type", "event_time")
         return kpis.window_counts(scans, "event_time", lateness=self.lateness)
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
@@ -77,14 +79,14 @@ class FleetCoverageJob(StreamJob):
         self.bags = KeyedTable(spark, f"{output}/flight_bags", bag, ["flight_id", "bag_id"])
         self.table = KeyedTable(spark, f"{output}/fleet_coverage", coverage, ["flight_id"])
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.bags, self.table]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         scans = self.scans("flight_id", "bag_id", "event_type", *SCAN_ORDER)
         return usable(scans, "bag_id").withColumn("flight_id", or_blank("flight_id"))
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         with computed(latest.bag_latest(batch)) as arrived:
             stored = self.bags.lookup(arrived.select("bag_id"), before=number)
             newest = latest.bag_latest(stored.unionByName(arrived))
@@ -99,7 +101,7 @@ class FleetCoverageJob(StreamJob):
             )
             self.table.upsert(changes, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
@@ -135,12 +137,12 @@ class FlightFunnelJob(ClockedJob):
         self.growth = Table(spark, f"{output}/funnel_growth", growth, sort_by=["flight_id"])
         self.snapshots = Table(spark, f"{output}/funnel_kpis", snapshot, **layout)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.growth]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         # In a stream the current time is that of the micro-batch, and is the same when the batch is
-        # repeated. A bag is new to a stage if it first reached it in the batch that last touched it.
+        # repeated. A bag is new to a stage if it first got there in the batch that last touched it.
         scans = self.scans("flight_id", "bag_id", "event_type", "event_time")
         stamped = usable(scans, "flight_id", "bag_id").withColumns(
             {"rank": stage_rank(), "batch_time": F.current_timestamp()}
@@ -153,36 +155,37 @@ class FlightFunnelJob(ClockedJob):
         newest = F.max("event_time").alias("last_event_time")
         return stamped.groupBy("flight_id", "bag_id").agg(*is_new, newest)
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.growth.append(self._per_flight(batch, F.count_if), number)
 
-    def evaluate(self, as_of: datetime):
+    def evaluate(self, as_of: datetime) -> Self:
+        scan_batch = self.growth.last_number()
         stamp = {
             "snapshot_time": instant(as_of),
             "snapshot_date": utc_date(instant(as_of)),
-            "scan_batch": F.lit(self.growth.last_number()),
+            "scan_batch": F.lit(scan_batch),
         }
         if self._snapshot(stamp).isEmpty():
-            counts = self._per_flight(self.growth.read(), F.sum)
+            counts = self._per_flight(self.growth.read(before=scan_batch + 1), F.sum)
             flights = funnel.flight_funnel(counts, current_schedules(self.schedules()), as_of)
             self.snapshots.append(flights.withColumns(stamp))
         if self.alerter:
             self.alerter.evaluate(self._snapshot(stamp), as_of)
         return self
 
-    def result(self):
+    def result(self) -> DataFrame:
         """Each flight's last snapshot."""
         last = latest_per_key(self.snapshots.read(), ["flight_id"], ["snapshot_time", "scan_batch"])
         return last.drop("snapshot_time", "scan_batch", "snapshot_date")
 
-    def _snapshot(self, stamp):
+    def _snapshot(self, stamp: Mapping[str, Column]) -> DataFrame:
         rows = self.snapshots.read()
         for name, value in stamp.items():
             rows = rows.where(F.col(name) == value)
         return rows
 
     @staticmethod
-    def _per_flight(rows, total):
+    def _per_flight(rows: DataFrame, total: Callable[[str], Column]) -> DataFrame:
         newest = F.max("last_event_time").alias("last_event_time")
         stages = [total(name).alias(name) for name in funnel.FUNNEL_RANKS]
         return rows.groupBy("flight_id").agg(*stages, newest)

@@ -1,6 +1,7 @@
 """Stream jobs that follow itineraries and tell passengers what changed."""
 
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from holdall.sources.messages import as_json
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import ClockedJob, StreamJob, TableReader, computed
+from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader, computed
 
 
 class NotificationChangelogJob(StreamJob):
@@ -41,13 +42,13 @@ class NotificationChangelogJob(StreamJob):
         self.table = Table(spark, f"{output}/notifications", change, **layout)
         self.known = KeyedTable(spark, f"{output}/notified_states", known, ["itinerary_id"])
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table, self.known]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         return usable(self.scans("itinerary_id", "event_type", *SCAN_ORDER), "itinerary_id")
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         with (
             computed(notifications.itinerary_arrivals(batch)) as arrivals,
             computed(self.known.lookup(arrivals.select("itinerary_id"), before=number)) as known,
@@ -60,7 +61,7 @@ class NotificationChangelogJob(StreamJob):
             highest = [F.max(name).alias(name) for name in ("version_no", "newest")]
             self.known.upsert(merged.agg(*highest), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read().drop("change_date")
 
 
@@ -91,23 +92,24 @@ class JourneyStatusJob(ClockedJob):
         """
         status = """
             itinerary_id string, customer_id string, bags_total bigint, journey_state string,
-            current_leg_index int, risk_flag boolean, previous_state string, version_no int,
+            current_leg_index int, risk_flag boolean, at_risk_after timestamp,
+            delayed_after timestamp, previous_state string, version_no int, by_clock boolean,
             evaluated_at timestamp, evaluation bigint, status_date date
         """
         layout = {"split_by": ["status_date"], "sort_by": ["evaluation", "itinerary_id"]}
         self.facts = KeyedTable(spark, f"{output}/bag_facts", facts, ["bag_id"])
         self.status = Table(spark, f"{output}/journey_status", status, **layout)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.facts]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         return journeys.bag_facts(self.scans("bag_id", "leg_index", "event_type", "event_time"))
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.facts.upsert(batch, number)
 
-    def evaluate(self, as_of: datetime):
+    def evaluate(self, as_of: datetime) -> Self:
         plan = current_assignments(self.assignments()), current_schedules(self.schedules())
         states = journeys.journey_states(self.facts.read(), *plan, as_of)
         number = self.status.last_number() + 1
@@ -124,7 +126,7 @@ class JourneyStatusJob(ClockedJob):
     def last_states(self) -> DataFrame:
         return latest_per_key(self.status.read(), ["itinerary_id"], ["evaluation"])
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.last_states().select(
             "itinerary_id", "bags_total", "journey_state", "current_leg_index", "risk_flag"
         )
@@ -149,18 +151,18 @@ class JourneyNotificationJob(JourneyStatusJob):
         super().__init__(spark, source, output, assignments, schedules)
         schema = """
             notification_id string, itinerary_id string, customer_id string, version_no int,
-            journey_state string, previous_state string, created_at timestamp, payload string,
-            created_date date
+            journey_state string, previous_state string, by_clock boolean, created_at timestamp,
+            payload string, created_date date
         """
         layout = {"split_by": ["created_date"], "sort_by": ["itinerary_id", "version_no"]}
         self.table = Table(spark, f"{output}/journey_notifications", schema, **layout)
         self.topic = open_topic(spark, topic) if topic else None
 
-    def evaluate(self, as_of: datetime):
+    def evaluate(self, as_of: datetime) -> Self:
         super().evaluate(as_of)
         number = self.status.last_number()
         unsent = self.status.read().where(F.col("evaluation") > self.table.last_number())
-        details = ["journey_state", "previous_state", "bags_total", "current_leg_index", "risk_flag"]
+        details = ["journey_state", "previous_state", "bags_total", "current_leg_index"]
         messages = unsent.where(~F.col("journey_state").eqNullSafe(F.col("previous_state"))).select(
             "*",
             notifications.notification_id(),
@@ -178,5 +180,5 @@ class JourneyNotificationJob(JourneyStatusJob):
         self.table.append(messages, number)
         return self
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read().drop("created_date")

@@ -5,17 +5,18 @@ order and any number of times.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import utc_date
+from holdall.functions.times import instant, utc_date
 from holdall.operators import serving
 from holdall.sources import schemas
 from holdall.sources.messages import decode_changelog, decode_plan_changes, validate
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import StreamJob
+from holdall.streaming.base import Outputs, StreamJob
 
 
 class ServingLoad(StreamJob):
@@ -38,28 +39,37 @@ class ServingLoad(StreamJob):
             layout = {"split_by": ["date"], "sort_by": self.serves.order}
             self.table = Table(spark, path, f"{schema}, date date", **layout)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table]
 
     def accepted(self) -> DataFrame:
         messages = self.source.messages(self.spark, self.checkpoint, self.form.topic)
         return decode_changelog(messages, self.form).where(F.isnull("reason"))
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         if self.keys:
             version = F.col("message_id").alias("version")
             return self.serves.rows(self.accepted(), "received_at", "is_deleted", version)
         rows = self.serves.rows(self.accepted().where(~F.col("is_deleted")), "received_at")
         return rows.withColumn("date", utc_date(self.serves.main_time))
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         if self.keys:
             self.table.upsert(batch, number)
         else:
             self.table.append(batch, number)
 
-    def result(self):
-        return self.table.read().drop("date")
+    def rows(self, loaded_after: datetime | None = None) -> DataFrame:
+        """The stored rows. With `loaded_after`, older files are skipped instead of resolved."""
+        if loaded_after is None:
+            return self.table.read()
+        is_recent = F.col(self.serves.stamp) > instant(loaded_after)
+        if self.keys:
+            return self.table.resolve(self.table.versions().where(is_recent))
+        return self.table.read().where(is_recent)
+
+    def result(self) -> DataFrame:
+        return self.rows().drop("date")
 
 
 class BagEventsLoad(ServingLoad):
@@ -67,7 +77,7 @@ class BagEventsLoad(ServingLoad):
 
     form, serves = schemas.SCAN_FORMAT, serving.BAG_EVENTS
 
-    def accepted(self):
+    def accepted(self) -> DataFrame:
         scans = validate(self.source.messages(self.spark, self.checkpoint), self.form)
         return scans.where(F.isnull("reason")).withColumn("is_deleted", F.lit(False))
 
@@ -97,7 +107,7 @@ class ItineraryStatusLoad(ServingLoad):
 
 
 class PlanLoad(StreamJob):
-    """Keeps the current record of each id on a plan topic. A version replaces the last one whole."""
+    """Keeps the current record of each id on a plan topic. A version replaces the last whole."""
 
     form: schemas.MessageFormat
     table_name: str
@@ -108,17 +118,17 @@ class PlanLoad(StreamJob):
         path = f"{output}/{self.table_name}"
         self.table = KeyedTable(spark, path, self.form.fields, self.form.keys)
 
-    def outputs(self):
+    def outputs(self) -> Outputs:
         return [self.table]
 
-    def stream(self):
+    def stream(self) -> DataFrame:
         messages = self.source.messages(self.spark, self.checkpoint, self.form.topic)
         return decode_plan_changes(messages, self.form)
 
-    def write(self, batch, number):
+    def write(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()
 
 

@@ -43,7 +43,7 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Floats may differ by the order in which they were summed."""
     actual, expected = as_table(actual), as_table(expected)
-    assert actual.schema == expected.schema, f"{actual.schema}\n--- differs from ---\n{expected.schema}"
+    assert actual.schema == expected.schema, f"got {actual.schema}, expected {expected.schema}"
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

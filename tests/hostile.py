@@ -13,12 +13,12 @@ from tests.rows import NOON
 
 AIRPORTS = ["AAA", "BBB", "CCC", "DDD", "aaa"]
 FLIGHTS = [f"XX{n}|2026-03-10|AAA->BBB" for n in range(20)] + ["BELT", "X|Y", "X|Y|A->B->C|Z", "é"]
-BAGS = [f"B{n}" for n in range(40)] + [" B1", "b1", "\U0001f9f3", "￿"]
+BAGS = [f"B{n}" for n in range(40)] + [" B1", "b1", "\U0001f9f3", "\uffff"]
 ITINERARIES = [f"I{n}" for n in range(25)]
 CUSTOMERS = ["C1", "C2", "C3", "c1", "123"]
 OTHER_TYPES = [V.TRANSFER_IN, V.REASSOCIATED, "offloaded", "TagReprinted"]
 STATES = [*V.TROUBLED_STATES, "ON_TIME", "exception"]
-REMARK = 'line one\nsaid "café" \\   \U0001f9f3\r\n'
+REMARK = 'line one\nsaid "café" \\ \u2028 \U0001f9f3\r\n'
 NOT_OBJECTS = ["", " ", "null", "[]", "42", '"text"', "offline", "{'bag_id': 'B1'}", "[{}]"]
 BAD_TIMES = ["", "n/a", "2026", "12:00:00", "2026-03-10", "2026-02-30T00:00:00Z", 1773144000]
 
@@ -40,7 +40,7 @@ class _Dice(random.Random):
         return self.nudged(NOON + timedelta(-days, minutes=self.randrange(earliest, latest, 5)))
 
     def time_text(self, time: datetime) -> str:
-        zone = self.choice([None, UTC, timezone(timedelta(hours=8)), timezone(-timedelta(hours=3.5))])
+        zone = self.choice([None, *(timezone(timedelta(hours=hours)) for hours in (0, 8, -3.5))])
         local = time.replace(tzinfo=UTC).astimezone(zone) if zone else time
         return local.isoformat(self.choice("T ")).replace("+00:00", self.choice(["Z", "+00:00"]))
 
@@ -73,7 +73,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "bag_assignments": assignments,
         "scan_messages": _messages(dice, [("scans", None, row) for row in scans[:500]]),
         "plan_messages": _messages(dice, plan),
-        "changelog_messages": _messages(dice, [c for row in scans[:120] for c in _changes(dice, row)]),
+        "changelog_messages": _messages(dice, [c for r in scans[:120] for c in _changes(dice, r)]),
         "departure_feed": [_page(dice, page_id) for page_id in range(25)],
         "destinations": [
             {"airport": "AAA", "long_haul": True, "medium_haul": True, "block_minutes": None},
@@ -134,7 +134,8 @@ def _scans(dice: _Dice, assignments: list[dict]) -> list[dict]:
     for row in dice.sample(rows, len(rows) // 8):
         for hours in dice.sample([1, 24, 48, 49, 96, 98], dice.randint(1, 3)):
             changed = dice.choice([{}, {}, {"bag_id": dice.text(BAGS)}, {"event_type": V.LOADED}])
-            rows.append({**row, **changed, "ingest_time": row["ingest_time"] + timedelta(hours=hours)})
+            again = row["ingest_time"] + timedelta(hours=hours)
+            rows.append({**row, **changed, "ingest_time": again})
     rows += dice.sample(rows, len(rows) // 15)
     dice.shuffle(rows)
     return rows

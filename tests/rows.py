@@ -78,7 +78,7 @@ def scan(event_type: str | None, minutes: float = 0, **fields) -> dict:
     }
 
 
-def schedule(flight_id: str | None, departs: float = 0, lands: float | None = None, **fields) -> dict:
+def schedule(flight_id: str, departs: float = 0, lands: float | None = None, **fields) -> dict:
     return {
         "version_id": next(_serial),
         "published_at": at(-10_000),

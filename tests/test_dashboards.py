@@ -94,13 +94,19 @@ def test_operations_lists(boards):
     assert listed(boards.windows_by_missing())[0] == ("SIXTEEN", at(-60), 1 / 16, 15, 10)
     assert listed(boards.latest_bags(1)) == [("B2", "F2", "AAA", "TransferIn", at(-1))]
     assert [row[0] for row in listed(boards.itineraries_at_risk())] == ["I2", "I1"]
-    payload = '{"missing":1,"window_start":"2026-03-10 11:59:00","window_end":"2026-03-10 11:59:10"}'
+    bounds = '"window_start":"2026-03-10 11:59:00","window_end":"2026-03-10 11:59:10"'
+    payload = f'{{"missing":1,{bounds}}}'
     assert listed(boards.alert_log())[0] == ("2026-03-10 11:59:10", "F1", "CRITICAL", payload)
 
 
 @pytest.mark.parametrize(
     ("clock", "expected"),
-    [(at(-1), (0, 0, 0)), (at(-1, 10), (1, 1, 250)), (at(1, 9), (1, 1, 250)), (at(1, 10), (0, 0, 0))],
+    [
+        (at(-1), (0, 0, 0)),
+        (at(-1, 10), (1, 1, 250)),
+        (at(1, 9), (1, 1, 250)),
+        (at(1, 10), (0, 0, 0)),
+    ],
 )
 def test_monitors_look_back_under_two_minutes(boards, clock, expected):
     monitors = boards.monitor_critical, boards.monitor_warn, boards.monitor_freshness
@@ -131,7 +137,8 @@ def test_a_window_is_critical_only_if_it_is_stale_and_not_all_loads(spark):
         arriving_at_noon("LoadedOnAircraft", 500, "c"),
         arriving_at_noon("Inducted", -20.5, "d"),
     )
-    assert tuples(kpis.flight_kpis(rows), "flight_id", "window_start", "freshness_sec", "severity") == [
+    windows = kpis.flight_kpis(rows)
+    assert tuples(windows, "flight_id", "window_start", "freshness_sec", "severity") == [
         ("a", NOON, 120, "WARN"),
         ("b", NOON, 121, "CRITICAL"),
         ("c", NOON, 500, "OK"),

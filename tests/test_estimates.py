@@ -115,7 +115,7 @@ def test_misses_are_predicted_on_held_out_days_without_their_labels(spark, large
     assert abs(reported["test_mean_probability"] - reported["test_miss_rate"]) <= 0.1
 
     def pairs(condition: str, side: str):
-        return scored.where(condition).select("bag_id", F.col(f"{side}_flight_id").alias("flight_id"))
+        return scored.where(condition).selectExpr("bag_id", f"{side}_flight_id AS flight_id")
 
     only_test_labels = pairs("split_name = 'test'", "outbound").subtract(pairs("true", "inbound"))
     all_missed = scanned.join(only_test_labels, ["bag_id", "flight_id"], "left_anti")
@@ -170,7 +170,8 @@ def test_faulty_readers_lead_the_ranking_and_healthy_ones_are_left_alone(spark,
     dice, rows = random.Random(5), []
     for point in ["low_confidence", "delayed", "repeated", *(f"healthy{n}" for n in range(40))]:
         for _ in range(80):
-            shows = {s for s in reader_health.SYMPTOMS if dice.random() < (0.4 if s == point else 0.02)}
+            odds = {name: 0.4 if name == point else 0.02 for name in reader_health.SYMPTOMS}
+            shows = {name for name in odds if dice.random() < odds[name]}
             row = scan(
                 V.INDUCTED,
                 scan_point_id=point,

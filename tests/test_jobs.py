@@ -15,6 +15,7 @@ from holdall.jobs.daily_merge import DailyMerge
 from holdall.jobs.retention import ScanLog
 from holdall.jobs.schedule import NoFlightsError, prepare_schedule
 from holdall.operators import funnel
+from holdall.plans import feeds
 from holdall.sources.dataset import read_table
 from tests.comparing import records, tuples
 from tests.rows import NOON, at, frame, scan, scans, schedule, schedules
@@ -30,17 +31,17 @@ def on_the_wire(row: dict) -> str:
     )
 
 
-def test_every_published_message_parses_back_to_its_row(spark, hostile_dir, hostile_tables, tmp_path):
-    feeds = {
+def test_published_messages_parse_back_to_their_rows(spark, hostile_dir, hostile_tables, tmp_path):
+    topics = {
         "flight_schedules": ("schedule", "flight_id"),
         "bag_assignments": ("assignment", "bag_id"),
         "bag_scans": ("scans", "bag_id"),
     }
-    tables = [read_table(spark, hostile_dir, name) for name in feeds]
+    tables = [read_table(spark, hostile_dir, name) for name in topics]
     messages, report = publishing.publish_topics(*tables, str(tmp_path))
 
     expected, counts = [], []
-    for name, (topic, key) in feeds.items():
+    for name, (topic, key) in topics.items():
         sendable = [row for row in hostile_tables[name] if row[key]]
         expected += [(topic, row[key], on_the_wire(row)) for row in sendable]
         counts.append((topic, len(sendable), len(hostile_tables[name]) - len(sendable)))
@@ -51,6 +52,13 @@ def test_every_published_message_parses_back_to_its_row(spark, hostile_dir, host
     assert folders == {"topic=schedule", "topic=assignment", "topic=scans"}
 
 
+def test_published_times_and_entries_are_read_from_the_json(spark, hostile_dir):
+    for row in records(feeds.publish_topics(spark, hostile_dir)):
+        sent = json.loads(row["message_value"])
+        assert row["time_text"] == (sent.get("dep_time") or sent.get("event_time"))
+        assert row["entry_count"] == len(sent.get("legs") or sent.get("attributes") or ())
+
+
 def test_an_export_is_one_scan_per_line_and_replaces_the_last(
     spark, hostile_dir, hostile_tables, tmp_path
 ):

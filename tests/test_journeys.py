@@ -132,7 +132,8 @@ def test_a_hold_passes_along_a_chain_until_slack_absorbs_it(spark):
 def test_a_reroute_takes_the_soonest_arrival_and_then_the_fewest_flights(spark):
     def flight(route: str, departs: int, lands: int) -> dict:
         origin, dest = route
-        return schedule(f"{route}{departs}", departs, lands, airport_origin=origin, airport_dest=dest)
+        airports = {"airport_origin": origin, "airport_dest": dest}
+        return schedule(f"{route}{departs}", departs, lands, **airports)
 
     def left_behind(dest: str) -> dict:
         leg = {"leg_index": 0, "flight_id": "AZ-1", "origin": "A", "dest": dest}

@@ -45,7 +45,7 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark):
 
 
 def test_a_mistyped_field_inside_a_leg_spares_the_other_legs(spark):
-    legs = [{"leg_index": "first", "flight_id": "F1"}, {"leg_index": 1, "flight_id": 5, "dest": "9"}]
+    legs = [{"leg_index": "one", "flight_id": "F1"}, {"leg_index": 1, "flight_id": 5, "dest": "9"}]
     (row,) = decoded(spark, schemas.ASSIGNMENTS, {"legs": legs, "bag_id": "B1"})
     assert row["bag_id"] == "B1"
     assert [tuple(leg.values()) for leg in row["legs"]] == [
@@ -81,7 +81,8 @@ def test_scans_survive_encoding_and_decoding(spark):
         scan("Inducted", event_time=at(0, 0.123), confidence=0.9312, attributes=remark),
         scan(None, bag_id=" b1", leg_index=None, airport="", event_time=None, attributes={}),
     )
-    sent = messages.encode(original, schemas.SCAN_FORMAT).selectExpr("message_value", "0 message_id")
+    encoded = messages.encode(original, schemas.SCAN_FORMAT)
+    sent = encoded.selectExpr("message_value", "0 AS message_id")
     received = messages.decode_scans(sent).drop("message_id")
     assert records(received.orderBy("event_id")) == records(original.orderBy("event_id"))
 

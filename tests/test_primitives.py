@@ -116,12 +116,14 @@ def heaviest(edges: list[tuple]) -> list[tuple]:
 
 def test_heaviest_paths_of_a_random_graph(spark, dice):
     edges = [(n, n + dice.randint(1, 6), dice.randint(-9, 7)) for n in [*range(80)] * 2]
-    assert tuples(graphs.heaviest_paths(table(spark, "source node weight", edges))) == heaviest(edges)
+    totals = graphs.heaviest_paths(table(spark, "source node weight", edges))
+    assert tuples(totals) == heaviest(edges)
 
 
 def test_one_delay_crosses_a_long_chain_in_few_passes(spark, passes):
     edges = [(0, 1, 60)] + [(n, n + 1, 0) for n in range(1, 500)]
-    assert tuples(graphs.heaviest_paths(table(spark, "source node weight", edges))) == heaviest(edges)
+    totals = graphs.heaviest_paths(table(spark, "source node weight", edges))
+    assert tuples(totals) == heaviest(edges)
     assert len(passes) < 15
 
 

@@ -1,4 +1,4 @@
-"""Jobs that get their input in pieces, and crash between any two writes, end with the same result."""
+"""Jobs that get their input in pieces, and crash between any two writes, still end up right."""
 
 import random
 from datetime import datetime
@@ -6,6 +6,9 @@ from datetime import datetime
 import pytest
 
 from holdall import plans
+from holdall.plans import inputs
+from holdall.sources.dataset import table_path
+from holdall.sources.folders import Folder
 from holdall.sources.tables import Table
 from tests.comparing import assert_same, run_sql
 from tests.rows import at, deliver, write_tables
@@ -30,7 +33,12 @@ IN_ANY_ORDER = {
     "stream_load_offload_match": "bag_scans",
     "stream_stalled_bags": "bag_scans",
 }
-IN_INGEST_ORDER = ["bag_stage_job", "stream_dedupe_scans", "stream_notification_changelog"]
+IN_INGEST_ORDER = [
+    "bag_stage_history",
+    "bag_stage_job",
+    "stream_dedupe_scans",
+    "stream_notification_changelog",
+]
 BATCH_JOBS = [
     "cutoff_alerts",
     "merge_bag_latest_daily",
@@ -102,8 +110,17 @@ def test_batch_boundaries_change_nothing(side_by_side, check_in_pieces, hostile_
     side_by_side(lambda name: check_in_pieces(name, "bag_scans", *pieces))
 
 
+@pytest.mark.parametrize("name", ["stream_dedupe_scans", "stream_notification_changelog"])
+def test_a_large_table_is_replayed_in_slices(spark, hostile_dir, monkeypatch, tmp_path, name):
+    size = Folder(spark, table_path(hostile_dir, "bag_scans")).size_in_bytes()
+    monkeypatch.setattr(inputs, "_batch_bytes", lambda _: size // 3 + 1)
+    result = CATALOG[name](spark, hostile_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("arrivals/commit=*"))) == 3
+    assert_same(result, run_sql(hostile_dir, plans.plain_sql(CATALOG[name])))
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_a_batch_job_is_completed_by_reruns(side_by_side, run_crashing, hostile_dir, tmp_path, name):
+def test_reruns_complete_a_batch_job(side_by_side, run_crashing, hostile_dir, tmp_path, name):
     def check(name):
         result = run_crashing(name, hostile_dir, str(tmp_path / name))
         assert_same(result, run_sql(hostile_dir, plans.plain_sql(CATALOG[name])))

@@ -12,7 +12,6 @@ from holdall.sources.streams import (
     KafkaSource,
     MessageFiles,
     NdjsonFiles,
-    ScanFiles,
     ScanReplay,
     from_kafka_records,
 )
@@ -78,7 +77,7 @@ def test_recovery_withdraws_a_notification(job_of, send):
 
 
 def test_alerts_are_exactly_the_windows_that_are_not_ok(spark, sample_dir, output):
-    feed = inputs.message_feed(sample_dir, "scan_messages")
+    feed = inputs.message_feed(spark, sample_dir, "scan_messages")
     job = changelogs.FlightKpiAlertJob(spark, feed, output).drain()
     alerts, windows = job.alerts(), job.result()
     assert 0 < alerts.count() < windows.count()
@@ -94,7 +93,7 @@ def test_live_windows_can_follow_the_wall_clock(job_of, send):
 
 
 def test_the_history_is_split_by_date_and_sorted(spark, sample_dir, output):
-    feed = inputs.message_feed(sample_dir, "scan_messages")
+    feed = inputs.message_feed(spark, sample_dir, "scan_messages")
     files = loads.BagEventsLoad(spark, feed, output).drain().result().inputFiles()
     (one_day,) = [name for name in files if "/date=2026-03-05/" in name][:1]
     stored = [(row["bag_id"], row["event_time"]) for row in records(spark.read.parquet(one_day))]
@@ -125,9 +124,17 @@ def test_a_running_deployment_carries_scans_to_the_dashboards(job_of, send):
     assert tuples(boards.bag_history("B1"), "stage") == [(V.LOADED,), (V.TRANSFER_IN,)]
     assert boards.alert_log().count() == 1
 
+    now = datetime.now(UTC)
+    assert tuples(deployment.dashboards(now - timedelta(hours=1)).alerts) == tuples(boards.alerts)
+    assert deployment.dashboards(loaded_after=now).alerts.isEmpty()
+    per_minute = boards.flight("F1").scans_per_minute(at(-5), at(5))
+    assert tuples(per_minute) == [(NOON, 2)]
+    assert "PartitionFilters: [isnotnull(date" in per_minute._jdf.queryExecution().toString()
+
 
 def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_dir, tmp_path):
-    whole = bags.BagStageJob(spark, inputs.scan_feed(hostile_dir), str(tmp_path / "whole")).drain()
+    feed = inputs.scan_feed(spark, hostile_dir)
+    whole = bags.BagStageJob(spark, feed, str(tmp_path / "whole")).drain()
     replay = ScanReplay(inputs.scans(spark, hostile_dir), str(tmp_path / "feed"))
     in_steps = bags.BagStageJob(spark, replay.source, str(tmp_path / "steps"))
     for minutes in (-200, -60, 10_000):
@@ -142,7 +149,8 @@ def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_d
 
 def test_an_id_is_remembered_for_48_hours_after_it_was_passed_on(job_of, send):
     def copies(*hours):
-        return [scan(V.INDUCTED, event_id="e", event_time=None, ingest_time=at(60 * h)) for h in hours]
+        original = scan(V.INDUCTED, event_time=None)
+        return [{**original, "ingest_time": at(60 * hour)} for hour in hours]
 
     job = job_of(bags.DedupeJob)
     for batch in (copies(0, 0, 47), copies(48), copies(49, 97, 98, 147, 200, 201)):
@@ -243,31 +251,29 @@ def test_notifications_follow_scans_the_clock_and_the_plan(spark, job_of, send,
     job.evaluate(at(102))
 
     expected = [
-        (at(1), "I1|ON_FLIGHT|1"),
-        (at(56), "I1|AT_RISK_FOR_CONNECTION|2"),
-        (at(101), "I1|DELAYED_OR_REROUTED|3"),
-        (at(102), "I1|ON_FLIGHT|4"),
+        (at(1), "I1|ON_FLIGHT|1", False),
+        (at(56), "I1|AT_RISK_FOR_CONNECTION|2", True),
+        (at(101), "I1|DELAYED_OR_REROUTED|3", True),
+        (at(102), "I1|ON_FLIGHT|4", False),
     ]
-    assert tuples(job.result(), "created_at", "notification_id") == expected
-    assert tuples(job.topic.read(), "message_key") == sorted((key,) for _, key in expected)
+    assert tuples(job.result(), "created_at", "notification_id", "by_clock") == expected
+    assert tuples(job.topic.read(), "message_key") == sorted((key,) for _, key, _ in expected)
     assert job.status.read().count() == 5
 
 
 def test_replayed_notifications_chain_up_to_each_itinerarys_state(spark, sample_dir):
     sent = records(journeys.journey_notifications(spark, sample_dir).orderBy("version_no"))
-    last, at_noon = {}, {}
+    last = {}
     for row in sent:
         version, state = last.get(row["itinerary_id"], (0, None))
         assert (row["version_no"], row["previous_state"]) == (version + 1, state)
         assert row["journey_state"] != state
         last[row["itinerary_id"]] = row["version_no"], row["journey_state"]
-        if row["created_at"] <= NOON:
-            at_noon[row["itinerary_id"]] = row["journey_state"]
 
     states = run_sql(sample_dir, journeys.JOURNEY_STATUS_JOB_SQL)
-    assert at_noon == dict(tuples(states, "itinerary_id", "journey_state"))
-    by_the_clock_alone = {row["journey_state"] for row in sent if row["created_at"] > NOON}
-    assert by_the_clock_alone and by_the_clock_alone <= {V.AT_RISK, V.DELAYED}
+    notified = sorted((itinerary, state) for itinerary, (_, state) in last.items())
+    assert notified == tuples(states, "itinerary_id", "journey_state")
+    assert any(row["by_clock"] for row in sent)
 
 
 @pytest.mark.parametrize(

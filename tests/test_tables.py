@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdall.session import overriding
-from holdall.sources.folders import Folder, materialize, scratch_folder
+from holdall.sources.folders import Folder, materialize, scratch_folder, temporary_scratch
 from holdall.sources.tables import KeyedTable, Table
 from tests.comparing import tuples
 
@@ -122,6 +122,15 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    outside = scratch_folder(spark, "kept")
+    with temporary_scratch():
+        inside = scratch_folder(spark, "removed")
+    after = scratch_folder(spark, "kept")
+    exists = [Path(path.removeprefix("file:")).exists() for path in (outside, inside, after)]
+    assert exists == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None
