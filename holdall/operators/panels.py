@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import display_stage, is_troubled, is_type
-from holdall.functions.times import MINUTE, display_time, floor_time, instant
+from holdall.functions.times import MINUTE, display_time, floor_time, instant, utc_date
 from holdall.functions.values import attribute, itself_and_all, non_empty, or_blank, percent
 from holdall.operators.keyed import attach, top_per_key, top_rows
 from holdall.vocabulary import CAROUSEL_ARRIVED, DISPLAY_STAGES, LOADED, OTHER_STAGE

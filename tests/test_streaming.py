@@ -149,7 +149,7 @@ def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_d
 
 def test_an_id_is_remembered_for_48_hours_after_it_was_passed_on(job_of, send):
     def copies(*hours):
-        original = scan(V.INDUCTED, event_time=None)
+        original = scan(V.INDUCTED, event_id="e", event_time=None)
         return [{**original, "ingest_time": at(60 * hour)} for hour in hours]
 
     job = job_of(bags.DedupeJob)
