@@ -69,8 +69,10 @@ class DueScanPublisher:
         last_run = self.table.last_number()
         if last_run >= 0:
             due = due.where(F.col("event_time") > instant(from_epoch_micros(last_run) + LOOKAHEAD))
-        # Ranges keep a bag's scans in order from file to file, and still spread a flooding tag.
-        in_order = due.repartitionByRange("bag_id", "event_time")
+        # Ranges keep a bag's scans in order from file to file, yet spread a flooding tag. Copies
+        # of one scan are spread too, by the input partition that they came from.
+        in_order = due.withColumn("origin", F.spark_partition_id())
+        in_order = in_order.repartitionByRange("bag_id", "event_time", "origin")
         messages = encode(_trim(in_order), SCAN_FORMAT).select(*_MESSAGE, "event_time")
         for form, log in {SCHEDULE_FORMAT: schedules, ASSIGNMENT_FORMAT: assignments}.items():
             named = due.select(form.id_field).distinct()

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdall.functions.times import MILLISECOND, MINUTE, floor_time, shift, whole_between
+from holdall.functions.times import MILLISECOND, micros_between, shift, whole_between
 from holdall.operators.keyed import attach, top_per_key
+from holdall.operators.ordered import time_slice, with_preceding
 from holdall.operators.scans import usable
 from holdall.sources.folders import materialize
 
@@ -65,36 +66,26 @@ def dedupe_within(
 def late_scans(scans: DataFrame, bound: timedelta = DISORDER) -> DataFrame:
     """Scans more than `bound` behind the newest event time that had arrived before them.
 
-    That `high_mark` is a running maximum over the whole feed, found in two levels: across minutes
-    of arrival (one row each), then across the distinct instants of a minute. The first level also
-    rules out most scans before any of them is shuffled.
+    That `high_mark` is a running maximum over the whole feed, taken over its distinct instants of
+    arrival. The marks also give the least delay at which a scan can be late, which rules out most
+    scans before any of them is joined.
     """
-    scans = usable(scans, "bag_id").withColumn("minute", floor_time("ingest_time", MINUTE))
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_minutes = Window.orderBy("minute").rowsBetween(*earlier)
-    minutes = scans.groupBy("minute").agg(F.max("event_time").alias("newest"))
-    minutes = minutes.withColumn("carried", F.max("newest").over(earlier_minutes))
-    minutes = materialize(minutes, "arrival-minutes")
-
-    earlier_instants = Window.partitionBy("minute").orderBy("ingest_time").rowsBetween(*earlier)
-    instants = (
-        scans.groupBy("minute", "ingest_time")
-        .agg(F.max("event_time").alias("newest"))
-        .select("ingest_time", F.max("newest").over(earlier_instants).alias("within"))
+    scans = usable(scans, "bag_id")
+    instants = scans.groupBy("ingest_time").agg(
+        F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")
     )
-    suspects = (
-        scans.join(minutes, "minute")
-        .where(shift("event_time", bound) < F.greatest("carried", "newest"))
-        .select("event_id", "ingest_time", "bag_id", "event_time", "carried")
+    instants = materialize(instants, "arrival-instants")
+    mark = {"high_mark": (F.max, "newest")}
+    marks = with_preceding(instants, [], ["ingest_time"], time_slice("ingest_time"), mark)
+    deadline = shift("high_mark", -bound)
+    marks = materialize(marks.where(F.col("oldest") < deadline), "high-marks")
+    least_delay = marks.agg(F.min(micros_between(deadline, "ingest_time"))).scalar()
+    suspects = scans.where(micros_between("event_time", "ingest_time") > least_delay)
+    return (
+        suspects.select("event_id", "ingest_time", "bag_id", "event_time")
         .distinct()
-    )
-    high_mark = F.greatest("carried", "within")
-    late = attach(suspects, instants, "ingest_time", "inner")
-    return late.where(shift("event_time", bound) < high_mark).select(
-        "event_id",
-        "ingest_time",
-        "bag_id",
-        "event_time",
-        high_mark.alias("high_mark"),
-        whole_between("event_time", high_mark, MILLISECOND).alias("behind_ms"),
+        .join(marks, "ingest_time")
+        .where(F.col("event_time") < deadline)
+        .select("event_id", "ingest_time", "bag_id", "event_time", "high_mark")
+        .withColumn("behind_ms", whole_between("event_time", "high_mark", MILLISECOND))
     )

@@ -1,6 +1,8 @@
 """How bags move through an airport: how long each step takes, in what order, and how many wait."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdall import vocabulary as V
@@ -8,6 +10,7 @@ from holdall.functions.stages import is_type
 from holdall.functions.times import seconds_between, utc_date, whole_between
 from holdall.functions.values import attribute, non_empty, or_blank
 from holdall.operators.journeys import TRANSFER_TIME
+from holdall.operators.keyed import key_hash
 from holdall.operators.ordered import time_slice, with_preceding
 from holdall.operators.quantiles import exact_percentiles
 from holdall.operators.scans import SCAN_ORDER, first_scan, first_scan_per_stage, staged, usable
@@ -33,15 +36,16 @@ def dwells(scans: DataFrame) -> DataFrame:
     A dwell belongs to the `airport` where it ended. Skipped and backward steps give none.
     """
     on_flight = ["bag_id", "flight_id"]
-    firsts = first_scan_per_stage(staged(usable(scans, *on_flight)), on_flight, "airport")
-    by_stage = Window.partitionBy(*on_flight).orderBy("stage_rank")
-    steps = firsts.withColumn("before", F.lag(F.struct("stage_rank", "event_time")).over(by_stage))
-    timed = steps.where(F.col("stage_rank") == F.col("before.stage_rank") + 1).select(
-        or_blank("airport").alias("airport"),
-        F.col("before.stage_rank").alias("from_rank"),
-        seconds_between("before.event_time", "event_time").alias("seconds"),
-    )
-    return timed.where(F.col("seconds") > 0)
+    bags = first_scan_per_stage(staged(usable(scans, *on_flight)), on_flight, "airport")
+    steps = [
+        F.struct(
+            or_blank(end["airport"]).alias("airport"),
+            start["stage_rank"].alias("from_rank"),
+            seconds_between(start["event_time"], end["event_time"]).alias("seconds"),
+        )
+        for start, end in pairwise(F.get("stages", place) for place in range(len(V.STAGES)))
+    ]
+    return bags.select(F.inline(F.array(*steps))).where(F.col("seconds") > 0)
 
 
 def dwell_times(scans: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def container_manifest(scans: DataFrame) -> DataFrame:
     is_packing = is_type(V.MAKEUP_ARRIVED) & non_empty("container_id")
     bags = (
         relevant.withColumn("container_id", attribute("container_id"))
-        .groupBy("flight_id", "bag_id")
+        .groupBy(key_hash(["bag_id"]), "flight_id", "bag_id")
         .agg(
             F.max(F.when(is_packing, F.struct(*SCAN_ORDER, "container_id"))).alias("packing"),
             F.bool_or(is_type(*V.FLOWN_TYPES)).alias("flew"),

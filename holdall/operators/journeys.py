@@ -10,7 +10,7 @@ from holdall.functions.stages import is_type, position
 from holdall.functions.times import instant, shift
 from holdall.functions.values import entry_count, non_empty
 from holdall.operators.keyed import attach
-from holdall.operators.progress import scanned_position
+from holdall.operators.progress import furthest_position
 from holdall.operators.routing import lowest_leg
 from holdall.operators.scans import usable
 
@@ -24,7 +24,7 @@ def bag_facts(scans: DataFrame) -> DataFrame:
     """All that a journey state needs from a bag's scans. Works on streams in update mode too."""
     bags = usable(scans, "bag_id").groupBy("bag_id")
     return bags.agg(
-        F.max(scanned_position()).alias("position"),
+        furthest_position(),
         F.bool_or(F.col("event_type").eqNullSafe(V.SCREENED_ALARM)).alias("had_alarm"),
         F.max(F.when(is_type(V.TRANSFER_IN), F.col("leg_index"))).alias("transfer_in_leg"),
     )

@@ -2,40 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.values import ColumnLike
 from holdall.sources.folders import materialize
 
+KEY_HASH = "_key_hash"
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A column to put before the keys wherever Spark groups by sorting.
+
+    Spark's sort is fast only where the first eight bytes differ, and those of ids rarely do.
+    """
+    return F.xxhash64(*keys).alias(KEY_HASH)
+
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], limit: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    limit: int,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in `row_no`.
 
     Spark applies the limit in every map task before the shuffle (a partial `WindowGroupLimit`),
-    so a hot key sends `limit` rows per task, not all that it has.
+    so a hot key sends `limit` rows per task, not all that it has. With `keep_layout`, the result
+    is partitioned by the bare keys, which saves a following join or window on them its shuffle.
     """
-    ceiling = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    place = F.row_number()
-    if limit > ceiling:
+    columns, keys = rows.columns, list(keys)
+    if not keep_layout:
+        rows, keys = rows.select("*", key_hash(keys)), [KEY_HASH, *keys]
+
+    def first_rows(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("row_no", place).where(F.col("row_no") <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Beyond that threshold Spark does not cut early, so each input partition is cut by hand.
-        per_task = Window.partitionBy(*keys, "_task").orderBy(*order)
-        rows = rows.withColumn("_task", F.spark_partition_id())
-        rows = rows.withColumn("row_no", place.over(per_task)).where(F.col("row_no") <= limit)
-    numbered = rows.withColumn("row_no", place.over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col("row_no") <= limit).drop("_task")
+        rows = first_rows(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return first_rows(rows, *keys).select(*columns, "row_no")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_layout: bool = False
+) -> DataFrame:
     """The row of each key with the greatest `order` columns, nulls lowest.
 
     On a stream this is an aggregation, to be run in update mode. Either way each task reduces
     its rows to one per key before the shuffle.
     """
     if not rows.isStreaming:
-        return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("row_no")
+        return top_per_key(rows, keys, list(map(F.desc, order)), 1, keep_layout).drop("row_no")
     others = F.struct(*(name for name in rows.columns if name not in keys))
     winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)

@@ -26,8 +26,8 @@ STATUS_COLUMNS = (
 )
 
 
-def bag_ids(bags: DataFrame, limit: int = 500) -> DataFrame:
-    return bags.select("bag_id").distinct().orderBy("bag_id").limit(limit)
+def bag_ids(bag_latest: DataFrame, limit: int = 500) -> DataFrame:
+    return bag_latest.select("bag_id").orderBy("bag_id").limit(limit)
 
 
 def flight_ids(bag_latest: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import position, stage_name, stage_rank, stage_scan_type
-from holdall.functions.values import non_empty
-from holdall.operators.keyed import attach
+from holdall.functions.values import non_empty, quotient
+from holdall.operators.keyed import KEY_HASH, attach, key_hash
 from holdall.operators.routing import assigned_flights
 from holdall.operators.scans import SCAN_ORDER, first_scan_per_stage, positioned, staged, usable
 from holdall.vocabulary import LOADED, RANK
@@ -21,6 +21,15 @@ def scanned_position() -> Column:
     return F.when(rank.isNotNull() & (F.col("leg_index") >= 0), position("leg_index", rank))
 
 
+def furthest_position() -> Column:
+    """Aggregate: the greatest scanned position. As one number it is aggregated without a sort."""
+    per_leg = len(RANK) + 1
+    leg = F.when(F.col("leg_index") >= 0, F.col("leg_index").cast("long"))
+    steps = F.max(leg * per_leg + stage_rank())
+    found = position(quotient(steps, per_leg).cast("int"), (steps % per_leg).cast("int"))
+    return F.when(steps.isNotNull(), found).alias("position")
+
+
 def stages_seen() -> Column:
     """Aggregate: a bit mask in which bit k is set if a scan of rank k occurs."""
     return F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("stage_rank")))
@@ -28,16 +37,16 @@ def stages_seen() -> Column:
 
 def bag_positions(scans: DataFrame) -> DataFrame:
     """Each bag's furthest `position` over all legs."""
-    return positioned(scans).groupBy("bag_id").agg(F.max(position()).alias("position"))
+    return positioned(scans).groupBy("bag_id").agg(furthest_position())
 
 
 def stage_progress(scans: DataFrame) -> DataFrame:
     """The furthest stage of each bag on each leg, and how many stages it skipped on the way."""
     furthest = F.max(F.struct("stage_rank", *SCAN_ORDER, "flight_id", "scan_point_id"))
-    legs = positioned(scans).groupBy("bag_id", "leg_index")
+    leg = ["bag_id", "leg_index"]
+    legs = positioned(scans).groupBy(key_hash(leg), *leg)
     return legs.agg(furthest.alias("scan"), stages_seen().alias("seen")).select(
-        "bag_id",
-        "leg_index",
+        *leg,
         "scan.stage_rank",
         stage_name("scan.stage_rank").alias("stage"),
         "scan.flight_id",
@@ -53,8 +62,9 @@ def stage_changes(scans: DataFrame) -> DataFrame:
     Only a stage's first scan can be a move, so the window sees seven rows a leg at most.
     """
     leg = ["bag_id", "leg_index"]
-    firsts = first_scan_per_stage(positioned(scans), leg, "flight_id", "scan_point_id")
-    in_order = Window.partitionBy(*leg).orderBy(*SCAN_ORDER)
+    legs = first_scan_per_stage(positioned(scans), leg, "flight_id", "scan_point_id")
+    firsts = legs.select(KEY_HASH, *leg, F.inline("stages")).where(F.isnotnull("stage_rank"))
+    in_order = Window.partitionBy(KEY_HASH, *leg).orderBy(*SCAN_ORDER)
     reached = F.max("stage_rank").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     moves = firsts.withColumn("reached", reached)
     return moves.where(F.col("stage_rank") > F.zeroifnull("reached")).select(
@@ -72,7 +82,7 @@ def latest_behind_stage(scans: DataFrame) -> DataFrame:
     """Bags that dashboards show at an earlier position than they have reached."""
     placed = usable(scans, "bag_id").withColumn("position", scanned_position())
     earliness = (-F.unix_micros("event_time")).alias("earliness")
-    bags = placed.groupBy("bag_id").agg(
+    bags = placed.groupBy(key_hash(["bag_id"]), "bag_id").agg(
         F.max(F.struct(*SCAN_ORDER, "position")).alias("latest"),
         F.max(F.struct("position", earliness)).alias("furthest"),
     )

@@ -26,12 +26,15 @@ _VERSIONS_PER_SLICE = 16_384
 def current_versions(log: DataFrame, key: str) -> DataFrame:
     """The highest version of each id. A table without `version_id` is current as it is."""
     log = log.where(non_empty(key))
-    return latest_per_key(log, [key], ["version_id"]) if "version_id" in log.columns else log
+    if "version_id" not in log.columns:
+        return log
+    return latest_per_key(log, [key], ["version_id"], keep_layout=True)
 
 
 def first_versions(log: DataFrame, key: str) -> DataFrame:
     """Each id as it was first published."""
-    return top_per_key(log.where(non_empty(key)), [key], ["version_id"], 1).drop("row_no")
+    first = top_per_key(log.where(non_empty(key)), [key], ["version_id"], 1, keep_layout=True)
+    return first.drop("row_no")
 
 
 def current_schedules(schedule_log: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def active_flights(
     """
     departure, window_end = F.col("dep_time"), instant(as_of + ahead)
     coming = schedules.where(non_empty("airport_origin") & (departure >= instant(as_of - behind)))
-    earliest = top_per_key(coming, ["airport_origin"], ["dep_time", "flight_id"], limit)
+    order = ["dep_time", "flight_id"]
+    earliest = top_per_key(coming, ["airport_origin"], order, limit, keep_layout=True)
     is_fallback = F.min(departure).over(Window.partitionBy("airport_origin")) > window_end
     return earliest.select(
         "airport_origin", "row_no", "flight_id", "dep_time", is_fallback.alias("is_fallback")

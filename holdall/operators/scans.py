@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdall.functions.stages import is_type, stage_rank
 from holdall.functions.times import SECOND, after_epoch, instant
 from holdall.functions.values import non_empty
+from holdall.operators.keyed import key_hash
 from holdall.vocabulary import FLOWN_TYPES, RANK
 
 # The reader's clock decides which scan is newer; arrival and then the id break ties.
@@ -53,10 +54,6 @@ def first_scan(condition: Column, *carried: str) -> Column:
 
 
 def first_scan_per_stage(scans: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The earliest of the staged `scans` for each key and rank: at most seven rows a key.
-
-    One shuffle by key does it, and windows over the same key need no further one.
-    """
+    """Per key, `stages`: the earliest of the staged `scans` of each rank, null where skipped."""
     firsts = [first_scan(F.col("stage_rank") == k, "stage_rank", *carried) for k in RANK.values()]
-    stages = scans.groupBy(*keys).agg(F.array(*firsts).alias("stages"))
-    return stages.select(*keys, F.inline("stages")).where(F.col("stage_rank").isNotNull())
+    return scans.groupBy(key_hash(keys), *keys).agg(F.array(*firsts).alias("stages"))

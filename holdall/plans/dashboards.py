@@ -13,6 +13,7 @@ from holdall.operators.scans import SCAN_ORDER, around, usable
 from holdall.plans import inputs
 from holdall.plans.inputs import EXTRACT_END
 from holdall.plans.shared_sql import CLOCK, OLDEST_FIRST, WITH_TABLES, percent_sql
+from holdall.sources.folders import materialize
 
 
 def _bag_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,10 @@ recent AS (
 
 def dashboard_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bags, flights and passengers that a viewer can choose from."""
-    bags = _bag_latest(spark, data_dir)
+    bags = _bag_latest(spark, data_dir).select("bag_id", "flight_id", "customer_id")
+    bags = materialize(bags, "latest-ids")
     lists = {
-        "bags": panels.bag_ids(usable(inputs.scans(spark, data_dir), "bag_id")),
+        "bags": panels.bag_ids(bags),
         "flights": panels.flight_ids(bags),
         "passengers": panels.passenger_ids(bags),
     }

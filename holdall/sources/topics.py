@@ -23,7 +23,12 @@ class FolderTopic(Table):
     def publish(self, messages: DataFrame, number: int) -> None:
         """Send at most one message per key; the batch `number` is then each key's log position."""
         position = {"message_id": F.lit(number), "received_at": F.current_timestamp()}
-        self.append(messages.withColumns(position), number)
+        if not self.has(number):
+            self._write(messages.withColumns(position), self._new_commit(number, number))
+
+    def has(self, number: int) -> bool:
+        """Looks for that write alone, since a topic gathers too many folders to list each time."""
+        return bool(self.folder.find(f"commit={number}_*/_SUCCESS"))
 
     def as_source(self) -> Source:
         return MessageFiles(self.folder.path)

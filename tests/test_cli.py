@@ -6,6 +6,12 @@ from tests.comparing import records
 from tests.rows import deliver, message, scan, schedule
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    """Building a session would apply its settings to the one that all tests share."""
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+
+
 def test_every_plan_and_job_has_a_described_command(capsys):
     for group, names in (("run", plans.catalog()), ("stream", cli.STREAM_JOBS)):
         with pytest.raises(SystemExit):

@@ -16,7 +16,10 @@ from tests.rows import at
 
 
 def table(spark, columns: str, rows: list[tuple]):
-    return spark.createDataFrame(pa.table(list(zip(*rows)), columns.split()))
+    arrays = [pa.array(values) for values in zip(*rows)]
+    instant = pa.timestamp("us", "UTC")
+    utc = [a.cast(instant) if pa.types.is_timestamp(a.type) else a for a in arrays]
+    return spark.createDataFrame(pa.table(utc, columns.split()))
 
 
 @pytest.fixture
