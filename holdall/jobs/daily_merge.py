@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.times import utc_date
+from holdall.operators.keyed import stacked
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
@@ -57,10 +58,10 @@ class DailyMerge:
         changes = compared.withColumn("is_new", F.isnull("stored"))
         self.table.upsert(changes.where(F.col("is_new") | (order > F.col("stored"))), number)
 
-        tallies = (
-            arrived.select("scans")
-            .unionByName(self.table.written_by(number).select("is_new"), True)
-            .unionByName(self.log.read(before=number).select("inserted"), True)
+        tallies = stacked(
+            arrived.select("scans"),
+            self.table.written_by(number).select("is_new"),
+            self.log.read(before=number).select("inserted"),
         )
         entry = tallies.agg(
             F.lit(day).alias("load_date"),

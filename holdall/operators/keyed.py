@@ -1,6 +1,7 @@
 """Picking, numbering and joining by key, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,3 +95,11 @@ def attach(
     keys = [on] if isinstance(on, str) else list(on)
     restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(details.withColumns(restated), keys, how)
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of the parts, by column name, with null where a part lacks a column.
+
+    Aggregating such a stack by key combines any number of parts in one shuffle and no join.
+    """
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

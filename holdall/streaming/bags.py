@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_type, position, stage_name
-from holdall.functions.times import as_utc, from_epoch_micros, instant, utc_date, whole_between
+from holdall.functions.times import (
+    as_utc,
+    from_epoch_micros,
+    instant,
+    interval,
+    utc_date,
+    whole_between,
+)
 from holdall.operators import deliveries, stalls
-from holdall.operators.keyed import latest_per_key
+from holdall.operators.keyed import latest_per_key, stacked
 from holdall.operators.scans import SCAN_ORDER, positioned, usable
 from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import (
-    ClockedJob,
-    Evaluation,
-    EvaluationLog,
-    Outputs,
-    StreamJob,
-    computed,
-)
+from holdall.streaming.base import ClockedJob, Evaluation, EvaluationLog, Outputs, StreamJob
 from holdall.vocabulary import LOADED, OFFLOADED
 
 
@@ -57,9 +57,12 @@ class DedupeJob(StreamJob):
     def write(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             return
-        with computed(batch) as scans:
-            unique = deliveries.dedupe_within(scans, self._remembered(scans), self.memory)
-            self.table.append(unique.withColumn("ingest_date", utc_date("ingest_time")), number)
+        scans = materialize(batch, "scans")
+        identified = scans.where(F.isnotnull("event_id"))
+        unique = deliveries.dedupe_within(identified, self._remembered(scans), self.memory)
+        # A raw message may lack its event id. Nothing shows it to be a copy, so it passes.
+        unique = unique.unionByName(scans.where(F.isnull("event_id")))
+        self.table.append(unique.withColumn("ingest_date", utc_date("ingest_time")), number)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("ingest_date")
@@ -77,6 +80,9 @@ class BagStageJob(StreamJob):
 
     Only the first delivery of an event id counts. The history follows arrival order, so where
     batches end has no bearing on it.
+
+    Event ids are remembered for good, unless `memory` bounds that state. A copy that is then let
+    through does no harm as long as it says the same as the first delivery.
     """
 
     name = "bag_stage_job"
@@ -89,8 +95,11 @@ class BagStageJob(StreamJob):
     """
     _FURTHEST = ["leg_index", "stage_rank", "last_event_time", "event_id"]
 
-    def __init__(self, spark: SparkSession, source: Source, output: str):
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, memory: timedelta | None = None
+    ):
         super().__init__(spark, source, output)
+        self.memory = memory
         self.changelog = KeyedTable(spark, f"{output}/bag_stage", self._RECORD, ["bag_id"])
         self.history = Table(
             spark,
@@ -106,7 +115,11 @@ class BagStageJob(StreamJob):
     def stream(self) -> DataFrame:
         ids = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index"]
         scans = self.scans(*ids, "event_type", "scan_point_id", *SCAN_ORDER).drop("message_id")
-        return deliveries.dedupe_scans(scans.where(F.isnotnull("event_id")))
+        identified = scans.where(F.isnotnull("event_id"))
+        if self.memory is None:
+            return deliveries.dedupe_scans(identified)
+        recent = identified.withWatermark("ingest_time", interval(self.memory))
+        return recent.dropDuplicatesWithinWatermark(["event_id"])
 
     def write(self, batch: DataFrame, number: int) -> None:
         renamed = {"scan_point_id": "last_scan_point", "event_time": "last_event_time"}
@@ -120,13 +133,11 @@ class BagStageJob(StreamJob):
                 F.max_by(record, F.struct(*self._FURTHEST)).alias("last"),
             )
         )
-        with (
-            computed(steps),
-            computed(self.changelog.lookup(steps.select("bag_id"), before=number)) as stored,
-        ):
-            advances = self._advances(steps, stored)
-            self.history.append(advances.withColumn("ingest_date", utc_date("ingest_time")), number)
-            self.changelog.upsert(self._improved(steps.select("last.*"), stored), number)
+        steps = materialize(steps, "steps")
+        stored = materialize(self.changelog.lookup(steps.select("bag_id"), before=number), "bags")
+        advances = self._advances(steps, stored)
+        self.history.append(advances.withColumn("ingest_date", utc_date("ingest_time")), number)
+        self.changelog.upsert(self._improved(steps.select("last.*"), stored), number)
 
     def result(self) -> DataFrame:
         return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
@@ -143,7 +154,7 @@ class BagStageJob(StreamJob):
 
     def _improved(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """Each bag's furthest record, unless the stored one is at least as far."""
-        rivals = records.unionByName(stored.withColumn("is_stored", F.lit(True)), True)
+        rivals = stacked(records, stored.withColumn("is_stored", F.lit(True)))
         winners = latest_per_key(rivals, ["bag_id"], [*self._FURTHEST, "is_stored"])
         return winners.where(F.isnull("is_stored"))
 
@@ -233,9 +244,10 @@ class StalledBagsJob(ClockedJob):
             is_due = (F.col("version") > last.scan_batch) | F.col("last_time").between(*ran_out)
             due = materialize(self.slots.versions().where(is_due).select("bag_id"), "due-bags")
             slots, recorded = self.slots.lookup(due), self.table.lookup(due)
-        with computed(self.table.difference(recorded, stalls.stalls(slots, as_of))) as changes:
-            if not changes.isEmpty():
-                self.table.upsert(changes)
+        changes = self.table.difference(recorded, stalls.stalls(slots, as_of))
+        changes = materialize(changes, "stall-changes")
+        if not changes.isEmpty():
+            self.table.upsert(changes)
         self.evaluations.record(now)
         return self
 

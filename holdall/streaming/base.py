@@ -2,8 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
@@ -32,7 +31,6 @@ _ADAPTIVE = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Jobs on several threads may share a session, so only one at a time changes its settings.
 _CONFIGURING = threading.Lock()
 
@@ -67,7 +65,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, number: int) -> None:
-        """Write one micro-batch of `stream()`."""
+        """Write one micro-batch of `stream()`. What it materializes is removed afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -176,15 +174,3 @@ def wait_for(
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def computed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several uses. Their size is then known when joins are planned."""
-    with _CONFIGURING, overriding(rows.sparkSession, _COALESCE_CACHED):
-        rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

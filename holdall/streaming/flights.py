@@ -16,9 +16,10 @@ from holdall.operators.deliveries import DISORDER
 from holdall.operators.keyed import latest_per_key
 from holdall.operators.routing import current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
+from holdall.sources.folders import materialize
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader, computed
+from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader
 
 
 class EventTimeKpiJob(StreamJob):
@@ -87,19 +88,20 @@ class FleetCoverageJob(StreamJob):
         return usable(scans, "bag_id").withColumn("flight_id", or_blank("flight_id"))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        with computed(latest.bag_latest(batch)) as arrived:
-            stored = self.bags.lookup(arrived.select("bag_id"), before=number)
-            newest = latest.bag_latest(stored.unionByName(arrived))
-            self.bags.upsert(self.bags.difference(stored, newest), number)
-        with computed(self.bags.written_by(number).select("flight_id").distinct()) as touched:
-            recounted = fleet.flight_coverage(self.bags.lookup(touched))
-            changes = touched.join(recounted, "flight_id", "left").withColumns(
-                {
-                    "last_event_time": floor_time("last_event_time", SECOND),
-                    "is_deleted": F.isnull("bags_total"),
-                }
-            )
-            self.table.upsert(changes, number)
+        arrived = materialize(latest.bag_latest(batch), "newest-scans")
+        stored = self.bags.lookup(arrived.select("bag_id"), before=number)
+        newest = latest.bag_latest(stored.unionByName(arrived))
+        self.bags.upsert(self.bags.difference(stored, newest), number)
+
+        touched = self.bags.written_by(number).select("flight_id").distinct()
+        recounted = fleet.flight_coverage(self.bags.lookup(touched))
+        changes = touched.join(recounted, "flight_id", "left").withColumns(
+            {
+                "last_event_time": floor_time("last_event_time", SECOND),
+                "is_deleted": F.isnull("bags_total"),
+            }
+        )
+        self.table.upsert(changes, number)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -109,7 +111,8 @@ class FlightFunnelJob(ClockedJob):
     """Counts distinct bags at or past each stage, and takes snapshots against the schedule.
 
     State is kept per flight and bag, so a crowded flight spreads over all tasks. With
-    `raise_alerts`, each snapshot is also checked against the cutoff rules.
+    `raise_alerts`, each snapshot is also checked against the cutoff rules. A snapshot covers the
+    flights that `schedules` returns, so a live run can narrow it to those of recent days.
     """
 
     name = "flight_funnel_job"

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from holdall.functions.times import instant, utc_date
 from holdall.operators import journeys, notifications
-from holdall.operators.keyed import latest_per_key
+from holdall.operators.keyed import latest_per_key, stacked
 from holdall.operators.routing import current_assignments, current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
+from holdall.sources.folders import materialize
 from holdall.sources.messages import as_json
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader, computed
+from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader
 
 
 class NotificationChangelogJob(StreamJob):
@@ -49,17 +50,15 @@ class NotificationChangelogJob(StreamJob):
         return usable(self.scans("itinerary_id", "event_type", *SCAN_ORDER), "itinerary_id")
 
     def write(self, batch: DataFrame, number: int) -> None:
-        with (
-            computed(notifications.itinerary_arrivals(batch)) as arrivals,
-            computed(self.known.lookup(arrivals.select("itinerary_id"), before=number)) as known,
-        ):
-            changes = notifications.state_changes(arrivals, known)
-            self.table.append(changes.withColumn("change_date", utc_date("changed_at")), number)
-            sent = self.table.written_by(number).select("itinerary_id", "version_no")
-            seen = arrivals.select("itinerary_id", F.col("scan").alias("newest"))
-            merged = known.unionByName(sent, True).unionByName(seen, True).groupBy("itinerary_id")
-            highest = [F.max(name).alias(name) for name in ("version_no", "newest")]
-            self.known.upsert(merged.agg(*highest), number)
+        arrivals = materialize(notifications.itinerary_arrivals(batch), "arrivals")
+        known = self.known.lookup(arrivals.select("itinerary_id"), before=number)
+        changes = notifications.state_changes(arrivals, known)
+        self.table.append(changes.withColumn("change_date", utc_date("changed_at")), number)
+
+        sent = self.table.written_by(number).select("itinerary_id", "version_no")
+        seen = arrivals.select("itinerary_id", F.col("scan").alias("newest"))
+        highest = [F.max(name).alias(name) for name in ("version_no", "newest")]
+        self.known.upsert(stacked(known, sent, seen).groupBy("itinerary_id").agg(*highest), number)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("change_date")
@@ -118,9 +117,9 @@ class JourneyStatusJob(ClockedJob):
             "evaluation": F.lit(number),
             "status_date": utc_date(instant(as_of)),
         }
-        with computed(journeys.journey_changes(states, self.last_states())) as changes:
-            if not changes.isEmpty():
-                self.status.append(changes.withColumns(stamp), number)
+        changes = materialize(journeys.journey_changes(states, self.last_states()), "journeys")
+        if not changes.isEmpty():
+            self.status.append(changes.withColumns(stamp), number)
         return self
 
     def last_states(self) -> DataFrame:
@@ -161,6 +160,8 @@ class JourneyNotificationJob(JourneyStatusJob):
     def evaluate(self, as_of: datetime) -> Self:
         super().evaluate(as_of)
         number = self.status.last_number()
+        if self.table.has(number):
+            return self
         unsent = self.status.read().where(F.col("evaluation") > self.table.last_number())
         details = ["journey_state", "previous_state", "bags_total", "current_leg_index"]
         messages = unsent.where(~F.col("journey_state").eqNullSafe(F.col("previous_state"))).select(

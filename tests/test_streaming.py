@@ -147,6 +147,23 @@ def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_d
     assert tuples(in_steps.history.read()) == tuples(whole.history.read())
 
 
+def test_the_stage_job_can_forget_event_ids(job_of, send):
+    job, loaded = job_of(bags.BagStageJob, memory=timedelta(hours=48)), scan(V.LOADED, 5)
+    send(scan(V.INDUCTED), loaded, loaded, scan(V.OFFLOADED, 6 * 24 * 60))
+    query = job.start(None)
+    wait_for([query])
+    assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
+
+    send({**loaded, "ingest_time": at(7 * 24 * 60)})
+    assert tuples(job.drain().result(), "stage") == [("OFFLOADED",)]
+    assert job.history.read().count() == 3
+
+
+def test_scans_without_an_event_id_are_never_taken_for_copies(job_of, send):
+    send(scan(V.INDUCTED, event_id=None), scan(V.LOADED, event_id=None))
+    assert job_of(bags.DedupeJob).drain().result().count() == 2
+
+
 def test_an_id_is_remembered_for_48_hours_after_it_was_passed_on(job_of, send):
     def copies(*hours):
         original = scan(V.INDUCTED, event_id="e", event_time=None)
