@@ -61,6 +61,7 @@ def load_bag_latest(spark: SparkSession, data_dir: str, output: str | None = Non
     """Upsert the bag changelog into `bag_latest`, then clear out superseded versions."""
     load = _load(loads.BagLatestLoad, "changelog_messages", spark, data_dir, output)
     load.table.compact()
+    load.table.remove_superseded()
     return inputs.counting_attributes(load.result())
 
 

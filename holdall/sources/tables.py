@@ -196,6 +196,9 @@ class KeyedTable(Table):
         is broadcast and the table is not shuffled.
         """
         versions = attach(super().read(before), wanted.distinct(), wanted.columns, "left_semi")
+        if len(wanted.columns) < len(self.keys):
+            # One value of a partial key, such as a crowded flight, may match very many rows.
+            versions = versions.repartition(*self.keys)
         return self.resolve(versions)
 
     def difference(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
