@@ -20,9 +20,9 @@ TRANSFER_BUFFER = timedelta(minutes=10)
 CONNECTION_TIME = TRANSFER_TIME + TRANSFER_BUFFER
 
 
-def bag_facts(scans: DataFrame) -> DataFrame:
+def bag_facts(scans: DataFrame, *also_by: Column) -> DataFrame:
     """All that a journey state needs from a bag's scans. Works on streams in update mode too."""
-    bags = usable(scans, "bag_id").groupBy("bag_id")
+    bags = usable(scans, "bag_id").groupBy("bag_id", *also_by)
     return bags.agg(
         furthest_position(),
         F.bool_or(F.col("event_type").eqNullSafe(V.SCREENED_ALARM)).alias("had_alarm"),
@@ -62,7 +62,7 @@ def connection_risk(
     needed: timedelta = CONNECTION_TIME,
 ) -> DataFrame:
     """Rate each transfer bag that is not yet aboard its next connection."""
-    waiting = _with_connection(_placed(positions, assignments)).where(F.isnotnull("leg_index"))
+    waiting = with_connection(_placed(positions, assignments)).where(F.isnotnull("leg_index"))
     return _with_risk(waiting, schedules, as_of, needed).select(
         "bag_id", "itinerary_id", "leg_index", "flight_id", "bag_cutoff_time", "risk"
     )
@@ -82,27 +82,21 @@ def journey_states(
     `delayed_after` are the times at which those states set in if no bag moves.
     """
     bags = _placed(facts, assignments.where(non_empty("itinerary_id")))
-    bags = _with_risk(_with_connection(bags), schedules, as_of, needed)
-    slowest = F.struct("position", "bag_id", _progress_state().alias("state"), "customer_id")
+    bags = _with_risk(with_connection(bags), schedules, as_of, needed)
     itineraries = bags.groupBy("itinerary_id").agg(
         F.count("*").alias("bags_total"),
-        F.min(slowest).alias("slowest"),
+        F.min(bag_progress()).alias("slowest"),
         F.bool_or("had_alarm").alias("had_alarm"),
+        F.bool_or(F.col("risk") == V.DELAYED).alias("is_delayed"),
         F.bool_or(F.col("risk") == V.AT_RISK).alias("risk_flag"),
         F.min("at_risk_after").alias("at_risk_after"),
         F.min("bag_cutoff_time").alias("delayed_after"),
     )
-    state = (
-        F.when(F.col("had_alarm"), V.EXCEPTION)
-        .when(F.col("delayed_after") < instant(as_of), V.DELAYED)
-        .when(F.col("risk_flag"), V.AT_RISK)
-        .otherwise(F.col("slowest.state"))
-    )
     return itineraries.select(
         "itinerary_id",
         "slowest.customer_id",
         "bags_total",
-        state.alias("journey_state"),
+        journey_state(),
         F.col("slowest.position.leg_index").alias("current_leg_index"),
         "risk_flag",
         "at_risk_after",
@@ -134,6 +128,45 @@ def journey_changes(states: DataFrame, recorded: DataFrame) -> DataFrame:
     )
 
 
+def journey_state() -> Column:
+    """An itinerary's state, from the trouble that any of its bags is in and its `slowest` bag."""
+    return (
+        F.when(F.col("had_alarm"), V.EXCEPTION)
+        .when(F.col("is_delayed"), V.DELAYED)
+        .when(F.col("risk_flag"), V.AT_RISK)
+        .otherwise(F.col("slowest.state"))
+        .alias("journey_state")
+    )
+
+
+def bag_progress() -> Column:
+    """A bag's position and the state it implies. The least of an itinerary is its slowest bag."""
+    return F.struct("position", "bag_id", _progress_state().alias("state"), "customer_id")
+
+
+def with_connection(bags: DataFrame) -> DataFrame:
+    """Add `leg_index` and `flight_id` of the first onward leg that the bag is not yet aboard.
+
+    `is_packed` says whether the bag has reached that leg's make-up.
+    """
+    connection = lowest_leg(lambda i: (i > 0) & _short_of(i, V.LOADED))
+    is_packed = ~_short_of(F.col("connection.leg_index"), V.MAKEUP_ARRIVED)
+    return bags.withColumn("connection", connection).select(
+        *bags.columns, "connection.leg_index", "connection.flight_id", is_packed.alias("is_packed")
+    )
+
+
+def at_risk_after(needed: timedelta = CONNECTION_TIME) -> Column:
+    """The last moment at which a bag that is not packed still has the time `needed` to connect."""
+    return F.when(~F.col("is_packed"), shift("bag_cutoff_time", -needed))
+
+
+def connection_trouble(clock: Column, needed: timedelta = CONNECTION_TIME) -> Column:
+    """Whether a waiting bag is delayed or at risk at the `clock`; null if it is neither."""
+    delayed = F.when(F.col("bag_cutoff_time") < clock, V.DELAYED)
+    return delayed.when(at_risk_after(needed) < clock, V.AT_RISK)
+
+
 def _placed(positions: DataFrame, assignments: DataFrame) -> DataFrame:
     routed = assignments.select("bag_id", "itinerary_id", "customer_id", "legs")
     return positions.where(F.isnotnull("position")).join(routed, "bag_id")
@@ -143,28 +176,16 @@ def _short_of(leg: Column, scan_type: str) -> Column:
     return F.col("position") < position(leg, F.lit(V.RANK[scan_type]))
 
 
-def _with_connection(bags: DataFrame) -> DataFrame:
-    """Add `leg_index` and `flight_id` of the first onward leg that the bag is not yet aboard."""
-    connection = lowest_leg(lambda i: (i > 0) & _short_of(i, V.LOADED))
-    found = bags.withColumn("connection", connection)
-    return found.select(*bags.columns, "connection.leg_index", "connection.flight_id")
-
-
 def _with_risk(
     bags: DataFrame, schedules: DataFrame, as_of: datetime, needed: timedelta
 ) -> DataFrame:
     cutoff = F.col("bag_cutoff_time")
-    not_packed = _short_of(F.col("leg_index"), V.MAKEUP_ARRIVED)
-    risk = (
-        F.when(cutoff.isNull(), "UNKNOWN")
-        .when(cutoff < instant(as_of), V.DELAYED)
-        .when(F.col("at_risk_after") < instant(as_of), V.AT_RISK)
-        .otherwise("ON_TRACK")
-    )
-    return (
-        attach(bags, schedules.select("flight_id", cutoff), "flight_id")
-        .withColumn("at_risk_after", F.when(not_packed, shift(cutoff, -needed)))
-        .withColumn("risk", risk)
+    untroubled = F.when(cutoff.isNull(), "UNKNOWN").otherwise("ON_TRACK")
+    return attach(bags, schedules.select("flight_id", cutoff), "flight_id").withColumns(
+        {
+            "at_risk_after": at_risk_after(needed),
+            "risk": F.coalesce(connection_trouble(instant(as_of), needed), untroubled),
+        }
     )
 
 

@@ -1,9 +1,10 @@
-"""The numbered changes of each itinerary's scan-based state, arrival by arrival."""
+"""The numbered changes of each itinerary's state, and what they add up to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_troubled, state_after_scan
+from holdall.functions.times import seconds_between
 from holdall.operators.keyed import attach
 from holdall.operators.ordered import time_slice, with_preceding
 from holdall.operators.scans import SCAN_ORDER, usable
@@ -52,3 +53,18 @@ def state_changes(arrivals: DataFrame, known: DataFrame) -> DataFrame:
         "event_id",
         notification_id(),
     )
+
+
+def transitions(history: DataFrame) -> DataFrame:
+    """Per pair of journey states, how often and how soon the second followed the first.
+
+    `share` is the pair's part of all changes out of `from_state`. There are 110 pairs at most.
+    """
+    pair = [F.col("previous_state").alias("from_state"), F.col("journey_state").alias("to_state")]
+    pairs = history.where(F.isnotnull("previous_state")).groupBy(*pair).agg(
+        F.count("*").alias("changes"),
+        F.count_if("by_clock").alias("by_clock"),
+        F.avg(seconds_between("previous_since", "evaluated_at")).alias("mean_after_sec"),
+    )
+    leaving = F.sum("changes").over(Window.partitionBy("from_state"))
+    return pairs.withColumn("share", F.col("changes") / leaving)

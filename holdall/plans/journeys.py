@@ -1,22 +1,16 @@
 """Stages and journeys: how far each bag and itinerary has come, and whether it will connect."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import instant
 from holdall.operators import journeys, progress
 from holdall.plans import inputs
 from holdall.plans.inputs import EXTRACT_END
 from holdall.plans.shared_sql import CLOCK, NEWEST_FIRST, OLDEST_FIRST, WITH_TABLES
-from holdall.sources.streams import ScanReplay
 from holdall.streaming.bags import BagStageJob
-from holdall.streaming.itineraries import JourneyNotificationJob, JourneyStatusJob
-
-# A first evaluation that catches up on history, then two routine ones.
-NOTIFICATION_CLOCKS = tuple(EXTRACT_END - timedelta(minutes=minutes) for minutes in (60, 30, 0))
+from holdall.streaming.itineraries import JourneyStatusJob
 
 
 def bag_stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,32 +224,3 @@ SELECT itinerary_id, count(*) AS bags_total,
        coalesce(bool_or(risk = 'AT_RISK_FOR_CONNECTION'), false) AS risk_flag
 FROM rated GROUP BY 1
 """
-
-
-def journey_notifications(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    run_at: Sequence[datetime] = NOTIFICATION_CLOCKS,
-) -> DataFrame:
-    """Notify of every change in an itinerary's journey state from one clock to the next.
-
-    Each evaluation sees only the scans and plan versions that had arrived by its clock.
-    """
-    output = inputs.workspace(spark, output)
-    feed = ScanReplay(inputs.scans(spark, data_dir), f"{output}/arrivals")
-
-    def known(log: DataFrame) -> DataFrame:
-        return log.where(F.col("published_at") <= instant(feed.clock))
-
-    job = JourneyNotificationJob(
-        spark,
-        feed.source,
-        output,
-        lambda: known(inputs.assignment_log(spark, data_dir)),
-        lambda: known(inputs.schedule_log(spark, data_dir)),
-    )
-    for clock in run_at:
-        if feed.advance_to(clock):
-            inputs.replay(job).evaluate(clock)
-    return job.result()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdall.functions.times import instant, utc_date
 from holdall.operators import journeys, notifications
+from holdall.operators.journey_history import journey_history
 from holdall.operators.keyed import latest_per_key, stacked
 from holdall.operators.routing import current_assignments, current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
@@ -108,6 +109,18 @@ class JourneyStatusJob(ClockedJob):
     def write(self, batch: DataFrame, number: int) -> None:
         self.facts.upsert(batch, number)
 
+    def backfill(self, scans: DataFrame, as_of: datetime) -> Self:
+        """Before the first evaluation, record every change of state that stored `scans` show.
+
+        The job then goes on as if it had always been running. The plan must be given as logs of
+        versions. Once anything is recorded, this does nothing.
+        """
+        if not self.status.has(0):
+            history = journey_history(scans, self.assignments(), self.schedules(), as_of)
+            stamp = {"evaluation": F.lit(0), "status_date": utc_date("evaluated_at")}
+            self.status.append(history.withColumns(stamp), 0)
+        return self
+
     def evaluate(self, as_of: datetime) -> Self:
         plan = current_assignments(self.assignments()), current_schedules(self.schedules())
         states = journeys.journey_states(self.facts.read(), *plan, as_of)
@@ -123,7 +136,7 @@ class JourneyStatusJob(ClockedJob):
         return self
 
     def last_states(self) -> DataFrame:
-        return latest_per_key(self.status.read(), ["itinerary_id"], ["evaluation"])
+        return latest_per_key(self.status.read(), ["itinerary_id"], ["evaluation", "version_no"])
 
     def result(self) -> DataFrame:
         return self.last_states().select(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from holdall import vocabulary as V
-from holdall.plans import inputs, journeys
+from holdall.plans import inputs, journeys, notifications
 from holdall.sources.streams import (
     KafkaSource,
     MessageFiles,
@@ -279,7 +279,7 @@ def test_notifications_follow_scans_the_clock_and_the_plan(spark, job_of, send,
 
 
 def test_replayed_notifications_chain_up_to_each_itinerarys_state(spark, sample_dir):
-    sent = records(journeys.journey_notifications(spark, sample_dir).orderBy("version_no"))
+    sent = records(notifications.journey_notifications(spark, sample_dir).orderBy("version_no"))
     last = {}
     for row in sent:
         version, state = last.get(row["itinerary_id"], (0, None))
