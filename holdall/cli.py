@@ -1,6 +1,6 @@
-"""The command line: `holdall run <plan>` over stored tables, `holdall stream <job>` on a feed.
+"""Run a plan over stored tables, run a job on a feed, or query the live pipeline's tables.
 
-A command's options are the parameters of the plan or job behind it.
+A command's options are the parameters of the plan, job or panel behind it.
 """
 
 import argparse
@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from holdall import plans
+from holdall.dashboards import Dashboards, Selection
 from holdall.functions.times import as_utc
 from holdall.session import build_session
 from holdall.sources import streams
@@ -20,7 +21,7 @@ from holdall.sources.tables import KeyedTable
 from holdall.sources.topics import open_topic
 from holdall.streaming import bags, changelogs, flights, itineraries, loads
 from holdall.streaming.base import TRIGGER, ClockedJob, TableReader
-from holdall.streaming.deployment import Deployment
+from holdall.streaming.deployment import Deployment, open_dashboards
 
 STREAM_JOBS = {
     "deployment": Deployment,
@@ -51,6 +52,7 @@ _FILE_SOURCES = {
     "ndjson": streams.NdjsonFiles,
 }
 _PLAN_TABLES = {"schedules": SCHEDULE_FORMAT, "assignments": ASSIGNMENT_FORMAT}
+_SHOW = {"type": int, "default": 20, "help": "how many result rows to print"}
 _TOPICS = ("changelog", "alert_changelog", "topic")
 
 
@@ -85,6 +87,9 @@ _OPTIONS = {
     "close_after": {"type": seconds, "help": "seconds after which a window is forgotten"},
     "lateness": {"type": seconds, "help": "seconds of disorder to wait for"},
     "memory": {"type": seconds, "help": "seconds for which an event id is remembered"},
+    "limit": {"type": int, "help": "the length of the list"},
+    **{name: {"type": moment, "help": f"the {name} of the range"} for name in ("start", "end")},
+    **{name: {"help": "the id, exactly"} for name in ("bag_id", "flight_id", "customer_id")},
     **{name: {"help": "a folder, or kafka://servers/topic"} for name in _TOPICS},
     **{name: {"help": "a Parquet log, or the table that its load keeps"} for name in _PLAN_TABLES},
 }
@@ -118,6 +123,23 @@ def build_parser() -> argparse.ArgumentParser:
         option("--once", action="store_true", help="work off what has arrived, then stop")
         if issubclass(job, ClockedJob):
             option("--as-of", type=moment, default="now", help="the clock to evaluate with --once")
+
+    board = commands.add_parser("board", help="query the tables of the live pipeline")
+    board.add_argument("--tables", required=True, help="the --output of the deployment")
+    board.add_argument("--loaded-after", type=moment, help="skip what was loaded up to this time")
+    choices = board.add_subparsers(required=True, metavar="panel")
+    for name, panel in _panels(Dashboards).items():
+        _add_command(choices, name, panel, _show_panel).set_defaults(page=None)
+    for page in (Dashboards.flight, Dashboards.passenger):
+        command = choices.add_parser(page.__name__, help=inspect.getdoc(page))
+        _add_options(command, page)
+        panels = command.add_subparsers(required=True, metavar="panel")
+        for name, panel in _panels(Selection).items():
+            _add_command(panels, name, panel, _show_panel).set_defaults(page=page)
+    sql = choices.add_parser("sql", help="Any Spark SQL over the five tables.")
+    sql.add_argument("statement")
+    sql.add_argument("--show", **_SHOW)
+    sql.set_defaults(action=_show_sql)
     return parser
 
 
@@ -132,23 +154,47 @@ def _add_command(choices, name: str, target: Callable, action: Callable) -> argp
     description = inspect.getdoc(target)
     summary = description.splitlines()[0].replace("%", "%%")
     command = choices.add_parser(name, help=summary, description=description)
+    _add_options(command, target)
+    command.add_argument("--show", **_SHOW)
+    command.set_defaults(target=target, action=action)
+    return command
+
+
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in _parameters(target):
         is_required = parameter.default is parameter.empty
         given = {"required": True} if is_required else {"default": parameter.default}
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, **_OPTIONS[parameter.name], **given)
-    command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    command.set_defaults(target=target, action=action)
-    return command
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(target).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "source")]
+    return [p for p in parameters if p.name not in ("self", "spark", "source")]
+
+
+def _arguments(options: argparse.Namespace, target: Callable | None = None) -> dict:
+    return {p.name: getattr(options, p.name) for p in _parameters(target or options.target)}
+
+
+def _panels(owner: type) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: method
+        for name, method in inspect.getmembers(owner, inspect.isfunction)
+        if not name.startswith("_") and inspect.signature(method).return_annotation is DataFrame
+    }
+
+
+def _show_panel(spark: SparkSession, options: argparse.Namespace) -> None:
+    shown = open_dashboards(spark, options.tables, options.loaded_after)
+    if options.page:
+        shown = options.page(shown, **_arguments(options, options.page))
+    options.target(shown, **_arguments(options)).show(options.show, truncate=False)
 
 
-def _arguments(options: argparse.Namespace) -> dict:
-    return {p.name: getattr(options, p.name) for p in _parameters(options.target)}
+def _show_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    open_dashboards(spark, options.tables, options.loaded_after).create_views()
+    spark.sql(options.statement).show(options.show, truncate=False)
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:

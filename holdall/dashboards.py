@@ -3,7 +3,7 @@
 Selections are column literals, never spliced into SQL, and they reach the Parquet scan as filters.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from typing import Self
 
@@ -25,14 +25,15 @@ class Selection:
     itinerary_status: DataFrame
 
     def total_bags(self) -> DataFrame:
+        """How many bags there are."""
         return panels.bag_summary(self.bags).select("total_bags")
 
     def on_plane_pct(self) -> DataFrame:
-        """Null when there are no bags."""
+        """The share of bags on the plane; null when there are no bags."""
         return panels.bag_summary(self.bags).select("pct_on_plane")
 
     def carousel_pct(self) -> DataFrame:
-        """Null when there are no bags."""
+        """The share of bags on the carousel; null when there are no bags."""
         return panels.bag_summary(self.bags).select("pct_on_carousel")
 
     def stage_mix(self) -> DataFrame:
@@ -40,25 +41,30 @@ class Selection:
         return panels.bag_summary(self.bags).drop("total_bags", "pct_on_plane", "pct_on_carousel")
 
     def stage_totals(self) -> DataFrame:
+        """The stages that hold bags, fullest first."""
         return _listed(panels.stage_totals(self.bags))
 
     def flights(self) -> DataFrame:
+        """The flights that the bags were last scanned for."""
         return panels.flight_ids(self.bags).orderBy("flight_id")
 
     def latest_bags(self, limit: int = 300) -> DataFrame:
+        """The most recently scanned bags."""
         newest = _listed(panels.newest_bags(self.bags, limit=limit))
         return newest.select("bag_id", "flight_id", "stage", "airport", "event_type", "event_time")
 
     def itineraries(self, limit: int = 50) -> DataFrame:
+        """The newest troubled itineraries among those of the bags."""
         return _listed(panels.itineraries_of(self.bags, self.itinerary_status, limit=limit))
 
     def scans_per_minute(self, start: datetime, end: datetime) -> DataFrame:
+        """Scans per minute in a range of time."""
         return panels.scans_per_minute(self.events, start, end).orderBy("minute_start")
 
 
 @dataclass(frozen=True)
 class Dashboards:
-    """Queries over the five serving tables. `Deployment.dashboards()` opens the stored ones."""
+    """Queries over the five serving tables. `open_dashboards` opens the stored ones."""
 
     bag_events: DataFrame
     bag_latest: DataFrame
@@ -77,16 +83,25 @@ class Dashboards:
             serving.itinerary_status_from(scans),
         )
 
+    def create_views(self) -> None:
+        """Make the five tables available to Spark SQL under their names."""
+        for table in fields(self):
+            getattr(self, table.name).createOrReplaceTempView(table.name)
+
     def bag_ids(self) -> DataFrame:
+        """The first bags to pick from."""
         return panels.bag_ids(self.bag_latest)
 
     def flight_ids(self) -> DataFrame:
+        """The flights to pick from."""
         return self._select().flights()
 
     def passenger_ids(self) -> DataFrame:
+        """The first passengers to pick from."""
         return panels.passenger_ids(self.bag_latest)
 
     def flight(self, flight_id: str) -> Selection:
+        """The bags that were last scanned for one flight."""
         return self._select(flight_id=flight_id)
 
     def passenger(self, customer_id: str, flight_id: str | None = None) -> Selection:
@@ -95,44 +110,57 @@ class Dashboards:
         return self._select(customer_id=customer_id, **on_flight)
 
     def bag_state(self, bag_id: str) -> DataFrame:
+        """A bag's newest scan."""
         return self._select(bag_id=bag_id).bags.drop("customer_id", "leg_index", "updated_at")
 
     def bag_itinerary(self, bag_id: str) -> DataFrame:
+        """The status of a bag's itinerary, if it is in trouble."""
         return self._select(bag_id=bag_id).itineraries()
 
     def bag_history(self, bag_id: str, limit: int = 200) -> DataFrame:
+        """A bag's first scans."""
         order = ["event_time", "ingest_time", "event_type", "scan_point_id"]
         history = panels.bag_history(self._select(bag_id=bag_id).events, order, limit)
         return _listed(history).drop("bag_id")
 
     def fleet_headline(self, as_of: datetime) -> DataFrame:
+        """How many flights are active, under-loaded and under-delivered."""
         return fleet.headline(fleet.active_coverage(self.bag_latest, as_of))
 
     def fleet_pre_departure(self, as_of: datetime) -> DataFrame:
+        """Flights that still have bags to load, worst first."""
         return _listed(fleet.pre_departure(fleet.active_coverage(self.bag_latest, as_of)))
 
     def fleet_in_flight(self, as_of: datetime) -> DataFrame:
+        """Flights with bags aboard and none delivered, least loaded first."""
         return _listed(fleet.in_flight(fleet.active_coverage(self.bag_latest, as_of)))
 
     def fleet_arrived(self, as_of: datetime) -> DataFrame:
+        """Flights that have begun delivery, least delivered first."""
         return _listed(fleet.arrived(fleet.active_coverage(self.bag_latest, as_of)))
 
     def windows_by_missing(self) -> DataFrame:
+        """The flight windows with the most scans that are not loads."""
         return _listed(panels.windows_by_missing(self.flight_kpis))
 
     def latest_bags(self, limit: int = 50) -> DataFrame:
+        """The most recently scanned bags of the network."""
         return self._select().latest_bags(limit).drop("stage")
 
     def itineraries_at_risk(self) -> DataFrame:
+        """The itineraries most recently seen at risk, delayed or in exception."""
         return _listed(panels.itineraries_at_risk(self.itinerary_status))
 
     def alert_log(self) -> DataFrame:
+        """The newest alerts with their payloads."""
         return _listed(panels.alert_log(self.alerts))
 
     def monitor_critical(self, as_of: datetime) -> DataFrame:
+        """How many critical alerts were raised in the last two minutes."""
         return self._recent_alerts(CRITICAL, as_of)
 
     def monitor_warn(self, as_of: datetime) -> DataFrame:
+        """How many warnings were raised in the last two minutes."""
         return self._recent_alerts(WARN, as_of)
 
     def monitor_freshness(self, as_of: datetime) -> DataFrame:

@@ -24,6 +24,9 @@ class Folder:
     def create(self, child: str = ".") -> None:
         self._fs.mkdirs(self._child(child))
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import Self
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdall.dashboards import Dashboards
+from holdall.jobs.monitoring import Monitors
+from holdall.operators.kpis import MONITOR_LOOKBACK
 from holdall.sources.messages import decode_changelog
-from holdall.sources.streams import Source
+from holdall.sources.streams import MessageFiles, Source
 from holdall.streaming import loads
 from holdall.streaming.base import TRIGGER, StreamJob, wait_for
 from holdall.streaming.changelogs import BagLatestJob, FlightKpiAlertJob, ItineraryStatusJob
@@ -52,6 +54,7 @@ class Deployment:
             loads.ItineraryStatusLoad(spark, itineraries.changelog.as_source(), output),
         ]
         self.loads = [history, *self.changelog_readers]
+        self.monitors = Monitors(spark, output)
 
     def set_up(self) -> None:
         for job in [*self.scan_readers, *self.changelog_readers]:
@@ -63,8 +66,15 @@ class Deployment:
         return self._start([*self.scan_readers, *self.changelog_readers], every, state_partitions)
 
     def run(self, every: timedelta = TRIGGER, state_partitions: int | None = None) -> None:
-        """Keep everything running; if one query fails, all are stopped."""
-        wait_for(self.start(every, state_partitions))
+        """Keep everything running and monitored; if one query fails, all are stopped."""
+        queries = self.start(every, state_partitions)
+        wait_for(queries, meanwhile=lambda: self.check_monitors(datetime.now(UTC)))
+
+    def check_monitors(self, as_of: datetime) -> Self:
+        """Record what the monitors show at `as_of`, unless that minute has been checked."""
+        if self.monitors.are_due(as_of):
+            self.monitors.check(self.dashboards(loaded_after=as_of - MONITOR_LOOKBACK), as_of)
+        return self
 
     def drain(self, state_partitions: int | None = None) -> Self:
         """Carry everything that has arrived through to the tables, then return."""
@@ -100,3 +110,14 @@ class Deployment:
                 on_failure.callback(queries[-1].stop)
             on_failure.pop_all()
         return queries
+
+
+def open_dashboards(
+    spark: SparkSession, output: str, loaded_after: datetime | None = None
+) -> Dashboards:
+    """Dashboards over the tables that a deployment, perhaps in another process, keeps."""
+    # Nothing is started, so the feed is never opened.
+    deployment = Deployment(spark, MessageFiles(output), output)
+    if not all(load.table.folder.exists() for load in deployment.loads):
+        raise FileNotFoundError(f"{output} does not hold the tables of a deployment")
+    return deployment.dashboards(loaded_after)

@@ -50,3 +50,22 @@ def test_an_unreadable_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main("stream bag_latest --source a --output b --start yesterday".split())
     assert "--start" in capsys.readouterr().err
+
+
+def test_panels_and_sql_read_the_tables_of_a_deployment(tmp_path, capsys):
+    def last_row(*command: str) -> str:
+        cli.main(["board", "--tables", f"{tmp_path}/live", *command])
+        return capsys.readouterr().out.strip().splitlines()[-2].replace(" ", "")
+
+    with pytest.raises(FileNotFoundError, match="tables of a deployment"):
+        last_row("flight_ids")
+    scans = [scan("CheckedIn"), scan("LoadedOnAircraft", 1), scan("Inducted", bag_id="B2")]
+    topic = deliver(tmp_path, "scan_messages", [message(row) for row in scans])
+    cli.main(f"stream deployment --source {topic} --output {tmp_path}/live --once".split())
+
+    assert last_row("fleet_headline", "--as-of", "2026-03-10T13:00Z") == "|1|1|0|"
+    assert last_row("flight", "--flight-id", "F1", "on_plane_pct") == "|50.0|"
+    assert last_row("passenger", "--customer-id", "C1", "total_bags") == "|2|"
+    assert last_row("passenger", "--customer-id", "C1", "--flight-id", "F2", "total_bags") == "|0|"
+    assert "|CheckedIn|" in last_row("bag_history", "--bag-id", "B1", "--limit", "1")
+    assert last_row("sql", "SELECT count(*) FROM bag_events WHERE bag_id = 'B1'") == "|2|"

@@ -249,6 +249,21 @@ def test_a_running_job_is_evaluated_by_the_wall_clock(spark, job_of, monkeypatch
     assert spark.streams.active == []
 
 
+def test_monitors_are_checked_once_a_minute(spark, topic, output, tmp_path, caplog):
+    stale = scan(V.INDUCTED, -10, ingest_time=NOON)
+    deliver(tmp_path, "scan_messages", [message(stale), message(scan(V.INDUCTED, flight_id="F2"))])
+    deployment = Deployment(spark, MessageFiles(topic), output).drain()
+    loaded = max(row["created_at"] for row in records(deployment.dashboards().alerts))
+    for minutes in (0, 0, 2):
+        deployment.check_monitors(loaded + timedelta(minutes=minutes))
+
+    assert tuples(deployment.monitors.result()) == [
+        (loaded, 1, 1, 610, True),
+        (loaded + timedelta(minutes=2), 0, 0, 0, False),
+    ]
+    assert caplog.text.count("monitors fired") == 1
+
+
 def test_notifications_follow_scans_the_clock_and_the_plan(spark, job_of, send, tmp_path):
     booked = assignments(spark, assignment("B1", "F1", "F2"), assignment("B2", "F1", "F2"))
     versions = [schedule("F2", bag_cutoff_time=at(100))]
