@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.times import utc_date
-from holdall.operators.keyed import stacked
+from holdall.operators.keyed import key_hash, stacked
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
@@ -40,7 +40,7 @@ class DailyMerge:
         if self.log.last_number() > 0:
             arrivals = arrivals.where(F.col("load_date") > date.fromordinal(self.log.last_number()))
         fields = F.struct(*(name for name in scans.columns if name != "bag_id"))
-        newest = arrivals.groupBy("load_date", "bag_id").agg(
+        newest = arrivals.groupBy(key_hash(["bag_id"]), "load_date", "bag_id").agg(
             F.max_by(fields, F.struct(*SCAN_ORDER)).alias("scan"), F.count("*").alias("scans")
         )
         newest = newest.select("load_date", "bag_id", "scan.*", "scans")

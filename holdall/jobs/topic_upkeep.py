@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdall.operators.keyed import key_hash
 from holdall.sources.folders import materialize
 from holdall.sources.messages import validate
 from holdall.sources.schemas import CHANGELOG_FORMATS, SCAN_FORMAT, MessageFormat
@@ -21,7 +22,7 @@ def compact_topics(messages: DataFrame, output: str) -> DataFrame:
     last = F.max_by(F.struct("message_id", "received_at", "message_value"), "message_id")
     survivors = (
         messages.where(F.isnotnull("message_key"))
-        .groupBy("topic", "message_key")
+        .groupBy(key_hash(["message_key"]), "topic", "message_key")
         .agg(last.alias("last"), (F.count("*") - 1).alias("superseded"))
         .select("topic", "message_key", "last.*", "superseded")
         .where(F.isnotnull("message_value"))

@@ -30,13 +30,15 @@ def dedupe_scans(scans: DataFrame) -> DataFrame:
 
 
 def dedupe_within(
-    scans: DataFrame, passed: DataFrame, memory: timedelta = DEDUPE_MEMORY
+    scans: DataFrame, arrivals: DataFrame, passed: DataFrame, memory: timedelta = DEDUPE_MEMORY
 ) -> DataFrame:
     """The deliveries to pass on, if an id is remembered for `memory` after it was last passed on.
 
-    `passed` holds the (event_id, ingest_time) passed on before these scans. Suppressed copies do
-    not prolong the memory, so each release depends on the one before. Only ids whose copies span
-    more than the memory enter the loop, which takes one pass per `memory` of that span.
+    `arrivals` holds the (event_id, ingest_time) of these scans, and `passed` of those passed on
+    before. All is decided on these two columns, so whole scans are read and shuffled just once.
+
+    Suppressed copies do not prolong the memory, so each release depends on the one before. Only ids
+    whose copies span more than the memory enter the loop, for one pass per `memory` of that span.
     """
 
     def still_open(copies: DataFrame, released: DataFrame, how: str) -> DataFrame:
@@ -45,22 +47,23 @@ def dedupe_within(
         is_forgotten = F.isnull("_until") | (F.col("ingest_time") > F.col("_until"))
         return marked.where(is_forgotten).drop("_until")
 
-    def first_copies(copies: DataFrame) -> DataFrame:
-        return top_per_key(copies, ["event_id"], ["ingest_time"], 1).select(*scans.columns)
-
-    fresh = still_open(scans, passed, "left")
-    released = first_copies(fresh)
-    recurring = (
-        fresh.groupBy("event_id")
-        .agg(F.min("ingest_time").alias("ingest_time"), F.max("ingest_time").alias("last"))
-        .where(F.col("last") > shift("ingest_time", memory))
-    )
-    waiting, newest = fresh, materialize(recurring, "recurring-ids")
-    while not newest.isEmpty():
-        waiting = materialize(still_open(waiting, newest, "inner"), "recurring-copies")
-        newest = first_copies(waiting)
-        released = released.unionByName(newest)
-    return released
+    def spans(copies: DataFrame) -> DataFrame:
+        ends = F.min("ingest_time").alias("ingest_time"), F.max("ingest_time").alias("last")
+        return copies.groupBy("event_id").agg(*ends)
+
+    outlasts_memory = F.col("last") > shift("ingest_time", memory)
+    waiting = still_open(arrivals, passed, "left")
+    recurring = materialize(spans(waiting).where(outlasts_memory), "recurring-ids")
+    again = recurring.where(F.lit(False))
+    while not recurring.isEmpty():
+        waiting = materialize(still_open(waiting, recurring, "inner"), "recurring-copies")
+        again, recurring = again.unionByName(spans(waiting)), spans(waiting).where(outlasts_memory)
+
+    # Each later release of an id is a group of its own; all other copies go with the first.
+    delivery = ["event_id", "ingest_time"]
+    again = again.select(*delivery, F.col("ingest_time").alias("again_at"))
+    fresh = attach(still_open(scans, passed, "left"), again, delivery)
+    return top_per_key(fresh, ["event_id", "again_at"], ["ingest_time"], 1).select(*scans.columns)
 
 
 def late_scans(scans: DataFrame, bound: timedelta = DISORDER) -> DataFrame:

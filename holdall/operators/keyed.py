@@ -12,7 +12,7 @@ from holdall.sources.folders import materialize
 KEY_HASH = "_key_hash"
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[ColumnLike]) -> Column:
     """A column to put before the keys wherever Spark groups by sorting.
 
     Spark's sort is fast only where the first eight bytes differ, and those of ids rarely do.
@@ -58,7 +58,8 @@ def latest_per_key(
     if not rows.isStreaming:
         return top_per_key(rows, keys, list(map(F.desc, order)), 1, keep_layout).drop("row_no")
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_winner"))
+    winner = F.max_by(others, F.struct(*order)).alias("_winner")
+    winners = rows.groupBy(key_hash(keys), *keys).agg(winner)
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
@@ -97,6 +98,15 @@ def attach(
     return rows.join(details.withColumns(restated), keys, how)
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match `wanted` in all of its columns.
+
+    What is wanted is written out first. If it proves small, it is broadcast and `rows` is not
+    shuffled at all.
+    """
+    return rows.join(materialize(wanted.distinct(), "wanted"), wanted.columns, "left_semi")
+
+
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, by column name, with null where a part lacks a column.
 

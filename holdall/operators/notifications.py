@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_troubled, state_after_scan
 from holdall.functions.times import seconds_between
-from holdall.operators.keyed import attach
+from holdall.operators.keyed import KEY_HASH, attach, key_hash
 from holdall.operators.ordered import time_slice, with_preceding
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
@@ -18,8 +18,9 @@ def notification_id() -> Column:
 def itinerary_arrivals(scans: DataFrame) -> DataFrame:
     """The newest `scan`, with the state it implies, among those that arrived at one instant."""
     scan = F.struct(*SCAN_ORDER, state_after_scan().alias("state"))
-    arrivals = usable(scans, "itinerary_id").groupBy("itinerary_id", "ingest_time")
-    return arrivals.agg(F.max(scan).alias("scan"))
+    keys = ["itinerary_id", "ingest_time"]
+    arrivals = usable(scans, "itinerary_id").groupBy(key_hash(keys), *keys)
+    return arrivals.agg(F.max(scan).alias("scan")).drop(KEY_HASH)
 
 
 def state_changes(arrivals: DataFrame, known: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdall.functions.times import floor_time
 from holdall.functions.values import ColumnLike
+from holdall.operators.keyed import KEY_HASH, key_hash
 
 # Callers first reduce their rows to one per instant, so a slice is bounded by the clock's
 # resolution (600,000 milliseconds) and a key's summaries by the calendar (144 a day).
@@ -50,7 +51,7 @@ def with_preceding(
         window = Window.partitionBy(*partition).orderBy(*map(direction, by))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    slice_keys = [*keys, "_slice"]
+    slice_keys = [KEY_HASH, *keys, "_slice"]
     earlier_slices, earlier_rows = earlier(keys, ["_slice"]), earlier(slice_keys, order)
     per_slice, carried, results = [], {}, {}
     for name, (fold, value) in totals.items():
@@ -59,7 +60,7 @@ def with_preceding(
         carried[carry] = fold(carry).over(earlier_slices)
         results[name] = _COMBINE[fold](F.col(carry), fold(value).over(earlier_rows))
 
-    sliced = rows.withColumn("_slice", slices)
+    sliced = rows.withColumns({"_slice": slices, KEY_HASH: key_hash([*keys, slices])})
     summaries = sliced.groupBy(*slice_keys).agg(*per_slice).withColumns(carried)
     summaries = summaries.dropna(how="all", subset=list(carried))
     joined = sliced.join(summaries, slice_keys, "left")
@@ -84,8 +85,9 @@ def as_of_values(
     fold = F.min if ahead else F.max
     instants = (
         timeline.dropna(subset=[*keys, time])
-        .groupBy(*keys, time)
+        .groupBy(key_hash([*keys, time]), *keys, time)
         .agg(fold(value).alias("_own"), F.max("_asked").alias("_asked"))
+        .drop(KEY_HASH)
     )
     known = with_preceding(instants, keys, [time], time_slice(time), {value: (fold, "_own")}, ahead)
     best = _COMBINE[fold](F.col(value), F.col("_own"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdall.functions.stages import is_type
 from holdall.functions.times import floor_time, instant, shift
 from holdall.operators.handling import SORTING_TYPES
+from holdall.operators.keyed import key_hash
 from holdall.operators.scans import SCAN_ORDER, usable
 
 SILENCE = timedelta(minutes=30)
@@ -20,9 +21,10 @@ SILENCE = timedelta(minutes=30)
 
 def activity_slots(scans: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     """Each bag's first time and last scan per slot. Works on streams in update mode too."""
-    slot = floor_time("event_time", silence).alias("slot")
+    slot = floor_time("event_time", silence)
     last = F.max(F.struct(*SCAN_ORDER, "event_type", "scan_point_id")).alias("last")
-    slots = usable(scans, "bag_id").groupBy("bag_id", slot)
+    keys = [key_hash(["bag_id", slot]), "bag_id", slot.alias("slot")]
+    slots = usable(scans, "bag_id").groupBy(*keys)
     return slots.agg(F.min("event_time").alias("first_time"), last).select(
         "bag_id",
         "slot",

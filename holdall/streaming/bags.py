@@ -16,7 +16,7 @@ from holdall.functions.times import (
     whole_between,
 )
 from holdall.operators import deliveries, stalls
-from holdall.operators.keyed import latest_per_key, stacked
+from holdall.operators.keyed import KEY_HASH, key_hash, latest_per_key, stacked
 from holdall.operators.scans import SCAN_ORDER, positioned, usable
 from holdall.sources.folders import materialize
 from holdall.sources.schemas import SCANS
@@ -57,22 +57,25 @@ class DedupeJob(StreamJob):
     def write(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             return
-        scans = materialize(batch, "scans")
-        identified = scans.where(F.isnotnull("event_id"))
-        unique = deliveries.dedupe_within(identified, self._remembered(scans), self.memory)
-        # A raw message may lack its event id. Nothing shows it to be a copy, so it passes.
-        unique = unique.unionByName(scans.where(F.isnull("event_id")))
+        arrivals = materialize(batch.select("event_id", "ingest_time"), "arrivals")
+        has_id = F.isnotnull("event_id")
+        identified = batch.where(has_id), arrivals.where(has_id)
+        unique = deliveries.dedupe_within(*identified, self._remembered(arrivals), self.memory)
+        if not arrivals.where(~has_id).isEmpty():
+            # A raw message may lack its event id. Nothing shows it to be a copy, so it passes.
+            unique = unique.unionByName(batch.where(~has_id))
         self.table.append(unique.withColumn("ingest_date", utc_date("ingest_time")), number)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("ingest_date")
 
-    def _remembered(self, scans: DataFrame) -> DataFrame:
-        oldest = scans.agg(F.min(F.unix_micros("ingest_time"))).first()[0] or 0
+    def _remembered(self, arrivals: DataFrame) -> DataFrame:
+        oldest = arrivals.agg(F.min(F.unix_micros("ingest_time"))).first()[0] or 0
         horizon = instant(from_epoch_micros(oldest) - self.memory)
         recent = (F.col("ingest_date") >= utc_date(horizon)) & (F.col("ingest_time") >= horizon)
         passed = self.table.read().where(recent).select("event_id", "ingest_time")
-        return passed.join(scans.select("event_id").distinct(), "event_id", "left_semi")
+        passed = passed.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
+        return materialize(passed, "remembered-ids")
 
 
 class BagStageJob(StreamJob):
@@ -125,19 +128,24 @@ class BagStageJob(StreamJob):
         renamed = {"scan_point_id": "last_scan_point", "event_time": "last_event_time"}
         records = positioned(batch).withColumn("stage", stage_name("stage_rank"))
         record = F.struct(*self.history.schema.names[:-1])
+        step = ["bag_id", "leg_index", "stage_rank"]
+        # Most steps have one scan, which is then not written twice.
+        rescan = F.when(F.col("last.event_id") != F.col("first.event_id"), F.col("last"))
         steps = (
             records.withColumnsRenamed(renamed)
-            .groupBy("bag_id", position().alias("position"))
+            .groupBy(key_hash(step), *step)
             .agg(
                 F.min_by(record, F.struct("ingest_time", "event_id")).alias("first"),
-                F.max_by(record, F.struct(*self._FURTHEST)).alias("last"),
+                F.max_by(record, F.struct("last_event_time", "event_id")).alias("last"),
             )
+            .select("bag_id", position().alias("position"), "first", rescan.alias("rescan"))
         )
         steps = materialize(steps, "steps")
         stored = materialize(self.changelog.lookup(steps.select("bag_id"), before=number), "bags")
         advances = self._advances(steps, stored)
         self.history.append(advances.withColumn("ingest_date", utc_date("ingest_time")), number)
-        self.changelog.upsert(self._improved(steps.select("last.*"), stored), number)
+        newest = steps.select(F.coalesce("rescan", "first").alias("last")).select("last.*")
+        self.changelog.upsert(self._improved(newest, stored), number)
 
     def result(self) -> DataFrame:
         return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
@@ -145,9 +153,10 @@ class BagStageJob(StreamJob):
     @staticmethod
     def _advances(steps: DataFrame, stored: DataFrame) -> DataFrame:
         """The steps beyond all that arrived earlier. A bag has seven steps a leg at most."""
-        arrival = Window.partitionBy("bag_id").orderBy("first.ingest_time", "position")
+        arrival = Window.partitionBy(KEY_HASH, "bag_id").orderBy("first.ingest_time", "position")
         earlier = F.max("position").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
         known = steps.join(stored.select("bag_id", position().alias("stored")), "bag_id", "left")
+        known = known.select("*", key_hash(["bag_id"]))
         compared = known.withColumn("reached", F.greatest(earlier, "stored"))
         is_advance = F.isnull("reached") | (F.col("position") > F.col("reached"))
         return compared.where(is_advance).select("first.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_troubled, state_after_scan
 from holdall.operators import kpis, latest
+from holdall.operators.keyed import key_hash
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
 from holdall.sources.messages import encode_changes, field_names, resolve_changelog
@@ -114,7 +115,8 @@ class ItineraryStatusJob(StreamJob):
     def stream(self) -> DataFrame:
         scans = self.scans("itinerary_id", "event_type", "airport", *SCAN_ORDER)
         newest = F.max(F.struct(*latest.scan_order(scans), "event_type", "airport"))
-        return usable(scans, "itinerary_id").groupBy("itinerary_id").agg(
+        key = ["itinerary_id"]
+        return usable(scans, *key).groupBy(key_hash(key), *key).agg(
             newest.alias("newest"),
             F.bool_or(is_troubled(state_after_scan())).alias("ever_troubled"),
         )
