@@ -18,7 +18,7 @@ from holdall.functions.times import ceil_time, instant, shift
 from holdall.functions.values import ColumnLike, non_empty, quotient
 from holdall.operators import journeys
 from holdall.operators.funnel import TICK
-from holdall.operators.keyed import attach, stacked
+from holdall.operators.keyed import KEY_HASH, attach, key_hash, stacked
 from holdall.operators.ordered import with_preceding
 from holdall.sources.folders import materialize
 from holdall.vocabulary import AT_RISK, DELAYED
@@ -30,6 +30,7 @@ _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
 # The bags of one itinerary are numbered in this many lots, each in a task of its own.
 _LOTS = 4_096
 _TROUBLE = ("had_alarm", "is_delayed", "risk_flag")
+_CONTRIBUTION = ("bags_total", "slowest", *_TROUBLE)
 
 # Gives the first tick at which something that happened at a given time is seen.
 TickOf = Callable[[ColumnLike], Column]
@@ -46,7 +47,8 @@ def journey_history(
     """One row for each change of an itinerary's journey state, numbered from 1 in `version_no`.
 
     `evaluated_at` is the tick that saw the change. The last tick is `as_of`, which sees all that is
-    stored, as a live evaluation does. `by_clock` marks changes that nothing but time brought about.
+    stored, as a live evaluation does. `by_clock` marks a state that set in because a bag's time to
+    connect ran out, with no news of that bag or of its flight's cutoff.
     """
 
     def tick_of(time: ColumnLike) -> Column:
@@ -54,7 +56,7 @@ def journey_history(
 
     bags = materialize(_bag_timelines(scans, assignment_log, tick_of), "bag-timelines")
     risks = materialize(_risk_timelines(schedule_log, tick_of, needed), "risk-timelines")
-    itineraries = _itinerary_timelines(_contributions(bags, risks), _groups_of_crowds(bags))
+    itineraries = _itinerary_timelines(_in_groups(_contributions(bags, risks), bags))
     states = itineraries.where(F.col("bags_total") > 0).select("*", journeys.journey_state())
     in_order = _in_order("itinerary_id")
     return _changes(states, ["itinerary_id"], ["journey_state"]).select(
@@ -67,7 +69,7 @@ def journey_history(
         F.lag("journey_state").over(in_order).alias("previous_state"),
         F.timestamp_micros(F.lag("tick").over(in_order)).alias("previous_since"),
         F.row_number().over(in_order).alias("version_no"),
-        "by_clock",
+        _timeout("journey_state").eqNullSafe(F.col("timeout")).alias("by_clock"),
         F.timestamp_micros("tick").alias("evaluated_at"),
     )
 
@@ -76,6 +78,11 @@ def _in_order(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("tick")
 
 
+def _timeout(state: str) -> Column:
+    """A record that, at the row's tick, the passing of time alone led to this state."""
+    return F.struct("tick", F.col(state).alias("state"))
+
+
 def _changes(timeline: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The rows at which a key's `values` change, with the tick `until` which they then hold."""
     in_order, value = _in_order(*keys), F.struct(*values)
@@ -87,19 +94,21 @@ def _changes(timeline: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 def _known_at_each_tick(events: DataFrame, keys: Sequence[str], **folds: Column) -> DataFrame:
     """One row per key and tick, with aggregates over the key's events up to and at that tick."""
     in_order = _in_order(*keys)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = events.select(
         *keys,
         "tick",
-        *(fold.over(in_order).alias(name) for name, fold in folds.items()),
-        F.lead("tick").over(in_order).eqNullSafe(F.col("tick")).alias("_is_repeat"),
+        *(fold.over(so_far).alias(name) for name, fold in folds.items()),
+        F.lead("tick").over(in_order).eqNullSafe(F.col("tick")).alias("_tick_goes_on"),
     )
-    return known.where(~F.col("_is_repeat")).drop("_is_repeat")
+    return known.where(~F.col("_tick_goes_on")).drop("_tick_goes_on")
 
 
 def _publications(log: DataFrame, key: str, tick_of: TickOf, *fields: str) -> DataFrame:
     """The highest `version` of each id among those that one tick is the first to see."""
-    ticks = log.where(non_empty(key)).groupBy(key, tick_of("published_at").alias("tick"))
-    return ticks.agg(F.max(F.struct("version_id", *fields)).alias("version"))
+    seen = tick_of("published_at").alias("tick")
+    ticks = log.where(non_empty(key)).groupBy(key_hash([key]), key, seen)
+    return ticks.agg(F.max(F.struct("version_id", *fields)).alias("version")).drop(KEY_HASH)
 
 
 def _bag_timelines(scans: DataFrame, assignment_log: DataFrame, tick_of: TickOf) -> DataFrame:
@@ -108,15 +117,17 @@ def _bag_timelines(scans: DataFrame, assignment_log: DataFrame, tick_of: TickOf)
     booking = ["itinerary_id", "customer_id", "legs"]
     events = stacked(facts, _publications(assignment_log, "bag_id", tick_of, *booking))
     greatest = {name: F.max(name) for name in events.columns if name not in ("bag_id", "tick")}
-    known = _known_at_each_tick(events, ["bag_id"], **greatest).where(F.isnotnull("position"))
-    bags = journeys.with_connection(known.select("*", "version.*"))
+    bag = [KEY_HASH, "bag_id"]
+    known = _known_at_each_tick(events.select("*", key_hash(["bag_id"])), bag, **greatest)
+    bags = journeys.with_connection(known.where(F.isnotnull("position")).select("*", "version.*"))
     standing = ["itinerary_id", "slowest", "had_alarm", "flight_id", "is_packed"]
-    bags = bags.withColumn("slowest", journeys.bag_progress()).select("bag_id", "tick", *standing)
-    stays = F.lead("itinerary_id").over(_in_order("bag_id")).eqNullSafe(F.col("itinerary_id"))
+    bags = bags.withColumn("slowest", journeys.bag_progress()).select(*bag, "tick", *standing)
+    stays = F.lead("itinerary_id").over(_in_order(*bag)).eqNullSafe(F.col("itinerary_id"))
     return (
-        _changes(bags, ["bag_id"], standing)
+        _changes(bags, bag, standing)
         .withColumn("then_leaves", (F.col("until") < _AFTER_ALL) & ~stays)
         .where(non_empty("itinerary_id"))
+        .drop(KEY_HASH)
     )
 
 
@@ -146,7 +157,7 @@ def _risk_timelines(schedule_log: DataFrame, tick_of: TickOf, needed: timedelta)
         "tick",
         "until",
         "risk",
-        (F.col("tick") > F.col("published")).alias("by_clock"),
+        F.when(F.col("tick") > F.col("published"), _timeout("risk")).alias("timeout"),
     )
 
 
@@ -165,7 +176,7 @@ def _contributions(bags: DataFrame, risks: DataFrame) -> DataFrame:
             F.greatest(bags.tick, risks.tick).alias("tick"),
             (F.col("risk") == DELAYED).alias("is_delayed"),
             (F.col("risk") == AT_RISK).alias("risk_flag"),
-            (F.col("by_clock") & (risks.tick > bags.tick)).alias("by_clock"),
+            F.when(risks.tick > bags.tick, F.col("timeout")).alias("timeout"),
         ),
     )
     gone = bags.where("then_leaves").select(*own, F.col("until").alias("tick"))
@@ -173,26 +184,28 @@ def _contributions(bags: DataFrame, risks: DataFrame) -> DataFrame:
     return stacked(present, gone).withColumn("bags_total", counted).fillna(False)
 
 
-def _groups_of_crowds(bags: DataFrame) -> DataFrame:
-    """Deal the bags of itineraries that have more than `FAN_IN` into groups 0 to `last_group`."""
+def _in_groups(contributions: DataFrame, bags: DataFrame) -> DataFrame:
+    """Deal each itinerary's bags into groups of `FAN_IN`, numbered from 0 to `last_group`."""
     members = bags.select("itinerary_id", F.col("bag_id").alias("member")).distinct()
     last_group = quotient(F.count("*") - 1, FAN_IN).alias("last_group")
     crowds = members.groupBy("itinerary_id").agg(last_group).where(F.col("last_group") > 0)
-    crowded = attach(members, crowds, "itinerary_id", "inner")
+    crowded = materialize(attach(members, crowds, "itinerary_id", "inner"), "crowded-bags")
+    if crowded.isEmpty():
+        return contributions.withColumns({"group": F.lit(0), "last_group": F.lit(0)})
     crowded = crowded.withColumn("lot", F.pmod(F.xxhash64("member"), F.lit(_LOTS)))
     by_lot = (["itinerary_id"], ["lot", "member"], F.col("lot"))
     seated = with_preceding(crowded, *by_lot, {"seat": (F.sum, F.lit(1))})
-    return seated.withColumn("group", quotient("seat", FAN_IN)).drop("lot", "seat")
+    groups = seated.withColumn("group", quotient("seat", FAN_IN)).drop("lot", "seat")
+    return attach(contributions, groups, members.columns).fillna(0, ["group", "last_group"])
 
 
-def _itinerary_timelines(contributions: DataFrame, groups: DataFrame) -> DataFrame:
+def _itinerary_timelines(members: DataFrame) -> DataFrame:
     """Merge the timelines of each itinerary's bags into one.
 
     An itinerary with very many bags is merged as a tree, so no task sees more than `FAN_IN`
     timelines and no bag is paired with the ticks of the others.
     """
-    members = attach(contributions, groups, ["itinerary_id", "member"])
-    members, finished = members.fillna(0, ["group", "last_group"]), []
+    finished = []
     while True:
         merged = materialize(_merge_groups(members), "itinerary-timelines")
         finished.append(merged.where(F.col("last_group") == 0))
@@ -204,25 +217,26 @@ def _itinerary_timelines(contributions: DataFrame, groups: DataFrame) -> DataFra
 
 
 def _merge_groups(members: DataFrame) -> DataFrame:
-    """At each tick of any member of a group, combine the latest contributions of them all."""
+    """Combine the latest contributions of a group's members, wherever the outcome changes."""
     group = ["itinerary_id", "group", "last_group"]
-    seat = F.dense_rank().over(Window.partitionBy(*group).orderBy("member"))
-    contribution = F.struct("bags_total", "slowest", *_TROUBLE)
+    keys = [KEY_HASH, *group]
+    seat = F.dense_rank().over(Window.partitionBy(*keys).orderBy("member"))
+    contribution = F.struct(*_CONTRIBUTION)
     latest = {
         f"seat_{number}": F.last(F.when(F.col("seat") == number, contribution), ignorenulls=True)
         for number in range(1, FAN_IN + 1)
     }
-    news = F.max(F.when(~F.col("by_clock"), F.col("tick")))
 
     def of_all(name: str) -> list[Column]:
         return [F.col(column)[name] for column in latest]
 
-    seated = members.withColumn("seat", seat)
-    return _known_at_each_tick(seated, group, last_news=news, **latest).select(
-        *group,
+    seated = members.select("*", key_hash(group)).withColumn("seat", seat)
+    merged = _known_at_each_tick(seated, keys, timeout=F.max("timeout"), **latest).select(
+        *keys,
         "tick",
         sum(map(F.zeroifnull, of_all("bags_total"))).alias("bags_total"),
         F.least(*of_all("slowest")).alias("slowest"),
         *(F.greatest(*of_all(name)).alias(name) for name in _TROUBLE),
-        (F.col("last_news") < F.col("tick")).alias("by_clock"),
+        "timeout",
     )
+    return _changes(merged, keys, [*_CONTRIBUTION, "timeout"]).drop(KEY_HASH, "until")

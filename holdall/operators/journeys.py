@@ -9,9 +9,9 @@ from holdall import vocabulary as V
 from holdall.functions.stages import is_type, position
 from holdall.functions.times import instant, shift
 from holdall.functions.values import entry_count, non_empty
-from holdall.operators.keyed import attach
+from holdall.operators.keyed import among, attach
 from holdall.operators.progress import furthest_position
-from holdall.operators.routing import lowest_leg
+from holdall.operators.routing import current_assignments, lowest_leg
 from holdall.operators.scans import usable
 
 # Nine transfers in ten take at most this long; the buffer covers the rest of the way to the hold.
@@ -104,16 +104,46 @@ def journey_states(
     )
 
 
+def passing_deadlines(
+    schedules: DataFrame, since: datetime, as_of: datetime, needed: timedelta = CONNECTION_TIME
+) -> DataFrame:
+    """The flights whose waiting bags come to be at risk, or delayed, between two clocks."""
+    cutoff = F.col("bag_cutoff_time")
+    nears = cutoff.between(instant(since + needed), instant(as_of + needed))
+    return schedules.where(nears | cutoff.between(instant(since), instant(as_of)))
+
+
+def affected_itineraries(log: DataFrame, bags: DataFrame, flights: DataFrame) -> DataFrame:
+    """The itineraries that, by the assignment log, ever had one of these `bags` or `flights`."""
+    booked = log.select("itinerary_id", F.explode("legs.flight_id").alias("flight_id"))
+    with_bag = among(log, bags.select("bag_id")).select("itinerary_id")
+    with_flight = among(booked, flights.select("flight_id")).select("itinerary_id")
+    return with_bag.union(with_flight).where(non_empty("itinerary_id")).distinct()
+
+
+def assignments_of(log: DataFrame, itineraries: DataFrame) -> DataFrame:
+    """The current assignments of some itineraries. Only their bags' versions are resolved."""
+    members = log.join(itineraries, "itinerary_id", "left_semi").select("bag_id")
+    return current_assignments(among(log, members)).join(itineraries, "itinerary_id", "left_semi")
+
+
 def journey_changes(states: DataFrame, recorded: DataFrame) -> DataFrame:
     """The `states` that differ from each itinerary's `recorded` one.
 
     `version_no` counts an itinerary's journey states from 1. A row whose `journey_state` equals
     its `previous_state` changed only in a detail, keeps its version, and is not worth a message.
+    Such a row, with a `bags_total` of 0, also closes a recorded itinerary that has no state left.
     `by_clock` marks a state that set in only because a time that was already known has passed.
     """
     details = F.struct(*(name for name in states.columns if name != "itinerary_id"))
     before = recorded.select("itinerary_id", "version_no", details.alias("before"))
-    compared = states.join(before, "itinerary_id", "left")
+    emptied = F.col("before").withField("bags_total", F.lit(0).cast("long"))
+    compared = (
+        states.select("itinerary_id", details.alias("now"))
+        .join(before, "itinerary_id", "full")
+        .withColumn("now", F.coalesce("now", emptied))
+        .select("itinerary_id", "version_no", "before", "now.*")
+    )
     changed = compared.where(~details.eqNullSafe(F.col("before")))
     is_new_state = ~F.col("journey_state").eqNullSafe(F.col("before.journey_state"))
     by_clock = F.lit(False)

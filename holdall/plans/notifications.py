@@ -42,21 +42,21 @@ routings AS (SELECT *, {_tick_sql("published_at")} AS seen FROM assignment_log),
 cutoffs AS (SELECT *, {_tick_sql("published_at")} AS seen FROM schedule_log),
 members AS (SELECT DISTINCT itinerary_id, bag_id FROM routings WHERE itinerary_id <> ''),
 ticks AS (
-    SELECT DISTINCT itinerary_id, seen AS tick
+    SELECT itinerary_id, seen AS tick, rank() OVER (PARTITION BY itinerary_id ORDER BY seen) AS step
     FROM (SELECT bag_id, seen FROM arrivals UNION SELECT bag_id, seen FROM routings
           UNION SELECT bag_id, unnest([
               seen, {_tick_sql("bag_cutoff_time + INTERVAL 1 MICROSECOND")},
               {_tick_sql("bag_cutoff_time - INTERVAL 45 MINUTE + INTERVAL 1 MICROSECOND")}])
           FROM logged_legs JOIN cutoffs USING (flight_id))
-    JOIN members USING (bag_id)),
+    JOIN members USING (bag_id) GROUP BY 1, 2),
 scanned AS (
-    SELECT itinerary_id, tick, bag_id,
+    SELECT itinerary_id, tick, step, bag_id,
            max([leg_index, stage_rank]) FILTER (leg_index >= 0 AND stage_rank > 0) AS reached,
            reached[1] AS leg, reached[2] AS rank,
            count(*) FILTER (event_type = 'ScreenedAlarm') > 0 AS alarmed,
            max(leg_index) FILTER (event_type = 'TransferIn') AS hub_leg
     FROM ticks JOIN members USING (itinerary_id) JOIN arrivals USING (bag_id)
-    WHERE seen <= tick GROUP BY 1, 2, 3),
+    WHERE seen <= tick GROUP BY 1, 2, 3, 4),
 routed AS (
     SELECT s.*, version_id, customer_id,
            CASE WHEN rank >= 6 AND list_max([l.leg_index FOR l IN legs]) > leg
@@ -71,11 +71,11 @@ routed AS (
     WHERE reached IS NOT NULL AND version_id = (
         SELECT max(version_id) FROM routings r WHERE r.bag_id = s.bag_id AND r.seen <= s.tick)),
 rated AS (
-    SELECT b.*, l.flight_id, l.leg_index IS NOT NULL AS waits,
-           waits AND reached >= [l.leg_index, 4] AS packed, bag_cutoff_time,
+    SELECT b.*, reached >= [l.leg_index, 4] AS packed,
            CASE WHEN tick > bag_cutoff_time THEN 'DELAYED_OR_REROUTED'
                 WHEN tick > bag_cutoff_time - INTERVAL 45 MINUTE AND NOT packed
-                    THEN 'AT_RISK_FOR_CONNECTION' ELSE '' END AS risk
+                    THEN 'AT_RISK_FOR_CONNECTION' ELSE '' END AS risk,
+           (customer_id, reached, state, alarmed, l.flight_id, packed, bag_cutoff_time) AS facts
     FROM routed b
     LEFT JOIN logged_legs l
         ON l.version_id = b.version_id AND l.leg_index > 0 AND reached < [l.leg_index, 5]
@@ -87,19 +87,14 @@ evaluations AS (
            first(customer_id ORDER BY reached, bag_id) AS customer_id,
            CASE WHEN bool_or(alarmed) THEN 'EXCEPTION' WHEN max(risk) <> '' THEN max(risk)
                 ELSE first(state ORDER BY reached, bag_id) END AS journey_state,
-           list((bag_id, customer_id, reached, state, alarmed, waits, flight_id, packed)
-                ORDER BY bag_id) AS bags,
-           bool_or(rescheduled) AS rescheduled
-    FROM ticks LEFT JOIN (
-        SELECT *, risk <> lag(risk) OVER bag
-                  AND bag_cutoff_time IS DISTINCT FROM lag(bag_cutoff_time) OVER bag AS rescheduled
-        FROM rated WINDOW bag AS (PARTITION BY bag_id ORDER BY tick)) USING (itinerary_id, tick)
+           max(risk) FILTER (timed_out) IS NOT DISTINCT FROM journey_state AS by_clock
+    FROM (SELECT *, step = lag(step) OVER bag + 1 AND risk <> lag(risk) OVER bag
+                    AND facts IS NOT DISTINCT FROM lag(facts) OVER bag AS timed_out
+          FROM rated WINDOW bag AS (PARTITION BY itinerary_id, bag_id ORDER BY tick))
     GROUP BY 1, 2),
 changes AS (
     SELECT *, lag(journey_state) OVER (PARTITION BY itinerary_id ORDER BY tick) AS previous_state
-    FROM (SELECT *, bags IS NOT DISTINCT FROM lag(bags) OVER trip AND NOT rescheduled AS by_clock
-          FROM evaluations WINDOW trip AS (PARTITION BY itinerary_id ORDER BY tick))
-    WHERE bags_total > 0 QUALIFY journey_state IS DISTINCT FROM previous_state),
+    FROM evaluations QUALIFY journey_state IS DISTINCT FROM previous_state),
 history AS (
     SELECT *, (row_number() OVER trip)::INT AS version_no, lag(tick) OVER trip AS previous_tick
     FROM changes WINDOW trip AS (PARTITION BY itinerary_id ORDER BY tick))"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdall.functions.times import as_utc, epoch_micros, from_epoch_micros, interval
+from holdall.operators.routing import LogMark
 from holdall.session import overriding
 from holdall.sources.folders import temporary_scratch
 from holdall.sources.streams import Source
@@ -135,28 +136,31 @@ class ClockedJob(StreamJob):
 class Evaluation(NamedTuple):
     as_of: datetime
     scan_batch: int
+    plan: tuple[LogMark, ...] = ()
 
 
 class EvaluationLog(Table):
-    """The clock of a job's last evaluation and the last batch of scans that it had seen."""
+    """The clock of a job's last evaluation, and how much of the scans and the plan it had seen."""
 
     def __init__(self, job: ClockedJob):
-        schema = "as_of bigint, scan_batch bigint"
+        schema = "as_of bigint, scan_batch bigint, plan array<array<bigint>>"
         super().__init__(job.spark, f"{job.checkpoint}/evaluated", schema)
 
     def last(self, not_after: datetime) -> Evaluation | None:
-        row = self.read().first()
-        if row is None:
+        if not self.has(0):
             return None
-        last = Evaluation(from_epoch_micros(row.as_of), row.scan_batch)
+        row = self.read().first()
+        plan = tuple(map(LogMark._make, row.plan or ()))
+        last = Evaluation(from_epoch_micros(row.as_of), row.scan_batch, plan)
         if last.as_of > as_utc(not_after):
             raise ValueError(f"the clock cannot go back from {last.as_of} to {not_after}")
         return last
 
     def record(self, evaluation: Evaluation) -> None:
-        values = {"as_of": epoch_micros(evaluation.as_of), "scan_batch": evaluation.scan_batch}
-        row = self.spark.range(1, numPartitions=1)
-        self.replace(row.withColumns({name: F.lit(value) for name, value in values.items()}))
+        as_of, scan_batch, plan = evaluation
+        values = zip(self.schema, [epoch_micros(as_of), scan_batch, list(map(list, plan))])
+        row = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
+        self.replace(self.spark.range(1, numPartitions=1).select(*row))
 
 
 def wait_for(

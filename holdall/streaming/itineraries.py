@@ -6,18 +6,24 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import instant, utc_date
-from holdall.operators import journeys, notifications
+from holdall.functions.times import as_utc, instant, utc_date
+from holdall.operators import journeys, notifications, routing
 from holdall.operators.journey_history import journey_history
 from holdall.operators.keyed import latest_per_key, stacked
-from holdall.operators.routing import current_assignments, current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
 from holdall.sources.messages import as_json
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader
+from holdall.streaming.base import (
+    ClockedJob,
+    Evaluation,
+    EvaluationLog,
+    Outputs,
+    StreamJob,
+    TableReader,
+)
 
 
 class NotificationChangelogJob(StreamJob):
@@ -69,7 +75,8 @@ class JourneyStatusJob(ClockedJob):
     """Records each itinerary's transfer-aware journey state whenever it differs from the last.
 
     Every evaluation reads the plan anew, so reroutes and delays count without a scan, as does a
-    cutoff that draws near.
+    cutoff that draws near. Given the plan as logs of versions, it revisits only the itineraries
+    that something has happened to; given current tables, it cannot tell and revisits them all.
     """
 
     name = "journey_status_job"
@@ -99,6 +106,7 @@ class JourneyStatusJob(ClockedJob):
         layout = {"split_by": ["status_date"], "sort_by": ["evaluation", "itinerary_id"]}
         self.facts = KeyedTable(spark, f"{output}/bag_facts", facts, ["bag_id"])
         self.status = Table(spark, f"{output}/journey_status", status, **layout)
+        self.evaluations = EvaluationLog(self)
 
     def outputs(self) -> Outputs:
         return [self.facts]
@@ -113,35 +121,66 @@ class JourneyStatusJob(ClockedJob):
         """Before the first evaluation, record every change of state that stored `scans` show.
 
         The job then goes on as if it had always been running. The plan must be given as logs of
-        versions. Once anything is recorded, this does nothing.
+        versions. Later on, this does nothing.
         """
-        if not self.status.has(0):
+        if not self.status.has(0) and not self.evaluations.has(0):
             history = journey_history(scans, self.assignments(), self.schedules(), as_of)
             stamp = {"evaluation": F.lit(0), "status_date": utc_date("evaluated_at")}
             self.status.append(history.withColumns(stamp), 0)
         return self
 
     def evaluate(self, as_of: datetime) -> Self:
-        plan = current_assignments(self.assignments()), current_schedules(self.schedules())
-        states = journeys.journey_states(self.facts.read(), *plan, as_of)
+        assignments, schedules = plan = self.assignments(), self.schedules()
+        is_logged = all("version_id" in table.columns for table in plan)
+        marks = tuple(map(routing.log_mark, plan)) if is_logged else ()
+        last = self.evaluations.last(as_of)
+        now = Evaluation(as_utc(as_of), self.facts.last_number(), marks)
+
+        due = self._due(assignments, schedules, last, now) if last and last.plan and marks else None
+        if due is None:
+            bags, facts = routing.current_assignments(assignments), self.facts.read()
+        else:
+            bags = materialize(journeys.assignments_of(assignments, due), "due-bags")
+            facts = self.facts.lookup(bags.select("bag_id"))
+        states = journeys.journey_states(facts, bags, routing.current_schedules(schedules), as_of)
+        self._record(journeys.journey_changes(states, self.last_states(due)), as_of)
+        if now != last:
+            self.evaluations.record(now)
+        return self
+
+    def last_states(self, itineraries: DataFrame | None = None) -> DataFrame:
+        """The newest status row of every itinerary, or of the given ones."""
+        rows = self.status.read()
+        if itineraries is not None:
+            rows = rows.join(itineraries, "itinerary_id", "left_semi")
+        return latest_per_key(rows, ["itinerary_id"], ["evaluation", "version_no"])
+
+    def result(self) -> DataFrame:
+        return self.last_states().where(F.col("bags_total") > 0).select(
+            "itinerary_id", "bags_total", "journey_state", "current_leg_index", "risk_flag"
+        )
+
+    def _due(
+        self, assignments: DataFrame, schedules: DataFrame, last: Evaluation, now: Evaluation
+    ) -> DataFrame | None:
+        """The itineraries that may have changed; None if that is unknown."""
+        rerouted, rescheduled = map(routing.versions_since, (assignments, schedules), last.plan)
+        if rerouted is None or rescheduled is None:
+            return None
+        bags = stacked(rerouted, self.facts.versions().where(F.col("version") > last.scan_batch))
+        flights = stacked(rescheduled, journeys.passing_deadlines(schedules, last.as_of, now.as_of))
+        return materialize(journeys.affected_itineraries(assignments, bags, flights), "due")
+
+    def _record(self, changes: DataFrame, as_of: datetime) -> None:
         number = self.status.last_number() + 1
         stamp = {
             "evaluated_at": instant(as_of),
             "evaluation": F.lit(number),
             "status_date": utc_date(instant(as_of)),
         }
-        changes = materialize(journeys.journey_changes(states, self.last_states()), "journeys")
+        changes = materialize(changes, "journeys")
         if not changes.isEmpty():
             self.status.append(changes.withColumns(stamp), number)
-        return self
-
-    def last_states(self) -> DataFrame:
-        return latest_per_key(self.status.read(), ["itinerary_id"], ["evaluation", "version_no"])
-
-    def result(self) -> DataFrame:
-        return self.last_states().select(
-            "itinerary_id", "bags_total", "journey_state", "current_leg_index", "risk_flag"
-        )
 
 
 class JourneyNotificationJob(JourneyStatusJob):
