@@ -98,15 +98,6 @@ def attach(
     return rows.join(details.withColumns(restated), keys, how)
 
 
-def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match `wanted` in all of its columns.
-
-    What is wanted is written out first. If it proves small, it is broadcast and `rows` is not
-    shuffled at all.
-    """
-    return rows.join(materialize(wanted.distinct(), "wanted"), wanted.columns, "left_semi")
-
-
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, by column name, with null where a part lacks a column.
 

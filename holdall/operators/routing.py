@@ -6,7 +6,6 @@ question about one bag's few legs needs no shuffle.
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,24 +37,6 @@ def first_versions(log: DataFrame, key: str) -> DataFrame:
     return first.drop("row_no")
 
 
-class LogMark(NamedTuple):
-    """How far a log had come: its highest version, and a hash of all the versions in it."""
-
-    newest: int
-    fingerprint: int
-
-
-def log_mark(log: DataFrame) -> LogMark:
-    totals = F.max("version_id"), F.bit_xor(F.xxhash64("version_id"))
-    return LogMark(*log.agg(*map(F.zeroifnull, totals)).first())
-
-
-def versions_since(log: DataFrame, mark: LogMark) -> DataFrame | None:
-    """The versions added since the `mark`; None if the log has also changed further back."""
-    is_known = F.col("version_id") <= mark.newest
-    return log.where(~is_known) if log_mark(log.where(is_known)) == mark else None
-
-
 def current_schedules(schedule_log: DataFrame) -> DataFrame:
     return current_versions(schedule_log, "flight_id")
 

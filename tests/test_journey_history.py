@@ -135,29 +135,7 @@ def test_a_backfilled_job_goes_on_where_the_history_ends(spark, tmp_path):
     ]
 
 
-def test_only_itineraries_with_news_are_revisited(spark):
-    log = assignments(
-        spark,
-        assignment("scanned", "F1"),
-        assignment("companion", "F1"),
-        assignment("moved away", "F1"),
-        assignment("moved away", "F1", itinerary_id="quiet"),
-        assignment("connecting", "F1", "F2", itinerary_id="I2"),
-    )
-    news = scans(spark, scan(V.LOADED, bag_id="scanned")), schedules(spark, schedule("F2"))
-    due = journeys.assignments_of(log, journeys.affected_itineraries(log, *news))
-    assert tuples(due, "bag_id") == [("companion",), ("connecting",), ("scanned",)]
-
-
-def test_a_version_that_lands_behind_the_mark_is_noticed(spark):
-    late, known, new = schedule("F1"), schedule("F2"), schedule("F3")
-    mark = routing.log_mark(schedules(spark, known))
-    added = routing.versions_since(schedules(spark, known, new), mark)
-    assert tuples(added, "flight_id") == [("F3",)]
-    assert routing.versions_since(schedules(spark, known, new, late), mark) is None
-
-
-def test_revisiting_what_changed_equals_a_full_evaluation(spark, hostile_tables, tmp_path):
+def test_a_resumed_job_shows_what_a_fresh_evaluation_does(spark, hostile_tables, tmp_path):
     waiting = {
         name: sorted(hostile_tables[name], key=lambda row: row.get("version_id", 0))
         for name in ("bag_scans", "bag_assignments", "flight_schedules")
