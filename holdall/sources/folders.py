@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,3 +95,15 @@ def materialize(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) ->
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.mode("append").partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def frees_scratch[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of many passes write out its result, then remove what led up to it."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = copy_context()
+        with temporary_scratch():
+            return caller.run(materialize, operator(*args, **kwargs), operator.__name__.strip("_"))
+
+    return run
