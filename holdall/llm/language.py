@@ -18,15 +18,25 @@ from holdall.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+# Lazy matching finds enough of a dictionary's words; the faster strategies miss too many.
+_SEARCH = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "window_log": 19,
+    "hash_log": 17,
+    "chain_log": 17,
+    "search_log": 3,
+    "min_match": 5,
+}
 # A long text soon matches itself better than any dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 4096
+# A piece that barely shrinks is stored as it is. Filler that always shrinks lets small savings show.
+_FILLER = bytes(32)
 
 
 def fit_dictionaries(
     docs: DataFrame, excerpts: int = 500, excerpt_chars: int = 256, max_languages: int = 500
 ) -> dict[str, bytes]:
-    """A dictionary for each non-null `lang` of `docs` that comes with any letters.
+    """A dictionary for each non-null `lang` of `docs` that has any letters, the commonest first.
 
     The sample is bounded: per language, `excerpts` documents chosen by hash, and `excerpt_chars`
     characters from the middle of each. More than `max_languages` languages raise a ValueError.
@@ -41,6 +51,8 @@ def fit_dictionaries(
         top_per_key(candidates, ["lang"], ["draw"], excerpts)
         .groupBy("lang")
         .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " ").alias("sample"))
+        .join(docs.groupBy("lang").count(), "lang")
+        .orderBy(F.desc("count"), "lang")
         .limit(max_languages + 1)
         .collect()
     )
@@ -55,15 +67,15 @@ def identify_language(
 ) -> DataFrame:
     """One row for each row of `docs`, from its whole text alone, with no shuffle.
 
-    - `closest`: the language that compresses the text best; on a tie, the first by name.
-    - `margin`: the share of bytes that it saves over the runner-up, from 0 to 1. Compressing with
-      no dictionary competes for second place, so a lone language has a margin too.
+    - `closest`: the language that compresses the text best; on a tie, the first of `dictionaries`.
+    - `margin`: the share of bytes that it saves over the runner-up, from 0 to 1. The runner-up of a
+      lone language is compression without a dictionary.
     - `language`: `closest`, or `und` if the margin is under `min_margin`.
 
     A text that is null or has no letter, and any text when there is no dictionary, gets `und` twice
     and margin 0. Null and repeated ids are passed on as they are; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     guess = over_text(lambda texts: _guess(texts, shared.value), "closest string, margin double")
     accepted = F.when(F.col("margin") >= min_margin, F.col("closest")).otherwise(UNDETERMINED)
     guessed = docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
@@ -80,22 +92,25 @@ def _letters_only(texts: pa.Array) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
+    search = zstandard.ZstdCompressionParameters(**_SEARCH)
+    dictionary.precompute_compress(compression_params=search)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
 
 
 def _compressed_sizes(text: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
-    pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
+    starts = range(0, len(text), _PIECE_BYTES)
+    pieces = [b" ".join([_FILLER, text[at : at + _PIECE_BYTES], _FILLER]) for at in starts]
     return [sum(map(len, map(compressor.compress, pieces))) for compressor in compressors]
 
 
 def _guess(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> pa.StructArray:
     closest, margin = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     names = list(dictionaries)
-    compressors = [_compressor(content) for content in (*dictionaries.values(), b"")]
+    contents = [*dictionaries.values(), b""][: max(len(names), 2)]
+    compressors = [_compressor(content) for content in contents]
     for row, text in enumerate(_letters_only(texts)):
         if text and names:
             sizes = _compressed_sizes(text, compressors)
-            best = sizes.index(min(sizes[:-1]))
+            best = sizes.index(min(sizes[: len(names)]))
             closest[row], margin[row] = names[best], max(1 - sizes.pop(best) / min(sizes), 0)
     return pa.record_batch({"closest": closest, "margin": margin}).to_struct_array()
