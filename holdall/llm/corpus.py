@@ -11,6 +11,7 @@ from holdall.sources.dataset import table_path
 from holdall.sources.folders import materialize
 
 FOLDS = 5
+MAX_BROADCAST_ROWS = 1_000_000
 _PARTS_PER_SLICE = 4096
 
 
@@ -39,7 +40,7 @@ def doc_key() -> Column:
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of `docs` with a `doc` column, whatever their other columns are named."""
     packed = docs.select(doc_key(), F.struct("*").alias("row"))
-    return packed.join(keys.select("doc"), "doc", how).select("row.*")
+    return packed.join(broadcast_if_few(keys.select("doc")), "doc", how).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,9 +55,12 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Fixed-width rows, marked for broadcast if counting finds no more than `max_rows` of them."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Fixed-width rows, marked for broadcast if they are counted as few, and else left to shuffle.
+
+    Where they filter texts, a broadcast spares those texts the trip over the network.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def part_starts(rows: DataFrame, part: str, size: Column) -> DataFrame:

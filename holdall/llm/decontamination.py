@@ -76,7 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """
     items = _weighted_items(benchmark, rules.shingle_words)
     texts = docs.where(F.col("text").isNotNull()).select(doc_key(), "text")
-    suspects = texts.join(spool(_candidates(texts, items, rules.radius), "candidates"), "doc")
+    candidates = spool(_candidates(texts, items, rules.radius), "candidates")
+    suspects = texts.join(broadcast_if_few(candidates.select("doc")), "doc", "left_semi")
+    suspects = suspects.join(candidates, "doc")
 
     start, n_words = F.col("start"), F.col("n_words")
     passage = F.slice("hashes", F.greatest(start, F.lit(0)) + 1, n_words + F.least(start, F.lit(0)))

@@ -51,12 +51,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     A null id stays only if its group has no other. Rows that are equal in id and text count as one
     document, of which one row stays. Documents without words are groups of their own.
     """
-    firsts = link_documents(docs, **options).where(F.col("doc") == F.col("first"))
-    kept = spool(firsts.groupBy("doc").count(), "kept_documents")
-    single = filter_by_key(docs, kept.where("count = 1"), "left_semi")
-    if kept.where("count > 1").isEmpty():
+    linked = link_documents(docs, **options).groupBy("doc", "first").count()
+    surplus = spool(linked.where("doc != first OR count > 1"), "surplus_documents")
+    single, repeats = filter_by_key(docs, surplus, "left_anti"), surplus.where("doc = first")
+    if repeats.isEmpty():
         return single
-    repeated = filter_by_key(docs, kept.where("count > 1"), "left_semi")
+    repeated = filter_by_key(docs, repeats, "left_semi")
     rows = repeated.select(doc_key(), F.struct("*").alias("row"))
     least = rows.groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.union(least.select("row.*"))

@@ -25,7 +25,6 @@ MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = "[#*$%&|<>]"
 
-_MAX_BROADCAST_IDS = 2_000_000
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "score double"
@@ -42,7 +41,7 @@ def fit_log_ratios(
     raised by `smoothing` and every raw count in proportion, which keeps rare buckets near 0.
     Without any trusted word, all ratios are 0.
     """
-    marks = broadcast_if_few(trusted.select("doc_id").distinct(), _MAX_BROADCAST_IDS)
+    marks = broadcast_if_few(trusted.select("doc_id").distinct())
     marked = docs.select("doc_id", "text").join(
         marks.withColumn("trusted", F.lit(True)), "doc_id", "left"
     )

@@ -24,7 +24,6 @@ _MAJORITY_BIT = 6
 _MAX_CHUNKS = 4
 # Long texts are cut into spans that overlap by a window, which bounds the tallies held at once.
 _SPAN_WORDS = 4096
-_MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 class Shape(NamedTuple):
@@ -119,7 +118,7 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFram
         .select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), *indexed.columns)
     )
     filed = spool(filed, "hamming_index").select("key", F.struct(*indexed.columns).alias("match"))
-    met = _with_block_keys(probes).join(broadcast_if_few(filed, _MAX_BROADCAST_ENTRIES), "key")
+    met = _with_block_keys(probes).join(broadcast_if_few(filed), "key")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match.fingerprint")))
     return met.where(distance <= radius).select(*probes.columns, "match")
 
