@@ -14,7 +14,7 @@ _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.99
 
 @dataclass(frozen=True)
 class Bags:
-    """Sparse texts, end to end: embedding `rows`, their `shares`, and each text's number of them."""
+    """Sparse texts, end to end: embedding `rows`, their `shares`, and how many each text has."""
 
     SPARK_TYPE: ClassVar[str] = "array<struct<row: int, share: float>>"
 

@@ -25,6 +25,11 @@ from holdall.sources.folders import temporary_scratch
 SUBWORD_SIZES = range(3, 7)
 BUCKETS = 1 << 21
 THRESHOLD = 0.5
+# Every text is averaged with this many zero vectors, those of some sixty words. Otherwise a single
+# chance n-gram could decide a very short text.
+PADDING_SUBWORDS = 1000
+# More embeddings than this for each toxic example would mostly learn those examples by heart.
+SUBWORDS_PER_TOXIC_TEXT = 10
 
 
 @dataclass(frozen=True)
@@ -48,14 +53,15 @@ def fit_toxicity(
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1) and the texts that they name.
 
     The sample is bounded: up to `max_docs_per_class` ids of each label, chosen by hash. Spark picks
-    the `max_subwords` n-grams that are most over-represented in its toxic texts, and counts them in
+    up to `max_subwords` n-grams that are over-represented in its toxic texts, and counts them in
     each text. Only these counts are collected, however long the texts are. Null labels are ignored;
     an id with both labels is toxic, and one with several texts gives the greatest. Equal texts
     count once. With no toxic example, nothing is predicted toxic.
     """
     with temporary_scratch():
         sample = _sample(docs, labels, max_docs_per_class)
-        buckets = _telling_subwords(sample, max_subwords)
+        supported = SUBWORDS_PER_TOXIC_TEXT * sample.where(F.col("toxic") == 1).count()
+        buckets = _telling_subwords(sample, min(max_subwords, supported))
         bag = over_text(lambda texts: _bags(texts, buckets).to_arrow(), Bags.SPARK_TYPE)
         examples = sample.select("draw", "toxic", bag.alias("bag")).toArrow().sort_by("draw")
     bags = Bags.from_arrow(examples["bag"].combine_chunks())
@@ -148,7 +154,7 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bags(texts: pa.Array, embedded: np.ndarray) -> Bags:
-    """Each text's embedded n-grams, as shares of all its n-grams."""
+    """Each text's embedded n-grams, as shares of all its n-grams and the padding."""
     words = Words(texts)
     buckets, per_word = _subwords(words.vocabulary)
     row_of = np.full(BUCKETS, -1, np.int32)
@@ -158,5 +164,5 @@ def _bags(texts: pa.Array, embedded: np.ndarray) -> Bags:
     found = rows[rows >= 0][ranges(offsets_of(hits)[words.codes], hits[words.codes])]
     pairs, counts = np.unique(owners_of(words.total(hits)) << 32 | found, return_counts=True)
     owners, found = np.divmod(pairs, 1 << 32)
-    shares = counts / words.total(per_word)[owners]
+    shares = counts / (words.total(per_word)[owners] + PADDING_SUBWORDS)
     return Bags(found, shares, np.bincount(owners, minlength=len(texts)))
