@@ -140,12 +140,10 @@ class _Linker:
         component last, and each block of the rest is paired with itself and with all later ones.
         """
         holders = self._postings.join(rough, "node").withColumn("home", F.col("tiles")[0])
+        is_open = _varies("component") & (_varies("home.group") | _varies("home.row"))
         pools = (
             holders.groupBy("signature")
-            .agg(
-                F.min("component").alias("group"),
-                (_varies("component") & (_varies("home.group") | _varies("home.row"))).alias("open"),
-            )
+            .agg(F.min("component").alias("group"), is_open.alias("open"))
             .where("open")
         )
         pooled = attach(holders, pools, "signature", "inner").select("group", "node", "component")

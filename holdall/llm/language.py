@@ -29,7 +29,7 @@ _SEARCH = {
 }
 # A long text soon matches itself better than any dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 4096
-# A piece that barely shrinks is stored as it is. Filler that always shrinks lets small savings show.
+# A piece that barely shrinks is stored raw. Filler that always shrinks lets small savings show.
 _FILLER = bytes(32)
 
 

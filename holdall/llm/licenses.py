@@ -20,8 +20,8 @@ from holdall.operators.keyed import attach
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/.]*)?(\.(txt|md|rst|lesser))?$"
 
-# A term is a version number, or a run of letters and digits.
-_TERM = r"[0-9]+(?:\.[0-9]+)+|[a-z0-9À-῿぀-퟿]+"
+# A term is a version number, or a run of letters and digits. Python and Java read this alike.
+_TERM = r"[0-9]+(?:\.[0-9]+)+|[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]+"
 # A line without terms, such as the bare mark of a comment, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 
@@ -34,7 +34,9 @@ class _Templates:
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
-        self._counts = [(spdx, Counter(re.findall(_TERM, text.lower()))) for spdx, text in templates]
+        self._counts = [
+            (spdx, Counter(re.findall(_TERM, text.lower()))) for spdx, text in templates
+        ]
         used = {(term, spdx) for spdx, counts in self._counts for term in counts}
         if not used:
             raise ValueError("The templates hold no terms.")

@@ -69,7 +69,8 @@ class PartEnum:
 
         members = elements[ranges(offsets_of(sizes)[visitors], own)]
         first_cells = offsets_of(parts * self.cells)
-        cells = np.repeat(first_cells[:-1], own) + scale(members, np.repeat(parts * self.cells, own))
+        cells = scale(members, np.repeat(parts * self.cells, own))
+        cells += np.repeat(first_cells[:-1], own)
         contents = np.zeros(first_cells[-1], np.uint64)
         np.add.at(contents, cells, members)
         contents = contents.reshape(-1, self.cells)

@@ -111,7 +111,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which it comes closest to."""
-    return flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def write_shards(
 
 def _with_tickets(docs: DataFrame, seed: int) -> DataFrame:
     """Each `row` with a seeded hash. Where that needs the row's place, it is fixed by writing."""
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id").alias("ticket"))
+    ticket = F.xxhash64(F.lit(seed), "doc_id").alias("ticket")
+    rows = docs.select(F.struct("*").alias("row"), ticket)
     shared = spool(rows.groupBy("ticket").count().where("count > 1"), "shared_tickets")
     if shared.isEmpty():
         return rows
