@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdall.llm.corpus import doc_key, filter_by_key, spool
+from holdall.llm.corpus import broadcast_if_few, doc_key, filter_by_key, spool
 from holdall.llm.simhash import SHAPES, all_windows, hamming_join, strided_windows, window_size
 from holdall.operators.keyed import attach
 from holdall.sources.folders import frees_scratch
