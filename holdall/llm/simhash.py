@@ -154,4 +154,5 @@ def _majority(tallies: Sequence[Column], size: Column) -> Column:
     totals = (reduce(add, (tally[name] for tally in tallies), raised) for name in _LANES)
     won = (F.shiftright(total, _MAJORITY_BIT).bitwiseAND(_EACH_BYTE) for total in totals)
     placed = (F.shiftleft(bits, number) for number, bits in enumerate(won))
-    return reduce(lambda left, right: left.bitwiseOR(right), placed)
+    # Were the result nullable, a join would infer a filter on it and compute it all a second time.
+    return F.coalesce(reduce(lambda left, right: left.bitwiseOR(right), placed), F.lit(0))
