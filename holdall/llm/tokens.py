@@ -4,9 +4,9 @@ Ids travel as binary values: little-endian unsigned 32-bit integers, end to end.
 """
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +18,10 @@ from holdall.llm.words import Words, small_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2000
-_SPACING_PROBE = " It's  a\ttest,\r\n\n12 (Été)\x0b.\x0c's 中文 "
+_MAX_REMEMBERED_WORDS = 700_000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!#$%&*,.:;?]*)")
+_PROBE = f" It's  a\ttest,\r\n\n12 (Été)\x0b.\x0c's 中文 {_LATIN_LETTERS} end!#$%&*,.:;? "
 
 
 def vocabulary_file(name: str) -> str:
@@ -33,7 +34,8 @@ class DocumentEncoder:
 
     The file is read once, where the application starts, and travels with the tasks. If the
     tokenizer drops white space, a text's ids are those of its words in a row. A task then encodes
-    each distinct word once, which is several times faster. Other tokenizers get whole texts.
+    each distinct word once, which is several times faster. A probe text decides whether that gives
+    the tokenizer's own ids; if not, it gets whole texts.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -41,19 +43,19 @@ class DocumentEncoder:
         self._end = _packed([end_id])
         tokenizer = self._load()
         self.max_id: int = max(end_id, *tokenizer.get_vocab().values())
-        whole, *words = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+        by_word = _WordIds(tokenizer).encode(pa.array([probe]))
+        self.by_word: bool = by_word == [_encode(tokenizer, probe)]
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of `doc_id` and `text` into batches of `doc_id` and `ids`, in order."""
-        tokenizer, known = None, {}
+        tokenizer = self._load()
+        word_ids = _WordIds(tokenizer)
         for batch in small_slices(batches):
-            tokenizer = tokenizer or self._load()
-            texts = batch["text"].fill_null("")
-            if self._by_word:
-                encoded = _encode_by_word(tokenizer, texts, known)
+            if self.by_word:
+                encoded = word_ids.encode(batch["text"])
             else:
-                encoded = [_encode(tokenizer, [text])[0] for text in texts.to_pylist()]
+                encoded = [_encode(tokenizer, text or "") for text in batch["text"].to_pylist()]
             ended = pa.array([ids + self._end for ids in encoded], pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
@@ -66,21 +68,49 @@ class DocumentEncoder:
         return tokenizer
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+class _WordIds(dict[str, bytes]):
+    """The ids of the words met so far.
+
+    Most of a tokenizer's time goes into normalising and splitting. A run of Latin letters needs no
+    splitting, so it is spelt letter by letter as the tokenizer would, and handed to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self) > _MAX_REMEMBERED_WORDS:
+            self.clear()
+        words = Words(texts)
+        distinct = [self[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        ids = pa.array(distinct, pa.binary()).take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
+        self[word] = ids
+        return ids
+
+    def _spelt(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is not None:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
 
 
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-    return [_packed(encoding.ids) for encoding in encodings]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    if len(known) > _MAX_REMEMBERED_WORDS:
-        known.clear()
-    words = Words(texts)
-    distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-    for new in batched([word for word in distinct if word not in known], _WORDS_PER_CALL):
-        known.update(zip(new, _encode(tokenizer, new)))
-    ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.codes)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
