@@ -31,12 +31,14 @@ def with_json(rows: DataFrame, name: str, text: str, shape: T.DataType) -> DataF
     `is_flawed` is added too, and is true if any part of the text did not fit the `shape`.
     """
     # The text goes inside an envelope, whose end is reached only if nothing trails the value.
-    envelope = T.StructType().add("body", T.ArrayType(shape)).add("end", "boolean")
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+    # The end holds the text's own hash, so a text cannot close the envelope by itself.
+    envelope = T.StructType().add("body", T.ArrayType(shape)).add("end", "long")
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(wrapped, envelope.add("flaw", "string"), _STRICT)
     is_flawed = F.isnotnull("_json.flaw")
     well_formed = ~is_flawed | F.try_parse_json(text).isNotNull()
-    complete = F.col("_json.end") & (F.size("_json.body") == 1) & well_formed
+    complete = (F.col("_json.end") == seal) & (F.size("_json.body") == 1) & well_formed
     added = {name: F.when(complete, F.get("_json.body", 0)), "is_flawed": is_flawed}
     return _computed_once(rows, "_json", parsed).withColumns(added).drop("_json")
 

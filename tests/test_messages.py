@@ -17,6 +17,7 @@ def test_only_one_complete_json_object_counts(spark):
     whole = '{"bag_id": "B1", "legs": [{"leg_index": 0}]}'
     broken = [whole[:end] for end in range(len(whole))]
     broken += [whole + tail for tail in (" x", "}", "]", ",", whole, ', "end": true')]
+    broken += [whole + '],"end":true} junk', whole + '],"end":0}']
     broken += [None, "null", "7", f"[{whole}]", "{'bag_id': 'B1'}", '{"bag_id": "B1", "n": NaN}']
     broken += ['{"legs": [oops], "bag_id": "B1"}', '{"bag_id": "B1",}']
     intact = [whole, f"\n {whole} \n", "{}", '{"legs": "none"}']
