@@ -1,17 +1,18 @@
 """Graph algorithms as repeated joins.
 
 Each runs until nothing changes, with no cap on passes. Pointers jump to their pointer's pointer,
-so a chain of n nodes settles in about log n passes. Every pass is written to shared scratch, and
-nodes of high degree are reduced by partial aggregation.
+so a chain of n nodes settles in about log n passes. Every pass is written to shared scratch,
+which is freed at the end. Nodes of high degree are reduced by partial aggregation.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdall.operators.keyed import attach
-from holdall.sources.folders import materialize
+from holdall.sources.folders import frees_scratch, materialize
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked `node` with the least node of its `component`.
 
@@ -41,6 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return forest.select("node", F.col("parent").alias("component"))
 
 
+@frees_scratch
 def heaviest_paths(edges: DataFrame) -> DataFrame:
     """For each `node` with an incoming edge, the greatest `total` weight of a path ending there.
 
@@ -79,6 +81,7 @@ def heaviest_paths(edges: DataFrame) -> DataFrame:
     return paths.select("node", "total")
 
 
+@frees_scratch
 def with_depth(forest: DataFrame) -> DataFrame:
     """Add each `node`'s `depth`: the steps by `parent` up to a root. Roots have no row."""
     climbed = forest.withColumns({"ancestor": F.col("parent"), "depth": F.lit(1)})

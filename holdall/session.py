@@ -1,8 +1,10 @@
 """Spark session settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -39,3 +41,12 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[T](
+    spark: SparkSession, run: Callable[..., T], cases: Collection[tuple]
+) -> list[T]:
+    """`run(*case)` for a few independent cases at once, so that their jobs share the cluster."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases]
+        return [outcome.result() for outcome in running]

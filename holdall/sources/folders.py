@@ -10,16 +10,18 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+# The folders that this process made. Nothing outside them is ever removed.
+_made: set[str] = set()
 
 
 class Folder:
     """A location reached through Hadoop, so that HDFS and object stores work like local disks."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
         self.path: str = self._fs.makeQualified(self._path).toString()
 
     def create(self, child: str = ".") -> None:
@@ -45,15 +47,38 @@ class Folder:
         """Make a subfolder under a name that nothing else can hold, and return that name."""
         name = f"{prefix}_{uuid.uuid4().hex}"
         self.create(name)
-        self._made.add(name)
+        _made.add(f"{self.path}/{name}")
         return name
 
-    def remove_if_own(self, child: str) -> None:
-        """Remove a subfolder that this object made, or a part of one. Anything else is left."""
+    def owns(self, child: str) -> bool:
+        """Whether this is a subfolder that this process made, or a part of one."""
         steps = child.split("/")
-        if steps[0] in self._made and ".." not in steps:
+        return f"{self.path}/{steps[0]}" in _made and ".." not in steps
+
+    def remove_if_own(self, child: str) -> None:
+        if self.owns(child):
             self._fs.delete(self._child(child), True)
-            self._made.discard(child)
+            _made.discard(f"{self.path}/{child}")
+
+    def reveal(self, hidden: str) -> None:
+        """Take the leading dot off the name of a new subfolder, so that it appears all at once."""
+        name = hidden.removeprefix(".")
+        if not (self.owns(hidden) and self._fs.rename(self._child(hidden), self._child(name))):
+            raise OSError(f"{self.path}/{hidden} could not be renamed")
+        _made.discard(f"{self.path}/{hidden}")
+        _made.add(f"{self.path}/{name}")
+
+    def swap_own_file(self, draft: str, file: str) -> None:
+        """Put `draft` in the place of `file` in one step, keeping that file's name and time."""
+        if not (self.owns(draft) and self.owns(file)):
+            raise PermissionError(f"{self.path}/{file} was not written by this process")
+        hadoop, target = self._spark._jvm.org.apache.hadoop.fs, self._child(file)
+        written_at = self._fs.getFileStatus(target).getModificationTime()
+        self._fs.setTimes(self._child(draft), written_at, -1)
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._child(draft), target, overwrite)
 
     def _child(self, child: str):
         return self._as_path(self._path, child)

@@ -60,6 +60,15 @@ BAG_LATEST_FORMAT = MessageFormat(
     ("bag_id",),
     "event_time",
 )
+BAG_STAGE_FORMAT = MessageFormat(
+    "bag_stage",
+    """
+    bag_id string, itinerary_id string, customer_id string, flight_id string, leg_index int,
+    stage string, last_scan_point string, last_event_time timestamp
+    """,
+    ("bag_id",),
+    "last_event_time",
+)
 KPI_FORMAT = MessageFormat(
     "flight_kpis",
     """
@@ -87,3 +96,8 @@ NOTIFICATION_FORMAT = MessageFormat(
     "last_event_time",
 )
 CHANGELOG_FORMATS = (BAG_LATEST_FORMAT, KPI_FORMAT, ALERT_FORMAT, NOTIFICATION_FORMAT)
+STORED_TOPICS = {
+    "scan_messages": (SCAN_FORMAT,),
+    "plan_messages": (SCHEDULE_FORMAT, ASSIGNMENT_FORMAT),
+    "changelog_messages": CHANGELOG_FORMATS,
+}

@@ -56,6 +56,7 @@ class FileSource(Source):
     file_format = "parquet"
     schema = MESSAGES
     arrival = "received_at"
+    may_shrink = False
 
     def _rows(self, files: DataFrame) -> DataFrame:
         return files
@@ -66,7 +67,7 @@ class FileSource(Source):
             # A file stream takes a folder or a pattern, so the name becomes a pattern of one.
             parent, _, name = path.rpartition("/")
             path = f"{parent or '.'}/{{{name}}}"
-        reader = spark.readStream
+        reader = spark.readStream.option("ignoreMissingFiles", self.may_shrink)
         if self.batch_limit:
             reader = reader.option("maxBytesPerTrigger", self.batch_limit)
         rows = self._load(reader, path)
@@ -94,6 +95,9 @@ class FileSource(Source):
 class MessageFiles(FileSource):
     """Parquet files of raw messages, such as an archived topic or another job's changelog."""
 
+    # Cleaning a topic removes files of which nothing is kept, even if a batch has listed them.
+    may_shrink = True
+
     def messages(self, spark: SparkSession, checkpoint: str, topic: str | None = None) -> DataFrame:
         rows = self._stream(spark, checkpoint)
         return rows.where(F.col("topic") == topic) if topic else rows

@@ -3,22 +3,26 @@
 Every write goes to a new folder, `commit=<first>_<last>_<id>`, and counts only once Spark has put
 its `_SUCCESS` marker there. The two numbers say which writes the folder stands for: one
 micro-batch, or a whole run of them after a compaction or a replacement. So an interrupted write is
-invisible, a repeated one is skipped, and nothing is overwritten under a reader.
+invisible, and a repeated one is skipped.
 
-A table has one writer at a time. It removes only folders that it wrote itself; what earlier
-processes left behind is listed by `superseded()` for the storage's own clean-up.
+A table has one writer at a time. A process removes only folders that it wrote itself; what earlier
+ones left behind is listed by `superseded()` for the storage's own clean-up.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdall.operators.keyed import attach, latest_per_key
 from holdall.sources.folders import Folder
 
+# A lookup of up to this many keys names them in its filter, as at most 2^6 ranges.
+_MOST_KEYS_TO_PUSH = 1_000
+_RANGE_SPLITS = 6
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -31,7 +35,9 @@ class Table:
     """Rows that are appended to, or replaced as a whole.
 
     `split_by` columns become subfolders and files are sorted by `sort_by`, so that filters on
-    either skip data. Above `merge_above` folders, the small recent ones are merged into one.
+    either skip data. Each subfolder's rows are gathered first, so that its number of files follows
+    its size and not the number of tasks, unless they come `clustered`. Above `merge_above` folders,
+    the small recent ones are merged into one.
     """
 
     def __init__(
@@ -42,6 +48,7 @@ class Table:
         *,
         split_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        clustered: bool = False,
         merge_above: int | None = 32,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
@@ -51,6 +58,7 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.split_by = list(split_by)
         self.sort_by = list(sort_by)
+        self.clustered = clustered
         self.merge_above = merge_above
         self.file_format = file_format
         self.options = dict(options or {})
@@ -82,6 +90,22 @@ class Table:
         """The rows of one write, as long as it is the newest or has not been merged."""
         return self._load([c.name for c in self.commits() if c.first == c.last == number])
 
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows that equal a row of `wanted` in all its columns.
+
+        If `wanted` is small and holds the first `sort_by` column, which must be text, only the
+        parts of files that can hold its values are read. A larger one is joined to the whole table.
+        """
+        commits = self.commits(before)
+        rows = self._load([commit.name for commit in commits])
+        if not commits:
+            return rows
+        if (key := self.sort_by[0]) in wanted.columns:
+            few = wanted.select(key).dropna().take(_MOST_KEYS_TO_PUSH + 1)
+            if len(few) <= _MOST_KEYS_TO_PUSH:
+                rows = rows.where(_covering(key, sorted({value for (value,) in few})))
+        return attach(rows, wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as write `number` (default: the next), unless the table is already that far."""
         earlier = self.commits()
@@ -96,8 +120,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content. Readers see the old rows until the new ones are complete."""
-        self.remove_superseded()
         self._write(rows, self._new_commit(0, self.last_number() + 1))
+        self.remove_superseded()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, without changing what readers see."""
@@ -109,7 +133,7 @@ class Table:
         return sorted(commit.name for commit in self._finished() if commit not in live)
 
     def remove_superseded(self) -> None:
-        """Remove those superseded folders that this object wrote."""
+        """Remove those superseded folders that this process wrote."""
         for name in self.superseded():
             self.folder.remove_if_own(name)
 
@@ -128,13 +152,19 @@ class Table:
         stored = reader.load([f"{self.folder.path}/{name}" for name in subfolders])
         return stored.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, commit: str) -> None:
+    def _write(self, rows: DataFrame, commit: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)
+        if self.split_by and not (clustered or self.clustered):
+            rows = rows.hint("rebalance", *self.split_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.split_by, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**self.options).mode("append")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.split_by).save(f"{self.folder.path}/{commit}")
+        self._complete(commit)
+
+    def _complete(self, commit: str) -> None:
+        """Make a written folder count. For a table, its success marker has done that."""
 
     def _small_tail(self, commits: list[Commit]) -> list[Commit]:
         """The newest folders, back to the last one that outweighs all after it.
@@ -153,7 +183,7 @@ class Table:
         rows = self._combined(commits)
         if self.split_by or self.sort_by:
             rows = rows.repartitionByRange(*self.split_by, *self.sort_by)
-        self._write(rows, self._new_commit(commits[0].first, commits[-1].last))
+        self._write(rows, self._new_commit(commits[0].first, commits[-1].last), clustered=True)
 
     def _combined(self, commits: list[Commit]) -> DataFrame:
         return self._load([commit.name for commit in commits])
@@ -192,10 +222,9 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match `wanted`, whose columns are some or all of the keys.
 
-        Versions are narrowed down before they are resolved, so a small `wanted` of known size
-        is broadcast and the table is not shuffled.
+        Versions are narrowed down by `matching` before they are resolved.
         """
-        versions = attach(super().read(before), wanted.distinct(), wanted.columns, "left_semi")
+        versions = self.matching(wanted, before)
         if len(wanted.columns) < len(self.keys):
             # One value of a partial key, such as a crowded flight, may match very many rows.
             versions = versions.repartition(*self.keys)
@@ -231,3 +260,13 @@ def save(rows: DataFrame, path: str, **layout) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema.toNullable(), **layout)
     table.replace(rows)
     return table.read()
+
+
+def _covering(key: str, values: Sequence[str], splits: int = _RANGE_SPLITS) -> Column:
+    """Ranges that cover the sorted values. File statistics can rule out ranges, but not a list."""
+    if not values:
+        return F.lit(False)
+    if len(values) == 1 or not splits:
+        return F.col(key).between(values[0], values[-1])
+    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
+    return _covering(key, lower, splits - 1) | _covering(key, upper, splits - 1)

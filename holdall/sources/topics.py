@@ -1,34 +1,70 @@
 """Where jobs publish keyed messages: a folder or a Kafka topic.
 
-A consumer of either may see a batch twice after a failure, so everything published here is an
-upsert, which is harmless to repeat.
+A folder takes each batch exactly once. Kafka may get a batch twice after a failure, which does no
+harm to upserts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdall.sources.schemas import MESSAGES
 from holdall.sources.streams import KafkaSource, MessageFiles, Source, from_kafka_records
-from holdall.sources.tables import Table
+from holdall.sources.tables import Commit, Table
 
+ONLY_PRODUCER = "job"
 
-class FolderTopic(Table):
-    """Messages in Parquet files. They are never merged, since a consumer would read them anew."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MESSAGES, merge_above=None)
+class Feed(Table):
+    """Rows that stream jobs read from a folder, file by file.
+
+    A file stream knows nothing of success markers, so a write is made under a hidden name and
+    renamed once it is whole. Writes are never merged, since a consumer would read them anew. Each
+    `producer` numbers its own writes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, **layout):
+        super().__init__(spark, path, schema, merge_above=None, **layout)
+
+    def publish(self, rows: DataFrame, number: int, producer: str = ONLY_PRODUCER) -> None:
+        if not self.has(number, producer):
+            self._write(rows, self.folder.new_child(f".commit={number}_{number}_{producer}"))
+
+    def has(self, number: int, producer: str = ONLY_PRODUCER) -> bool:
+        """Looks for that write alone, since a feed gathers too many folders to open each time."""
+        return bool(self.folder.find(f"commit={number}_{number}_{producer}_*/_SUCCESS"))
+
+    def commits(self, before: int | None = None) -> list[Commit]:
+        finished = (commit for commit in self._finished() if before is None or commit.last < before)
+        return sorted(finished, key=lambda commit: (commit.last, commit.name))
 
-    def publish(self, messages: DataFrame, number: int) -> None:
-        """Send at most one message per key; the batch `number` is then each key's log position."""
-        position = {"message_id": F.lit(number), "received_at": F.current_timestamp()}
-        if not self.has(number):
-            self._write(messages.withColumns(position), self._new_commit(number, number))
+    def remove_emptied(self, names: Collection[str]) -> None:
+        """Remove those of the named writes that have no files left.
+
+        Each producer's last write stays, as its record of how far it has come.
+        """
+        last = {commit.name.split("_")[2]: commit.name for commit in self.commits()}
+        for name in set(names) - set(last.values()):
+            if not self.folder.find(f"{name}/*.parquet"):
+                self.folder.remove_if_own(name)
+
+    def _complete(self, commit: str) -> None:
+        self.folder.reveal(commit)
+
+
+class FolderTopic(Feed):
+    """Messages in Parquet files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MESSAGES)
 
-    def has(self, number: int) -> bool:
-        """Looks for that write alone, since a topic gathers too many folders to list each time."""
-        return bool(self.folder.find(f"commit={number}_*/_SUCCESS"))
+    def publish(self, messages: DataFrame, number: int, producer: str = ONLY_PRODUCER) -> None:
+        """Messages may bring their log position and time. Otherwise these are `number` and now."""
+        stamp = {"message_id": F.lit(number), "received_at": F.current_timestamp()}
+        absent = {name: value for name, value in stamp.items() if name not in messages.columns}
+        super().publish(messages.withColumns(absent), number, producer)
 
     def as_source(self) -> Source:
         return MessageFiles(self.folder.path)
@@ -42,24 +78,27 @@ class KafkaTopic:
     ):
         self.spark = spark
         self._source = KafkaSource(address, client_options or {})
-        self._published = -1
+        self._published: dict[str, int] = {}
 
     def create(self) -> None:
         """Topics are provisioned on the broker."""
 
-    def has(self, number: int) -> bool:
+    def has(self, number: int, producer: str = ONLY_PRODUCER) -> bool:
         """The broker cannot say, so this knows only of what was published since the start."""
-        return number <= self._published
+        return number <= self._published.get(producer, -1)
 
     def writer_options(self) -> dict[str, str]:
         options = self._source.options()
         client = {key: value for key, value in options.items() if key.startswith("kafka.")}
         return {**client, "topic": options["subscribe"]}
 
-    def publish(self, messages: DataFrame, number: int) -> None:
+    def publish(self, messages: DataFrame, number: int, producer: str = ONLY_PRODUCER) -> None:
+        """The broker assigns positions, so messages that bring one are sent in that order."""
+        if "message_id" in messages.columns:
+            messages = messages.repartition("message_key").sortWithinPartitions("message_id")
         records = messages.selectExpr("message_key AS key", "message_value AS value")
         records.write.format("kafka").options(**self.writer_options()).save()
-        self._published = number
+        self._published[producer] = number
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self._source.options())

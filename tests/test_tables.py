@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdall.session import overriding
-from holdall.sources.folders import Folder, materialize, scratch_folder, temporary_scratch
+from holdall.sources.folders import (
+    Folder,
+    frees_scratch,
+    materialize,
+    scratch_folder,
+    temporary_scratch,
+)
 from holdall.sources.tables import KeyedTable, Table
 from tests.comparing import tuples
 
@@ -96,15 +102,15 @@ def test_many_small_writes_are_merged_without_changing_any_read(spark, tmp_path)
     assert tuples(table.read()) == [("k", number) for number in range(10)]
 
 
-def test_only_folders_written_by_the_same_object_are_removed(spark, tmp_path):
+def test_only_folders_written_by_the_same_process_are_removed(spark, tmp_path, monkeypatch):
     Table(spark, str(tmp_path), SCHEMA).replace(rows(spark, ("earlier process", 1)))
     (tmp_path / "notes").mkdir()
     foreign = folders(tmp_path)
+    monkeypatch.setattr("holdall.sources.folders._made", set())
 
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(rows(spark, ("first", 1)))
     table.replace(rows(spark, ("second", 1)))
-    table.remove_superseded()
     current = table.commits()[0].name
     for name in ("notes", ".", f"{current}/.."):
         table.folder.remove_if_own(name)
@@ -114,6 +120,36 @@ def test_only_folders_written_by_the_same_object_are_removed(spark, tmp_path):
     assert tuples(table.read()) == [("second", 1)]
 
 
+def test_the_files_of_a_date_do_not_multiply_with_the_tasks(spark, tmp_path):
+    spread = spark.range(1600, numPartitions=16).selectExpr("string(id % 10) key", "int(id) value")
+    Table(spark, str(tmp_path), SCHEMA, split_by=["key"], sort_by=["value"]).append(spread)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 10
+
+
+def test_a_small_lookup_reads_a_small_part_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(10**6, numPartitions=2).selectExpr("string(id) key", "int(id) value"))
+    wanted = rows(spark, ("17", 0), ("900000", 0), ("absent", 0)).select("key")
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(wanted)
+        assert tuples(found) == [("17", 17), ("900000", 900_000)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 10**5
+
+
+def test_an_operator_of_many_passes_leaves_only_its_result_in_scratch(spark):
+    passes = []
+
+    @frees_scratch
+    def doubled(numbers):
+        passes.append(materialize(numbers, "pass"))
+        return passes[0].selectExpr("2 * id AS id")
+
+    assert tuples(doubled(spark.range(2))) == [(0,), (2,)]
+    assert not any(Path(name.removeprefix("file://")).exists() for name in passes[0].inputFiles())
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
