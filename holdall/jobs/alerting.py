@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import SECOND, epoch_micros, instant, micros, utc_date
+from holdall.functions.times import SECOND, epoch_micros, instant, utc_date
 from holdall.operators.funnel import cutoff_alerts
+from holdall.sources.folders import materialize
 from holdall.sources.messages import as_json
-from holdall.sources.tables import Table
+from holdall.sources.tables import KeyedTable
 from holdall.sources.topics import Topic, open_topic
 
 
 class CutoffAlerter:
     """Appends cutoff alerts to a table and publishes them as messages keyed by `alert_id`.
 
-    Writes are numbered by the clock's second, so a clock that has been evaluated, or an earlier
-    one, adds nothing.
+    Writes are numbered by the clock, so an earlier clock adds nothing. Evaluating the same second
+    again sends only what has changed: new alerts, and deletes of those that no longer hold.
     """
 
     _SCHEMA = """
@@ -26,8 +27,8 @@ class CutoffAlerter:
     """
 
     def __init__(self, spark: SparkSession, output: str, topic: str | Topic | None = None):
-        layout = {"split_by": ["created_date"], "sort_by": ["created_at", "flight_id"]}
-        self.table = Table(spark, f"{output}/cutoff_alerts", self._SCHEMA, **layout)
+        path, keys = f"{output}/cutoff_alerts", ["created_at", "alert_id", "created_date"]
+        self.table = KeyedTable(spark, path, self._SCHEMA, keys, split_by=["created_date"])
         self.topic = open_topic(spark, topic or f"{output}/topics/cutoff_alerts")
 
     def evaluate(self, funnel: DataFrame, as_of: datetime) -> None:
@@ -35,14 +36,19 @@ class CutoffAlerter:
         self._publish_newest()
         facts = ["expected_bags", "loaded", "missing", "cutoff_time"]
         payload = as_json("flight_id", "severity", "rule_id", instant(as_of).alias("now"), *facts)
-        alerts = cutoff_alerts(funnel, as_of).withColumns(
-            {
-                "payload": payload,
-                "created_at": instant(as_of),
-                "created_date": utc_date(instant(as_of)),
-            }
-        )
-        self.table.append(alerts, epoch_micros(as_of) // micros(SECOND))
+        second = as_of.replace(microsecond=0)
+        stamp = {"created_at": instant(second), "created_date": utc_date(instant(second))}
+        alerts = cutoff_alerts(funnel, as_of).withColumns({"payload": payload, **stamp})
+        last = self.table.last_number()
+        if last < epoch_micros(second):
+            self.table.upsert(alerts, epoch_micros(second))
+        elif last < epoch_micros(second + SECOND):
+            raised = self.table.read()
+            for name, value in stamp.items():
+                raised = raised.where(F.col(name) == value)
+            changes = materialize(self.table.difference(raised, alerts), "alert-changes")
+            if not changes.isEmpty():
+                self.table.upsert(changes)
         self._publish_newest()
 
     def result(self) -> DataFrame:

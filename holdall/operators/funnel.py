@@ -32,13 +32,15 @@ CUTOFF_RULES = (
 )
 
 
+def highest_ranks(scans: DataFrame) -> DataFrame:
+    """Per flight and bag, the highest stage `rank` scanned, and the time of the newest scan."""
+    bags = usable(scans, "bag_id", "flight_id").groupBy("flight_id", "bag_id")
+    return bags.agg(F.max(stage_rank()).alias("rank"), F.max("event_time").alias("last_event_time"))
+
+
 def stage_counts(scans: DataFrame) -> DataFrame:
     """Per flight, the distinct bags at or past each funnel stage, and its newest scan's time."""
-    bags = (
-        usable(scans, "bag_id", "flight_id")
-        .groupBy("flight_id", "bag_id")
-        .agg(F.max(stage_rank()).alias("rank"), F.max("event_time").alias("last_event_time"))
-    )
+    bags = highest_ranks(scans)
     counts = [F.count_if(F.col("rank") >= rank).alias(name) for name, rank in FUNNEL_RANKS.items()]
     return bags.groupBy("flight_id").agg(*counts, F.max("last_event_time").alias("last_event_time"))
 
@@ -81,6 +83,16 @@ def cutoff_alerts(funnel: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def cutoff_severity(as_of: datetime) -> Column:
+    """The severity of the gravest cutoff rule that holds for a flight at `as_of`, or OK."""
+    severity = F.lit(V.OK)
+    for rule in CUTOFF_RULES:
+        is_armed = F.col("bag_cutoff_time") < instant(as_of + rule["lead"])
+        holds = is_armed & (F.col("loaded_pct") < rule["share"])
+        severity = F.when(holds, rule["severity"]).otherwise(severity)
+    return severity
+
+
 def upcoming_flights(
     scans: DataFrame, schedules: DataFrame, as_of: datetime, ahead: timedelta = UPCOMING
 ) -> DataFrame:

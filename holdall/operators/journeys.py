@@ -104,6 +104,27 @@ def journey_states(
     )
 
 
+def plan_digest(
+    assignments: DataFrame,
+    schedules: DataFrame,
+    as_of: datetime,
+    needed: timedelta = CONNECTION_TIME,
+) -> int:
+    """A number that changes with the plan, and whenever the clock passes one of its deadlines.
+
+    While it stays the same, only scans can change a journey state. A log of versions is identified
+    by their ids alone, and nothing is shuffled.
+    """
+
+    def identity(plan: DataFrame) -> list[str]:
+        return ["version_id"] if "version_id" in plan.columns else plan.columns
+
+    passed = [F.col("bag_cutoff_time") < instant(clock) for clock in (as_of, as_of + needed)]
+    flights = schedules.select(F.xxhash64(*identity(schedules), *passed).alias("hash"))
+    bags = assignments.select(F.xxhash64(F.lit("bag"), *identity(assignments)))
+    return flights.union(bags).agg(F.xxhash64(F.count("*"), F.bit_xor("hash"))).first()[0]
+
+
 def journey_changes(states: DataFrame, recorded: DataFrame) -> DataFrame:
     """The `states` that differ from each itinerary's `recorded` one.
 

@@ -3,29 +3,31 @@
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdall.functions.stages import is_type, position, stage_name
-from holdall.functions.times import (
-    as_utc,
-    from_epoch_micros,
-    instant,
-    interval,
-    utc_date,
-    whole_between,
-)
+from holdall.functions.times import as_utc, from_epoch_micros, instant, utc_date, whole_between
 from holdall.operators import deliveries, stalls
-from holdall.operators.keyed import KEY_HASH, key_hash, latest_per_key, stacked
+from holdall.operators.keyed import KEY_HASH, key_hash, latest_per_key, stacked, top_per_key
 from holdall.operators.scans import SCAN_ORDER, positioned, usable
 from holdall.sources.folders import materialize
-from holdall.sources.schemas import SCANS
+from holdall.sources.messages import encode
+from holdall.sources.schemas import BAG_STAGE_FORMAT, SCANS
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
+from holdall.sources.topics import Feed, Topic, open_topic
 from holdall.streaming.base import ClockedJob, Evaluation, EvaluationLog, Outputs, StreamJob
 from holdall.vocabulary import LOADED, OFFLOADED
 
 
+def _within_memory(arrivals: DataFrame, memory: timedelta) -> Column:
+    """Whether a stored row came in at most `memory` before the first of the `arrivals`."""
+    oldest = arrivals.agg(F.min(F.unix_micros("ingest_time"))).first()[0] or 0
+    horizon = instant(from_epoch_micros(oldest) - memory)
+    return (F.col("ingest_date") >= utc_date(horizon)) & (F.col("ingest_time") >= horizon)
+
+
 class DedupeJob(StreamJob):
     """Passes each scan on once, remembering its id for `memory`. Scans must come in ingest order.
 
@@ -70,9 +72,7 @@ class DedupeJob(StreamJob):
         return self.table.read().drop("ingest_date")
 
     def _remembered(self, arrivals: DataFrame) -> DataFrame:
-        oldest = arrivals.agg(F.min(F.unix_micros("ingest_time"))).first()[0] or 0
-        horizon = instant(from_epoch_micros(oldest) - self.memory)
-        recent = (F.col("ingest_date") >= utc_date(horizon)) & (F.col("ingest_time") >= horizon)
+        recent = _within_memory(arrivals, self.memory)
         passed = self.table.read().where(recent).select("event_id", "ingest_time")
         passed = passed.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
         return materialize(passed, "remembered-ids")
@@ -81,25 +81,34 @@ class DedupeJob(StreamJob):
 class BagStageJob(StreamJob):
     """Keeps each bag's forward-only stage, and a history with one record for every advance.
 
-    Only the first delivery of an event id counts. The history follows arrival order, so where
-    batches end has no bearing on it.
+    Only the first delivery of an event id counts; a scan without one is never taken for a copy. The
+    history follows arrival order, so where batches end has no bearing on it.
 
-    Event ids are remembered for good, unless `memory` bounds that state. A copy that is then let
-    through does no harm as long as it says the same as the first delivery.
+    Of each scan only the id and time of arrival are kept, in a table. `memory` bounds how far back
+    that is searched. A copy that is then let through does no harm if it says the same as the first.
+
+    Changed records also go to a `topic` if one is given. With `pass_on`, the first deliveries are
+    written to a feed, from which other jobs can read scans without copies.
     """
 
     name = "bag_stage_job"
-    keeps_state = True
 
-    _RECORD = """
-        bag_id string, itinerary_id string, customer_id string, flight_id string, leg_index int,
-        stage string, last_scan_point string, last_event_time timestamp,
-        stage_rank int, event_id string, ingest_time timestamp
+    _RECORD = f"{BAG_STAGE_FORMAT.fields}, stage_rank int, event_id string, ingest_time timestamp"
+    _SCAN = """
+        event_id string, bag_id string, itinerary_id string, customer_id string, flight_id string,
+        leg_index int, event_type string, event_time timestamp, ingest_time timestamp,
+        scan_point_id string
     """
     _FURTHEST = ["leg_index", "stage_rank", "last_event_time", "event_id"]
 
     def __init__(
-        self, spark: SparkSession, source: Source, output: str, memory: timedelta | None = None
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str,
+        memory: timedelta | None = None,
+        topic: str | Topic | None = None,
+        pass_on: bool = False,
     ):
         super().__init__(spark, source, output)
         self.memory = memory
@@ -111,26 +120,50 @@ class BagStageJob(StreamJob):
             split_by=["ingest_date"],
             sort_by=["bag_id", "ingest_time"],
         )
+        seen = "event_id string, ingest_time timestamp, ingest_date date"
+        self.seen = Table(spark, f"{output}/seen_event_ids", seen, sort_by=["event_id"])
+        self.topic = open_topic(spark, topic) if topic else None
+        feed = Feed(spark, f"{output}/first_deliveries", self._SCAN, sort_by=["flight_id"])
+        self.passed = feed if pass_on else None
+        self._fields = feed.schema.names
 
     def outputs(self) -> Outputs:
-        return [self.history, self.changelog]
+        return [self.seen, self.history, self.changelog, *filter(None, [self.topic, self.passed])]
 
     def stream(self) -> DataFrame:
-        ids = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index"]
-        scans = self.scans(*ids, "event_type", "scan_point_id", *SCAN_ORDER).drop("message_id")
-        identified = scans.where(F.isnotnull("event_id"))
-        if self.memory is None:
-            return deliveries.dedupe_scans(identified)
-        recent = identified.withWatermark("ingest_time", interval(self.memory))
-        return recent.dropDuplicatesWithinWatermark(["event_id"])
+        return self.scans(*self._fields).drop("message_id")
 
     def write(self, batch: DataFrame, number: int) -> None:
+        scans = materialize(self._first_deliveries(batch, number), "first-deliveries")
+        ids = scans.where(F.isnotnull("event_id"))
+        self.seen.append(ids.withColumn("ingest_date", utc_date("ingest_time")), number)
+        self._advance(scans, number)
+        if self.passed:
+            self.passed.publish(scans, number)
+        if self.topic:
+            self.topic.publish(encode(self.changelog.written_by(number), BAG_STAGE_FORMAT), number)
+
+    def result(self) -> DataFrame:
+        return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
+
+    def _first_deliveries(self, batch: DataFrame, number: int) -> DataFrame:
+        has_id = F.isnotnull("event_id")
+        firsts = top_per_key(batch.where(has_id), ["event_id"], ["ingest_time"], 1).drop("row_no")
+        if number > 0:
+            firsts = materialize(firsts, "deliveries")
+            earlier = self.seen.matching(firsts.select("event_id"), before=number)
+            if self.memory is not None:
+                earlier = earlier.where(_within_memory(firsts, self.memory))
+            firsts = firsts.join(earlier, "event_id", "left_anti")
+        return firsts.unionByName(batch.where(~has_id))
+
+    def _advance(self, scans: DataFrame, number: int) -> None:
         renamed = {"scan_point_id": "last_scan_point", "event_time": "last_event_time"}
-        records = positioned(batch).withColumn("stage", stage_name("stage_rank"))
+        records = positioned(scans).withColumn("stage", stage_name("stage_rank"))
         record = F.struct(*self.history.schema.names[:-1])
         step = ["bag_id", "leg_index", "stage_rank"]
         # Most steps have one scan, which is then not written twice.
-        rescan = F.when(F.col("last.event_id") != F.col("first.event_id"), F.col("last"))
+        rescan = F.when(F.col("last") != F.col("first"), F.col("last"))
         steps = (
             records.withColumnsRenamed(renamed)
             .groupBy(key_hash(step), *step)
@@ -147,9 +180,6 @@ class BagStageJob(StreamJob):
         newest = steps.select(F.coalesce("rescan", "first").alias("last")).select("last.*")
         self.changelog.upsert(self._improved(newest, stored), number)
 
-    def result(self) -> DataFrame:
-        return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
-
     @staticmethod
     def _advances(steps: DataFrame, stored: DataFrame) -> DataFrame:
         """The steps beyond all that arrived earlier. A bag has seven steps a leg at most."""

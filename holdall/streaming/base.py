@@ -3,6 +3,7 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
@@ -132,29 +133,78 @@ class ClockedJob(StreamJob):
             self.evaluate(datetime.now(UTC))
 
 
+class JobGroup:
+    """Jobs that run together. Each resumes on its own, and each of `tiers` reads the one before."""
+
+    def __init__(self, spark: SparkSession, source: Source, *tiers: Sequence[StreamJob]):
+        self.spark = spark
+        self.source = source
+        self.tiers = tiers
+        self.jobs = [job for tier in tiers for job in tier]
+
+    def set_up(self) -> None:
+        for job in self.jobs:
+            job.set_up()
+
+    def start(
+        self, every: timedelta = TRIGGER, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        return self._start(self.jobs, every, state_partitions)
+
+    def run(self, every: timedelta = TRIGGER, state_partitions: int | None = None) -> None:
+        """Keep everything running; if one query fails, all are stopped."""
+        wait_for(self.start(every, state_partitions), every / len(self.jobs), self._tick_now)
+
+    def drain(self, state_partitions: int | None = None) -> Self:
+        """Carry everything that has arrived through all tiers, then return."""
+        for tier in self.tiers:
+            wait_for(self._start(tier, None, state_partitions))
+        return self
+
+    def tick(self, as_of: datetime) -> None:
+        """What the running group does by the clock."""
+
+    def _tick_now(self) -> None:
+        with temporary_scratch():
+            self.tick(datetime.now(UTC))
+
+    def _start(
+        self, jobs: Sequence[StreamJob], every: timedelta | None, state_partitions: int | None
+    ) -> list[StreamingQuery]:
+        self.set_up()
+        queries = []
+        with ExitStack() as on_failure:
+            for job in jobs:
+                queries.append(job.start(every, state_partitions))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
+
+
 class Evaluation(NamedTuple):
     as_of: datetime
     scan_batch: int
+    plan_digest: int = 0
 
 
 class EvaluationLog(Table):
-    """The clock of a job's last evaluation and the last batch of scans that it had seen."""
+    """The clock of a job's last evaluation, and the scans and plan that it had seen."""
 
     def __init__(self, job: ClockedJob):
-        schema = "as_of bigint, scan_batch bigint"
+        schema = "as_of bigint, scan_batch bigint, plan_digest bigint"
         super().__init__(job.spark, f"{job.checkpoint}/evaluated", schema)
 
-    def last(self, not_after: datetime) -> Evaluation | None:
-        row = self.read().first()
-        if row is None:
+    def last(self, not_after: datetime | None = None) -> Evaluation | None:
+        if not self.has(0):
             return None
-        last = Evaluation(from_epoch_micros(row.as_of), row.scan_batch)
-        if last.as_of > as_utc(not_after):
+        row = self.read().first()
+        last = Evaluation(from_epoch_micros(row.as_of), row.scan_batch, row.plan_digest)
+        if not_after and last.as_of > as_utc(not_after):
             raise ValueError(f"the clock cannot go back from {last.as_of} to {not_after}")
         return last
 
     def record(self, evaluation: Evaluation) -> None:
-        values = {"as_of": epoch_micros(evaluation.as_of), "scan_batch": evaluation.scan_batch}
+        values = evaluation._asdict() | {"as_of": epoch_micros(evaluation.as_of)}
         row = self.spark.range(1, numPartitions=1)
         self.replace(row.withColumns({name: F.lit(value) for name, value in values.items()}))
 

@@ -1,24 +1,25 @@
 """The whole pipeline: raw scans, through three jobs and four changelogs, into five tables."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from holdall.dashboards import Dashboards
+from holdall.functions.times import as_utc
 from holdall.jobs.monitoring import Monitors
+from holdall.jobs.topic_cleaning import POLICIES, clean_topic
 from holdall.operators.kpis import MONITOR_LOOKBACK
 from holdall.sources.messages import decode_changelog
 from holdall.sources.streams import MessageFiles, Source
 from holdall.streaming import loads
-from holdall.streaming.base import TRIGGER, StreamJob, wait_for
+from holdall.streaming.base import JobGroup
 from holdall.streaming.changelogs import BagLatestJob, FlightKpiAlertJob, ItineraryStatusJob
 
+CLEANING_INTERVAL = timedelta(hours=1)
+
 
 class _WindowLoad(loads.ServingLoad):
     """The KPI job sends a window again whenever it grows, so its windows are upserted."""
@@ -29,46 +30,57 @@ class _WindowLoad(loads.ServingLoad):
 
 
 class _KpiWindowsLoad(_WindowLoad, loads.FlightKpisLoad):
-    keys = ["flight_id", "dep_time"]
+    keys = ["flight_id", "dep_time", "date"]
 
 
 class _AlertWindowsLoad(_WindowLoad, loads.AlertsLoad):
-    keys = ["flight_id", "window_start"]
+    keys = ["flight_id", "window_start", "date"]
+
 
+class Deployment(JobGroup):
+    """Sets up and runs all jobs and loads under one `output` folder.
 
-class Deployment:
-    """Sets up and runs all jobs and loads under one `output` folder. Each resumes on its own."""
+    While it runs, it checks the monitors every minute and cleans its changelogs every hour.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, wall_clock: bool = False):
-        self.spark = spark
-        self.source = source
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str,
+        wall_clock: bool = False,
+        close_after: timedelta | None = None,
+    ):
+        windows = {"wall_clock": wall_clock, "close_after": close_after}
         bags = BagLatestJob(spark, source, output)
-        flights = FlightKpiAlertJob(spark, source, output, wall_clock=wall_clock)
+        flights = FlightKpiAlertJob(spark, source, output, **windows)
         itineraries = ItineraryStatusJob(spark, source, output)
         history = loads.BagEventsLoad(spark, source, output)
-        self.scan_readers = [bags, flights, itineraries, history]
-        self.changelog_readers = [
-            loads.BagLatestLoad(spark, bags.changelog.as_source(), output),
-            _KpiWindowsLoad(spark, flights.changelog.as_source(), output),
-            _AlertWindowsLoad(spark, flights.alert_changelog.as_source(), output),
-            loads.ItineraryStatusLoad(spark, itineraries.changelog.as_source(), output),
-        ]
-        self.loads = [history, *self.changelog_readers]
+        changelogs = {
+            loads.BagLatestLoad: bags.changelog,
+            _KpiWindowsLoad: flights.changelog,
+            _AlertWindowsLoad: flights.alert_changelog,
+            loads.ItineraryStatusLoad: itineraries.changelog,
+        }
+        readers = [load(spark, topic.as_source(), output) for load, topic in changelogs.items()]
+        super().__init__(spark, source, [bags, flights, itineraries, history], readers)
+        self.topics = {load.form.topic: topic for load, topic in changelogs.items()}
+        self.loads = [history, *readers]
         self.monitors = Monitors(spark, output)
-
-    def set_up(self) -> None:
-        for job in [*self.scan_readers, *self.changelog_readers]:
-            job.set_up()
-
-    def start(
-        self, every: timedelta = TRIGGER, state_partitions: int | None = None
-    ) -> list[StreamingQuery]:
-        return self._start([*self.scan_readers, *self.changelog_readers], every, state_partitions)
-
-    def run(self, every: timedelta = TRIGGER, state_partitions: int | None = None) -> None:
-        """Keep everything running and monitored; if one query fails, all are stopped."""
-        queries = self.start(every, state_partitions)
-        wait_for(queries, meanwhile=lambda: self.check_monitors(datetime.now(UTC)))
+        self._next_cleaning: datetime | None = None
+
+    def tick(self, as_of: datetime) -> None:
+        self.check_monitors(as_of)
+        self._next_cleaning = self._next_cleaning or as_of + CLEANING_INTERVAL
+        if as_of >= self._next_cleaning:
+            self._next_cleaning = as_of + CLEANING_INTERVAL
+            self.clean_topics(as_of)
+
+    def clean_topics(self, as_of: datetime) -> Self:
+        """Compact or expire each changelog by its policy. The jobs may be running meanwhile."""
+        for name, topic in self.topics.items():
+            clean_topic(topic, POLICIES[name], as_of)
+        return self
 
     def check_monitors(self, as_of: datetime) -> Self:
         """Record what the monitors show at `as_of`, unless that minute has been checked."""
@@ -76,15 +88,18 @@ class Deployment:
             self.monitors.check(self.dashboards(loaded_after=as_of - MONITOR_LOOKBACK), as_of)
         return self
 
-    def drain(self, state_partitions: int | None = None) -> Self:
-        """Carry everything that has arrived through to the tables, then return."""
-        for jobs in (self.scan_readers, self.changelog_readers):
-            wait_for(self._start(jobs, None, state_partitions))
-        return self
+    def dashboards(
+        self, loaded_after: datetime | None = None, since: datetime | None = None
+    ) -> Dashboards:
+        """Dashboards over the tables as they stand, or only over their recently loaded rows.
 
-    def dashboards(self, loaded_after: datetime | None = None) -> Dashboards:
-        """Dashboards over the tables as they stand, or only over their recently loaded rows."""
-        return Dashboards(**{load.serves.name: load.rows(loaded_after) for load in self.loads})
+        With `since`, the folders of scans and windows from earlier UTC dates are not opened.
+        """
+        tables = {load.serves.name: load.rows(loaded_after) for load in self.loads}
+        for name, rows in tables.items():
+            if since and "date" in rows.columns:
+                tables[name] = rows.where(F.col("date") >= as_utc(since).date())
+        return Dashboards(**tables)
 
     def result(self) -> DataFrame:
         """A health summary: each table's rows, distinct ids and newest time."""
@@ -99,25 +114,16 @@ class Deployment:
         ]
         return reduce(DataFrame.unionByName, summaries)
 
-    def _start(
-        self, jobs: Sequence[StreamJob], every: timedelta | None, state_partitions: int | None
-    ) -> list[StreamingQuery]:
-        self.set_up()
-        queries = []
-        with ExitStack() as on_failure:
-            for job in jobs:
-                queries.append(job.start(every, state_partitions))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
-
 
 def open_dashboards(
-    spark: SparkSession, output: str, loaded_after: datetime | None = None
+    spark: SparkSession,
+    output: str,
+    loaded_after: datetime | None = None,
+    since: datetime | None = None,
 ) -> Dashboards:
     """Dashboards over the tables that a deployment, perhaps in another process, keeps."""
     # Nothing is started, so the feed is never opened.
     deployment = Deployment(spark, MessageFiles(output), output)
     if not all(load.table.folder.exists() for load in deployment.loads):
         raise FileNotFoundError(f"{output} does not hold the tables of a deployment")
-    return deployment.dashboards(loaded_after)
+    return deployment.dashboards(loaded_after, since)

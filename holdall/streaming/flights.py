@@ -1,25 +1,31 @@
 """Stream jobs that follow flights."""
 
-from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.stages import stage_rank
-from holdall.functions.times import SECOND, floor_time, instant, utc_date
+from holdall.functions.times import SECOND, as_utc, floor_time, instant, utc_date
 from holdall.functions.values import or_blank
 from holdall.jobs.alerting import CutoffAlerter
 from holdall.operators import fleet, funnel, kpis, latest
 from holdall.operators.deliveries import DISORDER
-from holdall.operators.keyed import latest_per_key
+from holdall.operators.keyed import stacked
 from holdall.operators.routing import current_schedules
 from holdall.operators.scans import SCAN_ORDER, usable
 from holdall.sources.folders import materialize
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader
+from holdall.sources.topics import Topic
+from holdall.streaming.base import (
+    ClockedJob,
+    Evaluation,
+    EvaluationLog,
+    Outputs,
+    StreamJob,
+    TableReader,
+)
 
 
 class EventTimeKpiJob(StreamJob):
@@ -62,7 +68,8 @@ class FleetCoverageJob(StreamJob):
     """Keeps every flight's bag coverage current, and takes a bag off a flight that it has left.
 
     A departing bag can lower a flight's newest time, which no running total can undo. So a batch
-    recounts the flights that it touches from a table of who is on which flight.
+    recounts the flights that it touches. Newest scans are kept by bag and again by flight, so that
+    both lookups follow the order of their table.
     """
 
     name = "fleet_coverage_job"
@@ -77,11 +84,12 @@ class FleetCoverageJob(StreamJob):
             flight_id string, bags_total bigint, bags_on_plane bigint, bags_on_tray bigint,
             last_event_time timestamp
         """
+        self.newest = KeyedTable(spark, f"{output}/newest_scans", bag, ["bag_id"])
         self.bags = KeyedTable(spark, f"{output}/flight_bags", bag, ["flight_id", "bag_id"])
         self.table = KeyedTable(spark, f"{output}/fleet_coverage", coverage, ["flight_id"])
 
     def outputs(self) -> Outputs:
-        return [self.bags, self.table]
+        return [self.newest, self.bags, self.table]
 
     def stream(self) -> DataFrame:
         scans = self.scans("flight_id", "bag_id", "event_type", *SCAN_ORDER)
@@ -89,9 +97,9 @@ class FleetCoverageJob(StreamJob):
 
     def write(self, batch: DataFrame, number: int) -> None:
         arrived = materialize(latest.bag_latest(batch), "newest-scans")
-        stored = self.bags.lookup(arrived.select("bag_id"), before=number)
-        newest = latest.bag_latest(stored.unionByName(arrived))
-        self.bags.upsert(self.bags.difference(stored, newest), number)
+        stored = self.newest.lookup(arrived.select("bag_id"), before=number)
+        self.newest.upsert(latest.bag_latest(stored.unionByName(arrived)), number)
+        self.bags.upsert(self.bags.difference(stored, self.newest.written_by(number)), number)
 
         touched = self.bags.written_by(number).select("flight_id").distinct()
         recounted = fleet.flight_coverage(self.bags.lookup(touched))
@@ -110,13 +118,13 @@ class FleetCoverageJob(StreamJob):
 class FlightFunnelJob(ClockedJob):
     """Counts distinct bags at or past each stage, and takes snapshots against the schedule.
 
-    State is kept per flight and bag, so a crowded flight spreads over all tasks. With
-    `raise_alerts`, each snapshot is also checked against the cutoff rules. A snapshot covers the
-    flights that `schedules` returns, so a live run can narrow it to those of recent days.
+    Each bag's highest rank on each flight is stored, and a batch adds to a flight's totals the
+    stages that its bags have newly reached. With `raise_alerts` or a `topic` for them, each
+    snapshot is also checked against the cutoff rules. A snapshot covers the flights that
+    `schedules` returns, so a live run can narrow it to those of recent days.
     """
 
     name = "flight_funnel_job"
-    keeps_state = True
 
     def __init__(
         self,
@@ -125,70 +133,78 @@ class FlightFunnelJob(ClockedJob):
         output: str,
         schedules: TableReader,
         raise_alerts: bool = False,
+        topic: str | Topic | None = None,
     ):
         super().__init__(spark, source, output)
         self.schedules = schedules
-        self.alerter = CutoffAlerter(spark, output) if raise_alerts else None
+        self.alerter = CutoffAlerter(spark, output, topic) if raise_alerts or topic else None
         stages = ", ".join(f"{name} bigint" for name in funnel.FUNNEL_RANKS)
-        growth = f"flight_id string, {stages}, last_event_time timestamp"
+        rank = "flight_id string, bag_id string, rank int, earlier_rank int"
+        total = f"flight_id string, {stages}, last_event_time timestamp"
         snapshot = f"""
             flight_id string, dep_time timestamp, bag_cutoff_time timestamp, expected_bags int,
             {stages}, loaded_pct double, missing bigint, freshness_sec bigint,
-            snapshot_time timestamp, scan_batch bigint, snapshot_date date
+            snapshot_time timestamp, snapshot_no bigint, snapshot_date date
         """
-        layout = {"split_by": ["snapshot_date"], "sort_by": ["snapshot_time", "flight_id"]}
-        self.growth = Table(spark, f"{output}/funnel_growth", growth, sort_by=["flight_id"])
+        layout = {"split_by": ["snapshot_date"], "sort_by": ["flight_id", "snapshot_time"]}
+        self.ranks = KeyedTable(spark, f"{output}/funnel_ranks", rank, ["flight_id", "bag_id"])
+        self.totals = KeyedTable(spark, f"{output}/funnel_totals", total, ["flight_id"])
         self.snapshots = Table(spark, f"{output}/funnel_kpis", snapshot, **layout)
+        self.latest = KeyedTable(spark, f"{output}/funnel_latest", snapshot, ["flight_id"])
+        self.evaluations = EvaluationLog(self)
 
     def outputs(self) -> Outputs:
-        return [self.growth]
+        return [self.ranks, self.totals]
 
     def stream(self) -> DataFrame:
-        # In a stream the current time is that of the micro-batch, and is the same when the batch is
-        # repeated. A bag is new to a stage if it first got there in the batch that last touched it.
-        scans = self.scans("flight_id", "bag_id", "event_type", "event_time")
-        stamped = usable(scans, "flight_id", "bag_id").withColumns(
-            {"rank": stage_rank(), "batch_time": F.current_timestamp()}
-        )
-        batch_time = F.col("batch_time")
-        is_new = [
-            (F.min(F.when(F.col("rank") >= rank, batch_time)) == F.max(batch_time)).alias(name)
-            for name, rank in funnel.FUNNEL_RANKS.items()
-        ]
-        newest = F.max("event_time").alias("last_event_time")
-        return stamped.groupBy("flight_id", "bag_id").agg(*is_new, newest)
+        return self.scans("flight_id", "bag_id", "event_type", "event_time")
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.growth.append(self._per_flight(batch, F.count_if), number)
+        arrived = materialize(funnel.highest_ranks(batch), "ranks")
+        stored = self.ranks.lookup(arrived.select(*self.ranks.keys), before=number)
+        earlier = stored.select(*self.ranks.keys, F.col("rank").alias("earlier_rank"))
+        compared = arrived.join(earlier, self.ranks.keys, "left").fillna(0, ["earlier_rank"])
+        self.ranks.upsert(compared.where(F.col("rank") > F.col("earlier_rank")), number)
+
+        newly_reached = {
+            name: ((F.col("earlier_rank") < rank) & (F.col("rank") >= rank)).cast("long")
+            for name, rank in funnel.FUNNEL_RANKS.items()
+        }
+        parts = stacked(
+            self.totals.lookup(arrived.select("flight_id"), before=number),
+            self.ranks.written_by(number).withColumns(newly_reached),
+            arrived,
+        )
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in funnel.FUNNEL_RANKS]
+        newest = F.max("last_event_time").alias("last_event_time")
+        self.totals.upsert(parts.groupBy("flight_id").agg(*sums, newest), number)
 
     def evaluate(self, as_of: datetime) -> Self:
-        scan_batch = self.growth.last_number()
-        stamp = {
-            "snapshot_time": instant(as_of),
-            "snapshot_date": utc_date(instant(as_of)),
-            "scan_batch": F.lit(scan_batch),
-        }
-        if self._snapshot(stamp).isEmpty():
-            counts = self._per_flight(self.growth.read(before=scan_batch + 1), F.sum)
-            flights = funnel.flight_funnel(counts, current_schedules(self.schedules()), as_of)
-            self.snapshots.append(flights.withColumns(stamp))
-        if self.alerter:
-            self.alerter.evaluate(self._snapshot(stamp), as_of)
+        last = self.evaluations.last(as_of)
+        now = Evaluation(as_utc(as_of), self.totals.last_number())
+        # Snapshots take the number of their entry in the log. One that was cut short is completed.
+        if last is not None:
+            self._take_snapshot(last, self.evaluations.last_number())
+        if now != last:
+            self.evaluations.record(now)
+            self._take_snapshot(now, self.evaluations.last_number())
         return self
 
     def result(self) -> DataFrame:
         """Each flight's last snapshot."""
-        last = latest_per_key(self.snapshots.read(), ["flight_id"], ["snapshot_time", "scan_batch"])
-        return last.drop("snapshot_time", "scan_batch", "snapshot_date")
+        return self.latest.read().drop("snapshot_time", "snapshot_no", "snapshot_date")
 
-    def _snapshot(self, stamp: Mapping[str, Column]) -> DataFrame:
-        rows = self.snapshots.read()
-        for name, value in stamp.items():
-            rows = rows.where(F.col(name) == value)
-        return rows
-
-    @staticmethod
-    def _per_flight(rows: DataFrame, total: Callable[[str], Column]) -> DataFrame:
-        newest = F.max("last_event_time").alias("last_event_time")
-        stages = [total(name).alias(name) for name in funnel.FUNNEL_RANKS]
-        return rows.groupBy("flight_id").agg(*stages, newest)
+    def _take_snapshot(self, evaluation: Evaluation, number: int) -> None:
+        if self.latest.has(number):
+            return
+        counts, clock = self.totals.read(), evaluation.as_of
+        flights = funnel.flight_funnel(counts, current_schedules(self.schedules()), clock)
+        stamp = {
+            "snapshot_time": instant(clock),
+            "snapshot_no": F.lit(number),
+            "snapshot_date": utc_date(instant(clock)),
+        }
+        self.snapshots.append(flights.withColumns(stamp), number)
+        if self.alerter:
+            self.alerter.evaluate(self.snapshots.written_by(number), clock)
+        self.latest.upsert(self.snapshots.written_by(number), number)

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import instant, utc_date
+from holdall.functions.times import as_utc, instant, utc_date
 from holdall.operators import journeys, notifications
 from holdall.operators.journey_history import journey_history
 from holdall.operators.keyed import latest_per_key, stacked
@@ -17,7 +17,14 @@ from holdall.sources.messages import as_json
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import ClockedJob, Outputs, StreamJob, TableReader
+from holdall.streaming.base import (
+    ClockedJob,
+    Evaluation,
+    EvaluationLog,
+    Outputs,
+    StreamJob,
+    TableReader,
+)
 
 
 class NotificationChangelogJob(StreamJob):
@@ -69,7 +76,8 @@ class JourneyStatusJob(ClockedJob):
     """Records each itinerary's transfer-aware journey state whenever it differs from the last.
 
     Every evaluation reads the plan anew, so reroutes and delays count without a scan, as does a
-    cutoff that draws near.
+    cutoff that draws near. States are compared with a table of the current ones, never with the
+    history. A tick without a new scan, a change of plan or a passed deadline reads no bag at all.
     """
 
     name = "journey_status_job"
@@ -99,6 +107,8 @@ class JourneyStatusJob(ClockedJob):
         layout = {"split_by": ["status_date"], "sort_by": ["evaluation", "itinerary_id"]}
         self.facts = KeyedTable(spark, f"{output}/bag_facts", facts, ["bag_id"])
         self.status = Table(spark, f"{output}/journey_status", status, **layout)
+        self.states = KeyedTable(spark, f"{output}/journey_states", status, ["itinerary_id"])
+        self.evaluations = EvaluationLog(self)
 
     def outputs(self) -> Outputs:
         return [self.facts]
@@ -115,14 +125,39 @@ class JourneyStatusJob(ClockedJob):
         The job then goes on as if it had always been running. The plan must be given as logs of
         versions. Once anything is recorded, this does nothing.
         """
+        if not self.evaluations.has(0):
+            self.evaluations.record(Evaluation(as_of, scan_batch=-1))
         if not self.status.has(0):
             history = journey_history(scans, self.assignments(), self.schedules(), as_of)
             stamp = {"evaluation": F.lit(0), "status_date": utc_date("evaluated_at")}
             self.status.append(history.withColumns(stamp), 0)
+            self._update_states()
         return self
 
     def evaluate(self, as_of: datetime) -> Self:
-        plan = current_assignments(self.assignments()), current_schedules(self.schedules())
+        last = self.evaluations.last(as_of)
+        self._update_states()
+        plan = self.assignments(), self.schedules()
+        digest = journeys.plan_digest(*plan, as_of)
+        now = Evaluation(as_utc(as_of), self.facts.last_number(), digest)
+        if last is None or last._replace(as_of=now.as_of) != now:
+            self._record_changes(*plan, as_of)
+        if last != now:
+            self.evaluations.record(now)
+        return self
+
+    def last_states(self) -> DataFrame:
+        return self.states.read()
+
+    def result(self) -> DataFrame:
+        return self.last_states().where(F.col("bags_total") > 0).select(
+            "itinerary_id", "bags_total", "journey_state", "current_leg_index", "risk_flag"
+        )
+
+    def _record_changes(
+        self, assignments: DataFrame, schedules: DataFrame, as_of: datetime
+    ) -> None:
+        plan = current_assignments(assignments), current_schedules(schedules)
         states = journeys.journey_states(self.facts.read(), *plan, as_of)
         number = self.status.last_number() + 1
         stamp = {
@@ -133,15 +168,14 @@ class JourneyStatusJob(ClockedJob):
         changes = materialize(journeys.journey_changes(states, self.last_states()), "journeys")
         if not changes.isEmpty():
             self.status.append(changes.withColumns(stamp), number)
-        return self
-
-    def last_states(self) -> DataFrame:
-        return latest_per_key(self.status.read(), ["itinerary_id"], ["evaluation", "version_no"])
+            self._update_states()
 
-    def result(self) -> DataFrame:
-        return self.last_states().where(F.col("bags_total") > 0).select(
-            "itinerary_id", "bags_total", "journey_state", "current_leg_index", "risk_flag"
-        )
+    def _update_states(self) -> None:
+        """Carry the newest write of the history over to the current states, if that is owed."""
+        number = self.status.last_number()
+        if not self.states.has(number):
+            written = self.status.written_by(number)
+            self.states.upsert(latest_per_key(written, self.states.keys, ["version_no"]), number)
 
 
 class JourneyNotificationJob(JourneyStatusJob):

@@ -22,7 +22,8 @@ from holdall.streaming.base import Outputs, StreamJob
 class ServingLoad(StreamJob):
     """Validates a topic and writes it to a serving table. Rejected messages are passed over.
 
-    With `keys` it upserts and deletes; without, it appends every message, split by date.
+    With `keys` it upserts and deletes; without, it appends every message. The table is split by
+    `date` unless that can change under a key.
     """
 
     form: schemas.MessageFormat
@@ -32,12 +33,13 @@ class ServingLoad(StreamJob):
     def __init__(self, spark: SparkSession, source: Source, output: str):
         self.name = f"load_{self.serves.name}"
         super().__init__(spark, source, output)
-        path, schema = f"{output}/{self.serves.name}", self.serves.schema
-        if self.keys:
-            self.table = KeyedTable(spark, path, schema, self.keys)
+        path, dated = f"{output}/{self.serves.name}", f"{self.serves.schema}, date date"
+        if not self.keys:
+            self.table = Table(spark, path, dated, split_by=["date"], sort_by=self.serves.order)
+        elif "date" in self.keys:
+            self.table = KeyedTable(spark, path, dated, self.keys, split_by=["date"])
         else:
-            layout = {"split_by": ["date"], "sort_by": self.serves.order}
-            self.table = Table(spark, path, f"{schema}, date date", **layout)
+            self.table = KeyedTable(spark, path, self.serves.schema, self.keys)
 
     def outputs(self) -> Outputs:
         return [self.table]
@@ -49,8 +51,9 @@ class ServingLoad(StreamJob):
     def stream(self) -> DataFrame:
         if self.keys:
             version = F.col("message_id").alias("version")
-            return self.serves.rows(self.accepted(), "received_at", "is_deleted", version)
-        rows = self.serves.rows(self.accepted().where(~F.col("is_deleted")), "received_at")
+            rows = self.serves.rows(self.accepted(), "received_at", "is_deleted", version)
+        else:
+            rows = self.serves.rows(self.accepted().where(~F.col("is_deleted")), "received_at")
         return rows.withColumn("date", utc_date(self.serves.main_time))
 
     def write(self, batch: DataFrame, number: int) -> None:

@@ -131,6 +131,16 @@ def test_a_running_deployment_carries_scans_to_the_dashboards(job_of, send):
     assert tuples(per_minute) == [(NOON, 2)]
     assert "PartitionFilters: [isnotnull(date" in per_minute._jdf.queryExecution().toString()
 
+    today, tomorrow = (deployment.dashboards(since=at(days * 24 * 60)) for days in (0, 1))
+    assert (today.flight_kpis.count(), today.alerts.count()) == (1, 1)
+    for windows in (tomorrow.flight_kpis, tomorrow.alerts):
+        assert "PartitionFilters: [isnotnull(date" in windows._jdf.queryExecution().toString()
+        assert windows.isEmpty()
+
+    deployment.clean_topics(now + timedelta(days=8))
+    left = {name: topic.read().count() for name, topic in deployment.topics.items()}
+    assert left == {"bag_latest": 1, "flight_kpis": 0, "alerts": 0, "notifications": 0}
+
 
 def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_dir, tmp_path):
     feed = inputs.scan_feed(spark, hostile_dir)
@@ -147,21 +157,22 @@ def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_d
     assert tuples(in_steps.history.read()) == tuples(whole.history.read())
 
 
-def test_the_stage_job_can_forget_event_ids(job_of, send):
+def test_the_stage_job_keeps_only_ids_and_can_forget_them(job_of, send, tmp_path):
     job, loaded = job_of(bags.BagStageJob, memory=timedelta(hours=48)), scan(V.LOADED, 5)
-    send(scan(V.INDUCTED), loaded, loaded, scan(V.OFFLOADED, 6 * 24 * 60))
-    query = job.start(None)
-    wait_for([query])
-    assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
+    send(scan(V.INDUCTED), loaded, loaded)
+    assert job.drain().seen.read().columns == ["event_id", "ingest_time", "ingest_date"]
+    assert not list(tmp_path.glob("output/**/state"))
 
-    send({**loaded, "ingest_time": at(7 * 24 * 60)})
-    assert tuples(job.drain().result(), "stage") == [("OFFLOADED",)]
+    for hours, stage in [(47, "LOADED"), (49, "OFFLOADED")]:
+        send({**loaded, "event_type": V.OFFLOADED, "ingest_time": at(hours * 60)})
+        assert tuples(job.drain().result(), "stage") == [(stage,)]
     assert job.history.read().count() == 3
 
 
 def test_scans_without_an_event_id_are_never_taken_for_copies(job_of, send):
-    send(scan(V.INDUCTED, event_id=None), scan(V.LOADED, event_id=None))
+    send(scan(V.INDUCTED, event_id=None), scan(V.LOADED, 1, event_id=None))
     assert job_of(bags.DedupeJob).drain().result().count() == 2
+    assert job_of(bags.BagStageJob).drain().history.read().count() == 2
 
 
 def test_an_id_is_remembered_for_48_hours_after_it_was_passed_on(job_of, send):
@@ -231,6 +242,25 @@ def test_funnel_snapshots_and_alerts_need_no_scan(spark, job_of, send):
         (at(50), 1, 51 * 60),
     ]
     assert tuples(job.alerter.result(), "rule_id") == [("LOW_LOAD_RATE",), ("MISSED_CUTOFF",)]
+    assert "current_timestamp" not in job.stream()._jdf.queryExecution().analyzed().toString()
+    with pytest.raises(ValueError, match="cannot go back"):
+        job.evaluate(NOON)
+
+
+def test_an_idle_tick_reads_no_bags_and_no_clock_goes_back(spark, job_of, send, monkeypatch):
+    booked = assignments(spark, assignment("B1", "F1", "F2"))
+    timetable = schedules(spark, schedule("F2", bag_cutoff_time=at(100)))
+    job = job_of(itineraries.JourneyNotificationJob, lambda: booked, lambda: timetable)
+    send(scan(V.LOADED))
+    job.drain().evaluate(at(1))
+
+    with monkeypatch.context() as patched:
+        for table in (job.facts, job.status, job.states):
+            patched.setattr(table, "_load", lambda _: pytest.fail("an idle tick read a table"))
+        job.evaluate(at(55))
+    with pytest.raises(ValueError, match="cannot go back"):
+        job.evaluate(at(54))
+    assert tuples(job.evaluate(at(55, 1)).last_states(), "journey_state") == [(V.AT_RISK,)]
 
 
 def test_a_running_job_is_evaluated_by_the_wall_clock(spark, job_of, monkeypatch):
