@@ -7,14 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import from_epoch_micros
 from holdall.functions.values import entry_count
+from holdall.operators.keyed import stacked
 from holdall.operators.routing import current_assignments, current_schedules
 from holdall.sources.dataset import read_table, table_path
 from holdall.sources.folders import Folder, scratch_folder
-from holdall.sources.streams import MessageFiles, ScanFiles, ScanReplay
-from holdall.streaming.base import StreamJob
-from holdall.streaming.deployment import Deployment
+from holdall.sources.schemas import STORED_TOPICS
+from holdall.sources.streams import MessageFiles, ScanFiles
+from holdall.streaming.base import JobGroup, StreamJob
 
 # Plans run over a stored extract, so "now" defaults to the moment it ends, not to the wall clock.
 EXTRACT_START = datetime(2026, 3, 1, tzinfo=UTC)
@@ -51,6 +51,15 @@ def departure_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.repartition(partitions, "page_id") if partitions else pages
 
 
+def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the seven topics, each from the table that stores it."""
+    parts = [
+        read_table(spark, data_dir, table).where(F.col("topic").isin([f.topic for f in forms]))
+        for table, forms in STORED_TOPICS.items()
+    ]
+    return stacked(*parts)
+
+
 def scan_feed(spark: SparkSession, data_dir: str) -> ScanFiles:
     return ScanFiles(table_path(data_dir, "bag_scans"), batch_limit=_batch_bytes(spark))
 
@@ -64,32 +73,20 @@ def workspace(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def replay[Job: StreamJob | Deployment](job: Job) -> Job:
+def replay[Job: StreamJob | JobGroup](job: Job) -> Job:
     """Run a stream job over a stored table, file by file in batches of bounded size."""
-    return job.drain(_state_partitions(job.spark, job.source.location))
+    return job.drain(state_partitions(job.spark, job.source.location))
 
 
-def replay_in_arrival_order[Job: StreamJob](
-    job: type[Job], spark: SparkSession, data_dir: str, output: str | None
+def replay_in_arrival_order[Job: StreamJob | JobGroup](
+    job: type[Job], spark: SparkSession, data_dir: str, output: str | None, *arguments
 ) -> Job:
     """Run a job that needs its scans in ingest order, which stored files are not in.
 
-    Jobs order each batch themselves, so a table that fits one batch is read as it is. A larger one
-    is fed in slices of ingest time that hold about equally many scans.
+    Jobs order each batch themselves, so all that is new makes one batch, whatever its size.
     """
-    path, output = table_path(data_dir, "bag_scans"), workspace(spark, output)
-    slices = math.ceil(Folder(spark, path).size_in_bytes() / _batch_bytes(spark))
-    if slices <= 1:
-        return replay(job(spark, ScanFiles(path), output))
-    stored, arrival = scans(spark, data_dir), F.unix_micros("ingest_time")
-    shares = [step / slices for step in range(1, slices)]
-    cuts, end = stored.agg(F.percentile_approx(arrival, shares), F.max(arrival)).first()
-    feed = ScanReplay(stored, f"{output}/arrivals")
-    running = job(spark, feed.source, output)
-    for cut in [] if end is None else [*cuts, end]:
-        feed.advance_to(from_epoch_micros(cut))
-        running.drain(_state_partitions(spark, path))
-    return running
+    feed = ScanFiles(table_path(data_dir, "bag_scans"))
+    return replay(job(spark, feed, workspace(spark, output), *arguments))
 
 
 def counting_attributes(rows: DataFrame) -> DataFrame:
@@ -105,6 +102,13 @@ def log_report(log: logging.Logger, report: DataFrame) -> None:
             log.info("%s", row.asDict())
 
 
+def state_partitions(spark: SparkSession, path: str) -> int:
+    """The session's shuffle partitions, or fewer for a small table, but enough for all cores."""
+    needed = math.ceil(Folder(spark, path).size_in_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(needed, configured))
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
@@ -113,10 +117,3 @@ def _spread(spark: SparkSession, path: str) -> int | None:
     """The cores to share out a table of JSON over, if it is too small for Spark to split."""
     cores = spark.sparkContext.defaultParallelism
     return cores if Folder(spark, path).size_in_bytes() < cores * _SMALLEST_SPLIT_BYTES else None
-
-
-def _state_partitions(spark: SparkSession, path: str) -> int:
-    """The session's shuffle partitions, or fewer for a small table, but enough for all cores."""
-    needed = math.ceil(Folder(spark, path).size_in_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(needed, configured))
