@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.times import utc_date
-from holdall.operators.keyed import key_hash, stacked
+from holdall.operators.keyed import key_hash, latest_per_key
 from holdall.operators.scans import SCAN_ORDER, usable
-from holdall.sources.folders import materialize
+from holdall.sources.folders import materialize, temporary_scratch
 from holdall.sources.schemas import SCANS
 from holdall.sources.tables import KeyedTable, Table
 
@@ -16,8 +16,9 @@ from holdall.sources.tables import KeyedTable, Table
 class DailyMerge:
     """Merges days into a table of each bag's newest scan, oldest first, and logs every merge.
 
-    Both writes are numbered by the day. A day that is already merged changes nothing, and one that
-    was interrupted is completed from the table as it stood before that day.
+    The table keeps the scan that each day left a bag with, so it can be read as it stood before any
+    day. A day whose number of scans has changed since its merge, such as one that was still open,
+    is merged again, and so are the days after it. An unchanged day changes nothing.
     """
 
     _LOG = """
@@ -27,48 +28,71 @@ class DailyMerge:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        schema = f"{SCANS}, is_new boolean"
-        self.table = KeyedTable(spark, f"{output}/bag_latest", schema, ["bag_id"])
-        self.log = Table(spark, f"{output}/merge_log", self._LOG)
+        schema = f"{SCANS}, load_date date"
+        self.table = Table(spark, f"{output}/bag_latest", schema, sort_by=["bag_id"])
+        self.log = KeyedTable(spark, f"{output}/merge_log", self._LOG, ["load_date"])
 
     def merge(self, scans: DataFrame) -> None:
-        """Merge each UTC day of arrival in `scans` that lies after the last merged one.
+        """Merge the UTC days of arrival in `scans` that need it. A day must be given whole.
 
-        The scans are read once and staged by day, so that no merge reads another day's rows.
+        Those days are read once and staged, so that no merge reads another day's rows.
         """
         arrivals = usable(scans, "bag_id").withColumn("load_date", utc_date("ingest_time"))
-        if self.log.last_number() > 0:
-            arrivals = arrivals.where(F.col("load_date") > date.fromordinal(self.log.last_number()))
+        counts = dict(arrivals.groupBy("load_date").count().collect())
+        entries = sorted(self.log.versions().collect(), key=lambda entry: entry.version)
+        logged = {entry.load_date: entry for entry in entries}
+        days = _days_to_merge(counts, logged)
+        if not days:
+            return
         fields = F.struct(*(name for name in scans.columns if name != "bag_id"))
-        newest = arrivals.groupBy(key_hash(["bag_id"]), "load_date", "bag_id").agg(
-            F.max_by(fields, F.struct(*SCAN_ORDER)).alias("scan"), F.count("*").alias("scans")
+        newest = (
+            arrivals.where(F.col("load_date") >= days[0])
+            .groupBy(key_hash(["bag_id"]), "load_date", "bag_id")
+            .agg(F.max_by(fields, F.struct(*SCAN_ORDER)).alias("scan"))
+            .select("load_date", "bag_id", "scan.*")
         )
-        newest = newest.select("load_date", "bag_id", "scan.*", "scans")
-        staged = materialize(newest, "arrivals", split_by=["load_date"])
-        for (day,) in sorted(staged.select("load_date").distinct().collect()):
-            self._merge_day(day, staged.where(F.col("load_date") == day))
+        inserted = {day: entry.inserted for day, entry in logged.items()}
+        with temporary_scratch():
+            staged = materialize(newest, "arrivals", split_by=["load_date"])
+            for day in days:
+                tally = self._merge_day(day, staged.where(F.col("load_date") == day))
+                inserted[day] = tally["inserted"]
+                size = sum(count for earlier, count in inserted.items() if earlier <= day)
+                entry = {"load_date": day, "scans": counts[day], **tally, "table_rows": size}
+                row = self.spark.range(1, numPartitions=1)
+                self.log.upsert(row.withColumns({name: F.lit(entry[name]) for name in entry}))
 
     def latest_scans(self) -> DataFrame:
-        return self.table.read().drop("is_new")
+        return latest_per_key(self.table.read(), ["bag_id"], SCAN_ORDER).drop("load_date")
 
-    def _merge_day(self, day: date, arrived: DataFrame) -> None:
-        number, order = day.toordinal(), F.struct(*SCAN_ORDER)
-        stored = self.table.lookup(arrived.select("bag_id"), before=number)
-        compared = arrived.join(stored.select("bag_id", order.alias("stored")), "bag_id", "left")
-        changes = compared.withColumn("is_new", F.isnull("stored"))
-        self.table.upsert(changes.where(F.col("is_new") | (order > F.col("stored"))), number)
-
-        tallies = stacked(
-            arrived.select("scans"),
-            self.table.written_by(number).select("is_new"),
-            self.log.read(before=number).select("inserted"),
+    def _merge_day(self, day: date, arrived: DataFrame) -> dict[str, int]:
+        """Store the scans that are newer than all so far, and compare with the day before."""
+        order = F.struct(*SCAN_ORDER)
+        stored = self.table.matching(arrived.select("bag_id")).where(F.col("load_date") <= day)
+        stored = stored.groupBy("bag_id").agg(
+            F.max(F.when(F.col("load_date") < day, order)).alias("before"),
+            F.max(order).alias("so_far"),
         )
-        entry = tallies.agg(
-            F.lit(day).alias("load_date"),
-            F.sum("scans").alias("scans"),
-            F.count_if("is_new").alias("inserted"),
-            F.count_if(~F.col("is_new")).alias("updated"),
-            (F.count("scans") - F.count("is_new")).alias("stale"),
-            (F.zeroifnull(F.sum("inserted")) + F.count_if("is_new")).alias("table_rows"),
+        compared = arrived.join(stored, "bag_id", "left")
+        is_unstored = F.isnull("so_far") | (order > F.col("so_far"))
+        tally = compared.agg(
+            F.count_if(F.isnull("before")).alias("inserted"),
+            F.count_if(order > F.col("before")).alias("updated"),
+            F.count_if(order <= F.col("before")).alias("stale"),
+            F.count_if(is_unstored).alias("unstored"),
         )
-        self.log.append(entry, number)
+        tally = tally.first().asDict()
+        if tally.pop("unstored"):
+            self.table.append(compared.where(is_unstored))
+        return tally
+
+
+def _days_to_merge(counts: dict[date, int], logged: dict[date, Row]) -> list[date]:
+    """All days from the first that is new, has changed, or was logged before an earlier one."""
+    days, last_version = sorted(counts), -1
+    for place, day in enumerate(days):
+        entry = logged.get(day)
+        if entry is None or entry.scans != counts[day] or entry.version < last_version:
+            return days[place:]
+        last_version = entry.version
+    return []

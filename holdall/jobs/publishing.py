@@ -1,5 +1,6 @@
 """Sending schedules, assignments and scans out as JSON."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
@@ -7,17 +8,102 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import epoch_micros, from_epoch_micros, instant
+from holdall.functions.times import epoch_micros, floor_time, instant
 from holdall.functions.values import non_empty
+from holdall.operators.keyed import attach, stacked
 from holdall.operators.routing import current_versions
 from holdall.operators.scans import usable
+from holdall.sources.folders import materialize, temporary_scratch
 from holdall.sources.messages import WRITE_OPTIONS, encode
-from holdall.sources.schemas import ASSIGNMENT_FORMAT, SCAN_FORMAT, SCANS, SCHEDULE_FORMAT
+from holdall.sources.schemas import (
+    ASSIGNMENT_FORMAT,
+    SCAN_FORMAT,
+    SCANS,
+    SCHEDULE_FORMAT,
+    MessageFormat,
+)
 from holdall.sources.tables import Table, save
+from holdall.sources.topics import Topic, open_topic
 
 LOOKAHEAD = timedelta(seconds=30)
+FEEDS = (SCHEDULE_FORMAT, ASSIGNMENT_FORMAT, SCAN_FORMAT)
 
-_MESSAGE = ["topic", "message_key", "message_value"]
+# Where to send "schedule", "assignment" and "scans". The default is a folder under the output.
+Topics = Mapping[str, str | Topic | None]
+
+
+class Outbox:
+    """The record of what a publisher has sent, from which its topics are fed.
+
+    A run's messages are one atomic write here, and are then forwarded. A run that is cut short
+    between the two is completed by the next one.
+    """
+
+    _SCHEMA = """
+        run_at timestamp, topic string, message_key string, message_value string,
+        version_id bigint, event_time timestamp, arrival_hour timestamp
+    """
+
+    def __init__(self, spark: SparkSession, output: str, producer: str, topics: Topics | None):
+        self.table = Table(
+            spark,
+            f"{output}/outbox_{producer}",
+            self._SCHEMA,
+            split_by=["topic"],
+            sort_by=["message_key", "event_time", "version_id"],
+            clustered=True,
+        )
+        self.producer = producer
+        self.topics: dict[str, Topic] = {}
+        for name in (form.topic for form in FEEDS):
+            address = (topics or {}).get(name) or f"{output}/topics/{name}"
+            self.topics[name] = open_topic(spark, address)
+
+    def unsent(self, rows: DataFrame, form: MessageFormat) -> DataFrame:
+        """Messages for those of a growing table's rows, copies included, that were never sent.
+
+        Rows are counted per hour of arrival, and only hours whose count has changed are compared
+        message by message. No mark is involved, so a row is sent however late it was added.
+        """
+        messages = _messages(rows, form)
+        if not self.table.has(0):
+            return messages
+        sent = self.table.read().where(F.col("topic") == form.topic).select(*messages.columns)
+        owed, paid = (side.groupBy("arrival_hour").count() for side in (messages, sent))
+        changed = materialize(owed.subtract(paid).drop("count"), "changed-hours")
+        owed, paid = (attach(side, changed, "arrival_hour", "semi") for side in (messages, sent))
+        return owed.exceptAll(paid)
+
+    def send(self, messages: DataFrame, number: int) -> None:
+        self.table.append(messages, number)
+        self.forward()
+
+    def forward(self) -> None:
+        number = self.table.last_number()
+        for name, topic in self.topics.items():
+            topic.create()
+            if number >= 0 and not topic.has(number, self.producer):
+                messages = self.table.written_by(number).where(F.col("topic") == name)
+                if name != SCAN_FORMAT.topic:
+                    messages = messages.withColumn("message_id", F.col("version_id"))
+                topic.publish(messages, number, self.producer)
+
+
+class FeedPublisher:
+    """Sends every row of the three feeds as a keyed message, unless an earlier run has sent it.
+
+    A version's id is its position in the topic. Rows without a key cannot be sent.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, topics: Topics | None = None):
+        self.outbox = Outbox(spark, output, "feeds", topics)
+
+    def run(self, schedules: DataFrame, assignments: DataFrame, scans: DataFrame) -> None:
+        self.outbox.forward()
+        with temporary_scratch():
+            messages = stacked(*map(self.outbox.unsent, (schedules, assignments, scans), FEEDS))
+            if not messages.isEmpty():
+                self.outbox.send(messages, self.outbox.table.last_number() + 1)
 
 
 class Published(NamedTuple):
@@ -26,21 +112,22 @@ class Published(NamedTuple):
 
 
 def publish_topics(
-    schedules: DataFrame, assignments: DataFrame, scans: DataFrame, output: str
+    schedules: DataFrame,
+    assignments: DataFrame,
+    scans: DataFrame,
+    output: str,
+    topics: Topics | None = None,
 ) -> Published:
-    """Write every row as a keyed message, one folder per topic, replacing an earlier publication.
-
-    Rows without a key cannot be sent; the report counts `sent` and `skipped` per topic.
-    """
-    feeds = {SCHEDULE_FORMAT: schedules, ASSIGNMENT_FORMAT: assignments, SCAN_FORMAT: _trim(scans)}
-    messages, counts = [], []
-    for form, rows in feeds.items():
-        messages.append(encode(rows, form).select(*_MESSAGE))
+    """Run a `FeedPublisher`. The report counts the `sent` and `skipped` rows of each topic."""
+    publisher = FeedPublisher(scans.sparkSession, output, topics)
+    publisher.run(schedules, assignments, scans)
+    counts = []
+    for form, rows in zip(FEEDS, (schedules, assignments, scans)):
         sent = F.count_if(non_empty(form.id_field))
         totals = [sent.alias("sent"), (F.count("*") - sent).alias("skipped")]
         counts.append(rows.agg(F.lit(form.topic).alias("topic"), *totals))
     return Published(
-        save(reduce(DataFrame.union, messages), f"{output}/messages", split_by=["topic"]),
+        publisher.outbox.table.read().select("topic", "message_key", "message_value"),
         save(reduce(DataFrame.union, counts), f"{output}/report"),
     )
 
@@ -48,42 +135,35 @@ def publish_topics(
 class DueScanPublisher:
     """Sends each scan once, when it comes due, along with the plan that it refers to.
 
-    A run's messages are one atomic write numbered by its clock. That number is also the record of
-    how far scans were sent, so the two cannot disagree. Progress is by event time: a scan added to
-    the table behind that mark is not sent.
-    """
-
-    _SCHEMA = """
-        run_at timestamp, topic string, message_key string, message_value string,
-        version_id bigint, event_time timestamp
+    A scan that is added to the table after it came due goes out with the next run.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        layout = {"split_by": ["topic"], "sort_by": ["message_key", "event_time"]}
-        self.table = Table(spark, f"{output}/messages", self._SCHEMA, merge_above=None, **layout)
+    def __init__(self, spark: SparkSession, output: str, topics: Topics | None = None):
+        self.outbox = Outbox(spark, output, "due", topics)
 
     def run(
         self, scans: DataFrame, schedules: DataFrame, assignments: DataFrame, run_at: datetime
     ) -> None:
+        self.outbox.forward()
         due = usable(scans, "bag_id").where(F.col("event_time") <= instant(run_at + LOOKAHEAD))
-        last_run = self.table.last_number()
-        if last_run >= 0:
-            due = due.where(F.col("event_time") > instant(from_epoch_micros(last_run) + LOOKAHEAD))
-        # Ranges keep a bag's scans in order from file to file, yet spread a flooding tag. Copies
-        # of one scan are spread too, by the input partition that they came from.
-        in_order = due.withColumn("origin", F.spark_partition_id())
-        in_order = in_order.repartitionByRange("bag_id", "event_time", "origin")
-        messages = encode(_trim(in_order), SCAN_FORMAT).select(*_MESSAGE, "event_time")
-        for form, log in {SCHEDULE_FORMAT: schedules, ASSIGNMENT_FORMAT: assignments}.items():
-            named = due.select(form.id_field).distinct()
-            touched = current_versions(log, form.id_field).join(named, form.id_field, "left_semi")
-            plan = encode(touched, form).select(*_MESSAGE, "version_id")
-            messages = messages.unionByName(plan, allowMissingColumns=True)
-        self.table.append(messages.withColumn("run_at", instant(run_at)), epoch_micros(run_at))
+        with temporary_scratch():
+            unsent = materialize(self.outbox.unsent(due, SCAN_FORMAT), "due-scans")
+            if unsent.isEmpty():
+                return
+            # Ranges keep a bag's scans in order from file to file, yet spread a flooding tag.
+            # Copies of one scan are spread too, by the input partition that they came from.
+            in_order = unsent.withColumn("origin", F.spark_partition_id())
+            parts = [in_order.repartitionByRange("message_key", "event_time", "origin")]
+            for form, log in {SCHEDULE_FORMAT: schedules, ASSIGNMENT_FORMAT: assignments}.items():
+                key = form.id_field
+                named = unsent.select(F.json_tuple("message_value", key).alias(key)).distinct()
+                parts.append(_messages(current_versions(log, key).join(named, key, "semi"), form))
+            number = max(epoch_micros(run_at), self.outbox.table.last_number() + 1)
+            self.outbox.send(stacked(*parts).withColumn("run_at", instant(run_at)), number)
 
     def result(self) -> DataFrame:
         """What each run sent under each key."""
-        sent = self.table.read().groupBy("run_at", "topic", "message_key")
+        sent = self.outbox.table.read().groupBy("run_at", "topic", "message_key")
         return sent.agg(F.count("*").alias("messages"), F.max("version_id").alias("version_id"))
 
 
@@ -107,6 +187,15 @@ def _export(spark: SparkSession, output: str, schema: str) -> Table:
     return Table(spark, f"{output}/scans", schema, **layout)
 
 
+def _messages(rows: DataFrame, form: MessageFormat) -> DataFrame:
+    if form == SCAN_FORMAT:
+        rows, order, arrival = _trim(rows), "event_time", "ingest_time"
+    else:
+        order, arrival = "version_id", "published_at"
+    hour = floor_time(arrival, timedelta(hours=1)).alias("arrival_hour")
+    return encode(rows, form).select("topic", "message_key", "message_value", order, hour)
+
+
 def _trim(scans: DataFrame) -> DataFrame:
     """Confidence travels with four decimals."""
     return scans.withColumn("confidence", F.bround("confidence", 4))

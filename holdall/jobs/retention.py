@@ -22,13 +22,25 @@ class ScanLog(Table):
     def __init__(self, spark: SparkSession, output: str):
         layout = {"split_by": ["ingest_date"], "sort_by": ["ingest_time"], "merge_above": None}
         super().__init__(spark, f"{output}/scan_log", f"{SCANS}, ingest_date date", **layout)
+        self._tallies = Table(spark, f"{output}/scan_log_tallies", "ingest_date date, rows bigint")
 
     def store(self, scans: DataFrame) -> None:
-        """Store whole days of scans, replacing those days if they were stored before."""
-        self.append(scans.withColumn("ingest_date", utc_date("ingest_time")))
+        """Store those whole days of `scans` that are new, or larger than they have ever been."""
+        self._tally_newest()
+        dated = scans.withColumn("ingest_date", utc_date("ingest_time"))
+        if self.has(0):
+            sizes = dated.groupBy("ingest_date").count().join(self._stored(), "ingest_date", "left")
+            grown = sizes.where(F.col("count") > F.zeroifnull("rows_stored")).collect()
+            if not grown:
+                return
+            dated = dated.where(F.col("ingest_date").isin([day.ingest_date for day in grown]))
+        self.append(dated)
+        self._tally_newest()
+        self.remove_superseded()
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
         """Remove the scans that arrived more than `retention` before `as_of`."""
+        self._tally_newest()
         horizon = as_utc(as_of - retention)
         cut_day = self.read().where(F.col("ingest_date") == horizon.date())
         is_kept = F.col("ingest_time") >= instant(horizon)
@@ -42,8 +54,22 @@ class ScanLog(Table):
         for day in affected:
             self.folder.create(f"{commit}/ingest_date={day}")
         self._write(cut_day.where(is_kept & F.col("ingest_date").isin(affected)), commit)
+        self._tally_newest()
         self.remove_superseded()
 
+    def report(self) -> DataFrame:
+        """Per date that was ever stored, how many rows the log has lost and still holds."""
+        kept = self.read().groupBy("ingest_date").agg(
+            F.count("*").alias("kept"), F.min("ingest_time").alias("oldest_kept")
+        )
+        return self._stored().join(kept, "ingest_date", "left").select(
+            "ingest_date",
+            "rows_stored",
+            (F.col("rows_stored") - F.zeroifnull("kept")).alias("rows_expired"),
+            F.zeroifnull("kept").alias("rows_kept"),
+            "oldest_kept",
+        )
+
     def folders_by_date(self, before: int | None = None) -> dict[date, str]:
         """The subfolder of each date that has rows."""
         owners = {}
@@ -63,17 +89,12 @@ class ScanLog(Table):
         unused = set(stored) - set(self.folders_by_date().values())
         return sorted(name for name in unused if self.folder.size_in_bytes(name))
 
+    def _stored(self) -> DataFrame:
+        return self._tallies.read().groupBy("ingest_date").agg(F.max("rows").alias("rows_stored"))
 
-def retention_report(stored: DataFrame, log: ScanLog) -> DataFrame:
-    """Per date of the scans that were `stored`, how many the log has lost and still holds."""
-    before = stored.groupBy(utc_date("ingest_time").alias("ingest_date")).count()
-    after = log.read().groupBy("ingest_date").agg(
-        F.count("*").alias("kept"), F.min("ingest_time").alias("oldest_kept")
-    )
-    return before.join(after, "ingest_date", "left").select(
-        "ingest_date",
-        F.col("count").alias("rows_stored"),
-        (F.col("count") - F.zeroifnull("kept")).alias("rows_expired"),
-        F.zeroifnull("kept").alias("rows_kept"),
-        "oldest_kept",
-    )
+    def _tally_newest(self) -> None:
+        """Count the rows of the last write, so that their number outlasts their expiry."""
+        number = self.last_number()
+        if not self._tallies.has(number):
+            days = self.written_by(number).groupBy("ingest_date")
+            self._tallies.append(days.agg(F.count("*").alias("rows")), number)

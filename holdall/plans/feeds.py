@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdall.functions.values import attribute, entry_count
 from holdall.jobs import publishing, topic_upkeep
 from holdall.jobs.daily_merge import DailyMerge
-from holdall.jobs.retention import ScanLog, retention_report
+from holdall.jobs.retention import ScanLog
 from holdall.operators import deliveries
 from holdall.plans import inputs
 from holdall.plans.inputs import EXTRACT_END
@@ -25,14 +25,19 @@ log = logging.getLogger(__name__)
 PUBLISHING_RUNS = tuple(EXTRACT_END - timedelta(hours=hours) for hours in (24, 1, 0.5))
 
 
-def publish_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topics: publishing.Topics | None = None,
+) -> DataFrame:
     """Publish schedules, assignments and scans as keyed JSON, and read the messages back.
 
     `time_text` and `entry_count` are taken from the written JSON, as a consumer would see them.
     """
     plan = inputs.schedule_log(spark, data_dir), inputs.assignment_log(spark, data_dir)
-    scans = inputs.scans(spark, data_dir)
-    messages, report = publishing.publish_topics(*plan, scans, inputs.workspace(spark, output))
+    scans, output = inputs.scans(spark, data_dir), inputs.workspace(spark, output)
+    messages, report = publishing.publish_topics(*plan, scans, output, topics)
     inputs.log_report(log, report)
     probe = """
         dep_time string, event_time string, legs array<struct<>>, attributes map<string, string>
@@ -49,9 +54,10 @@ def publish_due_scans(
     data_dir: str,
     output: str | None = None,
     run_at: Sequence[datetime] = PUBLISHING_RUNS,
+    topics: publishing.Topics | None = None,
 ) -> DataFrame:
     """At each clock, publish the scans that have come due and the plan that they touch."""
-    publisher = publishing.DueScanPublisher(spark, inputs.workspace(spark, output))
+    publisher = publishing.DueScanPublisher(spark, inputs.workspace(spark, output), topics)
     plan = inputs.schedule_log(spark, data_dir), inputs.assignment_log(spark, data_dir)
     for clock in run_at:
         publisher.run(inputs.scans(spark, data_dir), *plan, clock)
@@ -183,11 +189,10 @@ def scan_history_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = EXTRACT_END
 ) -> DataFrame:
     """Store the scan log, apply its seven-day retention, and report what each day kept and lost."""
-    scans, stored = inputs.scans(spark, data_dir), ScanLog(spark, inputs.workspace(spark, output))
-    if not stored.has(0):
-        stored.store(scans)
+    stored = ScanLog(spark, inputs.workspace(spark, output))
+    stored.store(inputs.scans(spark, data_dir))
     stored.expire(as_of)
-    return retention_report(scans, stored)
+    return stored.report()
 
 
 SCAN_HISTORY_RETENTION_SQL = f"""{WITH_TABLES}

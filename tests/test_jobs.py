@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +17,7 @@ from holdall.operators import funnel
 from holdall.plans import feeds
 from holdall.sources.dataset import read_table
 from tests.comparing import records, tuples
-from tests.rows import NOON, at, frame, scan, scans, schedule, schedules
+from tests.rows import NOON, assignments, at, frame, scan, scans, schedule, schedules
 
 DAY = 24 * 60
 
@@ -48,7 +47,7 @@ def test_published_messages_parse_back_to_their_rows(spark, hostile_dir, hostile
     sent = [(topic, key, on_the_wire(json.loads(value))) for topic, key, value in tuples(messages)]
     assert Counter(sent) == Counter(expected)
     assert tuples(report) == sorted(counts)
-    folders = {folder.name for folder in tmp_path.glob("messages/*/topic=*")}
+    folders = {folder.name for folder in tmp_path.glob("outbox_feeds/*/topic=*")}
     assert folders == {"topic=schedule", "topic=assignment", "topic=scans"}
 
 
@@ -63,10 +62,10 @@ def test_an_export_is_one_scan_per_line_and_replaces_the_last(
     spark, hostile_dir, hostile_tables, tmp_path
 ):
     publishing.export_scans(scans(spark, scan("from an earlier export")), str(tmp_path))
-    folder = publishing.export_scans(read_table(spark, hostile_dir, "bag_scans"), str(tmp_path))
+    publishing.export_scans(read_table(spark, hostile_dir, "bag_scans"), str(tmp_path))
 
     exported = []
-    for file in Path(folder.removeprefix("file:")).glob("*.json"):
+    for file in tmp_path.rglob("*.json"):
         lines = [json.loads(line) for line in file.read_bytes().splitlines()]
         times = [line["event_time"] or "" for line in lines]
         assert times == sorted(times)
@@ -84,7 +83,7 @@ def test_due_scans_go_out_once_and_in_each_bags_order(spark, sample_dir, tmp_pat
     for clock in (at(-DAY), at(-DAY), at(-2 * DAY)):
         publishing.DueScanPublisher(session, str(tmp_path)).run(*tables, clock)
 
-    files = sorted(tmp_path.glob("messages/*/topic=scans/*.parquet"))
+    files = sorted(tmp_path.glob("outbox_due/*/topic=scans/*.parquet"))
     values = [value for file in files for value in pq.read_table(file)["message_value"].to_pylist()]
     sent = [(row["bag_id"], row["event_time"]) for row in map(json.loads, values)]
     due = [
@@ -97,6 +96,25 @@ def test_due_scans_go_out_once_and_in_each_bags_order(spark, sample_dir, tmp_pat
     assert len(sent) == len(due)
 
 
+def test_scans_added_behind_a_run_go_out_with_the_next(spark, tmp_path):
+    first = scan(V.INDUCTED, -1)
+    added = [first, scan(V.CHECKED_IN, -5, ingest_time=at(1)), scan(V.LOADED, -DAY, bag_id="B2")]
+    plan = schedules(spark, schedule("F1", version_id=7)), assignments(spark)
+    publisher = publishing.DueScanPublisher(spark, str(tmp_path))
+    publisher.run(scans(spark, first), *plan, NOON)
+    for clock in (at(2), at(2), at(3)):
+        publisher.run(scans(spark, first, *added), *plan, clock)
+
+    assert tuples(publisher.result()) == [
+        (NOON, "scans", "B1", 1, None),
+        (NOON, "schedule", "F1", 1, 7),
+        (at(2), "scans", "B1", 2, None),
+        (at(2), "scans", "B2", 1, None),
+        (at(2), "schedule", "F1", 1, 7),
+    ]
+    assert publisher.outbox.topics["scans"].read().count() == 4
+
+
 def test_a_rerun_replaces_the_schedule_and_a_dead_feed_does_not(spark, sample_dir, tmp_path):
     names = ["departure_feed", "destinations", "aircraft_types"]
     pages, *lookups = [read_table(spark, sample_dir, name) for name in names]
@@ -139,8 +157,9 @@ def test_alerts_reach_the_table_and_the_topic_once_per_clock(spark, tmp_path):
 def test_compacting_a_compacted_log_in_place_keeps_its_messages(spark, hostile_dir, tmp_path):
     log = read_table(spark, hostile_dir, "plan_messages")
     once = topic_upkeep.compact_topics(log, str(tmp_path))
-    twice = topic_upkeep.compact_topics(once, str(tmp_path))
-    assert tuples(twice, *log.columns) == tuples(once, *log.columns)
+    kept = tuples(once, *log.columns)
+    assert tuples(topic_upkeep.compact_topics(once, str(tmp_path)), *log.columns) == kept
+    assert len(list(tmp_path.glob("compacted/*"))) == 1
 
 
 def test_the_quarantine_report_adds_up_to_the_input(spark, hostile_dir, hostile_tables, tmp_path):
@@ -175,14 +194,35 @@ def test_daily_merges_end_where_one_pass_does(spark, tmp_path):
     assert newest == [("B1", V.LOADED), ("B2", V.INDUCTED), ("B3", V.CHECKED_IN)]
 
 
+def test_a_day_that_was_merged_while_open_is_completed(spark, tmp_path):
+    morning = [scan(V.CHECKED_IN, -60)]
+    afternoon = [scan(V.LOADED, 60), scan(V.INDUCTED, 60, bag_id="B2")]
+    later = [*afternoon, scan(V.LOADED, DAY, bag_id="B3")]
+    merge = DailyMerge(spark, str(tmp_path))
+    merge.merge(scans(spark, *morning))
+    merge.merge(scans(spark, *morning, *later))
+    on_disk = set(tmp_path.rglob("*"))
+    merge.merge(scans(spark, *morning, *later))
+
+    assert set(tmp_path.rglob("*")) == on_disk
+    assert tuples(merge.log.read()) == [
+        (date(2026, 3, 10), 3, 2, 0, 0, 2),
+        (date(2026, 3, 11), 1, 1, 0, 0, 3),
+    ]
+    newest = tuples(merge.latest_scans(), "bag_id", "event_type")
+    assert newest == [("B1", V.LOADED), ("B2", V.INDUCTED), ("B3", V.LOADED)]
+
+
 @pytest.mark.parametrize("same_process", [True, False])
-def test_retention_rewrites_only_the_date_that_it_cuts(spark, tmp_path, same_process):
+def test_retention_rewrites_only_the_date_that_it_cuts(spark, tmp_path, monkeypatch, same_process):
     arrivals = [at(-9 * DAY), at(-7 * DAY, -0.000001), at(-7 * DAY), NOON]
     log = ScanLog(spark, str(tmp_path))
     log.store(scans(spark, *(scan(V.INDUCTED, ingest_time=time) for time in arrivals)))
     untouched = set(tmp_path.glob("**/ingest_date=2026-03-10/*"))
 
-    log = log if same_process else ScanLog(spark, str(tmp_path))
+    if not same_process:
+        monkeypatch.setattr("holdall.sources.folders._made", set())
+    log = ScanLog(spark, str(tmp_path))
     log.expire(NOON)
     assert tuples(log.read(), "ingest_time") == [(at(-7 * DAY),), (NOON,)]
     assert set(tmp_path.glob("**/ingest_date=2026-03-10/*")) == untouched
