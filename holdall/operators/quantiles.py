@@ -10,20 +10,21 @@ from holdall.sources.folders import materialize
 
 # Values in one histogram bucket differ by less than half a percent.
 _BUCKETS_PER_LOG_UNIT = 256
+_FINEST_STEP = 0.001
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
-    """One row per group with a column for each percentile of a positive `value`.
+    """One row per group with a column for each percentile of `value`.
 
     Percentile p is the value at place ceil(p / 100 * n) among the group's n sorted values. A first
     pass counts a logarithmic histogram and finds the bucket that holds each place; a second sorts
     the distinct values of those buckets alone. `rows` is read twice, and keys must not be null.
     """
-    bucketed = rows.select(
-        *keys, value, F.floor(F.log(value) * _BUCKETS_PER_LOG_UNIT).alias("bucket")
-    )
+    # The inverse hyperbolic sine is a logarithm that carries on through zero.
+    magnitude = F.asinh(F.col(value) / _FINEST_STEP)
+    bucketed = rows.select(*keys, value, F.floor(magnitude * _BUCKETS_PER_LOG_UNIT).alias("bucket"))
     group = Window.partitionBy(*keys)
     histogram = bucketed.groupBy(*keys, "bucket").count().withColumns(
         {

@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 from holdall.functions.times import seconds_between, utc_date
 from holdall.functions.values import itself_and_all, non_empty, or_blank
 from holdall.operators.kpis import DEGRADED_SEC
+from holdall.operators.quantiles import exact_percentiles
 from holdall.operators.scans import usable
 from holdall.vocabulary import ALL
 
-# 2^14 HyperLogLog registers: at most 16 KB a summary, with a standard error of 0.8%.
-HLL_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
-DELAY_QUANTILES = {"p50_sec": 0.5, "p95_sec": 0.95, "p99_sec": 0.99}
+# A theta sketch keeps the 2^13 smallest hashes: at most 64 KB, with a standard error of 1.1%. Which
+# hashes these are depends on the set alone, not on repeats or on how partial sketches were merged.
+THETA_PRECISION = 13
+DELAY_PERCENTILES = {"p50_sec": 50, "p95_sec": 95, "p99_sec": 99}
+# The summaries of this many tasks are merged together, before the results are merged in turn.
+_TASKS_PER_MERGE = 1_000
 
 FLOOD_COLUMNS = ("bag_id", "customer_id", "flight_id", "scan_point_id")
 FLOOD_SHARE = 0.01
 
 
-def daily_sketches(scans: DataFrame, precision: int = HLL_PRECISION) -> DataFrame:
-    """Per airport and day, the scan count and HyperLogLog summaries of its bags and customers."""
+def daily_sketches(scans: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
+    """Per airport and day, the scan count and theta sketches of its bags and customers."""
     airport = or_blank("airport").alias("airport")
     days = usable(scans, "bag_id").groupBy(airport, utc_date("event_time").alias("scan_date"))
     return days.agg(
         F.count("*").alias("scans"),
-        F.hll_sketch_agg("bag_id", precision).alias("bags"),
-        F.hll_sketch_agg(F.nullif("customer_id", F.lit("")), precision).alias("customers"),
+        F.theta_sketch_agg("bag_id", precision).alias("bags"),
+        F.theta_sketch_agg(F.nullif("customer_id", F.lit("")), precision).alias("customers"),
     )
 
 
-def distinct_rollups(sketches: DataFrame) -> DataFrame:
+def distinct_rollups(sketches: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
     """Distinct bags and customers per airport and day, and over all of either or both."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("bags", "customers")]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, precision)).alias(name)
+        for name in ("bags", "customers")
+    ]
     return (
         sketches.withColumn("airport", itself_and_all("airport"))
         .withColumn("scan_date", itself_and_all(F.col("scan_date").cast("string")))
@@ -44,20 +49,20 @@ def distinct_rollups(sketches: DataFrame) -> DataFrame:
     )
 
 
-def ingest_delay(scans: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """The median and tail of delivery delay per airport and reader type, and over all of them."""
+def ingest_delay(scans: DataFrame) -> DataFrame:
+    """The median and tail of delivery delay per airport and reader type, and over all of them.
+
+    Delays are counted in a histogram whose buckets spread over the tasks, the overall group's too.
+    """
     reader = ["airport", "reader_type"]
-    delays = usable(scans).select(
-        *(or_blank(name).alias(name) for name in reader),
-        seconds_between("event_time", "ingest_time").alias("delay"),
+    own = F.struct(*(or_blank(name).alias(name) for name in reader))
+    overall = F.struct(*(F.lit(ALL).alias(name) for name in reader))
+    delay = seconds_between("event_time", "ingest_time").alias("delay")
+    delays = usable(scans).select(F.inline(F.array(own, overall)), delay)
+    counts = delays.groupBy(*reader).agg(
+        F.count("*").alias("scans"), F.count_if(F.col("delay") > DEGRADED_SEC).alias("over_60_sec")
     )
-    groups = delays.groupingSets([reader, []], *reader).agg(
-        F.count("*").alias("scans"),
-        F.count_if(F.col("delay") > DEGRADED_SEC).alias("over_60_sec"),
-        F.percentile_approx("delay", list(DELAY_QUANTILES.values()), accuracy).alias("quantiles"),
-    )
-    quantiles = [F.get("quantiles", i).alias(name) for i, name in enumerate(DELAY_QUANTILES)]
-    return groups.fillna(ALL, reader).select(*reader, "scans", "over_60_sec", *quantiles)
+    return counts.join(exact_percentiles(delays, reader, "delay", DELAY_PERCENTILES), reader)
 
 
 def heavy_keys(
@@ -74,12 +79,18 @@ def heavy_keys(
     # Null and '' take places among the most frequent values too.
     places = math.ceil(1 / (0.5 * share)) + 2
 
+    def summed(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), F.lit(counters)).alias(name)
+
     def frequent(name: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(counters))
+        merged = F.call_function("approx_top_k_combine", F.col(name), F.lit(counters))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(places))
         return F.struct(F.lit(name).alias("key_name"), top.alias("top"))
 
+    merges = rows.withColumn("_merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    partial = merges.groupBy("_merge").agg(F.count("*").alias("_rows"), *map(summed, columns))
     tops = F.array(*map(frequent, columns)).alias("all")
-    summary = rows.agg(F.count("*").alias("total_rows"), tops)
+    summary = partial.groupBy(F.lit(ALL)).agg(F.sum("_rows").alias("total_rows"), tops)
     values = summary.select("total_rows", F.inline("all")).select("*", F.inline("top"))
     heavy = values.where(non_empty("item") & (F.col("count") >= threshold * F.col("total_rows")))
     return heavy.select(

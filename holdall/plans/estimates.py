@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdall.models import carousel_wait, missed_connection, reader_health
+from holdall.models import carousel_wait, checkin_load, missed_connection, reader_health
 from holdall.operators import sketches
 from holdall.plans import inputs
-from holdall.plans.inputs import EXTRACT_END
+from holdall.plans.inputs import EXTRACT_END, EXTRACT_START
 from holdall.sources.tables import save
 
 log = logging.getLogger(__name__)
@@ -68,3 +68,20 @@ def scan_point_anomalies(
     """Learn what normal readers look like, and rank the scan points that need maintenance."""
     scans = inputs.scans(spark, data_dir)
     return reader_health.rank_scan_points(scans, inputs.workspace(spark, output)).rows
+
+
+def forecast_checkin_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime = EXTRACT_START,
+    test_from: datetime = TEST_FROM,
+    as_of: datetime = EXTRACT_END,
+) -> DataFrame:
+    """Learn how bags show up before departure, and forecast every airport's hourly check-ins."""
+    scans, schedules = inputs.scans(spark, data_dir), inputs.schedules(spark, data_dir)
+    rows, report = checkin_load.forecast_checkin_load(
+        scans, schedules, inputs.workspace(spark, output), since, test_from, as_of
+    )
+    inputs.log_report(log, report)
+    return rows

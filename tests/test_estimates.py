@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdall import vocabulary as V
-from holdall.models import carousel_wait, missed_connection, reader_health
+from holdall.models import carousel_wait, checkin_load, missed_connection, reader_health
 from holdall.operators import sketches
 from holdall.plans import estimates, inputs
 from holdall.plans.estimates import TEST_FROM
@@ -38,6 +38,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert all(abs(e - x) <= max(2, 0.05 * x) for e, x in zip(estimate[3:], exact[3:]))
 
 
+def test_distinct_counts_do_not_change_with_repeats_or_partitions(spark, large_dir):
+    once = inputs.scans(spark, large_dir).select("airport", "event_time", "bag_id", "customer_id")
+    plain, doubled = (
+        tuples(sketches.distinct_rollups(sketches.daily_sketches(rows)).drop("scans"))
+        for rows in (once, once.union(once).repartition(7))
+    )
+    assert plain == doubled
+
+
 def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     statement = f"""{WITH_TABLES}
         SELECT coalesce(place, '__all'), coalesce(reader, '__all'), list(delay ORDER BY delay)
@@ -74,7 +83,8 @@ def test_heavy_keys_of_the_feed(spark, data_dir):
     assert_heavy_keys(reported, inputs.scans(spark, data_dir), sketches.FLOOD_COLUMNS)
 
 
-def test_heavy_keys_survive_a_flood_of_one_off_values(spark):
+def test_heavy_keys_survive_a_flood_of_one_off_values(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
     rows = spark.range(300_000, numPartitions=5).selectExpr(
         """CASE WHEN id < 3000 THEN 'early burst' WHEN id % 99 = 0 THEN 'thin trickle'
                 WHEN id % 211 = 0 THEN 'too light' WHEN id % 7 = 0 THEN NULL
@@ -198,3 +208,36 @@ def test_the_worn_readers_of_the_feed_are_found(spark, large_dir):
     flagged = dict(tuples(ranked, "scan_point_id", "needs_maintenance"))
     assert any(is_worn.values())
     assert {point: flagged[point] for point in is_worn} == is_worn
+
+
+def test_every_airport_hour_has_its_check_ins_and_a_forecast(spark, data_dir):
+    statement = f"""{WITH_TABLES},
+        firsts AS (
+            SELECT airport_origin AS airport, date_trunc('hour', min(event_time)) AS hour_start
+            FROM counted JOIN schedules USING (flight_id) WHERE stage_rank = 1
+            GROUP BY airport_origin, flight_id, bag_id)
+        SELECT airport, hour_start,
+               CASE WHEN hour_start < '2026-03-08' THEN 'train'
+                    WHEN hour_start < '2026-03-10 12:00' THEN 'test'
+                    ELSE 'future' END AS split_name,
+               CASE WHEN split_name <> 'future' THEN count(firsts.airport) END AS check_ins
+        FROM (SELECT DISTINCT airport_origin AS airport FROM schedules WHERE airport_origin <> '')
+        CROSS JOIN range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-10 18:00', INTERVAL 1 HOUR)
+            AS hours(hour_start)
+        LEFT JOIN firsts USING (airport, hour_start) GROUP BY 1, 2"""
+    forecast = estimates.forecast_checkin_load(spark, data_dir)
+    assert_same(forecast.drop("predicted_check_ins"), run_sql(data_dir, statement))
+    assert all(0 <= value < math.inf for (value,) in tuples(forecast, "predicted_check_ins"))
+
+
+def test_check_ins_are_forecast_on_held_out_days_without_seeing_them(spark, large_dir, tmp_path):
+    def forecast(scanned, name):
+        flights, times = inputs.schedules(spark, large_dir), (inputs.EXTRACT_START, TEST_FROM, NOON)
+        return checkin_load.forecast_checkin_load(scanned, flights, str(tmp_path / name), *times)
+
+    scanned = inputs.scans(spark, large_dir)
+    full = forecast(scanned, "full")
+    blind = forecast(scanned.where(F.col("event_time") < TEST_FROM), "blind")
+    (errors,) = records(full.report)
+    assert errors["model_mae"] <= 0.6 * errors["baseline_mae"]
+    assert_same(full.rows.drop("check_ins"), blind.rows.drop("check_ins"))
