@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from holdall import plans
 from holdall.dashboards import Dashboards, Selection
 from holdall.functions.times import as_utc
+from holdall.jobs.topic_cleaning import Compact, Policy, Retain
+from holdall.journey_boards import JourneyBoards
 from holdall.session import build_session
 from holdall.sources import streams
 from holdall.sources.schemas import ASSIGNMENT_FORMAT, SCHEDULE_FORMAT, MessageFormat
 from holdall.sources.tables import KeyedTable
 from holdall.sources.topics import open_topic
 from holdall.streaming import bags, changelogs, flights, itineraries, loads
-from holdall.streaming.base import TRIGGER, ClockedJob, TableReader
+from holdall.streaming.base import TRIGGER, TableReader
 from holdall.streaming.deployment import Deployment, open_dashboards
+from holdall.streaming.journey_deployment import JourneyDeployment, open_journey_boards
 
 STREAM_JOBS = {
     "deployment": Deployment,
+    "journey_deployment": JourneyDeployment,
     "bag_latest": changelogs.BagLatestJob,
     "flight_kpi_alert": changelogs.FlightKpiAlertJob,
     "itinerary_status": changelogs.ItineraryStatusJob,
@@ -53,6 +57,7 @@ _FILE_SOURCES = {
 }
 _PLAN_TABLES = {"schedules": SCHEDULE_FORMAT, "assignments": ASSIGNMENT_FORMAT}
 _SHOW = {"type": int, "default": 20, "help": "how many result rows to print"}
+_IDS = ("bag_id", "flight_id", "customer_id", "itinerary_id")
 _TOPICS = ("changelog", "alert_changelog", "topic")
 
 
@@ -73,6 +78,20 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def policy(text: str) -> tuple[str, Policy]:
+    topic, rule = setting(text)
+    kind, age = rule.split(":")
+    if kind not in ("retain", "compact"):
+        raise ValueError(kind)
+    return topic, (Retain if kind == "retain" else Compact)(seconds(age))
+
+
+class _AsMapping(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(values))
+
+
+_PAIRS = {"nargs": "+", "action": _AsMapping}
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "output": {"help": "folder for tables and checkpoints; give the same one again to resume"},
@@ -87,9 +106,14 @@ _OPTIONS = {
     "close_after": {"type": seconds, "help": "seconds after which a window is forgotten"},
     "lateness": {"type": seconds, "help": "seconds of disorder to wait for"},
     "memory": {"type": seconds, "help": "seconds for which an event id is remembered"},
+    "pass_on": {"action": "store_true", "help": "also write the first deliveries to a feed"},
+    "ahead": {"type": seconds, "help": "seconds to look ahead"},
+    "prepared": {"help": "the --output of prepare_schedule"},
+    "topics": {"type": setting, "metavar": "FEED=ADDRESS", "help": "where to send", **_PAIRS},
+    "policies": {"type": policy, "metavar": "TOPIC={retain,compact}:SECONDS", **_PAIRS},
     "limit": {"type": int, "help": "the length of the list"},
     **{name: {"type": moment, "help": f"the {name} of the range"} for name in ("start", "end")},
-    **{name: {"help": "the id, exactly"} for name in ("bag_id", "flight_id", "customer_id")},
+    **{name: {"help": "the id, exactly"} for name in _IDS},
     **{name: {"help": "a folder, or kafka://servers/topic"} for name in _TOPICS},
     **{name: {"help": "a Parquet log, or the table that its load keeps"} for name in _PLAN_TABLES},
 }
@@ -121,12 +145,13 @@ def build_parser() -> argparse.ArgumentParser:
         option("--state-partitions", type=int, help="fixed by the job's first start")
         option("--every", type=seconds, default=TRIGGER, help="seconds between batches")
         option("--once", action="store_true", help="work off what has arrived, then stop")
-        if issubclass(job, ClockedJob):
+        if hasattr(job, "evaluate"):
             option("--as-of", type=moment, default="now", help="the clock to evaluate with --once")
 
     board = commands.add_parser("board", help="query the tables of the live pipeline")
     board.add_argument("--tables", required=True, help="the --output of the deployment")
     board.add_argument("--loaded-after", type=moment, help="skip what was loaded up to this time")
+    board.add_argument("--since", type=moment, help="skip the scans and windows of earlier dates")
     choices = board.add_subparsers(required=True, metavar="panel")
     for name, panel in _panels(Dashboards).items():
         _add_command(choices, name, panel, _show_panel).set_defaults(page=None)
@@ -140,6 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--show", **_SHOW)
     sql.set_defaults(action=_show_sql)
+
+    board = commands.add_parser("journeys", help="query the tables of the journey deployment")
+    board.add_argument("--tables", required=True, help="the --output of the journey deployment")
+    board.add_argument("--assignments", required=True, **_OPTIONS["assignments"])
+    choices = board.add_subparsers(required=True, metavar="panel")
+    for name, panel in _panels(JourneyBoards).items():
+        _add_command(choices, name, panel, _show_journey_panel)
     return parser
 
 
@@ -186,14 +218,20 @@ def _panels(owner: type) -> dict[str, Callable[..., DataFrame]]:
 
 
 def _show_panel(spark: SparkSession, options: argparse.Namespace) -> None:
-    shown = open_dashboards(spark, options.tables, options.loaded_after)
+    shown = open_dashboards(spark, options.tables, options.loaded_after, options.since)
     if options.page:
         shown = options.page(shown, **_arguments(options, options.page))
     options.target(shown, **_arguments(options)).show(options.show, truncate=False)
 
 
+def _show_journey_panel(spark: SparkSession, options: argparse.Namespace) -> None:
+    assignments = _plan_reader(spark, options.assignments, ASSIGNMENT_FORMAT)
+    shown = open_journey_boards(spark, options.tables, assignments)
+    options.target(shown, **_arguments(options)).show(options.show, truncate=False)
+
+
 def _show_sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    open_dashboards(spark, options.tables, options.loaded_after).create_views()
+    open_dashboards(spark, options.tables, options.loaded_after, options.since).create_views()
     spark.sql(options.statement).show(options.show, truncate=False)
 
 
@@ -222,7 +260,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.run(options.every, options.state_partitions)
         return
     job.drain(options.state_partitions)
-    if isinstance(job, ClockedJob):
+    if hasattr(job, "evaluate"):
         job.evaluate(options.as_of)
     job.result().show(options.show, truncate=False)
 

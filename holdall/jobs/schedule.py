@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.operators import departures
@@ -30,8 +30,8 @@ def prepare_schedule(
 ) -> DataFrame:
     """Write a schedule for `days` days from the departure boards, replacing the one before.
 
-    No bag is assigned yet, so `expected_bags` is 0. An unreadable feed raises `NoFlightsError` and
-    leaves the earlier schedule in place.
+    No bag is assigned yet, so `expected_bags` is 0 until an `ExpectedBagsWriter` has counted them.
+    An unreadable feed raises `NoFlightsError` and leaves the earlier schedule in place.
     """
     flights = departures.flatten_feed(pages).where(F.isnull("reject_reason"))
     flights = materialize(flights.drop("page_id", "item_no", "reject_reason"), "departures")
@@ -43,6 +43,10 @@ def prepare_schedule(
     flights = departures.impute_arrival(departures.classify_routes(flights, destinations))
     flights = departures.with_capacity(flights, aircraft_types)
     schedule = departures.with_bag_cutoff(departures.roll_schedule(flights, start_date, days))
-    table = Table(pages.sparkSession, f"{output}/schedule", _SCHEMA, sort_by=["dep_time"])
+    table = prepared_table(pages.sparkSession, output)
     table.replace(schedule.withColumn("expected_bags", F.lit(0)))
     return table.read()
+
+
+def prepared_table(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/schedule", _SCHEMA, sort_by=["dep_time"])

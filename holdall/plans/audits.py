@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdall.operators import audits, deliveries
+from holdall.operators import audits, deliveries, drift
 from holdall.plans import inputs
-from holdall.plans.shared_sql import EPOCH, WITH_TABLES
+from holdall.plans.shared_sql import ALL_MESSAGES, EPOCH, WITH_TABLES
+from holdall.sources.schemas import STORED_TOPICS
 
 
 def audit_scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +156,47 @@ FROM (SELECT *, event_time IS NULL OR event_time <= {EPOCH} OR event_time > inge
       FROM scans)
 GROUP BY 1, 2
 """
+
+
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, missing and retyped fields on the raw topics, which the loads ignore or default."""
+    declared = [form for forms in STORED_TOPICS.values() for form in forms]
+    return drift.schema_drift(inputs.all_messages(spark, data_dir), declared)
+
+
+TOPIC_SCHEMA_DRIFT_SQL = f"""
+WITH declared AS (
+    SELECT topic, regexp_extract_all(fields, '[a-z_]+') AS names FROM (VALUES
+        ('scans', 'event_id bag_id itinerary_id customer_id flight_id leg_index airport event_type
+                   event_time ingest_time scan_point_id reader_type confidence attributes'),
+        ('schedule', 'flight_id airport_origin airport_dest dep_time arr_time bag_cutoff_time
+                      expected_bags'),
+        ('assignment', 'bag_id itinerary_id customer_id bags_in_itinerary legs'),
+        ('bag_latest', 'bag_id itinerary_id customer_id flight_id leg_index event_type airport
+                        event_time ingest_time attributes'),
+        ('flight_kpis', 'flight_id window_start window_end events loaded missing freshness_sec
+                         severity'),
+        ('alerts', 'flight_id window_start window_end severity missing'),
+        ('notifications', 'itinerary_id journey_state last_event_type last_airport last_event_time
+                           updated_at')) listed(topic, fields)),
+objects AS (
+    SELECT *, count(*) OVER (PARTITION BY topic) AS total
+    FROM (SELECT *, CASE WHEN json_valid(message_value) THEN message_value END AS doc
+          FROM ({ALL_MESSAGES}))
+    JOIN declared USING (topic) WHERE json_type(doc) = 'OBJECT'),
+members AS (
+    SELECT topic, message_id, received_at, total, names,
+           unnest(names || json_keys(doc)) AS field_name,
+           unnest(['absent' FOR name IN names] || json_type(doc, '$.*')) AS kind,
+           generate_subscripts(names || json_keys(doc), 1) AS place
+    FROM objects)
+SELECT topic, field_name,
+       CASE WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type,
+       list_contains(any_value(names), field_name) AS is_declared, count(*) AS messages,
+       count(*) / any_value(total) AS topic_share, min(received_at) AS first_seen,
+       max(received_at) AS last_seen
+FROM (FROM members QUALIFY place = max(place) OVER (PARTITION BY topic, message_id, field_name))
+GROUP BY 1, 2, 3
+"""

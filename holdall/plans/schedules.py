@@ -5,11 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdall.jobs import schedule
-from holdall.operators import departures, routing
+from holdall.jobs.write_back import ExpectedBagsWriter
+from holdall.operators import departures, funnel, routing
 from holdall.plans import inputs
 from holdall.plans.inputs import EXTRACT_END
 from holdall.plans.shared_sql import CLOCK, WITH_TABLES
 from holdall.sources.dataset import read_table
+from holdall.sources.topics import Topic
 
 _WITH_ITEMS = """
 WITH pages AS (
@@ -139,3 +141,46 @@ SELECT flight_id, version_id, dep_time, arr_time, bag_cutoff_time, expected_bags
        (epoch_us(dep_time) - epoch_us(lag(dep_time) OVER periods)) // 1000000 AS dep_shift_sec
 FROM sized WHERE opens WINDOW periods AS (PARTITION BY flight_id ORDER BY version_id)
 """
+
+
+def write_back_expected_bags(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = EXTRACT_END,
+    prepared: str | None = None,
+    topic: str | Topic | None = None,
+) -> DataFrame:
+    """Write the bags counted from routings into the schedule, and judge each flight's load by it.
+
+    `prepared` names an output of `prepare_schedule`, to be updated instead of the stored log.
+    """
+    if prepared:
+        given = schedule.prepared_table(spark, prepared).read()
+    else:
+        given = inputs.schedule_log(spark, data_dir)
+    writer = ExpectedBagsWriter(spark, inputs.workspace(spark, output), topic)
+    writer.run(given, inputs.assignment_log(spark, data_dir), as_of)
+    flights = funnel.with_loaded(writer.current(), inputs.scans(spark, data_dir))
+    judged = flights.withColumn("severity", funnel.cutoff_severity(as_of))
+    return judged.drop("loaded_pct", "missing")
+
+
+WRITE_BACK_EXPECTED_BAGS_SQL = f"""{WITH_TABLES},
+recounted AS (
+    SELECT s.*, (SELECT count(*) FROM current_legs l WHERE l.flight_id = s.flight_id)::INT AS bags,
+           (SELECT count(*) FROM flown f WHERE f.flight_id = s.flight_id) AS loaded
+    FROM schedules s),
+compared AS (SELECT *, bags IS DISTINCT FROM expected_bags AS republished FROM recounted)
+SELECT flight_id,
+       if(republished, (SELECT max(version_id) FROM flight_schedules)
+                       + row_number() OVER (PARTITION BY republished ORDER BY flight_id),
+          version_id) AS version_id,
+       if(republished, {CLOCK}, published_at) AS published_at, airport_origin, airport_dest,
+       dep_time, arr_time, bag_cutoff_time, bags AS expected_bags,
+       compared.expected_bags AS previous_expected_bags, republished, loaded,
+       CASE WHEN bag_cutoff_time < {CLOCK} AND loaded < bags THEN 'CRITICAL'
+            WHEN bag_cutoff_time < {CLOCK} + INTERVAL 20 MINUTE AND loaded < 0.95 * bags THEN 'WARN'
+            ELSE 'OK' END AS severity
+FROM compared
+"""

@@ -198,3 +198,9 @@ accepted_scans AS (
                           date_trunc('millisecond', ingest_time) AS ingest_time)
         FROM scan_topic)
     WHERE event_time > {EPOCH} AND ingest_time IS NOT NULL)"""
+
+ALL_MESSAGES = f"""
+    {_in_utc("scan_messages", "received_at")} WHERE topic = 'scans'
+    UNION ALL {_in_utc("plan_messages", "received_at")} WHERE topic IN ('schedule', 'assignment')
+    UNION ALL {_in_utc("changelog_messages", "received_at")}
+    WHERE topic IN ('bag_latest', 'flight_kpis', 'alerts', 'notifications')"""

@@ -3,7 +3,7 @@ import pytest
 from holdall import cli, plans
 from holdall.sources.dataset import table_path
 from tests.comparing import records
-from tests.rows import deliver, message, scan, schedule
+from tests.rows import assignment, deliver, message, scan, schedule
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +69,42 @@ def test_panels_and_sql_read_the_tables_of_a_deployment(tmp_path, capsys):
     assert last_row("passenger", "--customer-id", "C1", "--flight-id", "F2", "total_bags") == "|0|"
     assert "|CheckedIn|" in last_row("bag_history", "--bag-id", "B1", "--limit", "1")
     assert last_row("sql", "SELECT count(*) FROM bag_events WHERE bag_id = 'B1'") == "|2|"
+
+
+def test_journey_panels_read_the_tables_of_the_journey_deployment(tmp_path, capsys):
+    def shown(*command: str) -> list[str]:
+        cli.main(["journeys", "--tables", f"{tmp_path}/live", "--assignments", booked, *command])
+        return capsys.readouterr().out.replace(" ", "").strip().splitlines()[3:-1]
+
+    def run_until(clock: str, *arrivals: dict) -> None:
+        source = deliver(tmp_path, "bag_scans", list(arrivals))
+        places = f"--source {source} --format scans --output {tmp_path}/live"
+        plan = f"--assignments {booked} --schedules {flights} --as-of 2026-03-10T{clock}"
+        cli.main(f"stream journey_deployment {places} {plan} --once".split())
+        capsys.readouterr()
+
+    routings = [assignment("B1", "F1", "F2"), assignment("B2", "F1", "F2")]
+    booked = deliver(tmp_path, "bag_assignments", routings)
+    timetable = [schedule("F1", 60, expected_bags=2), schedule("F2", 100, expected_bags=2)]
+    flights = deliver(tmp_path, "flight_schedules", timetable)
+    with pytest.raises(FileNotFoundError, match="journey deployment"):
+        shown("troubled_itineraries")
+    run_until("12:01", scan("Inducted"), scan("Inducted", bag_id="B2"))
+    run_until("12:20", scan("LoadedOnAircraft", 10))
+
+    upcoming = shown("upcoming_flights", "--as-of", "2026-03-10T12:20")
+    assert upcoming == ["|F2|2026-03-1009:40:00|2|0|0.0|2|", "|F1|2026-03-1009:00:00|2|1|0.5|1|"]
+    assert [row[-7:] for row in shown("load_curve", "--flight-id", "F1")] == ["|0|0.0|", "|1|0.5|"]
+    assert "|2|2|2|1|1|1|0.5|1|600|" in shown("funnel", "--flight-id", "F1")[0]
+    assert shown("missing_bags", "--flight-id", "F1")[0].startswith("|B2|I1|C1|INDUCTED|")
+    assert shown("troubled_itineraries")[0].startswith("|I1|C1|AT_RISK_FOR_CONNECTION|2|")
+    bags = shown("itinerary_bags", "--itinerary-id", "I1")
+    assert bags == ["|B1|0|LOADED|2|false|", "|B2|0|INDUCTED|2|true|"]
+
+
+def test_topics_and_policies_are_given_as_pairs():
+    parse = cli.build_parser().parse_args
+    cleaning = parse("run maintain_live_topics --data-dir d --policies alerts=compact:60".split())
+    publishing = parse("run publish_and_serve --data-dir d --topics scans=/a schedule=/b".split())
+    assert cleaning.policies == {"alerts": cli.Compact(cli.seconds("60"))}
+    assert publishing.topics == {"scans": "/a", "schedule": "/b"}

@@ -7,11 +7,9 @@ import pytest
 
 from holdall import plans
 from holdall.plans import inputs
-from holdall.sources.dataset import table_path
-from holdall.sources.folders import Folder
 from holdall.sources.tables import Table
-from tests.comparing import assert_same, run_sql
-from tests.rows import at, deliver, write_tables
+from tests.comparing import assert_same, run_sql, tuples
+from tests.rows import at, deliver, scan, write_tables
 
 CATALOG = plans.catalog()
 
@@ -28,6 +26,8 @@ IN_ANY_ORDER = {
     "load_schedules": "plan_messages",
     "load_assignments": "plan_messages",
     "flight_funnel_job": "bag_scans",
+    "merge_bag_latest_daily": "bag_scans",
+    "scan_history_retention": "bag_scans",
     "journey_status_job": "bag_scans",
     "stream_fleet_coverage": "bag_scans",
     "stream_load_offload_match": "bag_scans",
@@ -36,14 +36,17 @@ IN_ANY_ORDER = {
 IN_INGEST_ORDER = [
     "bag_stage_history",
     "bag_stage_job",
+    "designed_jobs_end_to_end",
     "stream_dedupe_scans",
     "stream_notification_changelog",
 ]
 BATCH_JOBS = [
     "cutoff_alerts",
+    "maintain_live_topics",
     "merge_bag_latest_daily",
     "publish_due_scans",
     "scan_history_retention",
+    "write_back_expected_bags",
 ]
 CRASH = "crash made up for the test"
 
@@ -53,8 +56,8 @@ def run_crashing(spark):
     """Run a plan that dies right after each write that it completes, until it has none left."""
     write, doomed = Table._write, set()
 
-    def write_then_crash(table, *arguments):
-        write(table, *arguments)
+    def write_then_crash(table, *arguments, **options):
+        write(table, *arguments, **options)
         if any(output in table.folder.path for output in tuple(doomed)):
             raise RuntimeError(CRASH)
 
@@ -110,13 +113,36 @@ def test_batch_boundaries_change_nothing(side_by_side, check_in_pieces, hostile_
     side_by_side(lambda name: check_in_pieces(name, "bag_scans", *pieces))
 
 
-@pytest.mark.parametrize("name", ["stream_dedupe_scans", "stream_notification_changelog"])
-def test_a_large_table_is_replayed_in_slices(spark, hostile_dir, monkeypatch, tmp_path, name):
-    size = Folder(spark, table_path(hostile_dir, "bag_scans")).size_in_bytes()
-    monkeypatch.setattr(inputs, "_batch_bytes", lambda _: size // 3 + 1)
-    result = CATALOG[name](spark, hostile_dir, str(tmp_path))
-    assert len(list(tmp_path.glob("arrivals/commit=*"))) == 3
-    assert_same(result, run_sql(hostile_dir, plans.plain_sql(CATALOG[name])))
+@pytest.mark.parametrize(
+    "name", ["stream_dedupe_scans", "stream_event_time_kpis", "stream_notification_changelog"]
+)
+def test_a_table_too_large_for_the_cores_gives_the_same_rows(
+    spark, hostile_tables, monkeypatch, tmp_path, name
+):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    data_dir = write_tables(tmp_path)
+    for piece in range(3):
+        deliver(data_dir, "bag_scans", hostile_tables["bag_scans"][piece::3])
+    assert_same(CATALOG[name](spark, data_dir), run_sql(data_dir, plans.plain_sql(CATALOG[name])))
+
+
+def test_no_scan_is_counted_twice_when_the_table_outgrows_the_cores(spark, monkeypatch, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", bag_scans=[scan("Inducted"), scan("Inducted", 1)])
+    CATALOG["stream_event_time_kpis"](spark, data_dir, str(tmp_path / "output"))
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    deliver(data_dir, "bag_scans", [scan("Inducted", 1)])
+    windows = CATALOG["stream_event_time_kpis"](spark, data_dir, str(tmp_path / "output"))
+    assert tuples(windows, "window_start", "events") == [(at(0), 1), (at(1), 2)]
+
+
+def test_publishing_again_sends_and_loads_only_what_is_new(spark, hostile_tables, tmp_path):
+    feeds = ["bag_scans", "flight_schedules", "bag_assignments"]
+    data_dir = write_tables(tmp_path / "tables", **{t: hostile_tables[t][::2] for t in feeds})
+    plan, output = CATALOG["publish_and_serve"], str(tmp_path / "output")
+    plan(spark, data_dir, output)
+    for table in feeds:
+        deliver(data_dir, table, hostile_tables[table][1::2])
+    assert_same(plan(spark, data_dir, output), run_sql(data_dir, plans.plain_sql(plan)))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
