@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdall import plans
 from tests.comparing import assert_same, run_sql
@@ -18,14 +19,35 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def check_every_write():
+    """A plan's result may be a mere read-back, so what it writes on the way is checked too."""
+
+    def checking(write):
+        def checked(writer, *arguments, **options):
+            check_steps(writer._df)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("save", "parquet"):
+            patched.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        yield
+
+
+def check_steps(rows):
+    executed = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in NEVER_PLANNED if step in executed]
+
+
 def check_against_sql(spark, data_dir, name):
     result = CATALOG[name](spark, data_dir)
     expected = run_sql(data_dir, plans.plain_sql(CATALOG[name]))
 
     assert len(expected) > 0, "these tables do not exercise the plan"
     assert_same(result, expected)
-    executed = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in NEVER_PLANNED if step in executed]
+    check_steps(result)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
