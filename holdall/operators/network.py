@@ -14,7 +14,7 @@ from holdall.operators.journeys import CONNECTION_TIME
 from holdall.operators.keyed import attach
 from holdall.operators.ordered import as_of_values, time_slice, with_preceding
 from holdall.operators.routing import assigned_flights, booked_connections, lowest_leg
-from holdall.sources.folders import materialize
+from holdall.sources.folders import frees_scratch, materialize
 from holdall.vocabulary import FLOWN_TYPES
 
 
@@ -133,6 +133,7 @@ def earliest_arrivals(
     )
 
 
+@frees_scratch
 def _journeys_to(destinations: DataFrame, flights: DataFrame) -> DataFrame:
     """Journeys to each `final_dest`: be `ready` at `airport` by then to get this `result`.
 

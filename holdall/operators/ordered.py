@@ -15,7 +15,8 @@ from holdall.functions.values import ColumnLike
 from holdall.operators.keyed import KEY_HASH, key_hash
 
 # Callers first reduce their rows to one per instant, so a slice is bounded by the clock's
-# resolution (600,000 milliseconds) and a key's summaries by the calendar (144 a day).
+# resolution, and a key's summaries by the calendar (144 a day). Topics carry milliseconds, of which
+# a slice has 600,000. With finer times, it is bounded by ten minutes of the key's traffic.
 TIME_SLICE = timedelta(minutes=10)
 
 Fold = Callable[[ColumnLike], Column]

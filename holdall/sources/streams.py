@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from holdall.functions.times import epoch_micros, from_epoch_micros, instant
+from holdall.functions.times import epoch_micros, instant
 from holdall.sources.folders import Folder
 from holdall.sources.messages import decode_scans
 from holdall.sources.schemas import MESSAGES, SCANS
@@ -180,26 +180,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message_value"),
     )
-
-
-class ScanReplay:
-    """Feeds stored scans to a stream as they once arrived, up to a clock that the caller sets."""
-
-    def __init__(self, scans: DataFrame, folder: str):
-        self._scans = scans
-        self._landed = Table(scans.sparkSession, folder, SCANS, merge_above=None)
-        self._landed.create()
-        self.source = ScanFiles(folder)
-
-    @property
-    def clock(self) -> datetime:
-        return from_epoch_micros(self._landed.last_number())
-
-    def advance_to(self, clock: datetime) -> bool:
-        """Deliver what arrived up to `clock`. False if the replay is already beyond that time."""
-        reached, target = self._landed.last_number(), epoch_micros(clock)
-        arrived = self._scans.where(F.col("ingest_time") <= instant(clock))
-        if reached >= 0:
-            arrived = arrived.where(F.col("ingest_time") > instant(self.clock))
-        self._landed.append(arrived, target)
-        return target >= reached

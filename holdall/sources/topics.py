@@ -5,13 +5,15 @@ harm to upserts.
 """
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdall.sources.schemas import MESSAGES
-from holdall.sources.streams import KafkaSource, MessageFiles, Source, from_kafka_records
+from holdall.functions.times import epoch_micros, from_epoch_micros, instant
+from holdall.sources.schemas import MESSAGES, SCANS
+from holdall.sources.streams import KafkaSource, MessageFiles, ScanFiles, Source, from_kafka_records
 from holdall.sources.tables import Commit, Table
 
 ONLY_PRODUCER = "job"
@@ -54,6 +56,30 @@ class Feed(Table):
         self.folder.reveal(commit)
 
 
+class ScanReplay:
+    """Feeds stored scans to a stream as they once arrived, up to a clock that the caller sets."""
+
+    def __init__(self, scans: DataFrame, folder: str):
+        self._scans = scans
+        self._landed = Feed(scans.sparkSession, folder, SCANS)
+        self._landed.create()
+        self.source = ScanFiles(folder)
+
+    @property
+    def clock(self) -> datetime:
+        return from_epoch_micros(self._landed.last_number())
+
+    def advance_to(self, clock: datetime) -> bool:
+        """Deliver what arrived up to `clock`. False if the replay is already beyond that time."""
+        reached, target = self._landed.last_number(), epoch_micros(clock)
+        arrived = self._scans.where(F.col("ingest_time") <= instant(clock))
+        if reached >= 0:
+            arrived = arrived.where(F.col("ingest_time") > instant(self.clock))
+        if target > reached:
+            self._landed.publish(arrived, target)
+        return target >= reached
+
+
 class FolderTopic(Feed):
     """Messages in Parquet files."""
 

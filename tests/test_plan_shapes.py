@@ -31,7 +31,7 @@ def planned(result) -> str:
     [
         ("active_flights", 2),
         ("alert_log", 1),
-        ("approx_heavy_keys", 1),
+        ("approx_heavy_keys", 2),
         ("bag_history", 1),
         ("bag_stage_changes", 1),
         ("bag_stage_progress", 1),

@@ -8,14 +8,8 @@ import pytest
 
 from holdall import vocabulary as V
 from holdall.plans import inputs, journeys, notifications
-from holdall.sources.streams import (
-    KafkaSource,
-    MessageFiles,
-    NdjsonFiles,
-    ScanReplay,
-    from_kafka_records,
-)
-from holdall.sources.topics import open_topic
+from holdall.sources.streams import KafkaSource, MessageFiles, NdjsonFiles, from_kafka_records
+from holdall.sources.topics import ScanReplay, open_topic
 from holdall.streaming import bags, changelogs, flights, itineraries, loads
 from holdall.streaming.base import wait_for
 from holdall.streaming.deployment import Deployment
