@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdall.llm.corpus import let, spool
+from holdall.llm.corpus import broadcast_if_few, let, spool
 from holdall.llm.edit_distance import bounded_edit_distance, characters
 from holdall.operators.keyed import attach
 
@@ -26,7 +26,8 @@ def with_earlier_neighbour(lines: DataFrame, max_edits: int, crowd: int = 100) -
     more than `crowd` lines share a segment, they are split further by the rest of their content.
     """
     meetings = _meetings(lines, max_edits)
-    involved = lines.join(meetings, "line_id", "left_semi").withColumn("sketch", _sketch())
+    met = broadcast_if_few(meetings.select("line_id").distinct())
+    involved = lines.join(met, "line_id", "left_semi").withColumn("sketch", _sketch())
     entries = spool(involved, "involved_lines").join(meetings, "line_id")
     splits = F.when(F.col("holders") > crowd, _projections(max_edits)).otherwise(F.lit([0]))
     entries = entries.withColumn("split", F.explode(splits)).withColumn(
