@@ -75,18 +75,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Whole texts are scored, with no shuffle. A null or blank text gets the score of the zero vector.
     Null and repeated ids are passed on as they are, and other columns are ignored.
     """
-    scored = docs.select("doc_id", _score(docs, model).alias("score"))
+    scored = docs.select("doc_id", over_text(model.score, "double").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict toxic, with all their columns."""
-    return docs.where(_score(docs, model) < THRESHOLD)
-
-
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return over_text(lambda texts: shared.value.score(texts), "double")
+    return docs.where(over_text(model.score, "double") < THRESHOLD)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

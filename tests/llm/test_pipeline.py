@@ -1,11 +1,15 @@
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdall.llm.corpus import spool
+from holdall.llm.queries import toxicity_model
 from holdall.llm.tokens import ID_TYPE
 from tests.comparing import tuples
 from tests.llm.corpora import cluttered, corpus, edited, odd_rows, prose
@@ -68,3 +72,9 @@ def test_cutting_lines_renews_the_character_count(spark, corpus_dir):
         spark, docs.withColumn("n_chars", F.lit(-1)), corpus_dir
     )
     assert tuples(left) == [(1, FOOTER, -1), (2, "né", 2)]
+
+
+def test_task_code_loads_where_the_package_is_not_installed(spark, corpus_dir, tmp_path):
+    shipped = cloudpickle.dumps(toxicity_model(spark, corpus_dir).score)
+    task = "import pickle, pyarrow, sys; pickle.load(sys.stdin.buffer)(pyarrow.array(['a text']))"
+    subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, check=True)
