@@ -26,6 +26,7 @@ from holdall.sources.folders import frees_scratch
 # Texts with more copies than this are reduced before the shuffle, and the others after it.
 _MANY_COPIES = 100
 _ROW_BYTES = 100
+# A longer set takes the room of several in a tile.
 _SHINGLES_PER_SET = 1000
 _MATRIX_CELLS = 4 << 20
 
@@ -103,7 +104,7 @@ class _Linker:
         self._sets = sets.where(F.size("signatures") > 0)
         self._postings = self._sets.select("node", F.explode("signatures").alias("signature"))
         share_of_tile = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SET, F.lit(1)) / tile_sets
-        self._weights = self._sets.select("node", share_of_tile.alias("weight"))
+        self._weights = self._sets.select("node", F.least(share_of_tile, F.lit(1)).alias("weight"))
         self._percent = percent
 
     def components(self) -> DataFrame:
@@ -175,6 +176,7 @@ class _Linker:
 
 
 def _tiles_for(weight: Column) -> Column:
+    """Decimals add up alike in any order, so a task that is run again deals out the same tiles."""
     return F.ceil(F.sum(weight.cast("decimal(20, 8)"))).cast("long")
 
 
