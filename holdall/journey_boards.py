@@ -51,7 +51,7 @@ class JourneyBoards:
         return missing.where(F.col("flight_id") == flight_id).drop("flight_id").orderBy("bag_id")
 
     def troubled_itineraries(self, limit: int = 100) -> DataFrame:
-        """The itineraries that most recently became at risk, delayed or an exception."""
+        """The itineraries at risk, delayed or in exception, the most recently changed first."""
         troubled = self.journeys.where(is_troubled() & (F.col("bags_total") > 0))
         shown = ["itinerary_id", "customer_id", "journey_state", "bags_total", "evaluated_at"]
         return troubled.select(*shown).orderBy(F.desc("evaluated_at"), "itinerary_id").limit(limit)

@@ -34,6 +34,15 @@ class Feed(Table):
         if not self.has(number, producer):
             self._write(rows, self.folder.new_child(f".commit={number}_{number}_{producer}"))
 
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        self.publish(rows, self.last_number() + 1 if number is None else number)
+
+    def replace(self, rows: DataFrame) -> None:
+        raise TypeError("What consumers have read cannot be replaced.")
+
+    def compact(self) -> None:
+        """Writes stay apart; `holdall.jobs.topic_cleaning` thins them out in place."""
+
     def has(self, number: int, producer: str = ONLY_PRODUCER) -> bool:
         """Looks for that write alone, since a feed gathers too many folders to open each time."""
         return bool(self.folder.find(f"commit={number}_{number}_{producer}_*/_SUCCESS"))

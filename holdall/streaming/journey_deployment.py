@@ -32,7 +32,7 @@ class JourneyDeployment(JobGroup):
 
     The stage job drops repeated scans and passes the rest on to the other two. Bag records go to
     `changelog`, cutoff alerts to `alert_changelog` and notifications to `topic`; each defaults to
-    a folder under `output`.
+    a folder under `output`. They also append to five `tables`, which are split by date.
     """
 
     def __init__(
@@ -55,6 +55,13 @@ class JourneyDeployment(JobGroup):
             spark, unique, output, assignments, schedules, notifications
         )
         super().__init__(spark, source, [self.stages], [self.funnel, self.journeys])
+        self.tables = {
+            "bag_latest": self.stages.history,
+            "flight_kpis": self.funnel.snapshots,
+            "alerts": self.funnel.alerter.table,
+            "itinerary_status": self.journeys.status,
+            "notifications": self.journeys.table,
+        }
 
     def evaluate(self, as_of: datetime) -> Self:
         """Apply the cutoff and connection rules at a clock. Repeating it sends nothing twice."""

@@ -107,7 +107,7 @@ def test_a_consumer_resumes_across_a_compaction(spark, topic, send, tmp_path):
     assert set(tmp_path.glob("topic/**/*")) == on_disk
     assert len(list(tmp_path.glob("topic/*"))) == 2
 
-    send((9, 0, "d", "after the clean-up"))
+    topic.append(spark.sql("SELECT 'd' AS message_key, 'after the clean-up' AS message_value"))
     assert consumer.positions() == [1, 2, 3, 4, 5, 7, 8, 9]
     assert Consumer(spark, topic, tmp_path / "late").positions() == [2, 7, 8, 9]
 
