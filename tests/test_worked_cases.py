@@ -265,6 +265,12 @@ CASES = {
             *(scan(V.SCREENED_CLEARED, t, bag_id=f"B{n}") for n, t in enumerate([3, 1, 11], 1)),
         ],
     ),
+    "journey_transitions": case(
+        [(V.AT_RISK, V.DELAYED, 1, 1, 45 * 60, 1), ("ON_FLIGHT", V.AT_RISK, 1, 1, 35 * 60, 1)],
+        bag_scans=[scan(V.LOADED, -100)],
+        bag_assignments=[assignment("B1", "F1", "F2")],
+        flight_schedules=[schedule("F2", bag_cutoff_time=at(-20))],
+    ),
     "write_back_expected_bags": case(
         [
             ("F1", 3, NOON, "AAA", "BBB", at(40), at(100), at(-5), 2, 0, True, 1, V.CRITICAL),
