@@ -29,7 +29,7 @@ _SEQUENCES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdall.llm.arrays import group_sums, offsets_of, run_offsets, scale
 from holdall.llm.partenum import PartEnum
-from holdall.llm.words import Words, ngram_hashes
+from holdall.llm.words import Words, ngram_hashes, release_memory
 
 _BLOCKS_PER_COUNTER = 2
 _NODE_BITS = 24
@@ -44,8 +44,14 @@ def index_shingles(
     answered = asked.groupBy("counter").applyInArrow(
         _answer, "counter long, block long, holders array<int>"
     )
+
+    def index(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        indexed = indexer.index(rows, answers)
+        release_memory()
+        return indexed
+
     return blocks.cogroup(answered.groupBy("block")).applyInArrow(
-        lambda rows, answers: indexer.index(rows, answers),
+        index,
         "text_key binary, node long, n_shingles long, signatures array<long>, shingles binary",
     )
 

@@ -7,6 +7,7 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -68,8 +69,8 @@ class DocumentEncoder:
         return tokenizer
 
 
-class _WordIds(dict[str, bytes]):
-    """The ids of the words met so far.
+class _WordIds:
+    """The ids of the words met so far, in Arrow arrays, which take a quarter of a dict's memory.
 
     Most of a tokenizer's time goes into normalising and splitting. A run of Latin letters needs no
     splitting, so it is spelt letter by letter as the tokenizer would, and handed to its model.
@@ -78,26 +79,34 @@ class _WordIds(dict[str, bytes]):
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
+        self._mark_ids = lru_cache(maxsize=1000)(partial(_encode, tokenizer))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if len(self) > _MAX_REMEMBERED_WORDS:
-            self.clear()
+        if len(self._words) > _MAX_REMEMBERED_WORDS:
+            self._forget()
         words = Words(texts)
-        distinct = [self[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        ids = pa.array(distinct, pa.binary()).take(words.codes)
+        # The few words of these texts are hashed, and the many remembered ones looked up in them.
+        found = pc.index_in(self._words, words.vocabulary)
+        places = np.full(len(words.vocabulary), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = [self._word_ids(word) for word in new.to_numpy(zero_copy_only=False)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
+        ids = self._ids.take(places).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def __missing__(self, word: str) -> bytes:
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _word_ids(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            tokens = self._model.tokenize(word.translate(self._spelling))
-            ids = _packed([token.id for token in tokens])
-        self[word] = ids
-        return ids
+            return _encode(self._tokenizer, word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return _packed([token.id for token in tokens]) + self._mark_ids(plain[2])
 
     def _spelt(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

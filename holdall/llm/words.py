@@ -1,6 +1,6 @@
 """Words of Arrow text columns, for work inside tasks.
 
-Texts are taken a few megabytes at a time, so a task's memory depends on the longest text and not
+Texts are taken a megabyte at a time, so a task's memory depends on the longest text and not
 on the size of Spark's batches. Whatever is asked about a word is worked out once per distinct word.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdall.llm.arrays import group_sums, mix, offsets_of, owners_of, run_offsets
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words:
@@ -26,7 +26,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        trimmed = pc.ascii_trim_whitespace(texts)
+        trimmed = pc.ascii_trim_whitespace(texts).cast(pa.string())
         lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
         encoded = lists.flatten().dictionary_encode()
         self.vocabulary: pa.Array = encoded.dictionary
@@ -65,6 +65,13 @@ def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(before // SLICE_BYTES)):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would hold it while the JVM works."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
