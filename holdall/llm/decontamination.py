@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdall.llm.corpus import broadcast_if_few, doc_key, filter_by_key, spool
+from holdall.llm.corpus import broadcast_if_few, doc_key, filter_by_key, let, spool
 from holdall.llm.simhash import SHAPES, all_windows, hamming_join, strided_windows, window_size
 from holdall.operators.keyed import attach
 from holdall.sources.folders import frees_scratch
 
+_SHORT_WORD_BYTES = 3
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -33,8 +35,8 @@ class LeakRules:
     min_similarity: float = 0.75
 
     def __post_init__(self):
-        if self.shingle_words < SHAPES[0].reach or self.radius < 0:
-            raise ValueError(f"Need shingle_words >= {SHAPES[0].reach} and radius >= 0.")
+        if self.shingle_words <= SHAPES[0].reach or self.radius < 0:
+            raise ValueError(f"Need shingle_words > {SHAPES[0].reach} and radius >= 0.")
 
 
 def flag_contaminated(
@@ -78,13 +80,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     texts = docs.where(F.col("text").isNotNull()).select(doc_key(), "text")
     candidates = spool(_candidates(texts, items, rules.radius), "candidates")
     suspects = texts.join(broadcast_if_few(candidates.select("doc")), "doc", "left_semi")
-    suspects = suspects.join(candidates, "doc")
 
     start, n_words = F.col("start"), F.col("n_words")
     passage = F.slice("hashes", F.greatest(start, F.lit(0)) + 1, n_words + F.least(start, F.lit(0)))
     passages = (
-        suspects.select("doc", _word_hashes(), "places")
-        .select("doc", "hashes", F.inline("places"))
+        suspects.select("doc", _word_hashes())
+        .join(broadcast_if_few(candidates), "doc")
         .select("doc", "item", F.greatest(start, F.lit(0)).alias("start"), passage.alias("passage"))
     )
     compared = passages.join(items.select("item", "weights"), "item").select(
@@ -99,10 +100,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
 
 
-def _word_hashes() -> Column:
+def _words() -> Column:
     # Upper case, unlike lower, also gives "ß" and "SS" one spelling.
-    words = F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
+    return F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def _word_hashes() -> Column:
+    return F.transform(_words(), lambda word: F.xxhash64(word)).alias("hashes")
+
+
+def _votes() -> Column:
+    """The hashes that words vote with. A short word is hashed together with the next one.
+
+    On their own, the few commonest words would vote as blocs and make all long windows look alike.
+    """
+
+    def vote(word: Column, following: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+
+    votes = let(_words(), lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), vote))
+    return votes.alias("votes")
 
 
 def _shingles(hashes: str, size: int) -> Column:
@@ -112,12 +129,12 @@ def _shingles(hashes: str, size: int) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each `item` key with its word `hashes`, and its shingles grouped by their `weights`.
+    """Each `item` key with its words' `votes`, and its shingles grouped by their `weights`.
 
     A weight is an inverse item frequency in thousandths. Integers add up alike in any order.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    hashed = benchmark.select("item_id", "text").distinct().select(item, _word_hashes())
+    hashed = benchmark.select("item_id", "text").distinct().select(item, _word_hashes(), _votes())
     items = spool(hashed.where(F.size("hashes") >= shingle_words), "items")
     held = items.select("item", F.explode(_shingles("hashes", shingle_words)).alias("shingle"))
     weight = F.ceil(1000 * F.log1p(items.count() / F.count("*"))).alias("weight")
@@ -128,21 +145,21 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .groupBy("item")
         .agg(F.collect_list(F.struct("weight", "shingles")).alias("weights"))
     )
-    return spool(items.join(weights, "item"), "weighted_items")
+    return spool(items.drop("hashes").join(weights, "item"), "weighted_items")
 
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per `doc`, the `places` where an item would start if a close window were part of a copy."""
-    n_words = F.size("hashes")
-    sized = items.select("item", "hashes", n_words.alias("n_words"), window_size(n_words))
+    """Where in a `doc` an `item` of `n_words` would `start`, if a close window were part of it."""
+    # In a document, the vote of an item's last word may depend on what follows it.
+    n_words, n_sure = F.size("votes"), F.size("votes") - 1
+    sized = items.select("item", F.slice("votes", 1, n_sure), n_words, window_size(n_sure))
     sized = sized.toDF("item", "hashes", "n_words", "size")
     sizes = {row["size"] for row in sized.select("size").distinct().collect()}
     shapes = [shape for shape in SHAPES if shape.size in sizes] or SHAPES[:1]
-    windows = strided_windows(texts.select("doc", _word_hashes()), shapes)
+    windows = strided_windows(texts.select("doc", _votes().alias("hashes")), shapes)
     start = (F.col("position") - F.col("match.position")).alias("start")
-    place = F.struct("match.item", "match.n_words", start)
     close = hamming_join(windows, all_windows(sized), radius)
-    return close.groupBy("doc").agg(F.collect_set(place).alias("places"))
+    return close.select("doc", "match.item", "match.n_words", start).distinct()
 
 
 def _similarity(shingle_words: int) -> Column:

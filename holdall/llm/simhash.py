@@ -1,11 +1,12 @@
 """64-bit SimHash fingerprints of word windows, and a join of those within a Hamming radius.
 
 Every word of a window votes on each bit with its hash, and the majority sets the bit (Charikar,
-2002). The 64 tallies are held as the bytes of eight longs, so one addition adds eight of them.
-Tallies of chunks of 2, 4, 8 ... words are summed once, and a window adds up three or four chunks.
+2002). A tally holds the 64 counts side by side in n longs, its lanes, so one addition adds many of
+them: lane j has the n-bit counts of the bits j, j + n, j + 2n and so on. Tallies of chunks of 2, 4,
+8 ... words are summed once, and a window adds up two to four chunks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -18,7 +19,9 @@ from holdall.llm.corpus import broadcast_if_few, spool
 
 BLOCKS, BLOCK_BITS = 4, 16
 
-_LANES = [f"lane{number}" for number in range(8)]
+_LANES = 8
+# A hash is the tally of one word. Up to four words fit in four lanes, which is cheaper than eight.
+_LANES_BY_LEVEL = [1, 4, 4, _LANES, _LANES, _LANES]
 _EACH_BYTE = 0x0101010101010101
 _MAJORITY_BIT = 6
 _MAX_CHUNKS = 4
@@ -42,8 +45,9 @@ class Shape(NamedTuple):
         return self.size + (1 << self.level) - 1
 
 
-# Sizes 3, 4, 6, 8, 12 ... 96. A larger tally would not fit into its byte.
-SHAPES = [Shape(level, chunks) for level in range(6) for chunks in (3, _MAX_CHUNKS)][:-1]
+# Sizes 3, 4, 6, 8, 12 ... 96. A larger count would not fit into its byte.
+_CHUNKS_BY_LEVEL = [(3, 4), (3,), (2, 3, 4), (3, 4), (3, 4), (3,)]
+SHAPES = [Shape(level, n) for level, chunks in enumerate(_CHUNKS_BY_LEVEL) for n in chunks]
 
 
 def window_size(n_words: Column) -> Column:
@@ -57,8 +61,8 @@ def all_windows(rows: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"))
     window = F.slice("hashes", F.col("position") + 1, F.col("size"))
     windows = rows.withColumn("position", F.explode(starts)).withColumn("hashes", window)
-    votes = F.transform("hashes", _votes)
-    tally = F.aggregate(votes, _votes(F.lit(0).cast("long")), _added).alias("tally")
+    votes = F.transform("hashes", lambda hashed: _tally(_widened(hashed, 1, _LANES)))
+    tally = F.aggregate(votes, _no_votes(), _adder(_LANES, _LANES)).alias("tally")
     fingerprint = _majority([F.col("tally")], F.col("size")).alias("fingerprint")
     return windows.select(*kept, "position", tally).select(*kept, "position", fingerprint)
 
@@ -72,9 +76,10 @@ def strided_windows(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     ).withColumn("hashes", F.slice("hashes", F.col("span") + 1, _SPAN_WORDS + longest))
 
     levels = sorted({shape.level for shape in shapes})
-    spans = spans.withColumn("level0", F.transform("hashes", _votes))
+    spans = spans.withColumnRenamed("hashes", "level0")
     for level in range(1, levels[-1] + 1):
-        spans = spans.withColumn(f"level{level}", _paired(F.col(f"level{level - 1}")))
+        spans = spans.withColumn(f"level{level}", _paired(level - 1))
+    spans = spans.withColumns({f"level{level}": _in_bytes(level) for level in levels})
 
     level, chunks, first = F.col("shape")[0], F.col("shape")[1], F.col("first")
     tallies = F.coalesce(*(F.when(level == n, F.col(f"level{n}")) for n in levels))
@@ -85,9 +90,8 @@ def strided_windows(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         .withColumn("tallies", tallies)
         .withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     )
-    nothing = _votes(F.lit(0).cast("long"))
     parts = {
-        f"chunk{n}": F.when(n < chunks, F.get("tallies", first + n)).otherwise(nothing)
+        f"chunk{n}": F.when(n < chunks, F.get("tallies", first + n)).otherwise(_no_votes())
         for n in range(_MAX_CHUNKS)
     }
     size = F.call_function("shiftleft", chunks, level)
@@ -131,27 +135,48 @@ def _with_block_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.explode(F.array(*map(key, range(BLOCKS)))))
 
 
-def _votes(hashed: Column) -> Column:
-    """A word's tally: byte b of lane n holds bit 8b + n of its hash."""
-    lanes = (F.shiftright(hashed, number).bitwiseAND(_EACH_BYTE) for number in range(len(_LANES)))
-    return F.struct(*(lane.alias(name) for lane, name in zip(lanes, _LANES)))
+def _tally(lanes: Iterable[Column]) -> Column:
+    return F.struct(*(lane.alias(f"lane{number}") for number, lane in enumerate(lanes)))
 
 
-def _added(left: Column, right: Column) -> Column:
-    return F.struct(*((left[name] + right[name]).alias(name) for name in _LANES))
+def _no_votes() -> Column:
+    return _tally([F.lit(0).cast("long")] * _LANES)
 
 
-def _paired(tallies: Column) -> Column:
-    """The sums of neighbouring tallies. An odd one at the end fills no chunk and is left out."""
+def _widened(tally: Column, lanes: int, wanted: int) -> list[Column]:
+    """The counts of a tally of so many `lanes`, spread over the `wanted` number of lanes."""
+    own = [tally[f"lane{number}"] for number in range(lanes)] if lanes > 1 else [tally]
+    if wanted == lanes:
+        return own
+    mask = sum(((1 << lanes) - 1) << place for place in range(0, 64, wanted))
+    return [F.shiftright(own[n % lanes], n - n % lanes).bitwiseAND(mask) for n in range(wanted)]
+
+
+def _adder(lanes: int, wanted: int) -> Callable[[Column, Column], Column]:
+    return lambda a, b: _tally(map(add, _widened(a, lanes, wanted), _widened(b, lanes, wanted)))
+
+
+def _paired(level: int) -> Column:
+    """The sums of a level's neighbouring tallies. An odd one at the end is left out."""
+    tallies = F.col(f"level{level}")
     evens = F.filter(tallies, lambda _, place: place.bitwiseAND(1) == 0)
     odds = F.filter(tallies, lambda _, place: place.bitwiseAND(1) == 1)
-    return F.slice(F.zip_with(evens, odds, _added), 1, F.shiftright(F.size(tallies), 1))
+    sums = F.zip_with(evens, odds, _adder(*_LANES_BY_LEVEL[level : level + 2]))
+    return F.slice(sums, 1, F.shiftright(F.size(tallies), 1))
+
+
+def _in_bytes(level: int) -> Column:
+    """A level's tallies with a byte for each count, which is what windows are added up in."""
+    tallies, lanes = F.col(f"level{level}"), _LANES_BY_LEVEL[level]
+    if lanes == _LANES:
+        return tallies
+    return F.transform(tallies, lambda tally: _tally(_widened(tally, lanes, _LANES)))
 
 
 def _majority(tallies: Sequence[Column], size: Column) -> Column:
     """Each byte is raised so that more than half of the votes carry into its `_MAJORITY_BIT`."""
     raised = (((1 << _MAJORITY_BIT) - 1) - F.shiftright(size, 1)) * _EACH_BYTE
-    totals = (reduce(add, (tally[name] for tally in tallies), raised) for name in _LANES)
+    totals = (reduce(add, (tally[f"lane{n}"] for tally in tallies), raised) for n in range(_LANES))
     won = (F.shiftright(total, _MAJORITY_BIT).bitwiseAND(_EACH_BYTE) for total in totals)
     placed = (F.shiftleft(bits, number) for number, bits in enumerate(won))
     # Were the result nullable, a join would infer a filter on it and compute it all a second time.
