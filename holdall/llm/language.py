@@ -41,25 +41,29 @@ def fit_dictionaries(
     The sample is bounded: per language, `excerpts` documents chosen by hash, and `excerpt_chars`
     characters from the middle of each. More than `max_languages` languages raise a ValueError.
     """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    counted = usable.groupBy("lang").agg(F.count_distinct(draw).alias("texts"))
+    counts = dict(counted.orderBy(F.desc("texts"), "lang").take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"The documents name more than {max_languages} languages.")
+    if not counts:
+        return {}
+    # The counts say how low a draw must be to have a chance, so few rows are shuffled.
+    chances = [2 * excerpts / count for count in counts.values()]
+    bounds = F.map_from_arrays(F.lit(list(counts)), F.lit(chances))
     spare = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    candidates = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang",
-        F.xxhash64("text").alias("draw"),
-        F.substring("text", (spare / 2).cast("int") + 1, excerpt_chars).alias("excerpt"),
-    )
-    samples = (
+    excerpt = F.substring("text", (spare / 2).cast("int") + 1, excerpt_chars)
+    candidates = usable.where(draw < bounds[F.col("lang")]).select("lang", draw, excerpt)
+    candidates = candidates.toDF("lang", "draw", "excerpt").distinct()
+    samples = dict(
         top_per_key(candidates, ["lang"], ["draw"], excerpts)
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " ").alias("sample"))
-        .join(docs.groupBy("lang").count(), "lang")
-        .orderBy(F.desc("count"), "lang")
-        .limit(max_languages + 1)
+        .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " "))
         .collect()
     )
-    if len(samples) > max_languages:
-        raise ValueError(f"The documents name more than {max_languages} languages.")
-    contents = _letters_only(pa.array([row.sample for row in samples], pa.string()))
-    return {row.lang: content for row, content in zip(samples, contents) if content}
+    contents = _letters_only(pa.array([samples.get(lang) for lang in counts], pa.string()))
+    return {lang: content for lang, content in zip(counts, contents) if content}
 
 
 def identify_language(
