@@ -18,13 +18,68 @@ from holdall.operators.keyed import attach
 _SKETCH_WORDS = 2
 
 
-def with_earlier_neighbour(lines: DataFrame, max_edits: int, crowd: int = 100) -> DataFrame:
+def with_earlier_neighbour(
+    lines: DataFrame, max_edits: int, crowd: int = 100, block_lines: int = 2000
+) -> DataFrame:
     """The `line_id` of every line that is within `max_edits` of a line of lower `rank`.
 
     `lines` holds distinct, numbered `line`s of more than `max_edits` characters. No pairs are
     formed: this is a semi-join, in which a line stops at the first neighbour that it finds. Where
     more than `crowd` lines share a segment, they are split further by the rest of their content.
+    A bucket that is still larger than `block_lines` is dealt into blocks of about that size. A line
+    searches its own block first, which settles most of a family of near copies, and only if that
+    fails the other blocks. Neither setting changes the result.
     """
+    entries = _entries(lines, max_edits, crowd)
+    large = spool(_block_counts(entries, block_lines).where("blocks > 1"), "large_buckets")
+    if large.isEmpty():
+        return _preceded(entries, entries, max_edits)
+
+    dealt = attach(entries, large, "key").withColumn("block", _dealt("blocks"))
+    at_home = dealt.withColumn("key", F.xxhash64("key", "block"))
+    settled = spool(_preceded(at_home, at_home, max_edits), "settled_lines")
+    tiles = tiles_across_blocks(dealt.where("blocks > 1"), settled, block_lines)
+    return settled.union(_preceded(*tiles, max_edits))
+
+
+def tiles_across_blocks(
+    dealt: DataFrame, settled: DataFrame, block_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join in which each line that is not `settled` meets the other blocks.
+
+    Those lines are dealt into batches of their own. Each batch and `block` of a bucket get a new
+    `key`, so no key holds much more than `block_lines` lines on either side.
+    """
+    searching = spool(dealt.join(settled, "line_id", "left_anti"), "searching_lines")
+    batches = spool(_block_counts(searching, block_lines).toDF("key", "batches"), "line_batches")
+    every_block, every_batch = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("blocks", "batches"))
+    later = (
+        attach(searching, batches, "key")
+        .withColumn("batch", _dealt("batches"))
+        .withColumn("block", F.explode(F.array_remove(every_block, F.col("block"))))
+    )
+    earlier = attach(dealt, batches, "key", "inner").withColumn("batch", F.explode(every_batch))
+    tile = F.xxhash64("key", "batch", "block")
+    return later.withColumn("key", tile), earlier.withColumn("key", tile)
+
+
+def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
+    """By how much the other line is `shorter`, its `segment`, and by how much that has shifted.
+
+    Some untouched segment i has at most i edits before it and k - i after it, which bounds its
+    shift from both ends.
+    """
+    return [
+        (shorter, segment, shift)
+        for shorter in range(max_edits + 1)
+        for segment in range(max_edits + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter - shift) <= max_edits - segment
+    ]
+
+
+def _entries(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The lines that meet another, each with its `sketch`, under the `key` of every such bucket."""
     meetings = _meetings(lines, max_edits)
     met = broadcast_if_few(meetings.select("line_id").distinct())
     involved = lines.join(met, "line_id", "left_semi").withColumn("sketch", _sketch())
@@ -33,7 +88,11 @@ def with_earlier_neighbour(lines: DataFrame, max_edits: int, crowd: int = 100) -
     entries = entries.withColumn("split", F.explode(splits)).withColumn(
         "key", F.xxhash64("key", "split")
     )
-    entries = spool(entries.drop("split", "holders"), "line_entries")
+    return spool(entries.drop("split", "holders"), "line_entries")
+
+
+def _preceded(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:
+    """The `line_id`s of `later` that have a neighbour of lower rank under the same `key`."""
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"later.{name}"), F.col(f"earlier.{name}")
@@ -45,23 +104,17 @@ def with_earlier_neighbour(lines: DataFrame, max_edits: int, crowd: int = 100) -
         & (F.col("earlier.rank") < F.col("later.rank"))
         & bounded_edit_distance(*both("line"), max_edits).isNotNull()
     )
-    matched = entries.alias("later").join(entries.alias("earlier"), neighbours, "left_semi")
+    matched = later.alias("later").join(earlier.alias("earlier"), neighbours, "left_semi")
     return matched.select("line_id").distinct()
 
 
-def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """By how much the other line is `shorter`, its `segment`, and by how much that has shifted.
+def _block_counts(entries: DataFrame, block_lines: int) -> DataFrame:
+    return entries.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
 
-    Some untouched segment i has at most i edits before it and k - i after it, which bounds its
-    shift from both ends.
-    """
-    return [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
+
+def _dealt(count: str) -> Column:
+    """A line's place among as many as the column `count` says. Each column deals differently."""
+    return F.pmod(F.xxhash64(F.lit(count), "line_id"), F.col(count))
 
 
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdall.llm import queries
 from holdall.llm.edit_distance import bounded_edit_distance
+from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
 from tests.comparing import tuples
 from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, plan_of, prose
@@ -74,6 +75,29 @@ def test_removals_equal_brute_force(spark, rules, letters):
     assert tuples(cleaned) == dedup_by_brute_force(texts, rules)
 
 
+@pytest.mark.parametrize("crowd", [10, 10_000])
+def test_buckets_dealt_into_blocks_lose_no_neighbour(spark, crowd):
+    numbers = random.Random(crowd).sample(range(5_000_000), 600)
+    rows = list(enumerate(f"This page of the catalogue has the number {n}" for n in numbers))
+    with duckdb.connect() as connection:
+        connection.register("lines", pa.table(dict(zip(("rank", "line"), zip(*rows)))))
+        expected = connection.sql(
+            "SELECT DISTINCT a.rank FROM lines a, lines b "
+            "WHERE b.rank < a.rank AND levenshtein(a.line, b.line) <= 2 ORDER BY 1"
+        ).fetchall()
+    lines = corpus(spark, rows).toDF("rank", "line").withColumn("line_id", F.col("rank"))
+    assert 50 < len(expected) < 550
+    assert tuples(with_earlier_neighbour(lines, 2, crowd, block_lines=40)) == expected
+
+
+def test_no_tile_of_a_large_bucket_outgrows_a_block(spark):
+    dealt = spark.range(3000).selectExpr("id line_id", "7L key", "30L blocks", "id % 30 block")
+    later, earlier = tiles_across_blocks(dealt, spark.range(2000).toDF("line_id"), block_lines=100)
+    assert (later.count(), earlier.count()) == (1000 * 29, 3000 * 10)
+    for side in (later, earlier):
+        assert side.groupBy("key").count().agg(F.max("count")).first()[0] < 150
+
+
 def test_odd_rows(spark):
     line = "This line is long enough to be matched néarly."
     very_long = " ".join(prose(random.Random(9), 30_000))
