@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdall.functions.times import utc_date
@@ -66,25 +66,25 @@ class DailyMerge:
         return latest_per_key(self.table.read(), ["bag_id"], SCAN_ORDER).drop("load_date")
 
     def _merge_day(self, day: date, arrived: DataFrame) -> dict[str, int]:
-        """Store the scans that are newer than all so far, and compare with the day before."""
+        """Store the scans that are newer than all so far, and compare with the day before.
+
+        The tasks that write also count, so the table is read once and a retry counts nothing twice.
+        """
         order = F.struct(*SCAN_ORDER)
         stored = self.table.matching(arrived.select("bag_id")).where(F.col("load_date") <= day)
         stored = stored.groupBy("bag_id").agg(
             F.max(F.when(F.col("load_date") < day, order)).alias("before"),
             F.max(order).alias("so_far"),
         )
-        compared = arrived.join(stored, "bag_id", "left")
-        is_unstored = F.isnull("so_far") | (order > F.col("so_far"))
-        tally = compared.agg(
+        tally = Observation()
+        compared = arrived.join(stored, "bag_id", "left").observe(
+            tally,
             F.count_if(F.isnull("before")).alias("inserted"),
             F.count_if(order > F.col("before")).alias("updated"),
             F.count_if(order <= F.col("before")).alias("stale"),
-            F.count_if(is_unstored).alias("unstored"),
         )
-        tally = tally.first().asDict()
-        if tally.pop("unstored"):
-            self.table.append(compared.where(is_unstored))
-        return tally
+        self.table.append(compared.where(F.isnull("so_far") | (order > F.col("so_far"))))
+        return tally.get
 
 
 def _days_to_merge(counts: dict[date, int], logged: dict[date, Row]) -> list[date]:
