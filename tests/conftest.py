@@ -11,14 +11,17 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session's zone changes to summer time during the test data, so a slip from UTC shows."""
+    """The session's zone changes to summer time during the test data, so a slip from UTC shows.
+
+    A task that fails is tried once more, as it would be on a cluster.
+    """
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
