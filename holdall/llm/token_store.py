@@ -14,7 +14,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
@@ -249,6 +249,11 @@ def _reading(folder: str, name: str) -> pa.NativeFile:
 @contextmanager
 def _writing(folder: str, name: str) -> Iterator[pa.NativeFile]:
     files, draft = _locate(folder, f".{name}.{uuid.uuid4().hex}")
-    with files.open_output_stream(draft) as file:
-        yield file
-    files.move(draft, _locate(folder, name)[1])
+    try:
+        with files.open_output_stream(draft) as file:
+            yield file
+        files.move(draft, _locate(folder, name)[1])
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
