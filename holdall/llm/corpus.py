@@ -1,6 +1,6 @@
 """The corpus tables, and DataFrame steps that the operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from holdall.operators.ordered import with_preceding
 from holdall.session import overriding
 from holdall.sources.dataset import table_path
-from holdall.sources.folders import materialize
+from holdall.sources.folders import Folder, materialize, scratch_folder, temporary_scratch
 
 FOLDS = 5
 MAX_BROADCAST_ROWS = 1_000_000
 _PARTS_PER_SLICE = 4096
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -50,11 +53,35 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
     """`materialize`, and release the shuffle files behind the rows as soon as they are written."""
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overriding(rows.sparkSession, release):
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, purpose)
 
 
+def run_stages(
+    spark: SparkSession, stages: Sequence[Stage], data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply named stages to `documents`. Each result is written as Parquet and read by the next.
+
+    With an `output` folder every result stays there, and a later run goes on after the stages that
+    have finished; changed input therefore needs a new folder. Without one, results go to shared
+    scratch and each is freed once the next is written, so at most two copies of the corpus exist.
+    """
+    folder = Folder(spark, output or scratch_folder(spark, "stages"))
+    docs, previous = read_corpus(spark, data_dir), None
+    for number, (name, stage) in enumerate(stages, 1):
+        if finished := folder.find(f"{number}_{name}_*/_SUCCESS"):
+            child = min(finished).split("/")[0]
+        else:
+            with temporary_scratch():
+                rows, child = stage(spark, docs, data_dir), folder.new_child(f"{number}_{name}")
+                with overriding(spark, _RELEASE_SHUFFLES):
+                    rows.write.mode("append").parquet(f"{folder.path}/{child}")
+        if previous and not output:
+            folder.remove_if_own(previous)
+        docs, previous = spark.read.parquet(f"{folder.path}/{child}"), child
+    return docs
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Fixed-width rows, marked for broadcast if they are counted as few, and else left to shuffle.
 

@@ -7,6 +7,7 @@ from holdall.llm.corpus import held_out, read_corpus, text_bytes
 from holdall.llm.decontamination import flag_contaminated
 from holdall.llm.jaccard_join import near_duplicate_groups
 from holdall.llm.language import UNDETERMINED, fit_dictionaries, identify_language
+from holdall.llm.licenses import scan_licenses
 from holdall.llm.line_dedup import remove_repeated_lines
 from holdall.llm.packing import Harmonic, pack_documents
 from holdall.llm.quality import fit_log_ratios, judge_quality
@@ -54,9 +55,16 @@ FROM lined LEFT JOIN repeats USING (doc_id)
 """
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, each with its ids and its pieces."""
+    return training_sequences(read_corpus(spark, data_dir), vocabulary)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and say where each piece lies."""
-    return piece_placements(training_sequences(read_corpus(spark, data_dir), vocabulary))
+    return piece_placements(packed_sequences(spark, data_dir, vocabulary))
 
 
 def training_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -104,6 +112,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_corpus(spark, data_dir), labels)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own or inherited licence of every document, in a corpus that has a `path` column."""
+    return scan_licenses(read_corpus(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within two edits of an earlier one."""
     return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
