@@ -59,8 +59,9 @@ class DailyMerge:
                 inserted[day] = tally["inserted"]
                 size = sum(count for earlier, count in inserted.items() if earlier <= day)
                 entry = {"load_date": day, "scans": counts[day], **tally, "table_rows": size}
-                row = self.spark.range(1, numPartitions=1)
-                self.log.upsert(row.withColumns({name: F.lit(entry[name]) for name in entry}))
+                values = {name: F.lit(value) for name, value in entry.items()}
+                row = self.spark.range(1, numPartitions=1).withColumns(values)
+                self.log.upsert(row, self.table.last_number())
 
     def latest_scans(self) -> DataFrame:
         return latest_per_key(self.table.read(), ["bag_id"], SCAN_ORDER).drop("load_date")
@@ -68,7 +69,8 @@ class DailyMerge:
     def _merge_day(self, day: date, arrived: DataFrame) -> dict[str, int]:
         """Store the scans that are newer than all so far, and compare with the day before.
 
-        The tasks that write also count, so the table is read once and a retry counts nothing twice.
+        The tasks that write also count, so the table is read once. A log entry has the number of
+        its write; a merge that was cut short between the two writes again only if there is news.
         """
         order = F.struct(*SCAN_ORDER)
         stored = self.table.matching(arrived.select("bag_id")).where(F.col("load_date") <= day)
@@ -76,14 +78,19 @@ class DailyMerge:
             F.max(F.when(F.col("load_date") < day, order)).alias("before"),
             F.max(order).alias("so_far"),
         )
-        tally = Observation()
-        compared = arrived.join(stored, "bag_id", "left").observe(
-            tally,
+        compared = arrived.join(stored, "bag_id", "left")
+        is_unstored = F.isnull("so_far") | (order > F.col("so_far"))
+        counts = [
             F.count_if(F.isnull("before")).alias("inserted"),
             F.count_if(order > F.col("before")).alias("updated"),
             F.count_if(order <= F.col("before")).alias("stale"),
-        )
-        self.table.append(compared.where(F.isnull("so_far") | (order > F.col("so_far"))))
+        ]
+        written, logged = self.table.last_number(), self.log.last_number()
+        if written > logged and compared.where(is_unstored).isEmpty():
+            return compared.agg(*counts).first().asDict()
+        tally = Observation()
+        unstored = compared.observe(tally, *counts).where(is_unstored)
+        self.table.append(unstored, max(written, logged) + 1)
         return tally.get
 
 
