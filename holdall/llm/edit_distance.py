@@ -14,6 +14,31 @@ from pyspark.sql import functions as F
 from holdall.llm.corpus import let
 
 MAX_BAND_EDITS = 14
+_LONG_TEXT_CHARS, _LONG_TEXT_EDITS = 10_000, 6
+
+
+def within_edits(left: Column, right: Column, limit: Column, few_edits: int) -> Column:
+    """Whether the Levenshtein distance is at most `limit`, which is `few_edits` or more.
+
+    Only what lies between the common beginning and end is compared. A band wider than `few_edits`
+    is left to Spark's `levenshtein`. That is slow on long texts, so they try a narrow band first.
+    """
+    narrow = min(few_edits, MAX_BAND_EDITS)
+
+    def rests_reversed(pair: Column) -> Column:
+        return let(
+            _common_prefix_length(pair[0], pair[1]),
+            lambda skipped: F.transform(pair, lambda text: F.reverse(F.substr(text, skipped + 1))),
+        )
+
+    def close(pair: Column) -> Column:
+        in_narrow = bounded_edit_distance(pair[0], pair[1], narrow).isNotNull()
+        in_wide = F.call_function("levenshtein", pair[0], pair[1], limit) >= 0
+        is_long = F.length(pair[0]) > _LONG_TEXT_CHARS
+        first_try = F.when(is_long, bounded_edit_distance(pair[0], pair[1], _LONG_TEXT_EDITS))
+        return F.when(limit == narrow, in_narrow).when(first_try <= limit, True).otherwise(in_wide)
+
+    return let(let(let(F.array(left, right), rests_reversed), rests_reversed), close)
 
 
 def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:

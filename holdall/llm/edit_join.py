@@ -1,45 +1,96 @@
-"""An edit-distance self-join by segments (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+"""An edit-distance self-join by segments (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
 
-Cut a line into k + 1 segments. A line within k edits leaves one of them untouched, and holds it at
-nearly the same place. So segments are indexed under their line's length and their number, and each
-line probes, for its own length and the k below, the few substrings where a segment could lie.
+Take k + 1 segments of a line that do not overlap. A line within k edits leaves one of them
+untouched. So segments are indexed under the bands of length in which a neighbour could lie, and
+each line probes its own band with its substrings of a segment's size.
+
+Where a line has enough segments that begin with a space, it indexes and probes only at spaces.
+Any other line probes at every place, and so finds the segments of both kinds of line.
 """
 
+import math
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdall.llm.corpus import broadcast_if_few, let, spool
-from holdall.llm.edit_distance import bounded_edit_distance, characters
+from holdall.llm.corpus import broadcast_if_few, spool
+from holdall.llm.edit_distance import characters, within_edits
 from holdall.operators.keyed import attach
+from holdall.sources.folders import frees_scratch
+
+_BAND_GROWTH = 1.25
+_SEGMENT_CHARS = 13
+_SKETCH_CLASSES = 32
+# The bands of a large input are searched in turns, so only a part of the probes is on disk at once.
+_TURN_BYTES, _MAX_TURNS = 100_000_000, 8
+
+
+class _Tolerance(NamedTuple):
+    edits: int
+    percent: int
+
+    def limit(self, longer: Column) -> Column:
+        """The edits allowed between two lines, by the length of the longer one."""
+        return self._share(longer, 100)
+
+    def reach(self, length: Column) -> Column:
+        """The most edits between a line of that length and any neighbour, even a longer one."""
+        return self._share(length, 100 - self.percent)
+
+    def segment_size(self, band: Column) -> Column:
+        """A size at which even the shortest line that is indexed in a band has enough segments."""
+        lowest = F.floor(F.pow(F.lit(_BAND_GROWTH), band))
+        shortest = F.greatest(lowest - self.limit(lowest), F.lit(1))
+        reach = F.greatest(shortest * self.percent / (100 - self.percent), F.lit(self.edits))
+        return F.least(F.greatest(F.floor(shortest / (reach + 1)), F.lit(1)), F.lit(_SEGMENT_CHARS))
 
-_SKETCH_WORDS = 2
+    def _share(self, length: Column, whole: int) -> Column:
+        share = (length.cast("long") * self.percent / whole).cast("int")
+        return F.greatest(share, F.lit(self.edits))
 
 
 def with_earlier_neighbour(
-    lines: DataFrame, max_edits: int, crowd: int = 100, block_lines: int = 2000
+    lines: DataFrame,
+    max_edits: int,
+    crowd: int = 16,
+    block_lines: int = 2000,
+    edit_percent: int = 0,
 ) -> DataFrame:
-    """The `line_id` of every line that is within `max_edits` of a line of lower `rank`.
-
-    `lines` holds distinct, numbered `line`s of more than `max_edits` characters. No pairs are
-    formed: this is a semi-join, in which a line stops at the first neighbour that it finds. Where
-    more than `crowd` lines share a segment, they are split further by the rest of their content.
-    A bucket that is still larger than `block_lines` is dealt into blocks of about that size. A line
-    searches its own block first, which settles most of a family of near copies, and only if that
-    fails the other blocks. Neither setting changes the result.
+    """The `line_id` of every line that has a neighbour of lower `rank`.
+
+    Neighbours are within `max_edits`, or `edit_percent` of the longer one's length if that is more.
+    `lines` holds distinct, numbered `line`s of more than `max_edits` characters. Lines that share a
+    segment are first compared in groups of about `crowd`, which settles most of a family of near
+    copies. The rest search their whole bucket. One that is larger than `block_lines` is dealt into
+    blocks of about that size, and a line searches its own block before the others. Neither setting
+    changes the result.
     """
-    entries = _entries(lines, max_edits, crowd)
-    large = spool(_block_counts(entries, block_lines).where("blocks > 1"), "large_buckets")
-    if large.isEmpty():
-        return _preceded(entries, entries, max_edits)
-
-    dealt = attach(entries, large, "key").withColumn("block", _dealt("blocks"))
+    tolerance = _Tolerance(max_edits, edit_percent)
+    meetings = _meetings(lines, tolerance)
+    involved = spool(_named_in(lines, meetings), "involved_lines")
+    sketches = spool(_sketches(involved, tolerance), "line_sketches")
+
+    def preceded(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return _preceded(later, earlier, involved, sketches, max_edits)
+
+    grouped = meetings.withColumn("groups", F.ceil(F.col("members") / crowd))
+    grouped = grouped.withColumn("key", F.xxhash64("key", _dealt("groups")))
+    settled = preceded(grouped, grouped)
+    crowded = meetings.where(F.col("members") > crowd)
+    if crowded.isEmpty():
+        return settled
+
+    dealt = crowded.withColumn("blocks", F.ceil(F.col("members") / block_lines))
+    dealt = dealt.withColumn("block", _dealt("blocks"))
     at_home = dealt.withColumn("key", F.xxhash64("key", "block"))
-    settled = spool(_preceded(at_home, at_home, max_edits), "settled_lines")
-    tiles = tiles_across_blocks(dealt.where("blocks > 1"), settled, block_lines)
-    return settled.union(_preceded(*tiles, max_edits))
+    settled = settled.union(preceded(at_home.join(settled, "line_id", "left_anti"), at_home))
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return settled
+    return settled.union(preceded(*tiles_across_blocks(large, settled, block_lines)))
 
 
 def tiles_across_blocks(
@@ -63,49 +114,41 @@ def tiles_across_blocks(
     return later.withColumn("key", tile), earlier.withColumn("key", tile)
 
 
-def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """By how much the other line is `shorter`, its `segment`, and by how much that has shifted.
+@frees_scratch
+def _preceded(
+    later: DataFrame, earlier: DataFrame, lines: DataFrame, sketches: DataFrame, few_edits: int
+) -> DataFrame:
+    """The `line_id`s of `later` that have a neighbour of lower rank under the same `key`.
 
-    Some untouched segment i has at most i edits before it and k - i after it, which bounds its
-    shift from both ends.
+    Two texts are compared once, however many keys they share, and only if their sketches allow it.
     """
-    return [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
-
-
-def _entries(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """The lines that meet another, each with its `sketch`, under the `key` of every such bucket."""
-    meetings = _meetings(lines, max_edits)
-    met = broadcast_if_few(meetings.select("line_id").distinct())
-    involved = lines.join(met, "line_id", "left_semi").withColumn("sketch", _sketch())
-    entries = spool(involved, "involved_lines").join(meetings, "line_id")
-    splits = F.when(F.col("holders") > crowd, _projections(max_edits)).otherwise(F.lit([0]))
-    entries = entries.withColumn("split", F.explode(splits)).withColumn(
-        "key", F.xxhash64("key", "split")
-    )
-    return spool(entries.drop("split", "holders"), "line_entries")
-
-
-def _preceded(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:
-    """The `line_id`s of `later` that have a neighbour of lower rank under the same `key`."""
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"later.{name}"), F.col(f"earlier.{name}")
 
-    neighbours = (
+    def sketched(side: DataFrame, name: str) -> DataFrame:
+        return side.select("key", "line_id", "is_segment").join(sketches, "line_id").alias(name)
+
+    limit = F.greatest(*both("limit"))
+    plausible = (
         (F.col("later.key") == F.col("earlier.key"))
         & (F.col("later.is_segment") | F.col("earlier.is_segment"))
-        & (_sketch_distance(*both("sketch")) <= 4 * max_edits)
+        & (F.abs(F.col("later.length") - F.col("earlier.length")) <= limit)
+        & (_sketch_distance(*both("sketch")) <= 2 * limit)
         & (F.col("earlier.rank") < F.col("later.rank"))
-        & bounded_edit_distance(*both("line"), max_edits).isNotNull()
     )
-    matched = later.alias("later").join(earlier.alias("earlier"), neighbours, "left_semi")
-    return matched.select("line_id").distinct()
+    pairs = sketched(later, "later").join(sketched(earlier, "earlier"), plausible)
+    pairs = pairs.select(*both("line_id"), limit).toDF("line_id", "other_id", "limit").distinct()
+    others = lines.select("line_id", "line").toDF("other_id", "other")
+    offered = spool(pairs, "line_pairs").join(others, "other_id").alias("earlier")
+    close = within_edits(F.col("line"), F.col("other"), F.col("limit"), few_edits)
+    found = (F.col("later.line_id") == F.col("earlier.line_id")) & close
+    return lines.alias("later").join(offered, found, "left_semi").select("line_id")
+
+
+def _named_in(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    ids = spool(rows.select("line_id").distinct(), "line_ids")
+    return lines.join(broadcast_if_few(ids), "line_id", "left_semi")
 
 
 def _block_counts(entries: DataFrame, block_lines: int) -> DataFrame:
@@ -117,70 +160,84 @@ def _dealt(count: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(count), "line_id"), F.col(count))
 
 
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each `key` under which a line meets another, and how many lines hold it as a segment.
+def _meetings(lines: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """Each `key` under which a line meets another, whether it `is_segment`, and its `members`."""
+    n_bytes = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 1
+    turns = min(math.ceil(n_bytes / _TURN_BYTES), _MAX_TURNS)
+    found = [_meetings_in_turn(lines, tolerance, turn, turns) for turn in range(turns)]
+    return reduce(lambda rows, more: rows.union(more), found)
 
-    Only hashes are shuffled, and the index is reduced to a row per key before it is probed.
-    """
-    own_segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-    index = _keys(lines, own_segments, max_edits).groupBy("key")
-    index = index.agg(F.count("*").alias("holders"), F.min("line_id").alias("holder"))
-    hits = attach(_keys(lines, probe_places(max_edits), max_edits), index, "key", "inner")
-    hits = hits.where((F.col("holders") > 1) | (F.col("holder") != F.col("line_id")))
-    sides = F.array(
-        F.struct("line_id", "is_segment"),
-        F.struct(F.col("holder").alias("line_id"), F.lit(True).alias("is_segment")),
-    )
-    met = hits.select("key", "holders", F.inline(sides)).groupBy("key", "holders", "line_id")
-    return spool(met.agg(F.max("is_segment").alias("is_segment")), "line_meetings")
 
+@frees_scratch
+def _meetings_in_turn(lines: DataFrame, tolerance: _Tolerance, turn: int, turns: int) -> DataFrame:
+    """Only hashes are shuffled, and the index is reduced to a row per key before it is probed.
 
-def _keys(lines: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    shorter, segment, shift = (F.col("place")[field] for field in range(3))
-    length = F.length("line") - shorter
-    start, end = ((length * (segment + side) / (max_edits + 1)).cast("int") for side in (0, 1))
-    content = F.substring("line", start + shift + 1, end - start)
-    return lines.withColumn("place", F.explode(F.lit([list(place) for place in places]))).select(
+    Any k + 1 segments will do, so a line that has some to `spare` withdraws its commonest ones.
+    """
+    banded = _in_bands(lines, tolerance, turn, turns)
+    segments = banded.withColumn("keys", _keys("(?s)(%s.{%d})")).select(
         "line_id",
-        F.xxhash64(length, segment, content).alias("key"),
-        ((shorter == 0) & (shift == 0)).alias("is_segment"),
+        "band",
+        (F.size("keys") - F.col("reach") - 1).alias("spare"),
+        F.explode_outer("keys").alias("key"),
     )
+    segments = spool(segments, "line_segments")
+    probes = banded.where(F.col("band") == _band(F.col("length")))
+    probes = probes.select("line_id", F.explode(_keys("(?s)(?=(%s.{%d}))")).alias("key"))
+
+    index = segments.groupBy("key").agg(F.count("*").alias("n"), F.min("line_id").alias("holder"))
+    hits = attach(probes, index, "key", "inner").where("n > 1 OR holder != line_id")
+    hits = spool(hits.select("key", "line_id", F.lit(False).alias("is_segment")), "line_hits")
+    commonest = Window.partitionBy("line_id", "band").orderBy(F.desc("count"), "key")
+    held = (
+        attach(segments, hits.groupBy("key").count(), "key", "inner")
+        .withColumn("place", F.row_number().over(commonest))
+        .where("place > spare")
+    )
+    held = spool(held.select("key", "line_id", F.lit(True).alias("is_segment")), "held_segments")
+    met = attach(hits, held.select("key").distinct(), "key", "inner").union(held)
+    met = spool(met.groupBy("key", "line_id").agg(F.max("is_segment").alias("is_segment")), "met")
+    members = met.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return attach(met, members, "key", "inner")
 
 
-def _projections(max_edits: int) -> Column:
-    """Hashes of the line as seen through each of 2k + 1 classes of the alphabet.
+def _band(length: Column) -> Column:
+    return F.floor(F.log(_BAND_GROWTH, F.greatest(length, F.lit(1))))
 
-    An edit touches at most two classes, so lines within k edits agree in one of the hashes.
-    """
-    classes = 2 * max_edits + 1
 
-    def seen_through(points: Column, kept: int) -> Column:
-        return F.xxhash64(F.lit(kept), F.filter(points, lambda point: point % classes == kept))
+def _in_bands(lines: DataFrame, tolerance: _Tolerance, turn: int, turns: int) -> DataFrame:
+    """Each line in every `band` of this turn that could hold a neighbour, with its `anchor`.
 
-    return let(
-        F.transform(characters(F.col("line")), lambda character: F.ascii(character)),
-        lambda points: F.array(*(seen_through(points, kept) for kept in range(classes))),
+    That is the pattern of its segments' first character. It is the same in all of a line's bands.
+    """
+    length, reach = F.col("length"), F.col("reach")
+    lowest, highest = _band(length - tolerance.limit(length)), _band(length + reach)
+    spaced = F.format_string("(?s) .{%d}", tolerance.segment_size(highest) - 1)
+    return (
+        lines.select("line_id", "line", F.length("line").alias("length"))
+        .withColumn("reach", tolerance.reach(length))
+        .withColumn("band", F.explode(F.sequence(lowest, highest)))
+        .where(F.col("band") % turns == turn)
+        .withColumn("size", tolerance.segment_size(F.col("band")))
+        .withColumn("anchor", F.when(F.regexp_count("line", spaced) > reach, " ").otherwise("."))
     )
 
 
-def _sketch() -> Column:
-    """The parities of the line's hashed character pairs. An edit flips at most four of the bits."""
+def _keys(pattern: str) -> Column:
+    """The distinct hashes of what a pattern finds, once given the `anchor` and what follows it."""
+    found = F.regexp_extract_all("line", F.format_string(pattern, "anchor", F.col("size") - 1), 1)
+    return F.array_distinct(F.transform(found, lambda content: F.xxhash64("band", content)))
 
-    def pair_hashes(found: Column) -> Column:
-        return F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.hash(a, b))
 
-    def word(hashes: Column, number: int) -> Column:
-        def flip(bits: Column, hashed: Column) -> Column:
-            here = (F.pmod(F.shiftright(hashed, 6), F.lit(_SKETCH_WORDS)) == number).cast("long")
-            return bits.bitwiseXOR(F.call_function("shiftleft", here, hashed.bitwiseAND(63)))
-
-        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
-
-    return let(
-        let(characters(F.col("line")), pair_hashes),
-        lambda hashes: F.array(*(word(hashes, number) for number in range(_SKETCH_WORDS))),
-    )
+def _sketches(lines: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """Each line's `sketch`: its counts of characters by class. An edit moves them by up to two."""
+    found = lines.select("line_id", F.explode(characters(F.col("line"))).alias("character"))
+    kinds = found.select("line_id", (F.ascii("character") % _SKETCH_CLASSES).alias("kind"))
+    counts = (F.count_if(F.col("kind") == kind).cast("int") for kind in range(_SKETCH_CLASSES))
+    sketches = kinds.groupBy("line_id").agg(F.array(*counts).alias("sketch"))
+    sized = lines.select("line_id", "rank", F.length("line").alias("length"))
+    return sized.withColumn("limit", tolerance.limit(F.col("length"))).join(sketches, "line_id")
 
 
 def _sketch_distance(left: Column, right: Column) -> Column:
-    return reduce(add, (F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(_SKETCH_WORDS)))
+    return reduce(add, (F.abs(left[kind] - right[kind]) for kind in range(_SKETCH_CLASSES)))

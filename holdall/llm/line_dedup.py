@@ -22,16 +22,20 @@ class LineRules:
 
     Short lines coincide by chance. Blank ones and those under `min_chars` always stay, and those
     under `min_near_chars` go only if they are exact repeats. Longer lines match each other within
-    `max_edits` insertions, deletions and replacements of a character.
+    `max_edits` insertions, deletions and replacements of a character, or within `edit_percent` of
+    the longer line's length if that is more.
     """
 
     max_edits: int = 2
     min_chars: int = 10
     min_near_chars: int = 30
+    edit_percent: int = 5
 
     def __post_init__(self):
         if self.min_near_chars <= self.max_edits:
             raise ValueError("min_near_chars must exceed max_edits, so that no segment is empty.")
+        if not 0 <= self.edit_percent < 50:
+            raise ValueError("edit_percent must be at least 0 and under 50.")
 
     def applies_to(self, line: Column) -> Column:
         return (F.substring(line, self.min_chars, 1) != "") & line.rlike(r"\S")
@@ -80,9 +84,9 @@ def _first_occurrences(docs: DataFrame, rules: LineRules) -> DataFrame:
     )
     lines = spool(distinct, "distinct_lines")
     long_lines = lines.where(F.length("line") >= rules.min_near_chars)
-    near = with_earlier_neighbour(long_lines, rules.max_edits).withColumn("near", F.lit(True))
+    near = with_earlier_neighbour(long_lines, rules.max_edits, edit_percent=rules.edit_percent)
     return (
-        lines.join(near, "line_id", "left")
+        lines.join(near.withColumn("near", F.lit(True)), "line_id", "left")
         .groupBy(F.col("rank.doc").alias("doc"))
         .agg(
             F.collect_list(F.when(F.col("near").isNull(), F.col("rank.number"))).alias("firsts"),

@@ -118,7 +118,7 @@ def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier one."""
+    """Every document without lines within 5% of their length, or two edits, of an earlier one."""
     return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdall.llm import queries
-from holdall.llm.edit_distance import bounded_edit_distance
+from holdall.llm.edit_distance import bounded_edit_distance, within_edits
 from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
 from tests.comparing import tuples
@@ -24,7 +25,9 @@ def dedup_by_brute_force(texts: list[str], rules: LineRules) -> list[tuple]:
     lines = [line for text in texts for line in text.split("\n")]
     distinct = pa.table({"line": sorted({x for x in lines if len(x) >= rules.min_near_chars})})
     with duckdb.connect() as connection:
-        pairs = f"FROM lines a, lines b WHERE levenshtein(a.line, b.line) <= {rules.max_edits}"
+        share = f"greatest(length(a.line), length(b.line)) * {rules.edit_percent} // 100"
+        limit = f"greatest({rules.max_edits}, {share})"
+        pairs = f"FROM lines a, lines b WHERE levenshtein(a.line, b.line) <= {limit}"
         close = set(connection.register("lines", distinct).sql(pairs).fetchall())
     results, seen = [], set()
     for doc_id, text in enumerate(texts):
@@ -75,6 +78,34 @@ def test_removals_equal_brute_force(spark, rules, letters):
     assert tuples(cleaned) == dedup_by_brute_force(texts, rules)
 
 
+def test_a_band_of_any_width_agrees_with_levenshtein(spark):
+    rng, letters = random.Random(16), "ab😀é"
+    lefts = ["".join(rng.choices(letters, k=rng.choice([0, 1, 5, 90, 600]))) for _ in range(1500)]
+    rows = [(rng.randint(2, 30), x, mistyped(rng, x, rng.randint(0, 60), letters)) for x in lefts]
+    text, other, limit = F.col("text"), F.col("other"), F.col("doc_id").cast("int")
+    verdicts = corpus(spark, rows, "other").select(
+        within_edits(text, other, limit, 2).alias("banded"),
+        (F.levenshtein(text, other) <= limit).alias("plain"),
+    )
+    assert set(tuples(verdicts)) == {(False, False), (True, True)}
+
+
+def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr("holdall.llm.edit_join._TURN_BYTES", 200_000, raising=False)
+    rng, texts, expected = random.Random(17), [], []
+    # The lines are made up for the test, and damaged evenly so that few segments survive.
+    for length in [*range(30, 140, 3), 305, 651, 2000]:
+        for gap, inserts, excess in product([" ", "", "___ "], [0, 1], [0, 1]):
+            line = gap.join(prose(rng, length))[:length]
+            n_edits = max(2, length // (20 - inserts)) + excess
+            places = {length * n // n_edits + 4 for n in range(n_edits)}
+            copy = "".join("#" + x * inserts if at in places else x for at, x in enumerate(line))
+            texts.append("\n".join(rng.sample([line, copy], 2)))
+            expected.append(1 - excess)
+    cleaned = remove_repeated_lines(corpus(spark, enumerate(texts)))
+    assert tuples(cleaned, "doc_id", "n_near_removed") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("crowd", [10, 10_000])
 def test_buckets_dealt_into_blocks_lose_no_neighbour(spark, crowd):
     numbers = random.Random(crowd).sample(range(5_000_000), 600)
@@ -111,7 +142,8 @@ def test_odd_rows(spark):
         (5, "other text, same id", "other text, same id", 1, 0, 0),
         (6, very_long, very_long, 1, 0, 0),
         (7, f"!{very_long}!", "", 1, 0, 1),
-        (8, f"???{very_long}", f"???{very_long}", 1, 0, 0),
+        (8, f"???{very_long}", "", 1, 0, 1),
+        (9, "?" * 10_000 + very_long, "?" * 10_000 + very_long, 1, 0, 0),
     ]
     docs = cluttered(corpus(spark, [case[:2] for case in cases]))
     cleaned = remove_repeated_lines(docs.withColumn("n_lines", F.lit("replaced")))
