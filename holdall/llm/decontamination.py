@@ -1,9 +1,8 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-Each item is fingerprinted in windows nearly as long as itself, at every offset. Documents are
-fingerprinted in windows of the same sizes, at a stride small enough that one of them falls wholly
-inside any copy of the item. All windows within a Hamming radius of an item's are found. Each points
-to a passage as long as the item, which is then compared with it exactly.
+Items and documents are fingerprinted at every word, in windows that fit inside a shingle. So each
+shingle that a passage shares with an item shows as a pair of equal windows, however the rest was
+cut or edited. Where enough windows are close, passages as long as the item are compared exactly.
 """
 
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdall.llm.corpus import broadcast_if_few, doc_key, filter_by_key, let, spool
-from holdall.llm.simhash import SHAPES, all_windows, hamming_join, strided_windows, window_size
+from holdall.llm.simhash import SHAPES, all_windows, hamming_join, strided_windows
 from holdall.operators.keyed import attach
 from holdall.sources.folders import frees_scratch
 
@@ -24,13 +23,13 @@ class LeakRules:
     """When a passage counts as a copy of an item.
 
     Words are runs of letters and digits, so case, punctuation and spacing make no difference. A
-    window of the passage must lie within `radius` bits of one of the item; a faithful copy always
-    does. The passage must also hold `min_similarity` of the weight of the item's distinct shingles
-    of `shingle_words` words. A shingle weighs less the more items hold it, so that an instruction
-    common to many is weak evidence. An item shorter than a shingle matches nothing.
+    passage as long as the item must hold `min_similarity` of the weight of the item's distinct
+    shingles of `shingle_words` words. A shingle weighs less the more items hold it, so that an
+    instruction common to many is weak evidence. An item shorter than a shingle matches nothing.
+    Windows within `radius` bits count as close. Every copy is found at any radius.
     """
 
-    radius: int = 7
+    radius: int = 3
     shingle_words: int = 5
     min_similarity: float = 0.75
 
@@ -78,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """
     items = _weighted_items(benchmark, rules.shingle_words)
     texts = docs.where(F.col("text").isNotNull()).select(doc_key(), "text")
-    candidates = spool(_candidates(texts, items, rules.radius), "candidates")
+    candidates = spool(_candidates(texts, items, rules), "candidates")
     suspects = texts.join(broadcast_if_few(candidates.select("doc")), "doc", "left_semi")
 
     start, n_words = F.col("start"), F.col("n_words")
@@ -148,18 +147,48 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return spool(items.drop("hashes").join(weights, "item"), "weighted_items")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Where in a `doc` an `item` of `n_words` would `start`, if a close window were part of it."""
-    # In a document, the vote of an item's last word may depend on what follows it.
-    n_words, n_sure = F.size("votes"), F.size("votes") - 1
-    sized = items.select("item", F.slice("votes", 1, n_sure), n_words, window_size(n_sure))
-    sized = sized.toDF("item", "hashes", "n_words", "size")
-    sizes = {row["size"] for row in sized.select("size").distinct().collect()}
-    shapes = [shape for shape in SHAPES if shape.size in sizes] or SHAPES[:1]
-    windows = strided_windows(texts.select("doc", _votes().alias("hashes")), shapes)
-    start = (F.col("position") - F.col("match.position")).alias("start")
-    close = hamming_join(windows, all_windows(sized), radius)
-    return close.select("doc", "match.item", "match.n_words", start).distinct()
+def _candidates(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Where in a `doc` a passage of `n_words` may `start` that is similar enough to an `item`.
+
+    A passage loses nothing by moving up to its first shared shingle, so a best one starts at a
+    close window. The places at which the item's first word would stand are tried as well.
+    """
+    # The vote of a shingle's last word may depend on what follows it.
+    shape = [shape for shape in SHAPES if shape.level == 0 and shape.size < rules.shingle_words][-1]
+    sure = F.slice("votes", 1, F.size("votes") - 1).alias("hashes")
+    indexed = all_windows(items.select("item", sure, F.lit(shape.size).alias("size")))
+    windows = strided_windows(texts.select("doc", _votes().alias("hashes")), [shape])
+    close = (
+        hamming_join(windows, indexed, rules.radius)
+        .groupBy("doc", F.col("match.item").alias("item"))
+        .agg(
+            F.sort_array(F.collect_set("position")).alias("places"),
+            F.collect_set(F.col("position") - F.col("match.position")).alias("aligned"),
+        )
+    )
+    needs = items.select(
+        "item", F.size("votes").alias("n_words"), _fewest_shingles(rules.min_similarity)
+    )
+
+    def leads_enough(place: Column, number: Column) -> Column:
+        return F.get("places", number + F.col("fewest") - 1) < place + F.col("n_words")
+
+    return (
+        attach(close, needs, "item", "inner")
+        .withColumn("leading", F.filter("places", leads_enough))
+        .where(F.size("leading") > 0)
+        .withColumn("start", F.explode(F.array_union("leading", "aligned")))
+        .select("doc", "item", "n_words", "start")
+    )
+
+
+def _fewest_shingles(share: float) -> Column:
+    """No fewer shingles can hold that share of an item's `weights`, even if all weigh the most."""
+    total = F.aggregate(
+        "weights", F.lit(0.0), lambda sum_, group: sum_ + group.weight * F.size(group.shingles)
+    )
+    fewest = F.floor(share * total / F.array_max("weights.weight"))
+    return F.greatest(fewest, F.lit(1)).cast("int").alias("fewest")
 
 
 def _similarity(shingle_words: int) -> Column:

@@ -50,11 +50,6 @@ _CHUNKS_BY_LEVEL = [(3, 4), (3,), (2, 3, 4), (3, 4), (3, 4), (3,)]
 SHAPES = [Shape(level, n) for level, chunks in enumerate(_CHUNKS_BY_LEVEL) for n in chunks]
 
 
-def window_size(n_words: Column) -> Column:
-    """The largest window that a passage is sure to hold, or null if it is under three words."""
-    return F.coalesce(*(F.when(n_words >= shape.reach, shape.size) for shape in SHAPES[::-1]))
-
-
 def all_windows(rows: DataFrame) -> DataFrame:
     """The `fingerprint` of each row's `hashes` at every `position`, in windows of its `size`."""
     kept = rows.drop("hashes").columns

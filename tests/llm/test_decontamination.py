@@ -1,12 +1,13 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from holdall.llm import queries, simhash
 from holdall.llm.decontamination import LeakRules, drop_contaminated, flag_contaminated
 from tests.comparing import records, tuples
-from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, odd_rows, plan_of, prose
+from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, edited, odd_rows, plan_of, prose
 
 
 def plain_simhash(hashes: list[int]) -> int:
@@ -18,6 +19,31 @@ def benchmark(spark, rows):
     return corpus(spark, rows, id_name="item_id")
 
 
+def leaks_by_brute_force(texts: list[list[str]], items: list[list[str]]) -> list[tuple]:
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    own, leaks = [shingles(item) for item in items], []
+    holders = Counter(shingle for held in own for shingle in held)
+    weight = {x: math.ceil(1000 * math.log1p(len(items) / n)) for x, n in holders.items()}.get
+    for doc_id, words in enumerate(texts):
+        anywhere = shingles(words)
+        for item_id, held in enumerate(own):
+            if held & anywhere:
+                passages = (words[at : at + len(items[item_id])] for at in range(len(words)))
+                most = max(sum(map(weight, held & shingles(passage))) for passage in passages)
+                leaks.append((doc_id, item_id, most / sum(map(weight, held))))
+    return [leak for leak in leaks if leak[2] >= 0.75]
+
+
+def altered_copies(rng: random.Random, words: list[str]) -> list[list[str]]:
+    """Shortened and edited copies inside other text, all made up for the test."""
+    most, half = math.ceil(0.82 * len(words)), len(words) // 2
+    copies = [words[:most], words[-most:], *(edited(rng, words, n) for n in (1, 2, 4))]
+    copies += [words[:half] + words[half + 1 :], words[2:half] + prose(rng, 4) + words[half:-2]]
+    return [prose(rng, rng.randrange(40)) + copy + prose(rng, rng.randrange(9)) for copy in copies]
+
+
 def test_fingerprints_equal_a_plain_simhash(spark):
     rng = random.Random(10)
     hashes = [-1] * 200 + [rng.getrandbits(64) - 2**63 for _ in range(4100)]
@@ -105,6 +131,17 @@ def test_most_copies_with_a_replaced_word_are_found(spark):
     assert flag_contaminated(corpus(spark, rows), known).where("contaminated").count() >= 180
 
 
+def test_shortened_and_edited_copies_equal_brute_force(spark):
+    rng = random.Random(18)
+    items = [prose(rng, rng.randint(14, 130)) for _ in range(100)]
+    texts = [copy for words in items for copy in altered_copies(rng, words)]
+    known = benchmark(spark, enumerate(map(" ".join, items)))
+    flagged = flag_contaminated(corpus(spark, enumerate(map(" ".join, texts))), known)
+    expected = leaks_by_brute_force(texts, items)
+    assert 500 < len(expected) < len(texts)
+    assert tuples(flagged.where("contaminated"), "doc_id", "item_id", "similarity") == expected
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     item = "Wie groß ist die Straße, die nach Süden führt?"
     leaks = [(1, item.upper()), (1, item.upper()), (None, " | ".join(item.split()))]
