@@ -1,5 +1,7 @@
 """The public wordings of common licences, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names by which one-line notices refer to each licence.
@@ -93,8 +95,55 @@ _WORDINGS = {
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+_GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the GNU {kind} Public License for more details. You should have received a copy of the GNU
+{kind} Public License along with this program"""
+
+_GNU_KINDS = {
+    "AGPL-3.0": "Affero General",
+    "GPL-2.0": "General",
+    "GPL-3.0": "General",
+    "LGPL-2.1": "Lesser General",
+    "LGPL-3.0": "Lesser General",
+}
+
+# Every GNU licence gets each ending, or else the ending would outweigh the version.
+_GNU_ENDINGS = [
+    ". If not, see <https://www.gnu.org/licenses/>.",
+    """; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor,
+    Boston, MA 02110-1301 USA.""",
+]
+
+_HEADER_ENDINGS = {
+    "Apache-2.0": """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
+        agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+        License for the specific language governing permissions and limitations under the
+        License.""",
+    "MPL-2.0": "https://mozilla.org/MPL/2.0/.",
+}
+
+_WHOLE_HEADERS = [
+    *((spdx, f"{_WORDINGS[spdx]} {ending}") for spdx, ending in _HEADER_ENDINGS.items()),
+    *(
+        (spdx, f"{_WORDINGS[spdx]} {_GNU_WARRANTY}{end}".format(kind=kind).replace("program", work))
+        for spdx, kind in _GNU_KINDS.items()
+        for end in _GNU_ENDINGS
+        for work in ("program", "library")
+    ),
+]
+
+_WHOLE_TEXTS = sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (files("holdall.llm") / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+)
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_WORDINGS.items(),
+    *_WHOLE_HEADERS,
+    *_WHOLE_TEXTS,
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, notice.format(name))

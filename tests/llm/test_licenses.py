@@ -2,6 +2,8 @@ import math
 import random
 import textwrap
 from collections import Counter
+from importlib.metadata import files as installed_files
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,26 @@ def test_every_licence_is_told_from_the_others_in_a_wrapped_header(spark):
     assert tuples(scanned, "path", "license") == [(spdx, spdx) for spdx in sorted(LONGEST)]
 
 
+def test_real_licence_files_and_headers_match_with_or_without_blank_lines(spark):
+    system = Path("/usr/share/common-licenses")
+    if not system.is_dir():
+        pytest.skip("This system has no folder of licence texts.")
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"]
+    whole = {x if "." in x else f"{x}.0": (system / x).read_text() for x in names}
+    whole["MIT"] = next(x for x in installed_files("pytest") if x.name == "LICENSE").read_text()
+    texts = list(whole.items())
+    for spdx, first, last in [
+        ("Apache-2.0", "Licensed under the Apache", "limitations under the License."),
+        ("GPL-2.0", "This program is free software", "USA."),
+        ("GPL-3.0", "This program is free software", "licenses/>."),
+        ("LGPL-2.1", "This library is free software", "USA"),
+    ]:
+        texts.append((spdx, first + whole[spdx].split(first)[-1].split(last)[0] + last))
+    dense = [(spdx, "\n".join(filter(str.strip, text.split("\n")))) for spdx, text in texts]
+    scanned = scan_licenses(files(spark, [("LICENSE", text) for _, text in texts + dense]))
+    assert tuples(scanned, "doc_id", "own_license") == list(enumerate(x for x, _ in texts + dense))
+
+
 def test_a_file_takes_its_own_notice_or_that_of_the_nearest_folder(spark):
     very_long = " ".join(prose(random.Random(15), 200_000))
     tree = {
