@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdall.llm import queries
-from holdall.llm.edit_distance import bounded_edit_distance, within_edits
+from holdall.llm import edit_join, queries
+from holdall.llm.edit_distance import bounded_edit_distance, piecewise_edits, within_edits
 from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
 from tests.comparing import tuples
@@ -106,6 +106,52 @@ def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     assert tuples(cleaned, "doc_id", "n_near_removed") == list(enumerate(expected))
 
 
+def test_lines_that_share_passages_in_other_places_are_not_compared(spark, monkeypatch):
+    fetched, named_in = set(), edit_join._named_in
+
+    def recording(lines, rows):
+        named = named_in(lines, rows)
+        fetched.update(line for (line,) in tuples(named, "line"))
+        return named
+
+    monkeypatch.setattr(edit_join, "_named_in", recording)
+    rng = random.Random(18)
+    # The lines are made up for the test: halves in both orders, and one copy with a typing error.
+    halves = [[" ".join(prose(rng, 40)) for _ in range(2)] for _ in range(50)]
+    texts = [" ".join(order) for pair in halves for order in (pair, pair[::-1])]
+    cleaned = remove_repeated_lines(corpus(spark, enumerate([*texts, f"#{texts[0]}"])))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate([*texts, ""]))
+    assert fetched == {texts[0], f"#{texts[0]}"}
+
+
+def test_bunched_edits_and_repetitive_lines_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_TURN_BYTES", 40_000)
+    rng, texts = random.Random(19), []
+    # The lines are made up for the test, with a run cut out or put in to shift all that follows.
+    for letters, length in product(["a ", "abcdefg ", "abcdefghijklm "], range(30, 230, 4)):
+        line = "".join(rng.choices(letters, k=rng.choice([5, length, length])) * length)[:length]
+        at, n = rng.choice([0, length // 2, length]), max(2, length // 20) + rng.randint(0, 1)
+        shifted = rng.choice([line[:at] + "#" * n + line[at:], line[:at] + line[at + n :]])
+        texts.append("\n".join(rng.sample([line, shifted, mistyped(rng, line, n, letters)], 3)))
+    # DuckDB counts edits in bytes, so only Spark is given the characters of several bytes.
+    docs = corpus(spark, enumerate(texts)).withColumn("text", F.translate("text", "lm", "😀é"))
+    cleaned = remove_repeated_lines(docs).withColumn("text", F.translate("text", "😀é", "lm"))
+    assert tuples(cleaned) == dedup_by_brute_force(texts, LineRules())
+
+
+def test_the_piecewise_bound_is_never_below_the_distance(spark):
+    rng, rows = random.Random(20), []
+    for letters, length in [*product(["a", "ab", "abcdefg 😀é"], [0, 1, 40, 41, 400, 1200])] * 20:
+        left = "".join(rng.choices(letters, k=length))
+        rows.append((rng.randint(0, 60), left, mistyped(rng, left, rng.randint(0, 60), letters)))
+    text, other, limit = F.col("text"), F.col("other"), F.col("doc_id").cast("int")
+    plain, bound = F.levenshtein(text, other), piecewise_edits(text, other, limit)
+    found = corpus(spark, rows, "other").select(plain, bound, limit, text.contains("g")).collect()
+    assert all(bound is None or plain <= bound <= limit for plain, bound, limit, _ in found)
+    close = [bound for plain, bound, limit, varied in found if varied and plain <= limit]
+    assert close.count(None) < 0.1 * len(close)
+
+
 @pytest.mark.parametrize("crowd", [10, 10_000])
 def test_buckets_dealt_into_blocks_lose_no_neighbour(spark, crowd):
     numbers = random.Random(crowd).sample(range(5_000_000), 600)
