@@ -1,6 +1,7 @@
 import random
 import subprocess
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import corpus_pipeline
 from holdall.llm.corpus import spool
 from holdall.llm.queries import toxicity_model
 from holdall.llm.tokens import ID_TYPE
+from holdall.sources.folders import materialize
 from tests.comparing import tuples
 from tests.llm.corpora import cluttered, corpus, edited, odd_rows, prose
 
@@ -74,6 +76,24 @@ def test_cutting_lines_renews_the_character_count(spark, corpus_dir):
     assert tuples(left) == [(1, FOOTER, -1), (2, "né", 2)]
 
 
+def test_cutting_lines_stores_texts_that_only_share_passages_once(spark, corpus_dir, monkeypatch):
+    stored = []
+
+    def recording(rows, purpose):
+        written = materialize(rows, purpose)
+        if "line" in written.columns:
+            stored.extend(text for (text,) in tuples(written, "line"))
+        return written
+
+    monkeypatch.setattr("holdall.llm.corpus.materialize", recording)
+    rng = random.Random(21)
+    passages = [" ".join(prose(rng, 40)) for _ in range(100)]
+    texts = [" ".join(pair) for pair in pairwise(passages)]
+    docs = corpus(spark, enumerate(texts))
+    assert tuples(corpus_pipeline.without_repeated_lines(spark, docs, corpus_dir)) == tuples(docs)
+    assert sorted(stored) == sorted(texts)
+
+
 def test_task_code_loads_where_the_package_is_not_installed(spark, corpus_dir, tmp_path):
     shipped = cloudpickle.dumps(toxicity_model(spark, corpus_dir).score)
     task = "import pickle, pyarrow, sys; pickle.load(sys.stdin.buffer)(pyarrow.array(['a text']))"
