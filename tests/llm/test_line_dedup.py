@@ -11,7 +11,7 @@ from holdall.llm.edit_distance import bounded_edit_distance, piecewise_edits, wi
 from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
 from tests.comparing import tuples
-from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, plan_of, prose
+from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, edited, plan_of, prose
 
 
 def mistyped(rng: random.Random, line: str, n_edits: int, letters: str) -> str:
@@ -167,6 +167,20 @@ def test_buckets_dealt_into_blocks_lose_no_neighbour(spark, crowd):
     assert tuples(with_earlier_neighbour(lines, 2, crowd, block_lines=40)) == expected
 
 
+def test_families_of_near_copies_equal_brute_force(spark):
+    rng, texts = random.Random(23), []
+    # The lines are made up for the test: reworded, shifted and repetitive, some without spaces.
+    for words in [prose(rng, 12), prose(rng, 25), prose(rng, 40), prose(rng, 2) * 12]:
+        for gap in [" "] * 45 + [""] * 15:
+            line = gap.join(edited(rng, words, rng.randint(0, 2)))[rng.randint(0, 4) :]
+            texts.append(mistyped(rng, line, rng.randint(0, 3), "ab "))
+    texts = list(dict.fromkeys(texts))
+    expected = [(rank,) for rank, *_, n_near in dedup_by_brute_force(texts, LineRules()) if n_near]
+    lines = corpus(spark, enumerate(texts)).selectExpr("doc_id line_id", "doc_id rank", "text line")
+    assert 50 < len(expected) < 200
+    assert tuples(with_earlier_neighbour(lines, 2, 0, block_lines=10, edit_percent=5)) == expected
+
+
 def test_no_tile_of_a_large_bucket_outgrows_a_block(spark):
     dealt = spark.range(3000).selectExpr("id line_id", "7L key", "30L blocks", "id % 30 block")
     later, earlier = tiles_across_blocks(dealt, spark.range(2000).toDF("line_id"), block_lines=100)

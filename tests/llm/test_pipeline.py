@@ -94,6 +94,25 @@ def test_cutting_lines_stores_texts_that_only_share_passages_once(spark, corpus_
     assert sorted(stored) == sorted(texts)
 
 
+def test_cutting_lines_lists_no_pairs_of_a_large_family(spark, corpus_dir, monkeypatch):
+    sizes = []
+
+    def recording(rows, purpose):
+        written = materialize(rows, purpose)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr("holdall.llm.corpus.materialize", recording)
+    rng = random.Random(22)
+    # The lines are made up for the test: one template with anagrams, then ten with a typing error.
+    template = " ".join(prose(rng, 16))
+    fillings = ["".join(rng.sample("abcdefghijklmnopqrst", 20)) for _ in range(450)]
+    texts = [f"{template} {x}" for x in [*fillings, *(f"#{x}" for x in fillings[:10])]]
+    cut = corpus_pipeline.without_repeated_lines(spark, corpus(spark, enumerate(texts)), corpus_dir)
+    assert tuples(cut) == list(enumerate(texts[:450]))
+    assert max(sizes) < 20 * len(texts)
+
+
 def test_task_code_loads_where_the_package_is_not_installed(spark, corpus_dir, tmp_path):
     shipped = cloudpickle.dumps(toxicity_model(spark, corpus_dir).score)
     task = "import pickle, pyarrow, sys; pickle.load(sys.stdin.buffer)(pyarrow.array(['a text']))"
