@@ -124,6 +124,23 @@ def test_lines_that_share_passages_in_other_places_are_not_compared(spark, monke
     assert fetched == {texts[0], f"#{texts[0]}"}
 
 
+def test_lines_that_begin_alike_but_differ_in_their_letters_are_not_compared(spark, monkeypatch):
+    compared, confirmed = [], edit_join._confirmed
+
+    def recording(pairs, *others):
+        compared.extend(tuples(pairs))
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(edit_join, "_confirmed", recording)
+    rng = random.Random(24)
+    # The lines are made up for the test: two endings each, and one copy with a typing error.
+    openings = [" ".join(prose(rng, 40)) for _ in range(50)]
+    texts = [f"{opening} {ending * 10}" for opening in openings for ending in ("abc ", "xyz ")]
+    cleaned = remove_repeated_lines(corpus(spark, enumerate([*texts, f"#{texts[0]}"])))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate([*texts, ""]))
+    assert len(compared) == 1
+
+
 def test_bunched_edits_and_repetitive_lines_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "_TURN_BYTES", 40_000)
     rng, texts = random.Random(19), []
