@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdall.llm import edit_join, queries
+from holdall.llm import edit_distance, edit_join, queries
 from holdall.llm.edit_distance import bounded_edit_distance, piecewise_edits, within_edits
 from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
@@ -90,6 +90,34 @@ def test_a_band_of_any_width_agrees_with_levenshtein(spark):
     assert set(tuples(verdicts)) == {(False, False), (True, True)}
 
 
+def test_the_band_alone_agrees_with_levenshtein_at_the_limit(spark):
+    rng, rows = random.Random(25), []
+    # The texts are made up for the test, and mistyped or shifted against each other.
+    for letters, length in [*product(["ab", "abcdé語 ", "ab😀😁"], [0, 5, 90, 600, 1500])] * 6:
+        left, n = "".join(rng.choices(letters, k=length)), rng.randint(1, 60)
+        others = [mistyped(rng, left, n, letters), left[n:] + "#" * n, "#" * n + left + "#"]
+        rows += [(excess, *rng.sample([left, x], 2)) for x, excess in product(others, [0, 1])]
+    text, other, limit = F.col("text"), F.col("other"), F.col("limit")
+    verdicts = (
+        corpus(spark, rows, "other")
+        .withColumn("distance", F.levenshtein(text, other))
+        .withColumn("limit", F.expr("greatest(distance - int(doc_id), 2)"))
+        .select(
+            edit_distance.within_band(text, other, limit, 2).alias("banded"),
+            (F.col("distance") <= limit).alias("plain"),
+        )
+    )
+    assert set(tuples(verdicts)) == {(False, False), (True, True)}
+
+
+def test_the_first_word_spares_a_short_line_from_probing_at_every_place(spark):
+    lines = corpus(spark, [(0, "Travellers should reclaim their luggage downstairs")])
+    cut = edit_join.segmented(lines.toDF("line_id", "line"), 2, 5)
+    probes = edit_join._probes(cut, edit_join._Tolerance(2, 5))
+    # The last word is too short to be a segment.
+    assert tuples(probes, "start") == [(0,), (11,), (18,), (26,), (32,)]
+
+
 def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     monkeypatch.setattr("holdall.llm.edit_join._TURN_BYTES", 200_000, raising=False)
     rng, texts, expected = random.Random(17), [], []
