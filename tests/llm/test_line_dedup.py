@@ -10,6 +10,7 @@ from holdall.llm import edit_distance, edit_join, queries
 from holdall.llm.edit_distance import bounded_edit_distance, piecewise_edits, within_edits
 from holdall.llm.edit_join import tiles_across_blocks, with_earlier_neighbour
 from holdall.llm.line_dedup import COUNTS, LineRules, remove_repeated_lines
+from holdall.session import overriding
 from tests.comparing import tuples
 from tests.llm.corpora import PYTHON_STEPS, cluttered, corpus, edited, plan_of, prose
 
@@ -118,6 +119,24 @@ def test_the_first_word_spares_a_short_line_from_probing_at_every_place(spark):
     assert tuples(probes, "start") == [(0,), (11,), (18,), (26,), (32,)]
 
 
+def test_every_turn_cuts_its_lines_with_the_same_generated_code(spark, monkeypatch, capsys):
+    lines = corpus(spark, [(0, "Travellers should reclaim their luggage downstairs")])
+    cut = edit_join.spool(edit_join.segmented(lines.toDF("line_id", "line"), 2, 5), "cut_lines")
+    monkeypatch.setattr(edit_join, "spool", lambda rows, purpose: rows.explain("codegen"))
+
+    def cutting_code(lowest: int, highest: int) -> set[str]:
+        turn = edit_join._Turn(lowest, highest, 0)
+        with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+            edit_join._hits(cut, edit_join._Tolerance(2, 5), turn, 16)
+        stages = capsys.readouterr().out.split("== Subtree")
+        generated = (stage.partition("Generated code:")[2].strip() for stage in stages)
+        return {code for code in generated if "Encode.encode" in code}
+
+    short, long = cutting_code(15, 20), cutting_code(21, 30)
+    assert len(short) == 2
+    assert len(short | long) == 2
+
+
 def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     monkeypatch.setattr("holdall.llm.edit_join._TURN_BYTES", 200_000, raising=False)
     rng, texts, expected = random.Random(17), [], []
