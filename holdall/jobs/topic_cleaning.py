@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdall.functions.times import instant
 from holdall.operators.keyed import attach
 from holdall.sources.folders import materialize, temporary_scratch
-from holdall.sources.topics import FolderTopic
+from holdall.sources.topics import Feed
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ POLICIES: dict[str, Policy] = {
 }
 
 
-def clean_topic(topic: FolderTopic, policy: Policy, as_of: datetime) -> None:
+def clean_topic(topic: Feed, policy: Policy, as_of: datetime) -> None:
     """Apply a policy at a clock. Doing so again changes nothing, and an interruption does no harm.
 
     Old deletes go in a second sweep, after all that they supersede, so no key comes back to life.
@@ -74,7 +74,7 @@ def clean_topic(topic: FolderTopic, policy: Policy, as_of: datetime) -> None:
         _remove(topic, messages, old_deletes.join(live_keys, "message_key", "left_anti"))
 
 
-def _located(topic: FolderTopic) -> DataFrame:
+def _located(topic: Feed) -> DataFrame:
     """The topic's messages, each with its `file` below the topic's folder and its `row` there."""
     messages = topic.read()
     if not messages.inputFiles():
@@ -84,7 +84,7 @@ def _located(topic: FolderTopic) -> DataFrame:
     return messages.select("*", file.alias("file"), origin["row_index"].alias("row"))
 
 
-def _remove(topic: FolderTopic, messages: DataFrame, doomed: DataFrame) -> None:
+def _remove(topic: Feed, messages: DataFrame, doomed: DataFrame) -> None:
     """Rewrite, in one job, the files that hold `doomed` messages. Other files are not touched."""
     doomed = materialize(doomed.select("file", "row"), "doomed-messages")
     affected = [file for (file,) in doomed.select("file").distinct().toLocalIterator()]

@@ -39,8 +39,8 @@ def publish_and_serve(
     schedules = SchedulesLoad(spark, sources["schedule"], output)
     assignments = AssignmentsLoad(spark, sources["assignment"], output)
     deployment = Deployment(spark, sources["scans"], output)
-    first, second = deployment.tiers
-    consumers = JobGroup(spark, deployment.source, [*first, schedules, assignments], second)
+    first, *later = deployment.tiers
+    consumers = JobGroup(spark, deployment.source, [*first, schedules, assignments], *later)
     consumers.drain(inputs.state_partitions(spark, inputs.scan_feed(spark, data_dir).location))
 
     served = deployment.dashboards()

@@ -21,12 +21,33 @@ WRITE_OPTIONS = {
 
 
 def decode_scans(messages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """The scans among raw messages that have an ingest time, with `message_id`, times in ms."""
+    """The scans among raw messages that have an ingest time, with `message_id`, times in ms.
+
+    A message may bring its decoded `scan` in place of its text, and then costs no parsing.
+    """
     names = list(dict.fromkeys([*(only or field_names(SCAN_FORMAT)), "ingest_time"]))
-    scans = decode(messages, SCAN_FORMAT.fields, names).select(*names, "message_id")
+    fields = names
+    if "scan" in messages.columns:
+        # Picked before decoding, so that only these fields are read from the files.
+        messages = messages.withColumns({f"_{name}": F.col("scan")[name] for name in names})
+        fields = [F.coalesce(f"_{name}", name).alias(name) for name in names]
+    scans = decode(messages, SCAN_FORMAT.fields, names).select(*fields, "message_id")
     return _cut_to_millis(scans).where(F.col("ingest_time").isNotNull())
 
 
+def decode_valid_scans(messages: DataFrame) -> DataFrame:
+    """The same messages, with the decoded `scan` in place of the text of each valid one.
+
+    A rejected message keeps its text, since a job that needs fewer fields may still count it.
+    """
+    is_valid = F.isnull("reason")
+    contents = {
+        "scan": F.when(is_valid, F.struct(*field_names(SCAN_FORMAT))),
+        "message_value": F.when(~is_valid, F.col("message_value")),
+    }
+    return validate(messages, SCAN_FORMAT).withColumns(contents).select(*messages.columns, "scan")
+
+
 def decode_plan_changes(messages: DataFrame, form: MessageFormat) -> DataFrame:
     """Schedule or assignment messages as changes: fields, `is_deleted` and `version`.
 

@@ -18,6 +18,8 @@ ASSIGNMENTS = """
 MESSAGES = """
     message_id bigint, received_at timestamp, topic string, message_key string, message_value string
 """
+# Scan messages that hold either a decoded `scan` or their text.
+DECODED_MESSAGES = f"{MESSAGES}, scan struct<{SCANS}>"
 _LOG_POSITION = "version_id bigint, published_at timestamp"
 
 INPUT_TABLES = {

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from holdall.functions.times import epoch_micros, instant
 from holdall.sources.folders import Folder
 from holdall.sources.messages import decode_scans
-from holdall.sources.schemas import MESSAGES, SCANS
+from holdall.sources.schemas import DECODED_MESSAGES, MESSAGES, SCANS
 from holdall.sources.tables import Table
 
 EARLIEST = "earliest"
@@ -103,6 +103,12 @@ class MessageFiles(FileSource):
         return rows.where(F.col("topic") == topic) if topic else rows
 
 
+class DecodedMessageFiles(MessageFiles):
+    """Parquet files of scan messages, the valid ones of which another job has already decoded."""
+
+    schema = DECODED_MESSAGES
+
+
 class NdjsonFiles(FileSource):
     """Text files with one JSON value per line. A file's time stands in for the log position."""
 

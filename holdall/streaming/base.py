@@ -2,11 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -209,6 +210,18 @@ class EvaluationLog(Table):
         self.replace(row.withColumns({name: F.lit(value) for name, value in values.items()}))
 
 
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for all the writes in a block.
+
+    It is held on the executors' disks, not in memory. A part that gets lost is computed again.
+    """
+    try:
+        yield batch.persist(StorageLevel.DISK_ONLY)
+    finally:
+        batch.unpersist()
+
+
 def wait_for(
     queries: Sequence[StreamingQuery],
     every: timedelta = timedelta(seconds=1),

@@ -14,12 +14,11 @@ from holdall.functions.stages import is_troubled, state_after_scan
 from holdall.operators import kpis, latest
 from holdall.operators.keyed import key_hash
 from holdall.operators.scans import SCAN_ORDER, usable
-from holdall.sources.folders import materialize
 from holdall.sources.messages import encode_changes, field_names, resolve_changelog
 from holdall.sources.schemas import ALERT_FORMAT, BAG_LATEST_FORMAT, KPI_FORMAT, NOTIFICATION_FORMAT
 from holdall.sources.streams import Source
 from holdall.sources.topics import Topic, open_topic
-from holdall.streaming.base import Outputs, StreamJob
+from holdall.streaming.base import Outputs, StreamJob, persisted
 
 
 class BagLatestJob(StreamJob):
@@ -84,10 +83,10 @@ class FlightKpiAlertJob(StreamJob):
 
     def write(self, batch: DataFrame, number: int) -> None:
         # `missing` only grows, so a window never returns to OK and no alert needs withdrawing.
-        windows = materialize(batch, "windows")
-        self.changelog.publish(encode_changes(windows, KPI_FORMAT), number)
-        alerts = encode_changes(kpis.flight_alerts(windows), ALERT_FORMAT)
-        self.alert_changelog.publish(alerts, number)
+        with persisted(batch) as windows:
+            self.changelog.publish(encode_changes(windows, KPI_FORMAT), number)
+            alerts = encode_changes(kpis.flight_alerts(windows), ALERT_FORMAT)
+            self.alert_changelog.publish(alerts, number)
 
     def result(self) -> DataFrame:
         windows = resolve_changelog(self.changelog.read(), KPI_FORMAT)

@@ -12,8 +12,11 @@ from holdall.functions.times import as_utc
 from holdall.jobs.monitoring import Monitors
 from holdall.jobs.topic_cleaning import POLICIES, clean_topic
 from holdall.operators.kpis import MONITOR_LOOKBACK
+from holdall.sources.folders import Folder
 from holdall.sources.messages import decode_changelog
-from holdall.sources.streams import MessageFiles, Source
+from holdall.sources.schemas import DECODED_MESSAGES
+from holdall.sources.streams import DecodedMessageFiles, FileSource, MessageFiles, Source
+from holdall.sources.topics import Feed
 from holdall.streaming import loads
 from holdall.streaming.base import JobGroup
 from holdall.streaming.changelogs import BagLatestJob, FlightKpiAlertJob, ItineraryStatusJob
@@ -40,7 +43,8 @@ class _AlertWindowsLoad(_WindowLoad, loads.AlertsLoad):
 class Deployment(JobGroup):
     """Sets up and runs all jobs and loads under one `output` folder.
 
-    While it runs, it checks the monitors every minute and cleans its changelogs every hour.
+    Only the history load reads and parses the raw scans; the three jobs read its `decoded` topic.
+    While it runs, it checks the monitors every minute and cleans its own topics every hour.
     """
 
     def __init__(
@@ -51,11 +55,12 @@ class Deployment(JobGroup):
         wall_clock: bool = False,
         close_after: timedelta | None = None,
     ):
+        self.decoded = Feed(spark, f"{output}/topics/decoded_scans", DECODED_MESSAGES)
+        history, scans = _intake(spark, source, output, self.decoded)
         windows = {"wall_clock": wall_clock, "close_after": close_after}
-        bags = BagLatestJob(spark, source, output)
-        flights = FlightKpiAlertJob(spark, source, output, **windows)
-        itineraries = ItineraryStatusJob(spark, source, output)
-        history = loads.BagEventsLoad(spark, source, output)
+        bags = BagLatestJob(spark, scans, output)
+        flights = FlightKpiAlertJob(spark, scans, output, **windows)
+        itineraries = ItineraryStatusJob(spark, scans, output)
         changelogs = {
             loads.BagLatestLoad: bags.changelog,
             _KpiWindowsLoad: flights.changelog,
@@ -63,7 +68,7 @@ class Deployment(JobGroup):
             loads.ItineraryStatusLoad: itineraries.changelog,
         }
         readers = [load(spark, topic.as_source(), output) for load, topic in changelogs.items()]
-        super().__init__(spark, source, [bags, flights, itineraries, history], readers)
+        super().__init__(spark, source, [history], [bags, flights, itineraries], readers)
         self.topics = {load.form.topic: topic for load, topic in changelogs.items()}
         self.loads = [history, *readers]
         self.monitors = Monitors(spark, output)
@@ -77,8 +82,8 @@ class Deployment(JobGroup):
             self.clean_topics(as_of)
 
     def clean_topics(self, as_of: datetime) -> Self:
-        """Compact or expire each changelog by its policy. The jobs may be running meanwhile."""
-        for name, topic in self.topics.items():
+        """Compact or expire each topic by its policy. The jobs may be running meanwhile."""
+        for name, topic in {**self.topics, "scans": self.decoded}.items():
             clean_topic(topic, POLICIES[name], as_of)
         return self
 
@@ -127,3 +132,15 @@ def open_dashboards(
     if not all(load.table.folder.exists() for load in deployment.loads):
         raise FileNotFoundError(f"{output} does not hold the tables of a deployment")
     return deployment.dashboards(loaded_after, since)
+
+
+def _intake(
+    spark: SparkSession, source: Source, output: str, decoded: Feed
+) -> tuple[loads.BagEventsLoad, Source]:
+    """The history load, and the source from which the jobs get their scans."""
+    history = loads.RelayingEventsLoad(spark, source, output, decoded)
+    if Folder(spark, history.checkpoint).exists() and not decoded.folder.exists():
+        # A checkpoint cannot change its source, so jobs that began on the raw scans stay there.
+        return loads.BagEventsLoad(spark, source, output), source
+    batch_bytes = source.batch_limit if isinstance(source, FileSource) else None
+    return history, DecodedMessageFiles(decoded.folder.path, batch_limit=batch_bytes)

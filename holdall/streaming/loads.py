@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from holdall.functions.times import instant, utc_date
 from holdall.operators import serving
 from holdall.sources import schemas
-from holdall.sources.messages import decode_changelog, decode_plan_changes, validate
+from holdall.sources.messages import (
+    decode_changelog,
+    decode_plan_changes,
+    decode_valid_scans,
+    validate,
+)
 from holdall.sources.streams import Source
 from holdall.sources.tables import KeyedTable, Table
-from holdall.streaming.base import Outputs, StreamJob
+from holdall.sources.topics import Feed
+from holdall.streaming.base import Outputs, StreamJob, persisted
 
 
 class ServingLoad(StreamJob):
@@ -49,11 +55,14 @@ class ServingLoad(StreamJob):
         return decode_changelog(messages, self.form).where(F.isnull("reason"))
 
     def stream(self) -> DataFrame:
+        return self.reshaped(self.accepted())
+
+    def reshaped(self, accepted: DataFrame) -> DataFrame:
         if self.keys:
             version = F.col("message_id").alias("version")
-            rows = self.serves.rows(self.accepted(), "received_at", "is_deleted", version)
+            rows = self.serves.rows(accepted, "received_at", "is_deleted", version)
         else:
-            rows = self.serves.rows(self.accepted().where(~F.col("is_deleted")), "received_at")
+            rows = self.serves.rows(accepted.where(~F.col("is_deleted")), "received_at")
         return rows.withColumn("date", utc_date(self.serves.main_time))
 
     def write(self, batch: DataFrame, number: int) -> None:
@@ -85,6 +94,27 @@ class BagEventsLoad(ServingLoad):
         return scans.where(F.isnull("reason")).withColumn("is_deleted", F.lit(False))
 
 
+class RelayingEventsLoad(BagEventsLoad):
+    """Also passes every message on to a `decoded` topic, so that other jobs need not parse it."""
+
+    def __init__(self, spark: SparkSession, source: Source, output: str, decoded: Feed):
+        super().__init__(spark, source, output)
+        self.decoded = decoded
+
+    def outputs(self) -> Outputs:
+        return [self.decoded, self.table]
+
+    def stream(self) -> DataFrame:
+        return decode_valid_scans(self.source.messages(self.spark, self.checkpoint))
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        with persisted(batch) as messages:
+            # Stamped anew, so that an old backlog cannot expire before it is read.
+            self.decoded.publish(messages.withColumn("received_at", F.current_timestamp()), number)
+            valid = messages.where(F.isnotnull("scan")).select("scan.*", "received_at")
+            super().write(self.reshaped(valid.withColumn("is_deleted", F.lit(False))), number)
+
+
 class BagLatestLoad(ServingLoad):
     """Upserts the bag changelog into `bag_latest`; the last message wins, whatever its times."""
 

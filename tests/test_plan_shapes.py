@@ -9,6 +9,8 @@ from holdall import plans
 from holdall.dashboards import Dashboards
 from holdall.operators.keyed import attach
 from holdall.plans import inputs
+from holdall.sources.messages import decode_scans
+from holdall.sources.schemas import DECODED_MESSAGES
 
 CATALOG = plans.catalog()
 
@@ -60,6 +62,12 @@ def test_only_the_needed_columns_are_read(session, sample_dir):
     assert read == ["event_id", "bag_id", "flight_id", "event_type", "event_time", "ingest_time"]
 
 
+def test_only_the_needed_fields_of_decoded_scans_are_read(session, tmp_path):
+    decoded = session.read.schema(DECODED_MESSAGES).parquet(str(tmp_path))
+    plan = planned(decode_scans(decoded, ["flight_id"]))
+    assert "scan:struct<flight_id:string,ingest_time:timestamp>" in plan
+
+
 def test_filters_reach_the_files(session, sample_dir):
     dashboards = Dashboards.from_scans(inputs.scans(session, sample_dir))
     assert "EqualTo(bag_id,B1)" in planned(dashboards.bag_state("B1"))

@@ -136,6 +136,56 @@ def test_a_running_deployment_carries_scans_to_the_dashboards(job_of, send):
     assert left == {"bag_latest": 1, "flight_kpis": 0, "alerts": 0, "notifications": 0}
 
 
+def test_a_deployment_reads_raw_scans_once_and_its_jobs_miss_none(spark, topic, output, tmp_path):
+    # The flaws in these messages are made up for the test.
+    repeated = scan(V.INDUCTED, event_time=at(0, 0.0015))
+    values = [
+        repeated,
+        repeated,
+        scan(V.TRANSFER_IN, 1, bag_id=None, itinerary_id="I2"),
+        scan(V.INDUCTED, 2, bag_id="B2", confidence="high"),
+        scan(None, 3, bag_id="B3", event_id=None, flight_id=None, itinerary_id=""),
+        scan(V.INDUCTED, 4, bag_id="B4", ingest_time=None),
+        as_json(scan(V.INDUCTED, 5, bag_id="B5", confidence="high"))[:-1] + ', "airport": "BBB"}',
+        "{not json",
+        None,
+    ]
+    deliver(tmp_path, "scan_messages", [message(value) for value in values])
+    raw, held = MessageFiles(topic), set(spark.sparkContext._jsc.getPersistentRDDs())
+    deployment = Deployment(spark, raw, output).drain(2)
+
+    assert [job.name for job in deployment.jobs if job.source == raw] == ["load_bag_events"]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    valid = [("B1",), ("B1",), ("B3",), ("B4",)]
+    assert tuples(deployment.dashboards().bag_events, "bag_id") == valid
+    parsed = deployment.decoded.read().where("scan IS NOT NULL AND message_value IS NULL")
+    assert tuples(parsed.select("scan.bag_id")) == valid
+    for job in deployment.tiers[1]:
+        alone = type(job)(spark, raw, str(tmp_path / "alone")).drain(2)
+        assert tuples(job.result()) == tuples(alone.result()) != []
+
+
+def test_decoded_scans_expire_by_the_time_they_were_passed_on(job_of, tmp_path):
+    archived = {**message(scan(V.INDUCTED)), "received_at": datetime(2020, 1, 1)}
+    deliver(tmp_path, "scan_messages", [archived])
+    deployment, now = job_of(Deployment), datetime.now(UTC)
+    deployment.jobs[0].drain()
+    assert deployment.clean_topics(now).decoded.read().count() == 1
+    assert deployment.clean_topics(now + timedelta(days=8)).decoded.read().isEmpty()
+
+
+def test_a_deployment_that_began_on_the_raw_scans_resumes_there(job_of, send):
+    send(scan(V.INDUCTED))
+    job_of(changelogs.BagLatestJob).drain(2)
+    send(scan(V.LOADED, bag_id="B2"))
+    job_of(loads.BagEventsLoad).drain()
+    boards = job_of(Deployment).drain(2).clean_topics(NOON).dashboards()
+
+    assert tuples(boards.bag_latest, "bag_id") == [("B1",), ("B2",)]
+    assert tuples(boards.bag_events, "bag_id") == [("B1",), ("B2",)]
+    assert not job_of(Deployment).decoded.folder.exists()
+
+
 def test_a_bags_history_only_moves_forward_wherever_batches_end(spark, hostile_dir, tmp_path):
     feed = inputs.scan_feed(spark, hostile_dir)
     whole = bags.BagStageJob(spark, feed, str(tmp_path / "whole")).drain()
