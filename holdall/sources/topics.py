@@ -47,6 +47,11 @@ class Feed(Table):
         """Looks for that write alone, since a feed gathers too many folders to open each time."""
         return bool(self.folder.find(f"commit={number}_{number}_{producer}_*/_SUCCESS"))
 
+    def published(self, number: int, producer: str = ONLY_PRODUCER) -> DataFrame:
+        """The rows of one write, found without opening the other folders."""
+        markers = self.folder.find(f"commit={number}_{number}_{producer}_*/_SUCCESS")
+        return self._load([marker.partition("/")[0] for marker in markers])
+
     def commits(self, before: int | None = None) -> list[Commit]:
         finished = (commit for commit in self._finished() if before is None or commit.last < before)
         return sorted(finished, key=lambda commit: (commit.last, commit.name))

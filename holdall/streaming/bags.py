@@ -134,12 +134,10 @@ class BagStageJob(StreamJob):
         return self.scans(*self._fields).drop("message_id")
 
     def write(self, batch: DataFrame, number: int) -> None:
-        scans = materialize(self._first_deliveries(batch, number), "first-deliveries")
+        scans = self._stored(self._first_deliveries(batch, number), number)
         ids = scans.where(F.isnotnull("event_id"))
         self.seen.append(ids.withColumn("ingest_date", utc_date("ingest_time")), number)
         self._advance(scans, number)
-        if self.passed:
-            self.passed.publish(scans, number)
         if self.topic:
             self.topic.publish(encode(self.changelog.written_by(number), BAG_STAGE_FORMAT), number)
 
@@ -147,49 +145,54 @@ class BagStageJob(StreamJob):
         return self.changelog.read().drop("stage_rank", "event_id", "ingest_time")
 
     def _first_deliveries(self, batch: DataFrame, number: int) -> DataFrame:
-        has_id = F.isnotnull("event_id")
-        firsts = top_per_key(batch.where(has_id), ["event_id"], ["ingest_time"], 1).drop("row_no")
-        if number > 0:
-            firsts = materialize(firsts, "deliveries")
-            earlier = self.seen.matching(firsts.select("event_id"), before=number)
-            if self.memory is not None:
-                earlier = earlier.where(_within_memory(firsts, self.memory))
-            firsts = firsts.join(earlier, "event_id", "left_anti")
-        return firsts.unionByName(batch.where(~has_id))
+        # A scan without an id is keyed by its place, which saves a second pass over the batch.
+        # A retried task must give it the same place, but a spread feed comes in no fixed order.
+        if self.source.partitions:
+            batch = batch.sortWithinPartitions(*batch.columns)
+        own_key = F.when(F.isnull("event_id"), F.monotonically_increasing_id())
+        keyed = batch.withColumn("own_key", own_key)
+        firsts = top_per_key(keyed, ["event_id", "own_key"], ["ingest_time"], 1)
+        firsts = firsts.select(*batch.columns)
+        if number == 0:
+            return firsts
+        firsts = materialize(firsts, "deliveries")
+        identified = firsts.where(F.isnotnull("event_id"))
+        earlier = self.seen.matching(identified.select("event_id"), before=number)
+        if self.memory is not None:
+            earlier = earlier.where(_within_memory(identified, self.memory))
+        unseen = identified.join(earlier, "event_id", "left_anti")
+        return unseen.unionByName(firsts.where(F.isnull("event_id")))
+
+    def _stored(self, scans: DataFrame, number: int) -> DataFrame:
+        """Write a batch's scans once and read them back: from the feed, if they are passed on."""
+        if not self.passed:
+            return materialize(scans, "first-deliveries")
+        # With a flight's scans together, readers reduce them by bag before they shuffle.
+        self.passed.publish(scans.hint("rebalance", "flight_id"), number)
+        return self.passed.published(number)
 
     def _advance(self, scans: DataFrame, number: int) -> None:
         renamed = {"scan_point_id": "last_scan_point", "event_time": "last_event_time"}
         records = positioned(scans).withColumn("stage", stage_name("stage_rank"))
-        record = F.struct(*self.history.schema.names[:-1])
-        step = ["bag_id", "leg_index", "stage_rank"]
-        # Most steps have one scan, which is then not written twice.
-        rescan = F.when(F.col("last") != F.col("first"), F.col("last"))
-        steps = (
-            records.withColumnsRenamed(renamed)
-            .groupBy(key_hash(step), *step)
-            .agg(
-                F.min_by(record, F.struct("ingest_time", "event_id")).alias("first"),
-                F.max_by(record, F.struct("last_event_time", "event_id")).alias("last"),
-            )
-            .select("bag_id", position().alias("position"), "first", rescan.alias("rescan"))
-        )
-        steps = materialize(steps, "steps")
-        stored = materialize(self.changelog.lookup(steps.select("bag_id"), before=number), "bags")
-        advances = self._advances(steps, stored)
+        records = records.withColumnsRenamed(renamed).select(*self.history.schema.names[:-1])
+        bags = records.select("bag_id").distinct()
+        stored = materialize(self.changelog.lookup(bags, before=number), "bags")
+        advances = self._advances(records, stored)
         self.history.append(advances.withColumn("ingest_date", utc_date("ingest_time")), number)
-        newest = steps.select(F.coalesce("rescan", "first").alias("last")).select("last.*")
-        self.changelog.upsert(self._improved(newest, stored), number)
+        self.changelog.upsert(self._improved(records, stored), number)
 
     @staticmethod
-    def _advances(steps: DataFrame, stored: DataFrame) -> DataFrame:
+    def _advances(records: DataFrame, stored: DataFrame) -> DataFrame:
         """The steps beyond all that arrived earlier. A bag has seven steps a leg at most."""
-        arrival = Window.partitionBy(KEY_HASH, "bag_id").orderBy("first.ingest_time", "position")
-        earlier = F.max("position").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+        step = ["bag_id", "leg_index", "stage_rank"]
+        steps = top_per_key(records, step, ["ingest_time", "event_id"], 1)
+        arrival = Window.partitionBy(KEY_HASH, "bag_id").orderBy("ingest_time", *step[1:])
+        earlier = F.max(position()).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
         known = steps.join(stored.select("bag_id", position().alias("stored")), "bag_id", "left")
         known = known.select("*", key_hash(["bag_id"]))
         compared = known.withColumn("reached", F.greatest(earlier, "stored"))
-        is_advance = F.isnull("reached") | (F.col("position") > F.col("reached"))
-        return compared.where(is_advance).select("first.*")
+        is_advance = F.isnull("reached") | (position() > F.col("reached"))
+        return compared.where(is_advance).select(*records.columns)
 
     def _improved(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """Each bag's furthest record, unless the stored one is at least as far."""

@@ -5,6 +5,7 @@ import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdall import vocabulary as V
 from holdall.plans import inputs, journeys, notifications
@@ -219,6 +220,44 @@ def test_scans_without_an_event_id_are_never_taken_for_copies(job_of, send):
     assert job_of(bags.BagStageJob).drain().history.read().count() == 2
 
 
+def test_the_stage_job_reads_a_batch_once_and_stores_its_scans_once(job_of, send, monkeypatch):
+    passes = {}
+
+    def recording(write):
+        def recorded(writer, path):
+            plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+            passes[path] = plan.count("Scan ExistingRDD")
+            return write(writer, path)
+
+        return recorded
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    send(scan(V.INDUCTED), scan(V.LOADED, 1, event_id=None))
+    job = job_of(bags.BagStageJob, pass_on=True).drain()
+
+    assert [(job.passed.folder.path in path, n) for path, n in passes.items() if n] == [(True, 1)]
+    scratch = [path.rpartition("/")[2] for path in passes if job.output not in path]
+    assert [name.partition("_")[0] for name in scratch] == ["bags"]
+
+
+@pytest.mark.parametrize("partitions", [None, 2])
+def test_the_stage_job_passes_on_everything_but_copies(spark, topic, output, send, partitions):
+    source = MessageFiles(topic, partitions=partitions)
+    job = bags.BagStageJob(spark, source, output, timedelta(hours=1), pass_on=True)
+    inducted, unnamed = scan(V.INDUCTED), scan(V.MAKEUP_ARRIVED, 1, event_id=None, flight_id=None)
+    send(inducted, inducted, unnamed, unnamed, scan(None, bag_id=None))
+    job.drain()
+    late = scan(V.LOADED, 2, ingest_time=at(9))
+    send(inducted, unnamed, late, scan(V.LOADED, 3), scan(V.LOADED, 4), scan(V.CHECKED_IN, 5))
+    job.drain()
+
+    ids = tuples(job.passed.read(), "event_id")
+    assert (len(ids), ids.count((None,)), ids.count((inducted["event_id"],))) == (9, 3, 1)
+    assert tuples(job.history.read(), "last_event_time") == [(at(0),), (at(1),), (at(3),)]
+    assert tuples(job.result(), "stage", "last_event_time") == [("LOADED", at(4))]
+
+
 def test_an_id_is_remembered_for_48_hours_after_it_was_passed_on(job_of, send):
     def copies(*hours):
         original = scan(V.INDUCTED, event_id="e", event_time=None)
