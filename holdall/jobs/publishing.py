publish_due_scans: compare only earlier scans with the sent record

Symptom: Every later run read all scans and the whole sent record twice, and every run parsed its own messages twice more to find their flights and bags.
Evidence: 1.08 million scans led to 16,498,293 rows read. Newly due scans always changed their hour's count, so they were shuffled (41 MB) against a record that could not hold them.
Fix: Scans that came due after the last sending run go out directly, with their ids beside the message. Only earlier ones are counted against the record, and messages are compared only in hours where that count differs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 644 s, shuffle 2.71 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 5.87 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 3311 -> 2403 s, shuffle 16.55 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 72.26 -> 35.28 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 854 -> 634 s, shuffle 2.72 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 5.91 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdall.functions.times import epoch_micros, floor_time, instant
+from holdall.functions.times import epoch_micros, floor_time, from_epoch_micros, instant
 from holdall.functions.values import non_empty
 from holdall.operators.keyed import attach, stacked
 from holdall.operators.routing import current_versions
@@ -147,16 +147,17 @@ class DueScanPublisher:
         self.outbox.forward()
         due = usable(scans, "bag_id").where(F.col("event_time") <= instant(run_at + LOOKAHEAD))
         with temporary_scratch():
-            unsent = materialize(self.outbox.unsent(due, SCAN_FORMAT), "due-scans")
+            unsent = materialize(self._unsent(due), "due-scans")
             if unsent.isEmpty():
                 return
             # Ranges keep a bag's scans in order from file to file, yet spread a flooding tag.
             # Copies of one scan are spread too, by the input partition that they came from.
             in_order = unsent.withColumn("origin", F.spark_partition_id())
             parts = [in_order.repartitionByRange("message_key", "event_time", "origin")]
+            ids = unsent.select("flight_id", F.col("message_key").alias("bag_id"))
             for form, log in {SCHEDULE_FORMAT: schedules, ASSIGNMENT_FORMAT: assignments}.items():
                 key = form.id_field
-                named = unsent.select(F.json_tuple("message_value", key).alias(key)).distinct()
+                named = ids.select(key).distinct()
                 parts.append(_messages(current_versions(log, key).join(named, key, "semi"), form))
             number = max(epoch_micros(run_at), self.outbox.table.last_number() + 1)
             self.outbox.send(stacked(*parts).withColumn("run_at", instant(run_at)), number)
@@ -166,6 +167,20 @@ class DueScanPublisher:
         sent = self.outbox.table.read().groupBy("run_at", "topic", "message_key")
         return sent.agg(F.count("*").alias("messages"), F.max("version_id").alias("version_id"))
 
+    def _unsent(self, due: DataFrame) -> DataFrame:
+        """Messages for the due scans that were never sent, each with its `flight_id`.
+
+        No run that sent anything had a clock beyond the last write's number. So only scans that
+        were due by then are compared with the record, and the rest are known to be new.
+        """
+        last = self.outbox.table.last_number()
+        if last < 0:
+            return _messages(due, SCAN_FORMAT, "flight_id")
+        was_due = F.col("event_time") <= instant(from_epoch_micros(last) + LOOKAHEAD)
+        late = self.outbox.unsent(due.where(was_due), SCAN_FORMAT)
+        late = late.withColumn("flight_id", F.json_tuple("message_value", "flight_id"))
+        return _messages(due.where(~was_due), SCAN_FORMAT, "flight_id").unionByName(late)
+
 
 def export_scans(scans: DataFrame, output: str) -> str:
     """Write all scans as NDJSON, in event-time order within each file, replacing an earlier export.
@@ -187,13 +202,13 @@ def _export(spark: SparkSession, output: str, schema: str) -> Table:
     return Table(spark, f"{output}/scans", schema, **layout)
 
 
-def _messages(rows: DataFrame, form: MessageFormat) -> DataFrame:
+def _messages(rows: DataFrame, form: MessageFormat, *carried: str) -> DataFrame:
     if form == SCAN_FORMAT:
         rows, order, arrival = _trim(rows), "event_time", "ingest_time"
     else:
         order, arrival = "version_id", "published_at"
     hour = floor_time(arrival, timedelta(hours=1)).alias("arrival_hour")
-    return encode(rows, form).select("topic", "message_key", "message_value", order, hour)
+    return encode(rows, form).select("topic", "message_key", "message_value", order, hour, *carried)
 
 
 def _trim(scans: DataFrame) -> DataFrame:
